@@ -24,7 +24,8 @@ def norm(vector: Column | str) -> Column:
 
 
 def divided(vector: Column | str, divisor: Column) -> Column:
-    return F.transform(vector, lambda element: element / divisor)
+    # Inside the lambda, the divisor would be computed again for every element.
+    return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda element, by: element / by)
 
 
 def cosine_distance(left: Column | str, right: Column | str) -> Column:

@@ -21,24 +21,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.arrays import to_lists, to_matrix
-from tasteloom.functions.vectors import vector_sum
 
 STABLE_STRIDE = 2.0
+REPORTS_PER_SUM = 256
 VECTOR_KEY = ["side", "id"]
-REPORT_SCHEMA = "side STRING, id BIGINT, vec ARRAY<DOUBLE>, weight DOUBLE, loss DOUBLE"
 
-# From one block's examples and vectors to rows of REPORT_SCHEMA.
+# From one block's examples and vectors to its result rows.
 BlockWork = Callable[[pa.Table, pa.Table], pa.Table]
 
+# Over the columns of ``sum_reports``: a vector plus its summed change, scaled down by a weight above 1.
+STEPPED_VECTOR = "zip_with(start, total, (value, change) -> value + change / greatest(weight, 1D))"
+
+
+def report_schema(element_type: str = "DOUBLE") -> str:
+    """The columns of ``LocalVectors.report``."""
+    vectors = f"start ARRAY<{element_type}>, total ARRAY<{element_type}>"
+    return f"side STRING, id BIGINT, blocks ARRAY<INT>, {vectors}, weight DOUBLE, loss DOUBLE"
+
 
 class LocalVectors:
     """One block's private copy of the vectors of one side, sorted by id."""
 
-    def __init__(self, vectors: pa.Table, side: str, dtype: type = np.float64):
-        own = vectors.filter(pc.equal(vectors["side"], side)).sort_by("id")
+    def __init__(self, vectors: pa.Table, side: str):
+        self.received = vectors.filter(pc.equal(vectors["side"], side)).sort_by("id")
         self.side = side
-        self.ids = own["id"].to_numpy()
-        self.start = to_matrix(own["vec"]).astype(dtype, copy=False)
+        self.ids = self.received["id"].to_numpy()
+        self.start = to_matrix(self.received["vec"])
         self.values = self.start.copy()
         self.strides = np.zeros(len(self.ids))
 
@@ -52,14 +60,19 @@ class LocalVectors:
         add_rows(self.values, rows, changes / np.maximum(totals, 1).astype(changes.dtype)[which, None])
         self.strides[touched] += np.minimum(totals, 1)
 
-    def report(self, vectors: np.ndarray, weights: np.ndarray, loss: float = 0.0) -> pa.Table:
-        """Rows for Spark to sum per vector. The block's ``loss`` is shared out among them."""
+    def report(self, totals: np.ndarray, weights: np.ndarray, loss: float = 0.0) -> pa.Table:
+        """Rows for Spark to sum per vector. The block's ``loss`` is shared out among them.
+
+        Whoever got the first copy of a vector also returns its start, which saves a join.
+        """
         count = len(self.ids)
         return pa.table(
             {
-                "side": pa.repeat(self.side, count),
+                "side": self.received["side"],
                 "id": self.ids,
-                "vec": to_lists(vectors.astype(np.float64, copy=False)),
+                "blocks": to_lists(self.received["block"].to_numpy()[:, None]),
+                "start": pc.if_else(pc.equal(self.received["copy"], 0), to_lists(self.start), None),
+                "total": to_lists(totals),
                 "weight": weights.astype(np.float64),
                 "loss": np.full(count, loss / max(count, 1), np.float64),
             }
@@ -89,20 +102,33 @@ def into_blocks(rows: DataFrame, blocks: int) -> DataFrame:
     return rows.repartitionById(blocks, "block").sortWithinPartitions("block")
 
 
-def run_blocks(examples: DataFrame, vectors: DataFrame, blocks: int, work: BlockWork, schema: str = REPORT_SCHEMA) -> DataFrame:
-    """Apply ``work`` to each block of ``examples``, already ``into_blocks``, and its ``vectors``."""
-    return examples.groupBy("block").cogroup(into_blocks(vectors, blocks).groupBy("block")).applyInArrow(work, schema)
-
-
-def sum_reports(reports: DataFrame, size: int) -> DataFrame:
-    """``(side, id, total, weight, loss)``: the blocks' reports summed per vector."""
-    return reports.groupBy(VECTOR_KEY).agg(
-        vector_sum("vec", size).alias("total"), F.expr("sum(weight) AS weight"), F.expr("sum(loss) AS loss")
-    )
-
-
-def apply_changes(vectors: DataFrame, reports: DataFrame, size: int) -> DataFrame:
-    """``(side, id, vec, loss)``: each vector plus its summed change, over its weight if that is above 1."""
-    changed = "zip_with(vec, total, (value, change) -> value + change / greatest(weight, 1D))"
-    totals = sum_reports(reports, size).hint("shuffle_hash")
-    return vectors.join(totals, VECTOR_KEY, "left").selectExpr(*VECTOR_KEY, f"coalesce({changed}, vec) AS vec", "loss")
+def run_blocks(examples: DataFrame, vectors: DataFrame, route: str, blocks: int, work: BlockWork, schema: str) -> DataFrame:
+    """Apply ``work`` to each block of ``examples``, which are already ``into_blocks``, and its vectors.
+
+    ``route`` is SQL for the array of the blocks that need a vector.
+    """
+    copies = vectors.selectExpr(f"posexplode({route}) AS (copy, block)", "side", "id", "vec")
+    sent = copies.repartitionById(blocks, "block").groupBy("block")
+    return examples.groupBy("block").cogroup(sent).applyInArrow(work, schema)
+
+
+def sum_reports(reports: DataFrame, blocks: int) -> DataFrame:
+    """The blocks' reports summed per vector, with the same columns.
+
+    Very many blocks are summed in levels, so no group ever exceeds ``REPORTS_PER_SUM`` rows.
+    """
+    sums = [
+        F.expr("flatten(collect_list(blocks)) AS blocks"),
+        F.expr("first(start, true) AS start"),
+        F.expr(
+            f"""aggregate(slice(collect_list(total), 2, {REPORTS_PER_SUM}), collect_list(total)[0],
+                          (so_far, one) -> zip_with(so_far, one, (x, y) -> x + y)) AS total"""
+        ),
+        F.expr("sum(weight) AS weight"),
+        F.expr("sum(loss) AS loss"),
+    ]
+    span = REPORTS_PER_SUM
+    while span < blocks:
+        reports = reports.groupBy(*VECTOR_KEY, F.expr(f"blocks[0] DIV {span}")).agg(*sums)
+        span *= REPORTS_PER_SUM
+    return reports.groupBy(VECTOR_KEY).agg(*sums)

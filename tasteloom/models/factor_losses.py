@@ -42,35 +42,45 @@ def squared_errors(model: FactorModel, ratings: DataFrame) -> DataFrame:
 def logistic_pair_losses(model: FactorModel, liked: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per liked pair with factors: one negative, the ``margin`` over it, its loss and its step weight."""
     margin = F.col("margin")
-    return _margins(model, liked, 1, seed).select(
+    rivals = _rivals(model, liked, 1, seed).select(*PAIR, F.inline_outer("rivals"))
+    return rivals.select(
         *PAIR, "negative_id", margin, softplus(-margin).alias("loss"), sigmoid(-margin).alias("step_weight")
     )
 
 
 def hinge_pair_losses(model: FactorModel, liked: DataFrame, settings: WARP = WARP()) -> DataFrame:
     """Per liked pair with factors: its ``draws`` up to the first violator, and the rank-weighted loss."""
-    shortfall = (settings.margin - F.col("margin")).alias("shortfall")
-    tried = F.sort_array(F.collect_list(F.when(F.col("negative_id").isNotNull(), F.struct("draw", "negative_id", shortfall))))
+    violators = F.filter("rivals", lambda rival: rival["margin"] < settings.margin)
     return (
-        _margins(model, liked, settings.max_draws, settings.seed)
-        .groupBy(PAIR)
-        .agg(tried.alias("tried"))
-        .withColumn("hit", F.expr("get(filter(tried, one -> one.shortfall > 0), 0)"))
+        _rivals(model, liked, settings.max_draws, settings.seed)
+        .withColumn("hit", F.get(violators, 0))
         .withColumn("weight", F.expr(f"coalesce(ln({settings.max_draws} DIV hit.draw), 0D)"))
         .selectExpr(
             *PAIR,
-            "slice(tried.negative_id, 1, coalesce(hit.draw, size(tried))) AS draws",
+            "slice(rivals.negative_id, 1, coalesce(hit.draw, size(rivals))) AS draws",
             "hit.negative_id AS negative_id",
             "weight",
-            "coalesce(weight * hit.shortfall, 0D) AS loss",
+            f"coalesce(weight * ({settings.margin}D - hit.margin), 0D) AS loss",
         )
     )
 
 
-def _margins(model: FactorModel, liked: DataFrame, draws: int, seed: int) -> DataFrame:
-    """Draws from the liked movies with factors, each with the liked movie's lead over it."""
+def _rivals(model: FactorModel, liked: DataFrame, draws: int, seed: int) -> DataFrame:
+    """Per pair, its ``rivals`` in order: draws from the liked movies with factors, and the lead over each.
+
+    The liked movie is scored as draw 0, so a pair's group has ``draws + 1`` rows.
+    """
     modelled = lookup(liked, model.movies.selectExpr("id AS movie_id"), "movie_id", "inner")
-    drawn = model.with_factors(draw_negatives(modelled, draws, seed), "user", "user_id", "user").where("user_vec IS NOT NULL")
-    drawn = model.with_factors(model.with_factors(drawn, "movie", "movie_id", "liked"), "movie", "negative_id", "rival")
-    margin = dot("user_vec", "liked_vec") - dot("user_vec", "rival_vec")
-    return drawn.select(*PAIR, "draw", "negative_id", margin.alias("margin"))
+    candidates = (
+        draw_negatives(modelled, draws, seed)
+        .withColumn("draw", F.expr("explode(IF(draw = 1, array(0, 1), array(draw)))"))
+        .selectExpr("user_id", "movie_id AS liked_id", "draw", "IF(draw = 0, movie_id, negative_id) AS movie_id")
+    )
+    scored = "IF(affinity IS NULL, NULL, struct(draw, movie_id, affinity))"
+    pairs = model.predict(candidates).groupBy("user_id", "liked_id")
+    rival = "struct(one.draw AS draw, one.movie_id AS negative_id, scores[0].affinity - one.affinity AS margin)"
+    return (
+        pairs.agg(F.expr(f"sort_array(collect_list({scored})) AS scores"))
+        .where("size(scores) > 0")
+        .selectExpr("user_id", "liked_id AS movie_id", f"transform(slice(scores, 2, {draws}), one -> {rival}) AS rivals")
+    )

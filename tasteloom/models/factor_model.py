@@ -67,17 +67,14 @@ class FactorModel:
 
         return replace(self, users=occurring(self.users, "user_id"), movies=occurring(self.movies, "movie_id"))
 
-    def with_factors(self, rows: DataFrame, side: str, key: str, name: str) -> DataFrame:
-        """Add ``NAME_vec`` and ``NAME_bias`` of the user or movie in ``key``; null without factors."""
-        table = self.users if side == "user" else self.movies
-        return lookup(rows, table.selectExpr(f"id AS {key}", f"vec AS {name}_vec", f"bias AS {name}_bias"), key)
-
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction`` and ``affinity``, the dot product alone, to a batch or stream.
 
         Both are null if the user or the movie has no factors.
         """
-        both = self.with_factors(self.with_factors(pairs, "user", "user_id", "user"), "movie", "movie_id", "movie")
+        both = pairs
+        for side, table in (("user", self.users), ("movie", self.movies)):
+            both = lookup(both, table.toDF(*[f"{side}_{name}" for name in table.columns]), f"{side}_id")
         prediction = F.expr("affinity + user_bias + movie_bias") + self.mean
         scored = both.withColumn("affinity", dot("user_vec", "movie_vec"))
         return scored.select(*pairs.columns, prediction.alias("prediction"), "affinity")

@@ -5,23 +5,24 @@ from __future__ import annotations
 import logging
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tasteloom.functions.draws import DEFAULT_SEED, random_below, random_vector
-from tasteloom.models.blocks import REPORT_SCHEMA, VECTOR_KEY, BlockWork, LocalVectors, into_blocks, run_blocks
+from tasteloom.functions.draws import DEFAULT_SEED, random_vector
+from tasteloom.models.blocks import VECTOR_KEY, LocalVectors, into_blocks, report_schema, run_blocks, sum_reports
 from tasteloom.models.factor_model import FACTORS_TABLE, FactorModel
 from tasteloom.session import block_count, cached, materialize
 from tasteloom.sources.store import Folder, Table, output_folder
 
 log = logging.getLogger(__name__)
 
-FEWEST_EXAMPLES_PER_BLOCK = 1_000
+FEWEST_EXAMPLES_PER_BLOCK = 5_000
 EXAMPLES_PER_BLOCK = 1_000_000
 USERS_PER_BLOCK = 100_000
 MOVIES_PER_BLOCK = 50_000
@@ -46,23 +47,30 @@ class Grid:
         shards = max(1, math.ceil(movies / MOVIES_PER_BLOCK))
         return cls(max(math.ceil(blocks / shards), math.ceil(users / USERS_PER_BLOCK)), shards)
 
+    @property
+    def blocks(self) -> int:
+        return self.bands * self.shards
+
     def place(self, examples: DataFrame) -> DataFrame:
-        block = self._band("user_id") * self.shards + self._shard("movie_id")
-        return into_blocks(examples.withColumn("block", block), self.bands * self.shards)
+        block = f"{self._band_start('user_id')} + {self._shard('movie_id')} AS block"
+        return into_blocks(examples.selectExpr("*", block), self.blocks)
 
-    def run(self, placed: DataFrame, vectors: DataFrame, work: BlockWork, schema: str = REPORT_SCHEMA) -> DataFrame:
+    def run(self, placed: DataFrame, vectors: DataFrame, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to each block, with the vectors of its whole band and its whole shard."""
-        blocks = self.bands * self.shards
-        home = F.when(F.col("side") == "user", self._band("id") * self.shards).otherwise(self._shard("id"))
-        reach = f"IF(side = 'user', sequence(home, home + {self.shards - 1}), sequence(home, {blocks - 1}, {self.shards}))"
-        sent = vectors.withColumn("home", home).selectExpr(f"explode({reach}) AS block", *VECTOR_KEY, "vec")
-        return run_blocks(placed, sent, blocks, work, schema)
+        band = f"sequence({self._band_start('id')}, {self._band_start('id')} + {self.shards - 1})"
+        shard = f"sequence({self._shard('id')}, {self.blocks - 1}, {self.shards})"
+        route = f"IF(side = 'user', {band}, {shard})"
+        return run_blocks(placed, vectors, route, self.blocks, lambda examples, sent: work(Block(examples, sent)), schema)
+
+    def summed(self, placed: DataFrame, vectors: DataFrame, work: Callable[[Block], pa.Table]) -> DataFrame:
+        """The reports that ``work`` makes of each block, summed per vector."""
+        return sum_reports(self.run(placed, vectors, work, report_schema()), self.blocks)
 
-    def _band(self, user: str) -> Column:
-        return random_below(self.bands, DEFAULT_SEED, user).cast("int")
+    def _band_start(self, user: str) -> str:
+        return f"int(pmod(xxhash64({user}), {self.bands})) * {self.shards}"
 
-    def _shard(self, movie: str) -> Column:
-        return random_below(self.shards, self.deal, movie).cast("int")
+    def _shard(self, movie: str) -> str:
+        return f"int(pmod(xxhash64({self.deal}, {movie}), {self.shards}))"
 
 
 class Block:

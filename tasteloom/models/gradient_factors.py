@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.models.blocks import add_rows, apply_changes, logistic, row_dots
+from tasteloom.models.blocks import STEPPED_VECTOR, add_rows, logistic, row_dots
 from tasteloom.models.factor_training import Block, FactorLearner, Grid
 from tasteloom.operators.interactions import PAIR, liked_pairs
 
@@ -37,8 +37,8 @@ class BiasedSGD(FactorLearner):
     def epoch(self, factors: DataFrame, placed: DataFrame, grid: Grid, number: int, mean: float) -> DataFrame:
         # While training, the bias travels as the last element of the vector.
         vectors = factors.selectExpr("side", "id", "concat(vec, array(bias)) AS vec")
-        reports = grid.run(placed, vectors, lambda examples, sent: self._work(Block(examples, sent), number, mean))
-        changed = apply_changes(vectors, reports, self.rank + 1)
+        sums = grid.summed(placed, vectors, lambda block: self._work(block, number, mean))
+        changed = sums.selectExpr("side", "id", f"{STEPPED_VECTOR} AS vec", "loss")
         return changed.selectExpr("side", "id", f"slice(vec, 1, {self.rank}) AS vec", f"vec[{self.rank}] AS bias", "loss")
 
     def _work(self, block: Block, number: int, mean: float) -> pa.Table:
@@ -139,8 +139,8 @@ class PairwiseLearner(FactorLearner):
         return len(losses) > 1 and (losses[-1] == losses[-2] or abs(losses[-1] - losses[-2]) < self.tolerance * losses[-2])
 
     def epoch(self, factors: DataFrame, placed: DataFrame, grid: Grid, number: int, mean: float) -> DataFrame:
-        reports = grid.run(placed, factors, lambda examples, sent: self._work(Block(examples, sent), number))
-        return apply_changes(factors, reports, self.rank).withColumn("bias", F.lit(0.0))
+        sums = grid.summed(placed, factors, lambda block: self._work(block, number))
+        return sums.selectExpr("side", "id", f"{STEPPED_VECTOR} AS vec", "0D AS bias", "loss")
 
     def _work(self, block: Block, number: int) -> pa.Table:
         random = np.random.default_rng([self.seed, number, block.number])

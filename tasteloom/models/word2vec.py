@@ -15,17 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.draws import DEFAULT_SEED, random_below, random_vector
-from tasteloom.functions.vectors import zeros
-from tasteloom.models.blocks import LocalVectors, apply_changes, into_blocks, logistic, row_dots, run_blocks
+from tasteloom.functions.vectors import as_doubles, zeros
+from tasteloom.models.blocks import (
+    STEPPED_VECTOR,
+    LocalVectors,
+    into_blocks,
+    logistic,
+    report_schema,
+    row_dots,
+    run_blocks,
+    sum_reports,
+)
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.ordering import with_position
 from tasteloom.session import block_count, cached, materialize
 
 FEWEST_PLACES_PER_BLOCK = 10_000
-PLACES_PER_BLOCK = 300_000
+PLACES_PER_BLOCK = 500_000
 PLACES_PER_PASSAGE = 500
 PLACES_PER_RUN = 16
 RUNS_PER_STEP = 32
+EPOCHS_PER_CHECKPOINT = 2
 
 # Negatives are drawn in proportion to a token's frequency raised to this power.
 NOISE_POWER = 0.75
@@ -58,11 +68,12 @@ class Word2Vec:
         blocks = block_count(plays.sparkSession, kept.count(), FEWEST_PLACES_PER_BLOCK, PLACES_PER_BLOCK)
 
         with cached(into_blocks(self._passages(kept, blocks), blocks)) as passages:
-            routes = materialize(passages.selectExpr("block", "token_id AS id").distinct())
-            vectors = self._start(vocabulary)
+            vectors = self._start(passages)
             for epoch in range(self.epochs):
-                vectors = materialize(self._epoch(vectors, passages, routes, blocks, epoch))
-        return vocabulary.join(vectors.where("side = 'input'"), "id").select("token", "occurrences", "vec")
+                vectors = self._epoch(vectors, passages, blocks, epoch)
+                if (self.epochs - 1 - epoch) % EPOCHS_PER_CHECKPOINT == 0:
+                    vectors = materialize(vectors)
+        return vocabulary.join(vectors.where("side = 'input'"), "id").select("token", "occurrences", as_doubles("vec"))
 
     def _passages(self, kept: DataFrame, blocks: int) -> DataFrame:
         """Sentences as passages of bounded length, so that a very long one spreads over many blocks.
@@ -81,20 +92,24 @@ class Word2Vec:
             F.expr(f"position DIV {length} = part AS central"),
         )
 
-    def _start(self, vocabulary: DataFrame) -> DataFrame:
-        drawn = random_vector(self.size, -1 / self.size, 1 / self.size, self.seed, "token")
-        sides = vocabulary.withColumn("side", F.expr("explode(array('input', 'output'))"))
-        return sides.select("side", "id", F.when(F.col("side") == "input", drawn).otherwise(zeros(self.size)).alias("vec"))
+    def _start(self, passages: DataFrame) -> DataFrame:
+        """Every token's two starting vectors, with the numbers of the ``blocks`` that it occurs in."""
+        tokens = passages.groupBy(F.col("token_id").alias("id")).agg(F.collect_set("block").alias("blocks"))
+        drawn = random_vector(self.size, -1 / self.size, 1 / self.size, self.seed, "id")
+        start = F.when(F.col("side") == "input", drawn).otherwise(zeros(self.size)).cast("array<float>")
+        return tokens.selectExpr("*", "explode(array('input', 'output')) AS side").withColumn("vec", start)
 
-    def _epoch(self, vectors: DataFrame, passages: DataFrame, routes: DataFrame, blocks: int, epoch: int) -> DataFrame:
-        sent = lookup(routes, vectors, "id", "inner").selectExpr("block AS block", "side", "id", "vec")
-        reports = run_blocks(passages, sent, blocks, lambda places, own: self._work(places, own, epoch))
-        return apply_changes(vectors, reports, self.size).drop("loss")
+    def _epoch(self, vectors: DataFrame, passages: DataFrame, blocks: int, epoch: int) -> DataFrame:
+        def work(places: pa.Table, sent: pa.Table) -> pa.Table:
+            return self._work(places, sent, epoch)
+
+        sums = sum_reports(run_blocks(passages, vectors, "blocks", blocks, work, report_schema("FLOAT")), blocks)
+        return sums.selectExpr("side", "id", "blocks", f"CAST({STEPPED_VECTOR} AS ARRAY<FLOAT>) AS vec")
 
     def _work(self, places: pa.Table, vectors: pa.Table, epoch: int) -> pa.Table:
         """One epoch over one block, in shuffled runs of consecutive places."""
         places = places.sort_by([("passage", "ascending"), ("position", "ascending")])
-        inputs, outputs = (LocalVectors(vectors, side, np.float32) for side in ("input", "output"))
+        inputs, outputs = (LocalVectors(vectors, side) for side in ("input", "output"))
         tokens, passage, central = inputs.rows_of(places["token_id"]), places["passage"].to_numpy(), places["central"].to_numpy()
         random = np.random.default_rng([self.seed, epoch, places["block"][0].as_py()])
         noise = np.cumsum(np.bincount(tokens) ** NOISE_POWER)

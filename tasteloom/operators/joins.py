@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FORCE_SKEW_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+from tasteloom.session import prefer_setting
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -19,8 +19,6 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], ho
     could reuse the join's partitioning, which a session setting overrides.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    settings = facts.sparkSession.conf
-    if settings.get(FORCE_SKEW_JOIN, None) is None:
-        settings.set(FORCE_SKEW_JOIN, "true")
+    prefer_setting(facts.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     copies = {key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys}
     return facts.join(dimension.withColumns(copies), keys, how)

@@ -23,7 +23,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tasteloom.functions.arrays import to_matrix
-from tasteloom.functions.draws import DEFAULT_SEED, random_below
 from tasteloom.functions.vectors import divided, norm
 from tasteloom.operators.joins import lookup
 from tasteloom.session import block_count, cores
@@ -89,10 +88,13 @@ def count_beaten(queries: DataFrame, catalogue: DataFrame, excluded: DataFrame |
     return counts.groupBy("query").agg(F.sum("beaten").alias("beaten"), F.sum("rivals").alias("rivals"))
 
 
+def non_zero(vectors: DataFrame) -> DataFrame:
+    return vectors.where("exists(vec, element -> element * element > 0)")
+
+
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """``(id, vec)`` scaled to length 1. Zero vectors have no direction and are left out."""
-    measured = vectors.where(F.exists("vec", lambda element: element != 0)).withColumn("length", norm("vec"))
-    return measured.select("id", F.when(F.col("length") > 0, divided("vec", F.col("length"))).alias("vec"))
+    return non_zero(vectors).select("id", divided("vec", norm("vec")).alias("vec"))
 
 
 def themselves(vectors: DataFrame) -> DataFrame:
@@ -127,41 +129,47 @@ def _summarise_tiles(
 ) -> DataFrame:
     """Apply ``summary`` to the scores of every tile, in which excluded pairs score minus infinity."""
     if "cell" not in catalogue.columns:
-        queries, catalogue = queries.withColumn("cell", F.lit(0)), catalogue.withColumn("cell", F.lit(0))
-        excluded = excluded and excluded.withColumn("cell", F.lit(0))
-    elif excluded:
+        queries, catalogue = (side.selectExpr("*", "0 AS cell") for side in (queries, catalogue))
+        excluded = None if excluded is None else excluded.selectExpr("*", "0 AS cell")
+    elif excluded is not None:
         excluded = lookup(excluded, catalogue.selectExpr("id AS item", "cell"), "item", "inner")
 
-    layout, tasks = _lay_out(queries, catalogue)
-    first, bands, shards = layout["first"], layout["bands"], layout["shards"]
-
-    def band(column: str) -> Column:
-        return random_below(bands, DEFAULT_SEED, column).cast("int")
-
-    def shard(column: str) -> Column:
-        return random_below(shards, DEFAULT_SEED, column).cast("int")
-
-    row_start = first + band("id") * shards
-    asking = queries.withColumn("tile", F.explode(F.sequence(row_start, row_start + shards - 1)))
-    column_tiles = F.sequence(first + shard("id"), first + bands * shards - 1, shards)
-    offered = catalogue.select(F.explode(column_tiles).alias("tile"), F.col("id").alias("item"), F.col("vec").alias("vec"))
-    if excluded:
-        tile = first + band("query") * shards + shard("item")
-        bans = excluded.select(tile.alias("tile"), F.col("query").alias("id"), F.col("item").alias("banned"))
-        asking = asking.unionByName(bans.where("tile IS NOT NULL"), allowMissingColumns=True)
+    grid, tasks = _lay_out(queries, catalogue)
+    band = "grid.first + int(pmod(xxhash64(id), grid.bands)) * grid.shards"
+    shard = "int(pmod(xxhash64(item), grid.shards))"
+    whole_band = f"sequence({band}, {band} + grid.shards - 1)"
+    whole_shard = f"sequence(grid.first + {shard}, grid.first + grid.bands * grid.shards - 1, grid.shards)"
+
+    def to_tiles(rows: DataFrame, tiles: str) -> DataFrame:
+        carried = [f"{name} AS {name}" for name in rows.columns if name != "cell"]
+        return rows.withColumn("grid", grid).where("grid IS NOT NULL").selectExpr(f"explode({tiles}) AS tile", *carried)
+
+    asking = to_tiles(queries, whole_band)
+    offered = to_tiles(catalogue.selectExpr("id AS item", "vec", "cell"), whole_shard)
+    if excluded is not None:
+        # An id must have one type throughout to hash to one tile.
+        bans = excluded.select(
+            F.col("query").cast(queries.schema["id"].dataType).alias("id"),
+            F.col("item").cast(catalogue.schema["id"].dataType),
+            "cell",
+        )
+        asking = asking.unionByName(to_tiles(bans, f"array({band} + {shard})"), allowMissingColumns=True)
 
     result_schema = to_arrow_schema(schema)
 
     def summarise(asked: pa.Table, items: pa.Table) -> pa.Table:
         parts = [pa.table(summary(*step), result_schema) for step in _score_steps(asked, items)]
-        return pa.concat_tables([result_schema.empty_table(), *parts])
+        return pa.concat_tables([result_schema.empty_table(), *parts]).combine_chunks()
 
     left, right = (side.repartitionById(tasks, "tile").groupBy("tile") for side in (asking, offered))
     return left.cogroup(right).applyInArrow(summarise, schema)
 
 
 def _lay_out(queries: DataFrame, catalogue: DataFrame) -> tuple[Column, int]:
-    """For a row's cell, its ``first`` tile and its grid of ``bands`` by ``shards``; and a task count."""
+    """For a row's cell, its ``first`` tile and its grid of ``bands`` by ``shards``; and a task count.
+
+    Only two counts per cell are collected. A crowded cell gets as many tiles as it needs.
+    """
     spark = queries.sparkSession
     both = queries.selectExpr("cell", "true AS asks").unionByName(catalogue.selectExpr("cell", "false AS asks"))
     sizes = both.groupBy("cell").agg(F.expr("count_if(asks)"), F.expr("count_if(NOT asks)")).collect()
@@ -203,8 +211,8 @@ def _score_steps(asked: pa.Table, items: pa.Table):
 
 def _banned_places(asked: pa.Table, query_ids: pa.Array, item_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of the tile's excluded pairs, sorted by row."""
-    if "banned" not in asked.column_names:
+    if "item" not in asked.column_names:
         return np.empty(0, int), np.empty(0, int)
-    places = pa.table({"row": pc.index_in(asked["id"], query_ids), "column": pc.index_in(asked["banned"], item_ids)})
+    places = pa.table({"row": pc.index_in(asked["id"], query_ids), "column": pc.index_in(asked["item"], item_ids)})
     places = places.drop_null().sort_by("row")
     return places["row"].to_numpy(), places["column"].to_numpy()

@@ -62,11 +62,13 @@ def delivery_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected lines per delivered file, to spot a broken delivery before loading it."""
     lines = delivered_lines(spark, data_dir)
     verdicts = [kind.judge(lines).select("delivery_id", "file_name", "line_no", "reason") for kind in formats.ALL_FORMATS]
-    rejected = F.col("reason").isNotNull()
-    files = reduce(DataFrame.unionByName, verdicts).groupBy("delivery_id", "file_name")
-    return files.agg(
-        F.count("*").alias("data_lines"),
-        F.count_if(~rejected).alias("accepted"),
-        F.count_if(rejected).alias("rejected"),
-        F.min(F.when(rejected, F.col("line_no"))).alias("first_rejected_line"),
+    # Headers are no data, but through them a file without data lines is still reported.
+    headers = lines.where(F.col("file_name").isin([kind.file_name for kind in formats.ALL_FORMATS if kind.header]))
+    present = headers.where("line_no = 1").select("delivery_id", "file_name")
+    judged = reduce(DataFrame.unionByName, verdicts).unionByName(present, allowMissingColumns=True)
+    return judged.groupBy("delivery_id", "file_name").agg(
+        F.expr("count(line_no) AS data_lines"),
+        F.expr("count(line_no) - count(reason) AS accepted"),
+        F.expr("count(reason) AS rejected"),
+        F.expr("min(line_no) FILTER (WHERE reason IS NOT NULL) AS first_rejected_line"),
     )

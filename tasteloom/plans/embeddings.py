@@ -12,9 +12,9 @@ from tasteloom.models.validation import out_of_fold_scores
 from tasteloom.operators.approximate_search import approximate_neighbours, approximate_top_matches
 from tasteloom.operators.metrics import SCORE_DECIMALS
 from tasteloom.operators.pooling import as_means, one_row_per_element, replay_counts, sum_vectors
-from tasteloom.operators.search import nearest_neighbours, top_matches, unit_vectors
+from tasteloom.operators.search import nearest_neighbours, non_zero, top_matches, unit_vectors
 from tasteloom.operators.splits import with_row_folds
-from tasteloom.plans.inputs import listening_log, plays_with_artists, stored_vectors, training_rows
+from tasteloom.plans.inputs import capped_features, listening_log, plays_with_artists, stored_vectors
 from tasteloom.session import materialize
 from tasteloom.sources.store import Folder, output_folder
 from tasteloom.sources.tables import TOKEN_SIZES, read_table
@@ -39,7 +39,8 @@ def _saved_vectors(learner: TasteLearner, plays: DataFrame, token: str, output:
 
 def trained_similar_artists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn artist vectors from the ranking training set and write every artist's ten most similar."""
-    return saved_artist_neighbours(training_rows(spark, data_dir), ArtistTaste(), output_folder(spark, output))
+    rows = materialize(capped_features(spark, data_dir).select("row_id", "msno", "artist_name", "target"))
+    return saved_artist_neighbours(rows, ArtistTaste(), output_folder(spark, output))
 
 
 def saved_artist_neighbours(rows: DataFrame, learner: ArtistTaste, output: Folder) -> DataFrame:
@@ -126,7 +127,7 @@ def approx_top_songs_per_member(spark: SparkSession, data_dir: str, output: str
     vectors = stored_vectors(spark, data_dir, "song")
     replays = materialize(replay_counts(read_table(spark, data_dir, "plays"), "song_id"))
     means = materialize(as_means(sum_vectors(replays, vectors, TOKEN_SIZES["song"])))
-    queries = means.where("exists(vec, element -> element <> 0)").selectExpr("msno AS id", "vec")
+    queries = non_zero(means).selectExpr("msno AS id", "vec")
     best = approximate_top_matches(queries, vectors.toDF("id", "vec"), LIST_LENGTH, _as_exclusions(replays), recall=0.95)
     return output_folder(spark, output).table("song_recommendations").write(best.toDF("msno", "rank", "song_id", "score"))
 

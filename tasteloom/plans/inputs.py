@@ -11,7 +11,7 @@ from tasteloom.models.forest import Forest
 from tasteloom.operators.features import MusicSources, with_artists, with_member_dates
 from tasteloom.operators.interactions import mean_rating
 from tasteloom.operators.splits import cap_members
-from tasteloom.session import materialize, spread
+from tasteloom.session import spread
 from tasteloom.sources.tables import read_table
 
 MUSIC_TABLES = ("plays", "members", "songs", "song_extra", "countries")
@@ -34,9 +34,9 @@ def plays_with_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_artists(listening_log(spark, data_dir), read_table(spark, data_dir, "songs"))
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's first 1023 feature rows, materialized for a learner to read repeatedly."""
-    return materialize(cap_members(music_sources(spark, data_dir).feature_table()))
+def capped_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's first 1023 feature rows: what rankers are trained on."""
+    return cap_members(music_sources(spark, data_dir).feature_table())
 
 
 def stored_factor_model(spark: SparkSession, data_dir: str, with_mean: bool = True) -> FactorModel:

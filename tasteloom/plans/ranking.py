@@ -16,8 +16,8 @@ from tasteloom.operators.ordering import with_position
 from tasteloom.operators.quality import fill_missing
 from tasteloom.operators.splits import FOLDS, ROWS_PER_MEMBER, with_group_folds, with_row_folds
 from tasteloom.plans.embeddings import stored_artist_taste, stored_song_taste
-from tasteloom.plans.inputs import music_sources, plays_with_artists, stored_ranker, training_rows
-from tasteloom.sources.store import output_folder
+from tasteloom.plans.inputs import capped_features, music_sources, plays_with_artists, stored_ranker
+from tasteloom.sources.store import Folder, output_folder
 from tasteloom.sources.tables import read_table
 
 
@@ -35,17 +35,17 @@ def _cross_validated(learner: Learner, rows: DataFrame, output: str | None) -> D
 
 def ranker_cross_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per-member AUC of the boosted ranker over five folds that share no member."""
-    return _cross_validated(Ranker(), training_rows(spark, data_dir), output)
+    return _cross_validated(Ranker(), capped_features(spark, data_dir), output)
 
 
 def song_embedding_cross_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The same for the song-embedding scorer. It knows no test member, so any AUC but 0.5 is a leak."""
-    return _cross_validated(SongTaste(), training_rows(spark, data_dir).select("row_id", "msno", "song_id", "target"), output)
+    return _cross_validated(SongTaste(), capped_features(spark, data_dir).select("row_id", "msno", "song_id", "target"), output)
 
 
 def stacked_ranker_cross_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The same for the ranker with a song-embedding score, learned per fold, as one more feature."""
-    return _cross_validated(StackedRanker(), training_rows(spark, data_dir), output)
+    return _cross_validated(StackedRanker(), capped_features(spark, data_dir), output)
 
 
 def artist_embedding_cross_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,14 +53,19 @@ def artist_embedding_cross_validation(spark: SparkSession, data_dir: str, output
 
     Here the folds divide each member's plays, because a taste model says nothing about a new member.
     """
-    rows = training_rows(spark, data_dir).select("row_id", "msno", "artist_name", "target")
+    rows = capped_features(spark, data_dir).select("row_id", "msno", "artist_name", "target")
     return _cross_validated(ArtistTaste(), with_row_folds(rows), output)
 
 
+def _saved_training_rows(data_dir: str, output: Folder) -> DataFrame:
+    return output.table("training_rows").write_once(lambda: capped_features(output.spark, data_dir))
+
+
 def ranker_fit_and_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the ranker once and save it, then score and rank every feature row with the reloaded model."""
-    train = training_rows(spark, data_dir)
-    model = Ranker().fit(train).save(output_folder(spark, output) / "model")
+    folder = output_folder(spark, output)
+    train = _saved_training_rows(data_dir, folder)
+    model = Ranker().fit(train).save(folder / "model")
     scored = model.transform(music_sources(spark, data_dir).feature_table().drop("target"))
     last_trained = train.groupBy("msno").agg(F.max("row_id").alias("last_trained"))
     marked = lookup(scored, last_trained, "msno").selectExpr("row_id", "msno", "row_id <= last_trained AS trained_on", "score")
@@ -69,12 +74,14 @@ def ranker_fit_and_score(spark: SparkSession, data_dir: str, output: str | None
 
 def ranker_shapley_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the ranker and explain its scores of 1000 held-out rows, feature by feature."""
-    return explain_holdout(training_rows(spark, data_dir), Ranker(), output_folder(spark, output))
+    folder = output_folder(spark, output)
+    return explain_holdout(_saved_training_rows(data_dir, folder), Ranker(), folder)
 
 
 def stacked_ranker_shapley_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The same with song embeddings underneath, whose score is the feature 'sim'."""
-    return explain_holdout(training_rows(spark, data_dir), StackedRanker(feature="sim"), output_folder(spark, output))
+    folder = output_folder(spark, output)
+    return explain_holdout(_saved_training_rows(data_dir, folder), StackedRanker(feature="sim"), folder)
 
 
 def stored_ranker_scores(spark: SparkSession, data_dir: str) -> DataFrame:

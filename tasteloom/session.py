@@ -18,11 +18,17 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 5
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    builder = SparkSession.builder.appName("tasteloom").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("tasteloom").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -42,6 +48,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def prefer_setting(spark: SparkSession, key: str, value: str) -> None:
+    """Set a SQL option that a job relies on, unless the session has chosen a value itself."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
@@ -81,7 +93,7 @@ def block_count(spark: SparkSession, rows: int, smallest: int, largest: int) ->
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of few files to all cores, ahead of work that costs more than reading it."""
     tasks = cores(rows.sparkSession)
-    return rows.repartition(tasks) if len(rows.inputFiles()) < tasks else rows
+    return rows.repartition(tasks) if len(rows._jdf.inputFiles()) < tasks else rows
 
 
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -13,6 +13,8 @@ from tasteloom.sources.store import Folder
 
 LINE_COLUMNS = ["line_id", "delivery_id", "file_name", "line_no", "content"]
 
+Cleaner = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Field:
@@ -28,22 +30,22 @@ class Field:
     kept: bool = True
 
 
-def split_csv(lines: DataFrame) -> DataFrame:
+def split_csv(lines: DataFrame, clean: Cleaner | None = None) -> DataFrame:
     """Add the ``fields`` of UTF-8 CSV lines, and the ``fault`` of those that cannot be split."""
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    fault = F.when(text.isNull(), "invalid_utf8").otherwise("broken_quoting")
-    return _with_fields(lines, csv_fields(text)).withColumn("fault", F.when(F.col("fields").isNull(), fault))
+    text = "try_validate_utf8(string(content))"
+    fault = f"CASE WHEN fields IS NULL THEN IF({text} IS NULL, 'invalid_utf8', 'broken_quoting') END AS fault"
+    return _with_fields(lines, csv_fields(F.expr(text)), clean).selectExpr("*", fault)
 
 
-def split_colons(lines: DataFrame) -> DataFrame:
+def split_colons(lines: DataFrame, clean: Cleaner | None = None) -> DataFrame:
     """As ``split_csv`` for unquoted Latin-1 lines with ``::`` between fields, which always split."""
-    fields = F.split(F.decode("content", "ISO-8859-1"), "::")
-    return _with_fields(lines, fields).withColumn("fault", F.lit(None).cast("string"))
+    fields = F.expr("split(decode(content, 'ISO-8859-1'), '::')")
+    return _with_fields(lines, fields, clean).selectExpr("*", "string(NULL) AS fault")
 
 
-def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
+def _with_fields(lines: DataFrame, fields: Column, clean: Cleaner | None) -> DataFrame:
     # A generator is evaluated once per line. A plain column would be copied into every later filter.
-    return lines.withColumn("fields", F.explode(F.array(fields)))
+    return lines.withColumn("fields", F.explode(F.array(F.transform(fields, clean) if clean else fields)))
 
 
 def _null_if_empty(text: Column) -> Column:
@@ -56,9 +58,9 @@ class FileFormat:
 
     file_name: str
     fields: tuple[Field, ...]
-    split: Callable[[DataFrame], DataFrame] = split_csv
+    split: Callable[[DataFrame, Cleaner], DataFrame] = split_csv
     header: bool = True
-    missing: Callable[[Column], Column] = null_if_missing
+    missing: Cleaner = null_if_missing
 
     @property
     def columns(self) -> list[str]:
@@ -71,19 +73,17 @@ class FileFormat:
     def judge(self, lines: DataFrame) -> DataFrame:
         """This format's data lines with their typed fields and the ``reason`` to reject them, if any."""
         own = lines.where(F.col("file_name") == self.file_name)
-        own = own.where("line_no <> 1") if self.header else own
-        reasons = [F.col("fault"), F.when(F.size("fields") != len(self.fields), "wrong_field_count")]
-        values = []
+        split = self.split(own.where("line_no <> 1") if self.header else own, self.missing)
+        values, faults = {}, [f"WHEN size(fields) <> {len(self.fields)} THEN 'wrong_field_count'"]
         for at, field in enumerate(self.fields):
-            text = self.missing(F.expr(f"get(fields, {at})"))
-            value = field.parse(text) if field.parse else text
+            text = f"get(fields, {at})"
+            values[field.name] = field.parse(F.expr(text)) if field.parse else F.expr(text)
             if field.required:
-                reasons.append(F.when(text.isNull(), f"missing_{field.name}"))
+                faults.append(f"WHEN {text} IS NULL THEN 'missing_{field.name}'")
             if field.parse and not field.lenient:
-                reasons.append(F.when(text.isNotNull() & value.isNull(), f"invalid_{field.name}"))
-            if field.kept:
-                values.append(value.alias(field.name))
-        return self.split(own).select(*LINE_COLUMNS, *values, F.coalesce(*reasons).alias("reason"))
+                faults.append(f"WHEN {text} IS NOT NULL AND {field.name} IS NULL THEN 'invalid_{field.name}'")
+        reason = f"coalesce(fault, CASE {' '.join(faults)} END) AS reason"
+        return split.withColumns(values).selectExpr(*LINE_COLUMNS, *self.columns, reason)
 
     def read(self, lines: DataFrame, output: Folder | None = None) -> DataFrame:
         """The accepted lines as typed rows. The others are set aside under ``output``, if given."""

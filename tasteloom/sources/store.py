@@ -10,7 +10,9 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -71,8 +73,15 @@ class Folder:
             raise ValueError(f"{self.path} holds a run with other settings: {earlier}")
 
     def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_type, settings = _hadoop(self.spark.sparkContext)
+        path = path_type(self.path)
+        return path.getFileSystem(settings), path
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and settings. PySpark has no file system API of its own."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
 
 
 @dataclass(frozen=True)

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tasteloom.operators.features import SOURCE_FEATURES
 from tasteloom.operators.ordering import first_per_key
-from tasteloom.operators.pooling import as_means, one_row_per_element, sum_vectors
+from tasteloom.operators.pooling import as_means, one_row_per_element, replay_counts, sum_vectors
 from tasteloom.operators.quality import fill_missing
 from tasteloom.operators.splits import ROWS_PER_MEMBER
 from tasteloom.plans.inputs import music_sources, stored_ranker, stored_vectors
+from tasteloom.session import materialize
 from tasteloom.sources.formats import PLAYS
 from tasteloom.sources.store import output_folder
 from tasteloom.sources.tables import SCHEMAS, TOKEN_SIZES, stream_table
-from tasteloom.streaming.sinks import UpsertTable, append_or_quarantine, drain, upsert_aggregates
+from tasteloom.streaming.sinks import UpsertTable, append_or_quarantine, upsert_batches
 
 
 def stream_play_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -41,19 +42,26 @@ def stream_capped_plays(
     # Keyed by place, so that a play which is pushed out is simply replaced.
     kept = UpsertTable(folder.table("capped_plays"), ["msno", "position"], f"{SCHEMAS['plays']}, position INT")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if kept.holds_batch(batch_id):
-            return
-        held = kept.read().join(batch.select("msno").distinct(), "msno", "left_semi").withColumnRenamed("position", "was")
+    def moved(batch: DataFrame) -> DataFrame:
+        held = kept.read(batch.select("msno").distinct()).withColumnRenamed("position", "was")
         placed = first_per_key(batch.unionByName(held, allowMissingColumns=True), ["msno"], ["row_id"], limit)
-        kept.upsert(placed.where("was IS DISTINCT FROM position").drop("was"), batch_id)
+        return placed.where("was IS DISTINCT FROM position").drop("was")
 
-    drain(stream_table(spark, data_dir, "plays").writeStream.foreachBatch(merge), folder)
-    return kept.read()
+    return upsert_batches(stream_table(spark, data_dir, "plays"), moved, kept, folder)
 
 
 def stream_member_song_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep every member's mean song vector current. The state is a sum and a count per member."""
-    replays = stream_table(spark, data_dir, "plays").where("target = 1").selectExpr("msno", "song_id AS token", "1L AS times")
-    means = as_means(sum_vectors(replays, stored_vectors(spark, data_dir, "song"), TOKEN_SIZES["song"]))
-    return one_row_per_element(upsert_aggregates(means, ["msno"], output_folder(spark, output), "member_vectors"))
+    """Keep every member's mean song vector current. The table holds a sum and a count per member."""
+    folder, vectors, size = output_folder(spark, output), stored_vectors(spark, data_dir, "song"), TOKEN_SIZES["song"]
+    sums = UpsertTable(folder.table("member_sums"), ["msno"], "msno STRING, vec ARRAY<DOUBLE>, pooled BIGINT")
+
+    def grown(batch: DataFrame) -> DataFrame:
+        added = materialize(sum_vectors(replay_counts(batch, "song_id"), vectors, size))
+        earlier = sums.read(added.select("msno")).selectExpr("msno", "struct(vec, pooled) AS earlier")
+        return added.join(earlier, "msno", "left").selectExpr(
+            "msno",
+            "coalesce(zip_with(vec, earlier.vec, (x, y) -> x + y), vec) AS vec",
+            "pooled + coalesce(earlier.pooled, 0) AS pooled",
+        )
+
+    return one_row_per_element(as_means(upsert_batches(stream_table(spark, data_dir, "plays"), grown, sums, folder)))

@@ -13,7 +13,7 @@ from tasteloom.plans.inputs import stored_factor_model
 from tasteloom.session import materialize
 from tasteloom.sources.store import output_folder
 from tasteloom.sources.tables import stream_table
-from tasteloom.streaming.sinks import UpsertTable, drain, upsert_aggregates
+from tasteloom.streaming.sinks import UpsertTable, drain, upsert_aggregates, upsert_batches
 
 SECONDS_PER_DAY = 86_400
 
@@ -22,17 +22,33 @@ def stream_liked_matrix(spark: SparkSession, data_dir: str, output: str | None =
     """Keep the weighted table of likes, with the time of each pair's latest, current as ratings arrive."""
     pairs = likes(stream_table(spark, data_dir, "ratings")).groupBy(PAIR)
     weights = pairs.agg(F.count("*").alias("weight"), F.max("rated_at").alias("last_liked_at"))
-    return upsert_aggregates(weights, PAIR, output_folder(spark, output), "likes")
+    folder = output_folder(spark, output)
+    return upsert_aggregates(weights, UpsertTable(folder.table("likes"), PAIR, weights.schema), folder)
 
 
 def stream_daily_model_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per UTC day: the likes, how many of them the stored model can score, and its squared error on those."""
-    dated = likes(stream_table(spark, data_dir, "ratings")).where("rated_at IS NOT NULL")
-    day = F.expr(f"(rated_at - pmod(rated_at, {SECONDS_PER_DAY})) DIV {SECONDS_PER_DAY} AS day")
-    days = stored_factor_model(spark, data_dir, with_mean=False).predict(dated).groupBy(day).agg(
-        F.count("*").alias("likes"), F.count("affinity").alias("scored"), F.expr("avg(pow(1 - affinity, 2)) AS mse")
-    )
-    return upsert_aggregates(days, ["day"], output_folder(spark, output), "daily_errors")
+    folder, model = output_folder(spark, output), stored_factor_model(spark, data_dir, with_mean=False)
+    days = UpsertTable(folder.table("daily_errors"), ["day"], "day BIGINT, likes BIGINT, scored BIGINT, mse DOUBLE")
+    day = F.expr(f"(rated_at - pmod(rated_at, {SECONDS_PER_DAY})) DIV {SECONDS_PER_DAY}")
+
+    def revised(batch: DataFrame) -> DataFrame:
+        dated = batch.withColumn("day", day)
+        added = model.predict(dated).selectExpr(
+            "day", "1L AS likes", "bigint(affinity IS NOT NULL) AS scored", "pow(1 - affinity, 2) AS mse"
+        )
+        return (
+            added.unionByName(days.read(dated.select("day").distinct()))
+            .groupBy("day")
+            .agg(
+                F.expr("sum(likes) AS likes"),
+                F.expr("sum(scored) AS scored"),
+                F.expr("try_divide(sum(mse * scored), sum(scored)) AS mse"),
+            )
+        )
+
+    dated_likes = likes(stream_table(spark, data_dir, "ratings")).where("rated_at IS NOT NULL")
+    return upsert_batches(dated_likes, revised, days, folder)
 
 
 def stream_factor_updates(
@@ -47,7 +63,7 @@ def stream_factor_updates(
     stored = stored_factor_model(spark, data_dir, with_mean=False).factors()
     model = UpsertTable(folder.table("factors"), VECTOR_KEY, stored.schema)
     if not model.table.exists():
-        model.table.write(stored, {"on_top_of": [], "ratings": 0, "stars": 0})
+        model.upsert(stored, -1, {"ratings": 0, "stars": 0})
 
     def train(batch: DataFrame, batch_id: int) -> None:
         if model.holds_batch(batch_id):
@@ -60,8 +76,7 @@ def stream_factor_updates(
             return
         seen = model.notes()
         totals = {"ratings": seen["ratings"] + count, "stars": seen["stars"] + stars}
-        involved = model.read().join(learner.ids(examples), VECTOR_KEY, "left_semi")
-        factors = materialize(learner.starting_factors(examples, involved))
+        factors = materialize(learner.starting_factors(examples, model.read(learner.ids(examples))))
         grid = Grid.sized_for(examples, users, movies)
         moved = materialize(learner.epoch(factors, grid.place(examples), grid, batch_id, totals["stars"] / totals["ratings"]))
         model.upsert(moved.drop("loss"), batch_id, {**totals, "mse": moved.agg(F.sum("loss")).first()[0] / count})

@@ -12,9 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tasteloom.operators.merging import latest_per_key
+from tasteloom.session import prefer_setting
 from tasteloom.sources.store import Folder, Table
 
 BATCHES_PER_COMPACTION = 16
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -29,23 +31,20 @@ class UpsertTable:
     keys: Sequence[str]
     schema: StructType | str
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._merged([self.table.read(version) for version in self._live_versions()])
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, only those that agree with one of its rows of key columns."""
+        return self._merged([self.table.read(version) for version in self._live_versions()], matching)
 
     def notes(self) -> dict:
         """What was recorded with the last batch; empty before the first."""
         return self.table.notes() if self.table.exists() else {}
 
     def holds_batch(self, batch_id: int) -> bool:
+        """Whether the batch is committed. Spark repeats the last batch after a stop."""
         return self.notes().get("batch", -1) >= batch_id
 
     def upsert(self, changed: DataFrame, batch_id: int, notes: dict | None = None) -> None:
-        """Commit the rows of one batch. A batch that Spark repeats after a stop is not written again."""
-        if self.holds_batch(batch_id):
-            # Computing the batch is what saves the stream's own state, so that still has to happen.
-            changed.write.format("noop").mode("append").save()
-            return
+        """Commit the rows of one batch, at most one per key, together with its id."""
         earlier = self._live_versions()
         if len(earlier) >= BATCHES_PER_COMPACTION:
             changed, earlier = self._merged([*map(self.table.read, earlier), changed]), []
@@ -55,22 +54,50 @@ class UpsertTable:
         latest = self.table.latest()
         return [] if latest is None else [*self.table.notes(latest)["on_top_of"], latest]
 
-    def _merged(self, oldest_first: list[DataFrame]) -> DataFrame:
-        if len(oldest_first) < 2:
-            return oldest_first[0] if oldest_first else self.table.folder.spark.createDataFrame([], self.schema)
+    def _merged(self, oldest_first: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
+        if not oldest_first:
+            return self.table.folder.spark.createDataFrame([], self.schema).limit(0)
         aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(oldest_first)]
-        return latest_per_key(reduce(DataFrame.unionByName, aged), self.keys, "_age").drop("_age")
+        rows = reduce(DataFrame.unionByName, aged)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+        return (latest_per_key(rows, self.keys, "_age") if len(aged) > 1 else rows).drop("_age")
 
 
 def drain(writer: DataStreamWriter, output: Folder) -> None:
     """Run a stream until it has caught up, keeping its progress in ``output``."""
-    writer.option("checkpointLocation", (output / "progress").path).trigger(availableNow=True).start().awaitTermination()
+    resumable = writer.option("checkpointLocation", (output / "progress").path)
+    resumable.trigger(availableNow=True).start().awaitTermination()
+
+
+def upsert_aggregates(aggregates: DataFrame, target: UpsertTable, output: Folder) -> DataFrame:
+    """Keep the groups of a streaming aggregation current in ``target``, and return its rows."""
+    prefer_setting(output.spark, "spark.sql.streaming.stateStore.providerClass", STATE_ON_DISK)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        if target.holds_batch(batch_id):
+            # Computing a repeated batch is what saves the stream's own state, so that still has to happen.
+            changed.write.format("noop").mode("append").save()
+        else:
+            target.upsert(changed, batch_id)
+
+    drain(aggregates.writeStream.outputMode("update").foreachBatch(write), output)
+    return target.read()
+
+
+def upsert_batches(
+    stream: DataFrame, changes: Callable[[DataFrame], DataFrame], target: UpsertTable, output: Folder
+) -> DataFrame:
+    """Upsert the ``changes`` of each batch into ``target``, which is the only state, and return its rows.
+
+    Unlike a stateful stream, each batch runs with adaptive execution, so its joins split hot keys.
+    """
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not target.holds_batch(batch_id):
+            target.upsert(changes(batch), batch_id)
 
-def upsert_aggregates(aggregates: DataFrame, keys: Sequence[str], output: Folder, name: str) -> DataFrame:
-    """Keep a streaming aggregation's groups current in the table ``name``, and return its rows."""
-    target = UpsertTable(output.table(name), keys, aggregates.schema)
-    drain(aggregates.writeStream.outputMode("update").foreachBatch(target.upsert), output)
+    drain(stream.writeStream.foreachBatch(write), output)
     return target.read()
 
 
