@@ -23,24 +23,30 @@ from tasteloom.sources.tables import TOKEN_SIZES, read_table
 SHORTEST_QUERY = 1e-9
 
 
-def train_song_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_song_vectors(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: SongTaste = SongTaste()
+) -> DataFrame:
     """Learn and save a vector for every song with at least five plays, from members' listening order."""
-    return _saved_vectors(SongTaste(), read_table(spark, data_dir, "plays"), "song_id", output_folder(spark, output))
+    return _saved_vectors(learner, read_table(spark, data_dir, "plays"), "song_id", output_folder(spark, output))
 
 
-def train_artist_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_artist_vectors(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: ArtistTaste = ArtistTaste()
+) -> DataFrame:
     """Learn and save a vector for every artist with at least two replays, from the order of replays."""
-    return _saved_vectors(ArtistTaste(), plays_with_artists(spark, data_dir), "artist_name", output_folder(spark, output))
+    return _saved_vectors(learner, plays_with_artists(spark, data_dir), "artist_name", output_folder(spark, output))
 
 
 def _saved_vectors(learner: TasteLearner, plays: DataFrame, token: str, output: Folder) -> DataFrame:
     return output.table(f"{token}_vectors").write_once(lambda: learner.fit_vectors(plays).withColumnRenamed("token", token))
 
 
-def trained_similar_artists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def trained_similar_artists(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: ArtistTaste = ArtistTaste()
+) -> DataFrame:
     """Learn artist vectors from the ranking training set and write every artist's ten most similar."""
     rows = materialize(capped_features(spark, data_dir).select("row_id", "msno", "artist_name", "target"))
-    return saved_artist_neighbours(rows, ArtistTaste(), output_folder(spark, output))
+    return saved_artist_neighbours(rows, learner, output_folder(spark, output))
 
 
 def saved_artist_neighbours(rows: DataFrame, learner: ArtistTaste, output: Folder) -> DataFrame:
@@ -87,13 +93,15 @@ def artist_embedding_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("row_id", "known_token AS known_artist", "score")
 
 
-def song_embedding_out_of_fold_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def song_embedding_out_of_fold_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: SongTaste = SongTaste()
+) -> DataFrame:
     """Score every play with embeddings that know its member but not the play: a stacking feature without a leak."""
     folder = output_folder(spark, output)
     plays = read_table(spark, data_dir, "plays").select("row_id", "msno", "song_id", "target")
 
     def score(train: DataFrame, test: DataFrame, fold_folder: Folder) -> DataFrame:
-        scored = SongTaste().fit(train).save(fold_folder).transform(test, "emb_score", flags=True)
+        scored = learner.fit(train).save(fold_folder).transform(test, "emb_score", flags=True)
         return scored.selectExpr("row_id", "known_token AND pooled > 0 AS known", "emb_score")
 
     folded = folder.table("folds").write_once(lambda: with_row_folds(plays))

@@ -33,55 +33,69 @@ def _cross_validated(learner: Learner, rows: DataFrame, output: str | None) -> D
     return cross_validate(rows, learner, folder, largest_group=ROWS_PER_MEMBER).drop("members")
 
 
-def ranker_cross_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ranker_cross_validation(
+    spark: SparkSession, data_dir: str, output: str | None = None, ranker: Ranker = Ranker()
+) -> DataFrame:
     """Per-member AUC of the boosted ranker over five folds that share no member."""
-    return _cross_validated(Ranker(), capped_features(spark, data_dir), output)
+    return _cross_validated(ranker, capped_features(spark, data_dir), output)
 
 
-def song_embedding_cross_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def song_embedding_cross_validation(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: SongTaste = SongTaste()
+) -> DataFrame:
     """The same for the song-embedding scorer. It knows no test member, so any AUC but 0.5 is a leak."""
-    return _cross_validated(SongTaste(), capped_features(spark, data_dir).select("row_id", "msno", "song_id", "target"), output)
+    return _cross_validated(learner, capped_features(spark, data_dir).select("row_id", "msno", "song_id", "target"), output)
 
 
-def stacked_ranker_cross_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stacked_ranker_cross_validation(
+    spark: SparkSession, data_dir: str, output: str | None = None, stack: StackedRanker = StackedRanker()
+) -> DataFrame:
     """The same for the ranker with a song-embedding score, learned per fold, as one more feature."""
-    return _cross_validated(StackedRanker(), capped_features(spark, data_dir), output)
+    return _cross_validated(stack, capped_features(spark, data_dir), output)
 
 
-def artist_embedding_cross_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def artist_embedding_cross_validation(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: ArtistTaste = ArtistTaste()
+) -> DataFrame:
     """Per-member AUC of the artist-embedding scorer on unseen plays of members whom it knows.
 
     Here the folds divide each member's plays, because a taste model says nothing about a new member.
     """
     rows = capped_features(spark, data_dir).select("row_id", "msno", "artist_name", "target")
-    return _cross_validated(ArtistTaste(), with_row_folds(rows), output)
+    return _cross_validated(learner, with_row_folds(rows), output)
 
 
 def _saved_training_rows(data_dir: str, output: Folder) -> DataFrame:
     return output.table("training_rows").write_once(lambda: capped_features(output.spark, data_dir))
 
 
-def ranker_fit_and_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ranker_fit_and_score(
+    spark: SparkSession, data_dir: str, output: str | None = None, ranker: Ranker = Ranker()
+) -> DataFrame:
     """Train the ranker once and save it, then score and rank every feature row with the reloaded model."""
     folder = output_folder(spark, output)
     train = _saved_training_rows(data_dir, folder)
-    model = Ranker().fit(train).save(folder / "model")
+    model = ranker.fit(train).save(folder / "model")
     scored = model.transform(music_sources(spark, data_dir).feature_table().drop("target"))
     last_trained = train.groupBy("msno").agg(F.max("row_id").alias("last_trained"))
     marked = lookup(scored, last_trained, "msno").selectExpr("row_id", "msno", "row_id <= last_trained AS trained_on", "score")
     return _ranked_per_member(marked, F.col("score"))
 
 
-def ranker_shapley_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ranker_shapley_values(
+    spark: SparkSession, data_dir: str, output: str | None = None, ranker: Ranker = Ranker()
+) -> DataFrame:
     """Train the ranker and explain its scores of 1000 held-out rows, feature by feature."""
     folder = output_folder(spark, output)
-    return explain_holdout(_saved_training_rows(data_dir, folder), Ranker(), folder)
+    return explain_holdout(_saved_training_rows(data_dir, folder), ranker, folder)
 
 
-def stacked_ranker_shapley_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stacked_ranker_shapley_values(
+    spark: SparkSession, data_dir: str, output: str | None = None, stack: StackedRanker = StackedRanker(feature="sim")
+) -> DataFrame:
     """The same with song embeddings underneath, whose score is the feature 'sim'."""
     folder = output_folder(spark, output)
-    return explain_holdout(_saved_training_rows(data_dir, folder), StackedRanker(feature="sim"), folder)
+    return explain_holdout(_saved_training_rows(data_dir, folder), stack, folder)
 
 
 def stored_ranker_scores(spark: SparkSession, data_dir: str) -> DataFrame:

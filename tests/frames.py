@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tasteloom.sources.store import Table
 from tasteloom.sources.tables import SCHEMAS
 
 
@@ -68,3 +69,8 @@ def matrix_of(rows: pd.DataFrame, key: str) -> pd.DataFrame:
 def unit_rows(matrix: pd.DataFrame) -> pd.DataFrame:
     lengths = np.linalg.norm(matrix, axis=1)
     return matrix[lengths > 0] / lengths[lengths > 0, None]
+
+
+def rows_in_file_order(table: Table) -> pd.DataFrame:
+    files = sorted(Path(table.folder.path).glob(f"version={table.latest()}/part-*"))
+    return pd.concat(map(pd.read_parquet, files), ignore_index=True)

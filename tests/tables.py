@@ -84,7 +84,7 @@ def odd_deliveries() -> list[dict[str, list[bytes]]]:
             b's2,1,1,"bad"quote,x,y,5.0',
             b"s2,1.0,1,Solo,x,y,5.0",
         ],
-        "song_extra_info.csv": [b"song_id,name,isrc", b"s3,New title,NAA011800001", b"later,x,USA019900001", b"s4,,", b""],
+        "song_extra_info.csv": [b"song_id,name,isrc", b"s3,New title,NAA011800001", b"later,x,NAA019900001", b"s4,,", b""],
         "train.csv": [
             PLAYS_HEADER,
             b'stranger,s0,shelf,"Shelf, more",,1',
@@ -145,7 +145,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         for n, age in enumerate(ages)
     ]
     members += [(f"late{n}", "1", 20, None, "7", day, days[0]) for n, day in enumerate(days[4:])]
-    members += [("nowhere", None, 20, None, "7", days[1], days[0]), ("nohow", "1", 20, None, None, days[0], None)]
+    members += [("nowhere", None, 20, None, "7", days[1], days[0]), ("nohow", "1", 20, None, None, days[0], days[1])]
+    members += [("forever", "1", 20, None, "7", days[0], None)]
     members += [(name, "1", 20, "female", "7", days[0], days[1]) for name in ("M0", "m0 ", "～", "\U0001f3b5")]
 
     artists = ["Solo", "solo", "Sandu", "A & B and C", "A/B;C\\D|E", "AND", "", "FILL_NAN", "é", "é", "x", "y", "z"]
@@ -162,7 +163,9 @@ def odd_tables() -> dict[str, list[tuple]]:
     plays = [
         (3 * row_id - 50, "m1" if row_id % 4 else pick(listeners), pick(tracks), *map(pick, [sources] * 3), pick([0, 1]))
         for row_id in random.permutation(1600).tolist()
-    ] + [(10**12, "never again", "s1", None, None, "rare", 0), (10**12 + 1, "lost", "unlisted", None, None, None, 1)]
+    ]
+    plays += [(10**9 + n, listener, "s3", None, None, None, 1) for n, listener in enumerate(listeners)]
+    plays += [(10**12, "never again", "s1", None, None, "rare", 0), (2**62, "lost", "unlisted", None, None, None, 1)]
 
     trees = [
         [("source_type", None, "shelf")],
