@@ -14,12 +14,20 @@ def zeros(size: int) -> Column:
     return F.array_repeat(F.lit(0.0), size)
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product; null if either vector is."""
-    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+def dot(left: str, right: str, usual_size: int | None = None) -> Column:
+    """The dot product of two columns; null if either vector is.
+
+    For vectors of ``usual_size`` the sum is spelled out, which Spark compiles. That is about four
+    times as fast as the lambda that serves all other sizes, and gives the same number.
+    """
+    any_size = f"aggregate(zip_with(`{left}`, `{right}`, (x, y) -> x * y), 0D, (so_far, term) -> so_far + term)"
+    if not usual_size:
+        return F.expr(any_size)
+    spelled_out = " + ".join(f"`{left}`[{at}] * `{right}`[{at}]" for at in range(usual_size))
+    return F.expr(f"IF(size(`{left}`) = {usual_size}, {spelled_out}, {any_size})")
 
 
-def norm(vector: Column | str) -> Column:
+def norm(vector: str) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
@@ -28,7 +36,7 @@ def divided(vector: Column | str, divisor: Column) -> Column:
     return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda element, by: element / by)
 
 
-def cosine_distance(left: Column | str, right: Column | str) -> Column:
+def cosine_distance(left: str, right: str) -> Column:
     """One minus the cosine of the angle between two vectors; null if either is zero."""
     return 1 - F.try_divide(dot(left, right), norm(left) * norm(right))
 

@@ -12,6 +12,7 @@ reach the limit at which gradient descent is stable. Beyond it they are scaled d
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
 import numpy as np
@@ -97,6 +98,15 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(x / 2)
 
 
+def settle_worker() -> None:
+    """Exempt a Python worker's modules from the garbage collection that Spark runs after each task.
+
+    Scanning them takes longer than a short task does, and training runs hundreds of those.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def into_blocks(rows: DataFrame, blocks: int) -> DataFrame:
     """Put the rows of each ``block`` into a partition of their own."""
     return rows.repartitionById(blocks, "block").sortWithinPartitions("block")
@@ -109,7 +119,12 @@ def run_blocks(examples: DataFrame, vectors: DataFrame, route: str, blocks: int,
     """
     copies = vectors.selectExpr(f"posexplode({route}) AS (copy, block)", "side", "id", "vec")
     sent = copies.repartitionById(blocks, "block").groupBy("block")
-    return examples.groupBy("block").cogroup(sent).applyInArrow(work, schema)
+
+    def run(own_examples: pa.Table, own_vectors: pa.Table) -> pa.Table:
+        settle_worker()
+        return work(own_examples, own_vectors)
+
+    return examples.groupBy("block").cogroup(sent).applyInArrow(run, schema)
 
 
 def sum_reports(reports: DataFrame, blocks: int) -> DataFrame:

@@ -13,6 +13,7 @@ from tasteloom.operators.joins import lookup
 from tasteloom.operators.profiling import stack
 from tasteloom.operators.search import count_beaten, nearest_neighbours, top_matches
 from tasteloom.sources.store import Folder
+from tasteloom.sources.tables import FACTOR_SIZE
 
 LIST_LENGTH = 10
 FACTORS_TABLE = "factors"
@@ -76,7 +77,7 @@ class FactorModel:
         for side, table in (("user", self.users), ("movie", self.movies)):
             both = lookup(both, table.toDF(*[f"{side}_{name}" for name in table.columns]), f"{side}_id")
         prediction = F.expr("affinity + user_bias + movie_bias") + self.mean
-        scored = both.withColumn("affinity", dot("user_vec", "movie_vec"))
+        scored = both.withColumn("affinity", dot("user_vec", "movie_vec", FACTOR_SIZE))
         return scored.select(*pairs.columns, prediction.alias("prediction"), "affinity")
 
     def recommend(

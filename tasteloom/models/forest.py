@@ -6,6 +6,7 @@ and Shapley values both depend on the leaf alone, so each is a lookup in a small
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tasteloom.functions.arrays import to_lists, to_matrix
 from tasteloom.sources.tables import SCHEMAS
@@ -76,8 +79,9 @@ class Forest:
         return cls([Tree([Split(*split) for split in row.splits], row.leaf_values, row.leaf_rows) for row in rows])
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        rows = [(number, *tree) for number, tree in enumerate(self.trees)]
-        return spark.createDataFrame(rows, SCHEMAS["ranker_trees"]).coalesce(1)
+        schema = StructType.fromDDL(SCHEMAS["ranker_trees"])
+        rows = [{"tree_id": number, **tree._asdict()} for number, tree in enumerate(self.trees)]
+        return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema).coalesce(1)
 
     @property
     def base_value(self) -> float:
@@ -141,4 +145,4 @@ class Forest:
 
 
 def _position_in(names: Sequence[str], text: Column) -> Column:
-    return F.array_position(F.lit(list(names)), text)
+    return F.array_position(F.from_json(F.lit(json.dumps(names)), "array<string>"), text)

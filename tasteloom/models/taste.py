@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +21,20 @@ class TasteModel:
     vectors: DataFrame
     tastes: DataFrame
     token_column: str
+    size: int
     divisor: int = 1
 
     def transform(self, plays: DataFrame, name: str = "score", flags: bool = False) -> DataFrame:
         """Add the score, 0 for an unknown member or token; ``flags`` adds what it rests on."""
-        fitted = with_taste_fit(plays, self.token_column, self.tastes, self.vectors)
+        fitted = with_taste_fit(plays, self.token_column, self.tastes, self.vectors, self.size)
         known = ["known_member", "known_token", "pooled"] if flags else []
         return fitted.select(*plays.columns, *known, (F.col("fit") / self.divisor).alias(name))
 
     def save(self, folder: Folder) -> TasteModel:
         """Write the model and return it as read back."""
         folder.table("token_vectors").write(self.vectors)
-        folder.table("member_vectors").write(self.tastes, {"token_column": self.token_column, "divisor": self.divisor})
+        notes = {"token_column": self.token_column, "size": self.size, "divisor": self.divisor}
+        folder.table("member_vectors").write(self.tastes, notes)
         return self.load(folder)
 
     @classmethod
@@ -56,7 +58,8 @@ class TasteLearner(ABC):
         """The model that the replays among ``plays`` give with ``vectors`` from anywhere."""
 
     def fit(self, plays: DataFrame) -> TasteModel:
-        return self.pool(plays, materialize(self.fit_vectors(plays)))
+        model = self.pool(plays, materialize(self.fit_vectors(plays)))
+        return replace(model, tastes=materialize(model.tastes))
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,7 @@ class SongTaste(TasteLearner):
 
     def pool(self, plays: DataFrame, vectors: DataFrame) -> TasteModel:
         sums = sum_vectors(replay_counts(plays, "song_id"), vectors, self.embedding.size)
-        return TasteModel(vectors, as_means(sums), "song_id")
+        return TasteModel(vectors, as_means(sums), "song_id", self.embedding.size)
 
 
 @dataclass(frozen=True)
@@ -84,4 +87,4 @@ class ArtistTaste(TasteLearner):
 
     def pool(self, plays: DataFrame, vectors: DataFrame) -> TasteModel:
         sums = sum_vectors(replay_counts(plays, "artist_name"), vectors, self.embedding.size)
-        return TasteModel(vectors, sums, "artist_name", self.embedding.size)
+        return TasteModel(vectors, sums, "artist_name", self.embedding.size, divisor=self.embedding.size)

@@ -28,9 +28,10 @@ from tasteloom.models.blocks import (
 )
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.ordering import with_position
-from tasteloom.session import block_count, cached, materialize
+from tasteloom.session import block_count, cached, checkpoint, materialize
 
-FEWEST_PLACES_PER_BLOCK = 10_000
+FEWEST_PLACES_PER_BLOCK = 5_000
+FEWEST_PLACES_PER_TOKEN = 6
 PLACES_PER_BLOCK = 500_000
 PLACES_PER_PASSAGE = 500
 PLACES_PER_RUN = 16
@@ -65,14 +66,16 @@ class Word2Vec:
         counted = words.where("token IS NOT NULL").groupBy("token").agg(F.count("*").alias("occurrences"), F.min("row_id").alias("id"))
         vocabulary = materialize(counted.where(F.col("occurrences") >= self.min_count))
         kept = materialize(lookup(words, vocabulary, "token", "inner").select("msno", "row_id", "id"))
-        blocks = block_count(plays.sparkSession, kept.count(), FEWEST_PLACES_PER_BLOCK, PLACES_PER_BLOCK)
+        # A block much smaller than the vocabulary would spend more on receiving vectors than on training them.
+        smallest = max(FEWEST_PLACES_PER_BLOCK, FEWEST_PLACES_PER_TOKEN * vocabulary.count())
+        blocks = block_count(plays.sparkSession, kept.count(), smallest, PLACES_PER_BLOCK)
 
         with cached(into_blocks(self._passages(kept, blocks), blocks)) as passages:
             vectors = self._start(passages)
             for epoch in range(self.epochs):
                 vectors = self._epoch(vectors, passages, blocks, epoch)
                 if (self.epochs - 1 - epoch) % EPOCHS_PER_CHECKPOINT == 0:
-                    vectors = materialize(vectors)
+                    vectors = checkpoint(vectors)
         return vocabulary.join(vectors.where("side = 'input'"), "id").select("token", "occurrences", as_doubles("vec"))
 
     def _passages(self, kept: DataFrame, blocks: int) -> DataFrame:

@@ -86,12 +86,13 @@ def describe_members(members: DataFrame) -> DataFrame:
 def describe_recordings(song_extra: DataFrame, countries: DataFrame) -> DataFrame:
     """The country and year in each song's recording code. Repeated rows count once."""
     isrc = F.col("isrc")
-    codes = song_extra.select("song_id", "isrc").distinct().withColumn("alpha2", recording_country_code(isrc))
-    return lookup(codes, countries.select("alpha2", "country"), "alpha2").select(
+    codes = song_extra.withColumn("alpha2", recording_country_code(isrc))
+    described = lookup(codes, countries.select("alpha2", "country"), "alpha2").select(
         "song_id",
         F.coalesce("country", F.lit(UNKNOWN_COUNTRY)).alias("isrc_country"),
         recording_year(isrc).alias("isrc_year"),
     )
+    return described.dropDuplicates(["song_id"])
 
 
 def describe_songs(songs: DataFrame, song_extra: DataFrame, countries: DataFrame) -> DataFrame:
@@ -99,7 +100,8 @@ def describe_songs(songs: DataFrame, song_extra: DataFrame, countries: DataFrame
     counted = fill_missing(songs, [*CREDITS, "language"]).withColumns(
         {f"{name}_count": credit_count(F.col(name)) for name in CREDITS}
     )
-    described = counted.join(describe_recordings(song_extra, countries), "song_id", "left")
+    # Both sides are as large as the catalogue, and the recordings are in song order already.
+    described = counted.join(describe_recordings(song_extra, countries).hint("merge"), "song_id", "left")
     return described.fillna({"isrc_country": MISSING_TEXT, "isrc_year": UNKNOWN_YEAR}).select("song_id", *SONG_FEATURES)
 
 

@@ -7,7 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.session import prefer_setting
+from tasteloom.session import prefer_settings
+
+# Joins here feed vector and tree arithmetic, so a partition holds up its stage long before it
+# reaches the 256 MB at which Spark would split it by default.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -19,6 +28,6 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], ho
     could reuse the join's partitioning, which a session setting overrides.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    prefer_setting(facts.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    prefer_settings(facts.sparkSession, SKEW_SETTINGS)
     copies = {key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys}
     return facts.join(dimension.withColumns(copies), keys, how)

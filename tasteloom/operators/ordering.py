@@ -49,17 +49,16 @@ def with_running_total(
     if keys and pieces < 2:
         return rows.withColumn(name, _total_within(keys, order, amount))
 
-    place = F.struct(_tuple(keys).alias("key"), _tuple(order).alias("at"))
-    cuts = _choose_cuts(rows.select(place.alias("place")), total, pieces)
-    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.select(place).schema[0].dataType))
-    placed = rows.withColumn("_piece", _count_at_most(bounds, len(cuts), place))
-    piece = F.col("_piece")
+    placed = rows.withColumn("_place", F.struct(_tuple(keys).alias("key"), _tuple(order).alias("at")))
+    cuts = _choose_cuts(placed.select("_place"), total, pieces)
+    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(placed.schema["_place"].dataType))
+    placed = _with_piece(placed, bounds, len(cuts))
+    piece, key = F.col("_piece"), F.col("_place.key")
 
-    runs_on = placed.where(place["key"] == F.get(bounds, piece)["key"])
-    carried = _carried_totals(cuts, runs_on.groupBy(piece).agg(F.sum(amount)))
-    continued = place["key"] == F.get(bounds, piece - 1)["key"]
-    start = F.when(continued, F.get(carried, piece - 1)).otherwise(0)
-    return placed.withColumn(name, start + _total_within([piece, *keys], order, amount)).drop("_piece")
+    runs_on = key == F.get(bounds, piece)["key"]
+    carried = _carried_totals(cuts, placed.groupBy(piece).agg(F.sum(F.when(runs_on, amount))))
+    start = F.when(key == F.get(bounds, piece - 1)["key"], F.get(carried, piece - 1)).otherwise(0)
+    return placed.withColumn(name, start + _total_within([piece, *keys], order, amount)).drop("_piece", "_place")
 
 
 def with_position(
@@ -83,7 +82,7 @@ def dense_codes(rows: DataFrame, column: str, name: str = "code") -> DataFrame:
 
 def slice_rows(rows: DataFrame, order: Sequence[Column | str], start: int, stop: int) -> DataFrame:
     """The rows from place ``start`` up to, but without, ``stop``, counted from 0 in ``order``."""
-    return with_position(rows, [], order, "_place").where(F.col("_place").between(start + 1, stop)).drop("_place")
+    return with_position(rows, [], order, "_nth").where(F.col("_nth").between(start + 1, stop)).drop("_nth")
 
 
 def first_per_key(
@@ -115,17 +114,21 @@ def _choose_cuts(places: DataFrame, total: int, pieces: int) -> list[str]:
     if pieces < 2:
         return []
     size = pieces * SAMPLED_ROWS_PER_PIECE
-    sample = places.sample(min(1.0, size / total), DEFAULT_SEED).orderBy("place").limit(2 * size)
-    found = [row[0] for row in sample.select(F.to_json("place")).collect()]
+    sample = places.sample(min(1.0, size / total), DEFAULT_SEED).orderBy("_place").limit(2 * size)
+    found = [row[0] for row in sample.select(F.to_json("_place")).collect()]
     return found[SAMPLED_ROWS_PER_PIECE::SAMPLED_ROWS_PER_PIECE]
 
 
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(1, length.bit_length())))])
-    return F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.try_element_at(ascending, at + step) <= value, at + step).otherwise(at)
-    )
+def _with_piece(placed: DataFrame, bounds: Column, length: int) -> DataFrame:
+    """Add ``_piece``: how many of the sorted ``bounds`` are at most the row's ``_place``.
+
+    The binary search takes one projection per step, which unlike a lambda is compiled.
+    """
+    placed = placed.withColumns({"_bounds": bounds, "_piece": F.lit(0)})
+    for bit in reversed(range(max(1, length.bit_length()))):
+        step = f"IF(get(_bounds, _piece + {2**bit - 1}) <= _place, {2**bit}, 0)"
+        placed = placed.withColumn("_piece", F.expr(f"_piece + {step}"))
+    return placed.drop("_bounds")
 
 
 def _carried_totals(cuts: list[str], passed_on: DataFrame) -> Column:

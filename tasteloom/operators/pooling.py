@@ -35,7 +35,7 @@ def as_means(sums: DataFrame) -> DataFrame:
     return sums.withColumn("vec", divided("vec", F.greatest("pooled", F.lit(1))))
 
 
-def with_taste_fit(plays: DataFrame, token_column: str, tastes: DataFrame, vectors: DataFrame) -> DataFrame:
+def with_taste_fit(plays: DataFrame, token_column: str, tastes: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
     """Add ``fit``, the dot product of member and token or 0 without both, and what it rests on.
 
     That is ``known_member``, ``known_token``, and how many plays were ``pooled`` for the member.
@@ -47,7 +47,7 @@ def with_taste_fit(plays: DataFrame, token_column: str, tastes: DataFrame, vecto
         F.col("_taste").isNotNull().alias("known_member"),
         F.col("_token").isNotNull().alias("known_token"),
         F.coalesce("pooled", F.lit(0)).alias("pooled"),
-        F.coalesce(dot("_taste", "_token"), F.lit(0.0)).alias("fit"),
+        F.coalesce(dot("_taste", "_token", size), F.lit(0.0)).alias("fit"),
     )
 
 

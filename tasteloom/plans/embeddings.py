@@ -15,7 +15,7 @@ from tasteloom.operators.pooling import as_means, one_row_per_element, replay_co
 from tasteloom.operators.search import nearest_neighbours, non_zero, top_matches, unit_vectors
 from tasteloom.operators.splits import with_row_folds
 from tasteloom.plans.inputs import capped_features, listening_log, plays_with_artists, stored_vectors
-from tasteloom.session import materialize
+from tasteloom.session import checkpoint, materialize
 from tasteloom.sources.store import Folder, output_folder
 from tasteloom.sources.tables import TOKEN_SIZES, read_table
 
@@ -118,7 +118,7 @@ def artists_near_member_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new artists per member, nearest to the mean direction of the artists they replayed."""
     catalogue = unit_vectors(stored_vectors(spark, data_dir, "artist").toDF("id", "vec"))
     lists = materialize(replay_counts(plays_with_artists(spark, data_dir), "artist_name").withColumn("times", F.lit(1)))
-    means = materialize(as_means(sum_vectors(lists, catalogue.toDF("token", "vec"), TOKEN_SIZES["artist"])))
+    means = checkpoint(as_means(sum_vectors(lists, catalogue.toDF("token", "vec"), TOKEN_SIZES["artist"])))
     queries = unit_vectors(means.where(norm("vec") >= SHORTEST_QUERY).withColumnRenamed("msno", "id"))
     nearest = top_matches(queries, catalogue, LIST_LENGTH, _as_exclusions(lists), SCORE_DECIMALS, bound=1.0)
     return _rounded(nearest).toDF("msno", "rank", "artist_name", "similarity")
@@ -134,7 +134,7 @@ def approx_top_songs_per_member(spark: SparkSession, data_dir: str, output: str
     """Write about the ten best songs that each member has not replayed, from the whole embedded catalogue."""
     vectors = stored_vectors(spark, data_dir, "song")
     replays = materialize(replay_counts(read_table(spark, data_dir, "plays"), "song_id"))
-    means = materialize(as_means(sum_vectors(replays, vectors, TOKEN_SIZES["song"])))
+    means = checkpoint(as_means(sum_vectors(replays, vectors, TOKEN_SIZES["song"])))
     queries = non_zero(means).selectExpr("msno AS id", "vec")
     best = approximate_top_matches(queries, vectors.toDF("id", "vec"), LIST_LENGTH, _as_exclusions(replays), recall=0.95)
     return output_folder(spark, output).table("song_recommendations").write(best.toDF("msno", "rank", "song_id", "score"))

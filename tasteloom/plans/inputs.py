@@ -26,8 +26,8 @@ def dated_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def music_sources(spark: SparkSession, data_dir: str) -> MusicSources:
-    songs, song_extra, countries = (read_table(spark, data_dir, name) for name in ("songs", "song_extra", "countries"))
-    return MusicSources(listening_log(spark, data_dir), dated_members(spark, data_dir), songs, song_extra, countries)
+    plays, members, songs, song_extra, countries = (read_table(spark, data_dir, name) for name in MUSIC_TABLES)
+    return MusicSources(plays, with_member_dates(members), songs, song_extra, countries)
 
 
 def plays_with_artists(spark: SparkSession, data_dir: str) -> DataFrame:

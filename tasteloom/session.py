@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -48,14 +49,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def prefer_setting(spark: SparkSession, key: str, value: str) -> None:
-    """Set a SQL option that a job relies on, unless the session has chosen a value itself."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
+def prefer_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Set SQL options that a job relies on, except those for which the session has chosen a value."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+def new_folder(spark: SparkSession) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/tasteloom-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into a Parquet table in the shared folder, where they outlive any executor.
+
+    Later steps read only the columns they need, and Spark plans their joins with the true size.
+    """
+    path = new_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but without encoding: quicker for vectors that are always read whole."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))

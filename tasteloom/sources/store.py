@@ -16,7 +16,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tasteloom.session import shared_folder
+from tasteloom.session import new_folder
 
 COMMIT_FILE = "_commit.json"
 SETTINGS_FILE = "settings.json"
@@ -140,4 +140,4 @@ class Table:
 
 def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
     """The folder a job writes to: ``path``, or a new one inside the cluster's shared folder."""
-    return Folder(spark, str(path) if path else f"{shared_folder(spark)}/tasteloom-{uuid.uuid4().hex}")
+    return Folder(spark, str(path) if path else new_folder(spark))

@@ -10,7 +10,7 @@ from tasteloom.models.factor_training import Grid
 from tasteloom.models.gradient_factors import BiasedSGD
 from tasteloom.operators.interactions import PAIR, likes
 from tasteloom.plans.inputs import stored_factor_model
-from tasteloom.session import materialize
+from tasteloom.session import checkpoint, materialize
 from tasteloom.sources.store import output_folder
 from tasteloom.sources.tables import stream_table
 from tasteloom.streaming.sinks import UpsertTable, drain, upsert_aggregates, upsert_batches
@@ -76,9 +76,9 @@ def stream_factor_updates(
             return
         seen = model.notes()
         totals = {"ratings": seen["ratings"] + count, "stars": seen["stars"] + stars}
-        factors = materialize(learner.starting_factors(examples, model.read(learner.ids(examples))))
+        factors = checkpoint(learner.starting_factors(examples, model.read(learner.ids(examples))))
         grid = Grid.sized_for(examples, users, movies)
-        moved = materialize(learner.epoch(factors, grid.place(examples), grid, batch_id, totals["stars"] / totals["ratings"]))
+        moved = checkpoint(learner.epoch(factors, grid.place(examples), grid, batch_id, totals["stars"] / totals["ratings"]))
         model.upsert(moved.drop("loss"), batch_id, {**totals, "mse": moved.agg(F.sum("loss")).first()[0] / count})
 
     drain(stream_table(spark, data_dir, "ratings").writeStream.foreachBatch(train), folder)

@@ -12,11 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tasteloom.operators.merging import latest_per_key
-from tasteloom.session import prefer_setting
+from tasteloom.session import prefer_settings
 from tasteloom.sources.store import Folder, Table
 
 BATCHES_PER_COMPACTION = 16
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -72,7 +77,7 @@ def drain(writer: DataStreamWriter, output: Folder) -> None:
 
 def upsert_aggregates(aggregates: DataFrame, target: UpsertTable, output: Folder) -> DataFrame:
     """Keep the groups of a streaming aggregation current in ``target``, and return its rows."""
-    prefer_setting(output.spark, "spark.sql.streaming.stateStore.providerClass", STATE_ON_DISK)
+    prefer_settings(output.spark, STATE_ON_DISK)
 
     def write(changed: DataFrame, batch_id: int) -> None:
         if target.holds_batch(batch_id):
