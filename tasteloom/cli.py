@@ -72,10 +72,11 @@ def with_setting(settings: object, path: Sequence[str], text: str) -> object:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     available = jobs()
+    purposes = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in available.items()]
     parser = argparse.ArgumentParser(
         prog="tasteloom",
         description="Run a job and write its rows to OUTPUT/result. The same OUTPUT continues a stopped run.",
-        epilog="jobs:\n" + "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in available.items()),
+        epilog="\n".join(["jobs:", *purposes]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=available, metavar="JOB")

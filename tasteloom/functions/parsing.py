@@ -23,7 +23,7 @@ def csv_fields(line: Column) -> Column:
     """
     well_formed = _matching(F.concat(F.lit(","), line), rf"(?:,(?:{_CSV_FIELD}))++")
     fields = F.regexp_extract_all(well_formed, F.lit(f",({_CSV_FIELD})"), 1)
-    return F.transform(fields, _unquoted)
+    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, ","))
 
 
 def _unquoted(field: Column) -> Column:

@@ -27,7 +27,8 @@ class CategoryMeans:
         own = materialize(rows.groupBy(self.column, "fold").agg(F.count("*").alias("n"), F.sum("target").alias("hits")))
         folds = own.groupBy("fold").agg(F.sum("n"), F.sum("hits")).collect()
         all_rows, all_hits = sum(n for _, n, _ in folds), sum(hits for _, _, hits in folds)
-        overall = [F.when(F.col("fold") == fold, (all_hits - hits) / (all_rows - n)) for fold, n, hits in folds if n < all_rows]
+        means = {fold: (all_hits - hits) / (all_rows - n) for fold, n, hits in folds if n < all_rows}
+        overall = [F.when(F.col("fold") == fold, mean) for fold, mean in means.items()]
         by_value = f"OVER (PARTITION BY `{self.column}`)"
         elsewhere = F.expr(f"try_divide(sum(hits) {by_value} - hits, sum(n) {by_value} - n)")
         scores = own.select(self.column, "fold", F.coalesce(elsewhere, *overall, F.lit(NEUTRAL_RATE)).alias("score"))

@@ -31,7 +31,8 @@ VECTOR_KEY = ["side", "id"]
 BlockWork = Callable[[pa.Table, pa.Table], pa.Table]
 
 # Over the columns of ``sum_reports``: a vector plus its summed change, scaled down by a weight above 1.
-STEPPED_VECTOR = "zip_with(start, total, (value, change) -> value + change / greatest(weight, 1D))"
+STEPPED_VECTOR = """IF(weight > 1, zip_with(start, total, (value, change) -> value + change / weight),
+                       zip_with(start, total, (value, change) -> value + change))"""
 
 
 def report_schema(element_type: str = "DOUBLE") -> str:
@@ -94,8 +95,14 @@ def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", left, right)
 
 
-def logistic(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(x / 2)
+def logistic_loss_shape(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The downward slope and the curvature of ``-ln sigmoid(margin)``.
+
+    Far on the wrong side the loss is straight, and a step sized by its curvature would have no limit.
+    There the curvature is taken as that which uses up the slope just beyond a margin of 0.
+    """
+    slopes = 0.5 - 0.5 * np.tanh(margins / 2)
+    return slopes, slopes * np.maximum(1 - slopes, 1 / (2 + np.abs(margins)))
 
 
 def settle_worker() -> None:
@@ -112,7 +119,9 @@ def into_blocks(rows: DataFrame, blocks: int) -> DataFrame:
     return rows.repartitionById(blocks, "block").sortWithinPartitions("block")
 
 
-def run_blocks(examples: DataFrame, vectors: DataFrame, route: str, blocks: int, work: BlockWork, schema: str) -> DataFrame:
+def run_blocks(
+    examples: DataFrame, vectors: DataFrame, route: str, blocks: int, work: BlockWork, schema: str
+) -> DataFrame:
     """Apply ``work`` to each block of ``examples``, which are already ``into_blocks``, and its vectors.
 
     ``route`` is SQL for the array of the blocks that need a vector.

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.draws import DEFAULT_SEED
-from tasteloom.functions.vectors import dot, sigmoid, softplus
+from tasteloom.functions.vectors import sigmoid, softplus
 from tasteloom.models.factor_model import FactorModel
 from tasteloom.models.gradient_factors import WARP
 from tasteloom.operators.interactions import LIKE_THRESHOLD, PAIR
-from tasteloom.operators.joins import lookup
 from tasteloom.operators.negatives import draw_negatives
 
 
@@ -70,17 +69,14 @@ def _rivals(model: FactorModel, liked: DataFrame, draws: int, seed: int) -> Data
 
     The liked movie is scored as draw 0, so a pair's group has ``draws + 1`` rows.
     """
-    modelled = lookup(liked, model.movies.selectExpr("id AS movie_id"), "movie_id", "inner")
     candidates = (
-        draw_negatives(modelled, draws, seed)
+        draw_negatives(model.with_known_movies(liked), draws, seed)
         .withColumn("draw", F.expr("explode(IF(draw = 1, array(0, 1), array(draw)))"))
         .selectExpr("user_id", "movie_id AS liked_id", "draw", "IF(draw = 0, movie_id, negative_id) AS movie_id")
     )
     scored = "IF(affinity IS NULL, NULL, struct(draw, movie_id, affinity))"
     pairs = model.predict(candidates).groupBy("user_id", "liked_id")
     rival = "struct(one.draw AS draw, one.movie_id AS negative_id, scores[0].affinity - one.affinity AS margin)"
-    return (
-        pairs.agg(F.expr(f"sort_array(collect_list({scored})) AS scores"))
-        .where("size(scores) > 0")
-        .selectExpr("user_id", "liked_id AS movie_id", f"transform(slice(scores, 2, {draws}), one -> {rival}) AS rivals")
-    )
+    rivals = f"transform(slice(scores, 2, {draws}), one -> {rival}) AS rivals"
+    listed = pairs.agg(F.expr(f"sort_array(collect_list({scored})) AS scores"))
+    return listed.where("size(scores) > 0").selectExpr("user_id", "liked_id AS movie_id", rivals)

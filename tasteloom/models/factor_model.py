@@ -68,8 +68,16 @@ class FactorModel:
 
         return replace(self, users=occurring(self.users, "user_id"), movies=occurring(self.movies, "movie_id"))
 
+    def with_known_users(self, pairs: DataFrame) -> DataFrame:
+        """Only the ``pairs`` whose user has factors."""
+        return lookup(pairs, self.users.selectExpr("id AS user_id"), "user_id", "left_semi")
+
+    def with_known_movies(self, pairs: DataFrame) -> DataFrame:
+        """Only the ``pairs`` whose movie has factors."""
+        return lookup(pairs, self.movies.selectExpr("id AS movie_id"), "movie_id", "left_semi")
+
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add the unclipped ``prediction`` and ``affinity``, the dot product alone, to a batch or stream.
+        """Add the unclipped ``prediction`` and ``affinity``, the dot product alone.
 
         Both are null if the user or the movie has no factors.
         """
@@ -88,11 +96,15 @@ class FactorModel:
         All users get a list, or those in the one-column table ``users``.
         """
         queries = self._queries() if users is None else self._queries().join(users.toDF("id"), "id", "left_semi")
-        best = top_matches(queries, self._catalogue(), k, seen.select(PAIR).toDF("query", "item"), decimals)
+        best = top_matches(queries, self._catalogue(), k, _as_exclusions(seen), decimals)
         return best.toDF("user_id", "rank", "movie_id", "score")
 
     def similar_movies(
-        self, k: int = LIST_LENGTH, movies: DataFrame | None = None, include_self: bool = False, decimals: int | None = None
+        self,
+        k: int = LIST_LENGTH,
+        movies: DataFrame | None = None,
+        include_self: bool = False,
+        decimals: int | None = None,
     ) -> DataFrame:
         """``(movie_id, rank, similar_id, distance)`` by cosine, for all movies or those in ``movies``."""
         distance = 1 - F.col("score")
@@ -106,12 +118,17 @@ class FactorModel:
         ``held_out`` has one pair per user. Users whose pair has no score or no rival are left out.
         """
         bars = self.predict(held_out).where("prediction IS NOT NULL").selectExpr("user_id AS id", "prediction AS bar")
-        counts = count_beaten(self._queries().join(bars, "id"), self._catalogue(), seen.select(PAIR).toDF("query", "item"))
+        counts = count_beaten(self._queries().join(bars, "id"), self._catalogue(), _as_exclusions(seen))
         return counts.where("rivals > 0").selectExpr("query AS user_id", "beaten / rivals AS auc")
 
     def _queries(self) -> DataFrame:
         """User vectors with a last element that picks up the movie's bias in a dot product."""
-        return self.users.select("id", F.expr("concat(vec, array(1D)) AS vec"), (F.col("bias") + self.mean).alias("offset"))
+        offset = (F.col("bias") + self.mean).alias("offset")
+        return self.users.select("id", F.expr("concat(vec, array(1D)) AS vec"), offset)
 
     def _catalogue(self) -> DataFrame:
         return self.movies.selectExpr("id", "concat(vec, array(bias)) AS vec")
+
+
+def _as_exclusions(pairs: DataFrame) -> DataFrame:
+    return pairs.select(PAIR).toDF("query", "item")

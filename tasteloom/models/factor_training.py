@@ -60,7 +60,7 @@ class Grid:
         band = f"sequence({self._band_start('id')}, {self._band_start('id')} + {self.shards - 1})"
         shard = f"sequence({self._shard('id')}, {self.blocks - 1}, {self.shards})"
         route = f"IF(side = 'user', {band}, {shard})"
-        return run_blocks(placed, vectors, route, self.blocks, lambda examples, sent: work(Block(examples, sent)), schema)
+        return run_blocks(placed, vectors, route, self.blocks, lambda *tables: work(Block(*tables)), schema)
 
     def summed(self, placed: DataFrame, vectors: DataFrame, work: Callable[[Block], pa.Table]) -> DataFrame:
         """The reports that ``work`` makes of each block, summed per vector."""
@@ -151,25 +151,27 @@ class FactorLearner(ABC):
 
     def _finished(self, training: dict) -> bool:
         losses = training["losses"]
-        return not training["training_rows"] or len(losses) >= self.max_epochs or bool(losses and self.converged(losses))
+        if not training["training_rows"] or len(losses) >= self.max_epochs:
+            return True
+        return bool(losses) and self.converged(losses)
 
     def _train(self, examples: DataFrame, saved: Table, output: Folder, start: FactorModel | None) -> None:
         factors = saved.read() if saved.exists() else self._save_start(examples, saved, start)
         notes = saved.notes()
         training = notes["training"]
-        log.info("%s: %d users, %d movies, %d rows", self, training["users"], training["movies"], training["training_rows"])
+        log.info("%s starts from %s", self, training)
         grid = Grid.sized_for(examples, training["users"], training["movies"])
 
         # Negatives come from a block's own shard, so several shards are dealt anew for every epoch.
+        # In every other case the examples are shuffled once and stay where they are.
         redeal = self.draws_negatives and grid.shards > 1
-        while not self._finished(training):
-            grid = replace(grid, deal=len(training["losses"])) if redeal else grid
-            with cached(grid.place(examples)) as placed:
-                while not self._finished(training):
-                    factors = self._save_epoch(factors, placed, grid, saved, notes)
-                    append_losses(output, training["losses"])
-                    if redeal:
-                        break
+        with cached(grid.place(examples)) as placed:
+            while not self._finished(training):
+                if redeal:
+                    grid = replace(grid, deal=len(training["losses"]) + 1)
+                    placed = grid.place(examples)
+                factors = self._save_epoch(factors, placed, grid, saved, notes)
+                append_losses(output, training["losses"])
 
     def _save_start(self, examples: DataFrame, saved: Table, start: FactorModel | None) -> DataFrame:
         rows, mean = examples.selectExpr(self.training_rows, self.mean).first()

@@ -119,30 +119,35 @@ class Forest:
 
         Text is reduced to a number inside the JVM, so only a few doubles per row reach Python.
         """
-        splits = list(dict.fromkeys(split for tree in self.trees for split in tree.splits))
-        categories: dict[str, list[str]] = {split.feature: [] for split in splits}
-        for split in splits:
-            if split.category is not None:
-                categories[split.feature].append(split.category)
-        inputs = [_position_in(names, F.col(feature)) if names else F.col(feature) for feature, names in categories.items()]
-        tests = {
-            split: (list(categories).index(split.feature), np.greater, split.border)
-            if split.category is None
-            else (list(categories).index(split.feature), np.equal, categories[split.feature].index(split.category) + 1)
-            for split in splits
-        }
-        questions = [[tests[split] for split in tree.splits] for tree in self.trees]
+        categories = self._categories()
+        places = {feature: at for at, feature in enumerate(categories)}
+
+        def question(split: Split) -> tuple:
+            if split.category is None:
+                return places[split.feature], np.greater, split.border
+            return places[split.feature], np.equal, categories[split.feature].index(split.category) + 1
+
+        questions = [list(map(question, tree.splits)) for tree in self.trees]
 
         def evaluate(batch: pa.Array) -> pa.Array:
             values = np.ascontiguousarray(to_matrix(batch).T)
-            leaves = np.zeros((len(questions), len(batch)), np.uint16)
-            for leaf, asked in zip(leaves, questions):
-                for bit, (column, compare, operand) in enumerate(asked):
-                    leaf += compare(values[column], operand) * np.uint16(1 << bit)
+            answers = {asked: asked[1](values[asked[0]], asked[2]) for asked in set().union(*questions)}
+            leaves = np.zeros((len(questions), len(batch)), np.uint8)
+            for leaf, own_questions in zip(leaves, questions):
+                for bit, asked in enumerate(own_questions):
+                    leaf |= answers[asked].view(np.uint8) * np.uint8(1 << bit)
             return result(leaves)
 
+        inputs = [_position_in(names, feature) if names else feature for feature, names in categories.items()]
         return F.arrow_udf(evaluate, sql_type)(F.array(*inputs).cast("array<double>"))
 
+    def _categories(self) -> dict[str, list[str]]:
+        """Every feature that is split on, with the categories asked about; none for a numeric one."""
+        categories: dict[str, list[str]] = {}
+        for split in dict.fromkeys(split for tree in self.trees for split in tree.splits):
+            categories.setdefault(split.feature, []).extend([] if split.category is None else [split.category])
+        return categories
+
 
-def _position_in(names: Sequence[str], text: Column) -> Column:
-    return F.array_position(F.from_json(F.lit(json.dumps(names)), "array<string>"), text)
+def _position_in(names: Sequence[str], column: str) -> Column:
+    return F.array_position(F.from_json(F.lit(json.dumps(names)), "array<string>"), F.col(column))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.models.blocks import STEPPED_VECTOR, add_rows, logistic, row_dots
+from tasteloom.models.blocks import STEPPED_VECTOR, add_rows, logistic_loss_shape, row_dots
 from tasteloom.models.factor_training import Block, FactorLearner, Grid
 from tasteloom.operators.interactions import PAIR, liked_pairs
 
@@ -38,8 +38,8 @@ class BiasedSGD(FactorLearner):
         # While training, the bias travels as the last element of the vector.
         vectors = factors.selectExpr("side", "id", "concat(vec, array(bias)) AS vec")
         sums = grid.summed(placed, vectors, lambda block: self._work(block, number, mean))
-        changed = sums.selectExpr("side", "id", f"{STEPPED_VECTOR} AS vec", "loss")
-        return changed.selectExpr("side", "id", f"slice(vec, 1, {self.rank}) AS vec", f"vec[{self.rank}] AS bias", "loss")
+        apart = [f"slice(stepped, 1, {self.rank}) AS vec", f"stepped[{self.rank}] AS bias"]
+        return sums.withColumn("stepped", F.expr(STEPPED_VECTOR)).selectExpr("side", "id", *apart, "loss")
 
     def _work(self, block: Block, number: int, mean: float) -> pa.Table:
         targets = block.examples["rating"].to_numpy() - mean
@@ -84,7 +84,8 @@ class BiasedFullBatch(BiasedSGD):
                 add_rows(total, rows, changes)
         user_counts = np.bincount(block.user_rows, block.weights, len(block.users.ids))
         movie_counts = np.bincount(block.movie_rows, block.weights, len(block.movies.ids))
-        return pa.concat_tables([block.users.report(sums[0], user_counts, loss), block.movies.report(sums[1], movie_counts)])
+        reports = block.users.report(sums[0], user_counts, loss), block.movies.report(sums[1], movie_counts)
+        return pa.concat_tables(reports)
 
 
 class UnlikedMovies:
@@ -136,7 +137,10 @@ class PairwiseLearner(FactorLearner):
         return liked_pairs(ratings)
 
     def converged(self, losses: list[float]) -> bool:
-        return len(losses) > 1 and (losses[-1] == losses[-2] or abs(losses[-1] - losses[-2]) < self.tolerance * losses[-2])
+        if len(losses) < 2:
+            return False
+        before, now = losses[-2:]
+        return now == before or abs(now - before) < self.tolerance * before
 
     def epoch(self, factors: DataFrame, placed: DataFrame, grid: Grid, number: int, mean: float) -> DataFrame:
         sums = grid.summed(placed, factors, lambda block: self._work(block, number))
@@ -150,31 +154,27 @@ class PairwiseLearner(FactorLearner):
             batch = batch[unliked.counts[block.user_rows[batch]] > 0]
             user_rows, liked_rows = block.user_rows[batch], block.movie_rows[batch]
             drawn = unliked.draw(user_rows, self.draws_per_pair(), random)
-            scores = row_dots(block.users.values[user_rows, None], block.movies.values[np.column_stack([liked_rows, drawn])])
+            candidates = block.movies.values[np.column_stack([liked_rows, drawn])]
+            scores = row_dots(block.users.values[user_rows, None], candidates)
             contest = self.contest(scores[:, :1] - scores[:, 1:])
             loss += contest.loss.sum()
-            moving = np.flatnonzero(contest.takes_step)
-            rival_rows = drawn[moving, contest.draw[moving]]
-            self._step(block, user_rows[moving], liked_rows[moving], rival_rows, contest.slope[moving], contest.curvature[moving])
+            self._step(block, np.stack([user_rows, liked_rows, drawn[np.arange(len(batch)), contest.draw]]), contest)
         return pa.concat_tables([block.users.report_steps(loss), block.movies.report_steps()])
 
-    def _step(
-        self,
-        block: Block,
-        user_rows: np.ndarray,
-        liked_rows: np.ndarray,
-        rival_rows: np.ndarray,
-        slope: np.ndarray,
-        curvature: np.ndarray,
-    ) -> None:
-        users, liked, rivals = block.users.values[user_rows], block.movies.values[liked_rows], block.movies.values[rival_rows]
-        push, shrink = self.learning_rate * slope[:, None], self.learning_rate * self.penalty
+    def _step(self, block: Block, triples: np.ndarray, contest: Contest) -> None:
+        """Move the user, liked movie and rival of each column of ``triples`` that takes a step."""
+        user_rows, liked_rows, rival_rows = triples[:, contest.takes_step]
+        users = block.users.values[user_rows]
+        liked, rivals = block.movies.values[liked_rows], block.movies.values[rival_rows]
+        push = self.learning_rate * contest.slope[contest.takes_step, None]
+        stiffness = self.learning_rate * contest.curvature[contest.takes_step]
+        shrink = self.learning_rate * self.penalty
         gaps = liked - rivals
-        block.users.step(user_rows, push * gaps - shrink * users, self.learning_rate * curvature * row_dots(gaps, gaps))
+        block.users.step(user_rows, push * gaps - shrink * users, stiffness * row_dots(gaps, gaps))
         block.movies.step(
             np.concatenate([liked_rows, rival_rows]),
             np.concatenate([push * users - shrink * liked, -push * users - shrink * rivals]),
-            np.tile(self.learning_rate * curvature * row_dots(users, users), 2),
+            np.tile(stiffness * row_dots(users, users), 2),
         )
 
 
@@ -189,9 +189,8 @@ class BPR(PairwiseLearner):
 
     def contest(self, margins: np.ndarray) -> Contest:
         margin = margins[:, 0]
-        slope = logistic(-margin)
-        everyone = np.ones(len(margin), bool)
-        return Contest(np.zeros(len(margin), int), everyone, np.logaddexp(0, -margin), slope, slope * (1 - slope))
+        only_draw, always = np.zeros(len(margin), int), np.ones(len(margin), bool)
+        return Contest(only_draw, always, np.logaddexp(0, -margin), *logistic_loss_shape(margin))
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,16 @@
 """Embeddings of the tokens in members' sequences, by word2vec with negative sampling.
 
-The method is that of Mikolov et al. (2013), with neighbouring places sharing their negatives so that
-a step is a few matrix products (Ji et al. 2016). It trains in blocks, as ``models.blocks`` describes.
+The method is that of Mikolov et al. (2013), with the prior odds of noise-contrastive estimation (Mnih
+and Kavukcuoglu 2013), and with neighbouring places sharing their negatives so that a step is a few
+matrix products (Ji et al. 2016). It trains in blocks, as ``models.blocks`` describes.
+
 MLlib's version is not used because it collects and broadcasts the whole vocabulary's vectors.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.draws import DEFAULT_SEED, random_below, random_vector
-from tasteloom.functions.vectors import as_doubles, zeros
+from tasteloom.functions.vectors import as_doubles, norm
 from tasteloom.models.blocks import (
     STEPPED_VECTOR,
     LocalVectors,
     into_blocks,
-    logistic,
+    logistic_loss_shape,
     report_schema,
     row_dots,
     run_blocks,
@@ -28,6 +31,7 @@ from tasteloom.models.blocks import (
 )
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.ordering import with_position
+from tasteloom.operators.sentences import vocabulary
 from tasteloom.session import block_count, cached, checkpoint, materialize
 
 FEWEST_PLACES_PER_BLOCK = 5_000
@@ -37,6 +41,7 @@ PLACES_PER_PASSAGE = 500
 PLACES_PER_RUN = 16
 RUNS_PER_STEP = 32
 EPOCHS_PER_CHECKPOINT = 2
+LONGEST_MOVE = 1.0
 
 # Negatives are drawn in proportion to a token's frequency raised to this power.
 NOISE_POWER = 0.75
@@ -52,7 +57,7 @@ class Word2Vec:
     skip_gram: bool = False
     negatives: int = 5
     epochs: int = 10
-    learning_rate: float = 0.025
+    learning_rate: float = 0.05
     seed: int = DEFAULT_SEED
 
     def fit(self, plays: DataFrame, token_column: str) -> DataFrame:
@@ -61,13 +66,11 @@ class Word2Vec:
         A member's sentence is their tokens in ``row_id`` order, less the rarer ones. ``plays`` is
         read twice.
         """
-        words = plays.select("msno", F.col("row_id").cast("bigint").alias("row_id"), F.col(token_column).alias("token"))
-        # A token's first row_id serves as its number: unique, and known without sorting the tokens.
-        counted = words.where("token IS NOT NULL").groupBy("token").agg(F.count("*").alias("occurrences"), F.min("row_id").alias("id"))
-        vocabulary = materialize(counted.where(F.col("occurrences") >= self.min_count))
-        kept = materialize(lookup(words, vocabulary, "token", "inner").select("msno", "row_id", "id"))
+        tokens = materialize(vocabulary(plays, token_column, self.min_count))
+        words = lookup(plays.select("msno", "row_id", token_column), tokens, token_column, "inner")
+        kept = materialize(words.select("msno", "row_id", "id"))
         # A block much smaller than the vocabulary would spend more on receiving vectors than on training them.
-        smallest = max(FEWEST_PLACES_PER_BLOCK, FEWEST_PLACES_PER_TOKEN * vocabulary.count())
+        smallest = max(FEWEST_PLACES_PER_BLOCK, FEWEST_PLACES_PER_TOKEN * tokens.count())
         blocks = block_count(plays.sparkSession, kept.count(), smallest, PLACES_PER_BLOCK)
 
         with cached(into_blocks(self._passages(kept, blocks), blocks)) as passages:
@@ -76,7 +79,8 @@ class Word2Vec:
                 vectors = self._epoch(vectors, passages, blocks, epoch)
                 if (self.epochs - 1 - epoch) % EPOCHS_PER_CHECKPOINT == 0:
                     vectors = checkpoint(vectors)
-        return vocabulary.join(vectors.where("side = 'input'"), "id").select("token", "occurrences", as_doubles("vec"))
+        learned = tokens.join(vectors.where("side = 'input'"), "id")
+        return learned.select(F.col(token_column).alias("token"), "occurrences", as_doubles("vec"))
 
     def _passages(self, kept: DataFrame, blocks: int) -> DataFrame:
         """Sentences as passages of bounded length, so that a very long one spreads over many blocks.
@@ -96,75 +100,97 @@ class Word2Vec:
         )
 
     def _start(self, passages: DataFrame) -> DataFrame:
-        """Every token's two starting vectors, with the numbers of the ``blocks`` that it occurs in."""
+        """Every token's two vectors, at first equal, and the numbers of the ``blocks`` that it occurs in."""
         tokens = passages.groupBy(F.col("token_id").alias("id")).agg(F.collect_set("block").alias("blocks"))
-        drawn = random_vector(self.size, -1 / self.size, 1 / self.size, self.seed, "id")
-        start = F.when(F.col("side") == "input", drawn).otherwise(zeros(self.size)).cast("array<float>")
-        return tokens.selectExpr("*", "explode(array('input', 'output')) AS side").withColumn("vec", start)
+        drawn = random_vector(self.size, -1 / self.size, 1 / self.size, self.seed, "id").cast("array<float>")
+        return tokens.withColumn("vec", drawn).selectExpr("*", "explode(array('input', 'output')) AS side")
 
     def _epoch(self, vectors: DataFrame, passages: DataFrame, blocks: int, epoch: int) -> DataFrame:
         def work(places: pa.Table, sent: pa.Table) -> pa.Table:
             return self._work(places, sent, epoch)
 
         sums = sum_reports(run_blocks(passages, vectors, "blocks", blocks, work, report_schema("FLOAT")), blocks)
-        return sums.selectExpr("side", "id", "blocks", f"CAST({STEPPED_VECTOR} AS ARRAY<FLOAT>) AS vec")
+        # Vectors start so short that the loss has hardly any curvature to bound their first moves.
+        bounded = sums.withColumn("weight", F.greatest("weight", norm("total") / LONGEST_MOVE))
+        return bounded.selectExpr("side", "id", "blocks", f"CAST({STEPPED_VECTOR} AS ARRAY<FLOAT>) AS vec")
 
     def _work(self, places: pa.Table, vectors: pa.Table, epoch: int) -> pa.Table:
-        """One epoch over one block, in shuffled runs of consecutive places."""
-        places = places.sort_by([("passage", "ascending"), ("position", "ascending")])
-        inputs, outputs = (LocalVectors(vectors, side) for side in ("input", "output"))
-        tokens, passage, central = inputs.rows_of(places["token_id"]), places["passage"].to_numpy(), places["central"].to_numpy()
-        random = np.random.default_rng([self.seed, epoch, places["block"][0].as_py()])
-        noise = np.cumsum(np.bincount(tokens) ** NOISE_POWER)
-
-        span = np.arange(-self.window, PLACES_PER_RUN + self.window)
-        middle = slice(self.window, self.window + PLACES_PER_RUN)
-        distance = np.abs(span[middle, None] - span)
-        starts = random.permutation(np.arange(0, len(tokens), PLACES_PER_RUN))
+        """One epoch over one block, at a rate that falls to 0 over all epochs."""
+        block = TextBlock(places, vectors, self.window, self.negatives)
+        random = np.random.default_rng([self.seed, epoch, block.number])
+        starts = random.permutation(np.arange(0, len(block.tokens), PLACES_PER_RUN))
         for done in range(0, len(starts), RUNS_PER_STEP):
-            wanted = starts[done : done + RUNS_PER_STEP, None] + span
-            at = wanted.clip(0, len(tokens) - 1)
-            real = wanted == at
-            # near[run, centre, place]: the place is context of the centre, whose window is drawn anew.
-            near = (distance > 0) & (distance <= random.integers(1, self.window + 1, (len(at), PLACES_PER_RUN, 1)))
-            near &= passage[at][:, middle, None] == passage[at][:, None, :]
-            near &= (real & central[at])[:, middle, None] & real[:, None, :]
-            drawn = np.searchsorted(noise, random.random((len(at), self.negatives)) * noise[-1])
             rate = self.learning_rate * (1 - (epoch + done / len(starts)) / self.epochs)
-            self._step(inputs, outputs, tokens[at], tokens[at][:, middle], near.astype(np.float32), drawn, rate)
-        return pa.concat_tables([inputs.report_steps(), outputs.report_steps()])
-
-    def _step(
-        self,
-        inputs: LocalVectors,
-        outputs: LocalVectors,
-        spans: np.ndarray,
-        centres: np.ndarray,
-        near: np.ndarray,
-        drawn: np.ndarray,
-        rate: float,
-    ) -> None:
+            self._step(block, block.runs(starts[done : done + RUNS_PER_STEP], random), rate)
+        return pa.concat_tables([block.inputs.report_steps(), block.outputs.report_steps()])
+
+    def _step(self, block: TextBlock, runs: Runs, rate: float) -> None:
         """A logistic step for some runs: each centre's true targets go up, the drawn ones down."""
-        neighbours = near.sum(axis=2, keepdims=True)
+        neighbours = runs.near.sum(axis=2, keepdims=True)
         if self.skip_gram:
-            sources, true_targets, is_true = centres, spans, near
-            hidden = inputs.values[centres]
+            sources, true_targets, is_true = runs.centres, runs.spans, runs.near
+            hidden = block.inputs.values[sources]
         else:
-            sources, true_targets, is_true = spans, centres, np.eye(PLACES_PER_RUN, dtype=np.float32) * (neighbours > 0)
-            hidden = near @ inputs.values[spans] / np.maximum(neighbours, 1)
-
-        targets = np.concatenate([true_targets, drawn], axis=1)
-        is_noise = is_true.sum(axis=2, keepdims=True).repeat(self.negatives, axis=2)
-        counts = np.concatenate([is_true, is_noise], axis=2)
-        aimed = outputs.values[targets]
-        belief = logistic(hidden @ aimed.mT)
-        slopes = -rate * counts * belief
-        slopes[:, :, : is_true.shape[2]] += rate * is_true
-        curvatures = rate * counts * belief * (1 - belief)
+            sources, true_targets = runs.spans, runs.centres
+            is_true = np.eye(PLACES_PER_RUN, dtype=np.float32) * (neighbours > 0)
+            hidden = runs.near @ block.inputs.values[sources] / np.maximum(neighbours, 1)
+
+        targets = np.concatenate([true_targets, runs.drawn], axis=1)
+        counts = np.concatenate([is_true, is_true.sum(axis=2, keepdims=True).repeat(self.negatives, axis=2)], axis=2)
+        signs = np.repeat(np.float32([1, -1]), [true_targets.shape[1], self.negatives])
+        aimed = block.outputs.values[targets]
+        slopes, curvatures = logistic_loss_shape(signs * (hidden @ aimed.mT + block.log_odds[targets][:, None, :]))
+        slopes, curvatures = rate * counts * signs * slopes, rate * counts * curvatures
 
         changes, strides = slopes @ aimed, curvatures @ row_dots(aimed, aimed)[..., None]
         if not self.skip_gram:
-            changes, strides = near.mT @ changes, near.mT @ strides
-        inputs.step(sources.ravel(), changes.reshape(-1, self.size), strides.ravel())
-        target_strides = curvatures.mT @ row_dots(hidden, hidden)[..., None]
-        outputs.step(targets.ravel(), (slopes.mT @ hidden).reshape(-1, self.size), target_strides.ravel())
+            changes, strides = runs.near.mT @ changes, runs.near.mT @ strides
+        block.inputs.step(sources.ravel(), changes.reshape(-1, self.size), strides.ravel())
+        changes, strides = slopes.mT @ hidden, curvatures.mT @ row_dots(hidden, hidden)[..., None]
+        block.outputs.step(targets.ravel(), changes.reshape(-1, self.size), strides.ravel())
+
+
+class Runs(NamedTuple):
+    """Runs of consecutive places: their ``centres``, those with the context around them, and negatives.
+
+    ``near[run, centre, place]`` is 1 where a place of the run's ``spans`` is context of the centre.
+    """
+
+    centres: np.ndarray
+    spans: np.ndarray
+    near: np.ndarray
+    drawn: np.ndarray
+
+
+class TextBlock:
+    """One block inside a task: both sides' vectors, and its passages as rows of those."""
+
+    def __init__(self, places: pa.Table, vectors: pa.Table, window: int, negatives: int):
+        places = places.sort_by([("passage", "ascending"), ("position", "ascending")])
+        self.number = places["block"][0].as_py()
+        self.window, self.negatives = window, negatives
+        self.inputs, self.outputs = LocalVectors(vectors, "input"), LocalVectors(vectors, "output")
+        self.tokens = self.inputs.rows_of(places["token_id"])
+        self.passage, self.central = places["passage"].to_numpy(), places["central"].to_numpy()
+
+        frequency = np.bincount(self.tokens) / len(self.tokens)
+        noise = frequency**NOISE_POWER / (frequency**NOISE_POWER).sum()
+        self.noise_ends = np.cumsum(noise)[:-1]
+        # The odds that a token is a true target and not a drawn one, before anything is known. Without
+        # them all vectors would spend their first epochs on one shared direction that says the same.
+        self.log_odds = np.log(frequency / (negatives * noise), dtype=np.float32)
+
+    def runs(self, starts: np.ndarray, random: np.random.Generator) -> Runs:
+        """The runs that begin at ``starts``. Each centre draws its window, so near places count more often."""
+        offsets = np.arange(-self.window, PLACES_PER_RUN + self.window)
+        middle = slice(self.window, self.window + PLACES_PER_RUN)
+        wanted = starts[:, None] + offsets
+        at = wanted.clip(0, len(self.tokens) - 1)
+        exists, passage, spans = wanted == at, self.passage[at], self.tokens[at]
+
+        distance = np.abs(offsets[middle, None] - offsets)
+        near = (distance > 0) & (distance <= random.integers(1, self.window + 1, (len(starts), PLACES_PER_RUN, 1)))
+        near &= passage[:, middle, None] == passage[:, None, :]
+        near &= (exists & self.central[at])[:, middle, None] & exists[:, None, :]
+        drawn = np.searchsorted(self.noise_ends, random.random((len(starts), self.negatives)))
+        return Runs(spans[:, middle], spans, near.astype(np.float32), drawn)

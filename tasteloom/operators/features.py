@@ -22,10 +22,11 @@ from tasteloom.operators.quality import fill_missing
 
 MEMBER_DATES = ["registration_init_time", "expiration_date"]
 CREDITS = ["genre_ids", "artist_name", "composer", "lyricist"]
+CREDIT_COUNTS = [f"{name}_count" for name in CREDITS]
 
 SOURCE_FEATURES = ["source_system_tab", "source_screen_name", "source_type"]
 MEMBER_FEATURES = ["city", "gender", "registered_via", "age_group", "registration_init_year", "expiration_date_year"]
-SONG_FEATURES = ["song_length", *CREDITS, "language", *[f"{name}_count" for name in CREDITS], "isrc_country", "isrc_year"]
+SONG_FEATURES = ["song_length", *CREDITS, "language", *CREDIT_COUNTS, "isrc_country", "isrc_year"]
 
 PLAY_COLUMNS = ["row_id", "msno", "song_id", *SOURCE_FEATURES, "target"]
 FEATURE_TABLE_COLUMNS = [*PLAY_COLUMNS, *MEMBER_FEATURES, *SONG_FEATURES]
@@ -112,7 +113,8 @@ def join_plays(plays: DataFrame, member_features: DataFrame, song_features: Data
     """
     with_members = lookup(fill_missing(plays, SOURCE_FEATURES), member_features, "msno")
     cases = " ".join(f"WHEN {column} IS NULL THEN '{reason}'" for column, reason in _REASONS.items())
-    return lookup(with_members, song_features, "song_id").selectExpr(*FEATURE_TABLE_COLUMNS, f"CASE {cases} END AS reason")
+    with_songs = lookup(with_members, song_features, "song_id")
+    return with_songs.selectExpr(*FEATURE_TABLE_COLUMNS, f"CASE {cases} END AS reason")
 
 
 def complete_rows(joined: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # 2^14 registers give a HyperLogLog sketch a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -97,10 +100,18 @@ def frequency_histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
     )
 
 
-def frequent_candidates(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """At most ``2 / share`` values of ``column``, among them all that fill ``share`` of the rows.
+def lossy_counts(rows: DataFrame, column: str, error: float) -> DataFrame:
+    """``(column, count)`` for the frequent values. A count is short by at most ``error`` times all rows.
 
-    One scan keeps that many counters per task (Karp, Shenker and Papadimitriou 2003).
+    Every batch forgets the values that fill no more than that share of it (after Manku and Motwani
+    2002), so the long tail of rare values never reaches the shuffle.
     """
-    sketch = rows.freqItems([column], support=share / 2)
-    return sketch.select(F.explode(sketch.columns[0]).alias(column))
+
+    def frequent_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, counts = batch[column].drop_null().value_counts().flatten()
+            yield pa.record_batch({column: values, "count": counts}).filter(pc.greater(counts, error * len(batch)))
+
+    keys = rows.select(column)
+    partial = keys.mapInArrow(frequent_in, StructType([*keys.schema]).add("count", "long"))
+    return partial.groupBy(column).agg(F.sum("count").alias("count"))

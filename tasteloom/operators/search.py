@@ -66,7 +66,8 @@ def top_matches(
         }
 
     schema = StructType().add("query", queries.schema["id"].dataType).add("item", catalogue.schema["id"].dataType)
-    found = _summarise_tiles(queries, catalogue, excluded, best_of_step, schema.add("score", "double").add("compared", "double"))
+    schema = schema.add("score", "double").add("compared", "double")
+    found = _summarise_tiles(queries, catalogue, excluded, best_of_step, schema)
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("compared"), "item"))
     return found.select("query", rank.alias("rank"), "item", "score").where(F.col("rank") <= k)
 

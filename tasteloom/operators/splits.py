@@ -7,19 +7,17 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.functions.draws import DEFAULT_SEED, random_bits
+from tasteloom.functions.draws import DEFAULT_SEED
 from tasteloom.operators.interactions import PAIR, likes
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.ordering import first_per_key, with_position
+from tasteloom.operators.sampling import sample_exactly, ticket
 
 # The most rows that one member contributes to a ranking training set.
 ROWS_PER_MEMBER = 1023
 FOLDS = 5
 HOLDOUT_ROWS = 1000
 
-# Up to this size a holdout is found with a top-n per task instead of a sort of all rows.
-SMALL_HOLDOUT = 10_000
-
 
 def cap_members(rows: DataFrame, limit: int = ROWS_PER_MEMBER) -> DataFrame:
     """Each member's earliest ``limit`` rows, so that no single account dominates a ranker."""
@@ -52,20 +50,15 @@ def with_row_folds(rows: DataFrame, group: str = "msno", folds: int = FOLDS) ->
 def with_holdout(rows: DataFrame, size: int | float = HOLDOUT_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``held_out``, true for exactly ``size`` uniformly drawn rows, or for all if they are fewer.
 
-    A float is the share of the rows, rounded up. Every row draws a ticket from its ``row_id``, and
-    those up to the ``size``-th smallest are held out; only that one ticket is collected.
+    A float is the share of the rows, rounded up. Only the last winning ``row_id`` is collected, and
+    every row compares its own ticket with that one's.
     """
     size = math.ceil(size * rows.count()) if isinstance(size, float) else size
-    ticket = F.struct(random_bits(seed, "row_id").alias("bits"), F.col("row_id").cast("bigint").alias("row_id"))
-    tickets = rows.select(ticket.alias("ticket"))
-    if size <= SMALL_HOLDOUT:
-        winners = tickets.orderBy("ticket").limit(size)
-    else:
-        winners = with_position(tickets, [], ["ticket"]).where(F.col("position") <= size)
-    last = winners.agg(F.max("ticket")).first()[0]
+    own = ticket("row_id", seed)
+    last = sample_exactly(rows.select("row_id"), size, "row_id", seed).agg(F.max(own)).first()[0]
     if last is None:
         return rows.withColumn("held_out", F.lit(False))
-    return rows.withColumn("held_out", ticket <= F.expr(f"struct({last.bits}L AS bits, {last.row_id}L AS row_id)"))
+    return rows.withColumn("held_out", own <= F.struct(F.lit(last.draw).alias("draw"), F.lit(last.key).alias("key")))
 
 
 def latest_likes(ratings: DataFrame) -> DataFrame:

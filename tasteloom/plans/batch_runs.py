@@ -29,7 +29,9 @@ from tasteloom.sources.lines import delivered_lines
 from tasteloom.sources.store import output_folder
 
 
-def movie_batch_run(spark: SparkSession, data_dir: str, output: str | None = None, learners: Learners = LEARNERS) -> DataFrame:
+def movie_batch_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, learners: Learners = LEARNERS
+) -> DataFrame:
     """Train every model on the delivered ratings and write its titled recommendations and neighbours.
 
     Returns one row per model that says what was trained and written.

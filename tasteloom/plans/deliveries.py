@@ -61,7 +61,7 @@ def restore_typed_export(spark: SparkSession, data_dir: str, output: str | None
 def delivery_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected lines per delivered file, to spot a broken delivery before loading it."""
     lines = delivered_lines(spark, data_dir)
-    verdicts = [kind.judge(lines).select("delivery_id", "file_name", "line_no", "reason") for kind in formats.ALL_FORMATS]
+    verdicts = [kind.judge(lines).select(*formats.LINE_COLUMNS, "reason") for kind in formats.ALL_FORMATS]
     # Headers are no data, but through them a file without data lines is still reported.
     headers = lines.where(F.col("file_name").isin([kind.file_name for kind in formats.ALL_FORMATS if kind.header]))
     present = headers.where("line_no = 1").select("delivery_id", "file_name")

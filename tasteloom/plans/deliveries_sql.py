@@ -22,8 +22,8 @@ def _integer(text: str, sql_type: str) -> str:
 
 def _colon_lines(file_name: str) -> str:
     return f"""
-SELECT *, string_split(array_to_string([chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(content), '..')], ''),
-                       '::') AS f
+SELECT *, [chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(content), '..')] AS characters,
+       string_split(array_to_string(characters, ''), '::') AS f
 FROM file_lines WHERE file_name = '{file_name}'"""
 
 

@@ -5,29 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteloom.functions.vectors import norm
 from tasteloom.models.factor_model import LIST_LENGTH
 from tasteloom.models.taste import ArtistTaste, SongTaste, TasteLearner, TasteModel
 from tasteloom.models.validation import out_of_fold_scores
 from tasteloom.operators.approximate_search import approximate_neighbours, approximate_top_matches
 from tasteloom.operators.metrics import SCORE_DECIMALS
-from tasteloom.operators.pooling import as_means, one_row_per_element, replay_counts, sum_vectors
-from tasteloom.operators.search import nearest_neighbours, non_zero, top_matches, unit_vectors
+from tasteloom.operators.pooling import as_means, nearest_to_lists, one_row_per_element, replay_counts, sum_vectors
+from tasteloom.operators.search import nearest_neighbours, non_zero
 from tasteloom.operators.splits import with_row_folds
 from tasteloom.plans.inputs import capped_features, listening_log, plays_with_artists, stored_vectors
 from tasteloom.session import checkpoint, materialize
 from tasteloom.sources.store import Folder, output_folder
 from tasteloom.sources.tables import TOKEN_SIZES, read_table
 
-# A mean of unit vectors that is shorter than this has cancelled out and points nowhere.
-SHORTEST_QUERY = 1e-9
-
 
 def train_song_vectors(
     spark: SparkSession, data_dir: str, output: str | None = None, learner: SongTaste = SongTaste()
 ) -> DataFrame:
     """Learn and save a vector for every song with at least five plays, from members' listening order."""
-    return _saved_vectors(learner, read_table(spark, data_dir, "plays"), "song_id", output_folder(spark, output))
+    return _saved_vectors(learner, listening_log(spark, data_dir), "song_id", output_folder(spark, output))
 
 
 def train_artist_vectors(
@@ -38,7 +34,8 @@ def train_artist_vectors(
 
 
 def _saved_vectors(learner: TasteLearner, plays: DataFrame, token: str, output: Folder) -> DataFrame:
-    return output.table(f"{token}_vectors").write_once(lambda: learner.fit_vectors(plays).withColumnRenamed("token", token))
+    table = output.table(f"{token}_vectors")
+    return table.write_once(lambda: learner.fit_vectors(plays).withColumnRenamed("token", token))
 
 
 def trained_similar_artists(
@@ -110,39 +107,37 @@ def song_embedding_out_of_fold_scores(
 
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist's ten most similar artists by the cosine of the stored vectors."""
-    nearest = nearest_neighbours(stored_vectors(spark, data_dir, "artist").toDF("id", "vec"), LIST_LENGTH, decimals=SCORE_DECIMALS)
-    return _rounded(nearest).toDF("artist_name", "rank", "similar_artist", "similarity")
+    vectors = stored_vectors(spark, data_dir, "artist").toDF("id", "vec")
+    nearest = nearest_neighbours(vectors, LIST_LENGTH, decimals=SCORE_DECIMALS)
+    return _rounded(nearest.toDF("artist_name", "rank", "similar_artist", "similarity"))
 
 
 def artists_near_member_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new artists per member, nearest to the mean direction of the artists they replayed."""
-    catalogue = unit_vectors(stored_vectors(spark, data_dir, "artist").toDF("id", "vec"))
-    lists = materialize(replay_counts(plays_with_artists(spark, data_dir), "artist_name").withColumn("times", F.lit(1)))
-    means = checkpoint(as_means(sum_vectors(lists, catalogue.toDF("token", "vec"), TOKEN_SIZES["artist"])))
-    queries = unit_vectors(means.where(norm("vec") >= SHORTEST_QUERY).withColumnRenamed("msno", "id"))
-    nearest = top_matches(queries, catalogue, LIST_LENGTH, _as_exclusions(lists), SCORE_DECIMALS, bound=1.0)
-    return _rounded(nearest).toDF("msno", "rank", "artist_name", "similarity")
+    lists = materialize(replay_counts(plays_with_artists(spark, data_dir), "artist_name"))
+    vectors = stored_vectors(spark, data_dir, "artist")
+    nearest = nearest_to_lists(lists, vectors, TOKEN_SIZES["artist"], LIST_LENGTH, SCORE_DECIMALS)
+    return _rounded(nearest.withColumnRenamed("token", "artist_name"))
+
 
+def _rounded(matches: DataFrame) -> DataFrame:
+    return matches.withColumn("similarity", F.round("similarity", SCORE_DECIMALS))
 
-def approx_similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def approx_similar_songs(spark: SparkSession, data_dir: str, recall: float = 0.97) -> DataFrame:
     """About the ten most similar songs for every song, without comparing all pairs."""
-    nearest = approximate_neighbours(stored_vectors(spark, data_dir, "song").toDF("id", "vec"), LIST_LENGTH)
+    nearest = approximate_neighbours(stored_vectors(spark, data_dir, "song").toDF("id", "vec"), LIST_LENGTH, recall)
     return nearest.toDF("song_id", "rank", "similar_song", "similarity")
 
 
-def approx_top_songs_per_member(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_top_songs_per_member(
+    spark: SparkSession, data_dir: str, output: str | None = None, recall: float = 0.95
+) -> DataFrame:
     """Write about the ten best songs that each member has not replayed, from the whole embedded catalogue."""
     vectors = stored_vectors(spark, data_dir, "song")
     replays = materialize(replay_counts(read_table(spark, data_dir, "plays"), "song_id"))
-    means = checkpoint(as_means(sum_vectors(replays, vectors, TOKEN_SIZES["song"])))
-    queries = non_zero(means).selectExpr("msno AS id", "vec")
-    best = approximate_top_matches(queries, vectors.toDF("id", "vec"), LIST_LENGTH, _as_exclusions(replays), recall=0.95)
-    return output_folder(spark, output).table("song_recommendations").write(best.toDF("msno", "rank", "song_id", "score"))
-
-
-def _as_exclusions(replays: DataFrame) -> DataFrame:
-    return replays.selectExpr("msno AS query", "token AS item")
-
-
-def _rounded(matches: DataFrame) -> DataFrame:
-    return matches.withColumn("score", F.round("score", SCORE_DECIMALS))
+    means = checkpoint(as_means(sum_vectors(replays, vectors, TOKEN_SIZES["song"])).selectExpr("msno AS id", "vec"))
+    replayed = replays.selectExpr("msno AS query", "token AS item")
+    best = approximate_top_matches(non_zero(means), vectors.toDF("id", "vec"), LIST_LENGTH, replayed, recall)
+    table = output_folder(spark, output).table("song_recommendations")
+    return table.write(best.toDF("msno", "rank", "song_id", "score"))

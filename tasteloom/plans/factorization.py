@@ -38,7 +38,9 @@ def fit_model(name: str, ratings: DataFrame, output: Folder, learners: Learners
     return learners[name].fit(ratings, output / name)
 
 
-def for_each_model(spark: SparkSession, rows_of: Callable[[str], DataFrame], learners: Learners = LEARNERS) -> DataFrame:
+def for_each_model(
+    spark: SparkSession, rows_of: Callable[[str], DataFrame], learners: Learners = LEARNERS
+) -> DataFrame:
     """The rows of every model, computed side by side, with its name in a first column ``model``."""
     return stack(dict(zip(learners, in_parallel(spark, rows_of, learners))), "model")
 
@@ -97,7 +99,7 @@ def training_loss_curves(spark: SparkSession, data_dir: str, output: str | None
 def scalar_als_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Continue scalar alternating training from the stored movie vectors, on the likes of those movies."""
     stored = stored_factor_model(spark, data_dir, with_mean=False)
-    liked = lookup(likes(read_table(spark, data_dir, "ratings")), stored.movies.selectExpr("id AS movie_id"), "movie_id", "inner")
+    liked = stored.with_known_movies(likes(read_table(spark, data_dir, "ratings")))
     model = ScalarALS().fit(liked, output_folder(spark, output), stored.restricted_to(liked))
     return one_row_per_element(model.factors().drop("bias"))
 
@@ -105,8 +107,7 @@ def scalar_als_warm_start(spark: SparkSession, data_dir: str, output: str | None
 def sgd_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fine-tune the stored model on the ratings it covers, with repeatable whole-data gradient steps."""
     stored = stored_factor_model(spark, data_dir)
-    covered = lookup(read_table(spark, data_dir, "ratings"), stored.users.selectExpr("id AS user_id"), "user_id", "inner")
-    covered = lookup(covered, stored.movies.selectExpr("id AS movie_id"), "movie_id", "inner")
+    covered = stored.with_known_movies(stored.with_known_users(read_table(spark, data_dir, "ratings")))
     return one_row_per_element(BiasedFullBatch().fit(covered, output_folder(spark, output), stored).factors())
 
 

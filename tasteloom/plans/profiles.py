@@ -38,7 +38,8 @@ def approx_source_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency tables of the member, song and log categories, ranked from the most frequent."""
     counts = {name: profiling.value_counts(read_table(spark, data_dir, name), CATEGORIES[name]) for name in CATEGORIES}
-    ranked = with_position(stack(counts, "table_name"), ["table_name", "column_name"], [-F.col("frequency"), "value"], "rank")
+    most_frequent_first = [-F.col("frequency"), "value"]
+    ranked = with_position(stack(counts, "table_name"), ["table_name", "column_name"], most_frequent_first, "rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
@@ -68,19 +69,19 @@ def membership_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_keys(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """The members, songs and artists with at least ``share`` of all plays: the skew that joins will meet.
 
-    A sketch names the few members worth counting. Artists need every song's count, so those are exact.
+    Members' counts may be short by a fifth of that share, so keys are listed from four fifths of it
+    and none is missed. Artists need every song's count, so those of songs and artists are exact.
     """
-    plays = read_table(spark, data_dir, "plays")
-    suspects = F.broadcast(profiling.frequent_candidates(plays, "msno", share))
+    plays, error = read_table(spark, data_dir, "plays"), share / 5
     per_song = plays.groupBy("song_id").count()
     credited = read_table(spark, data_dir, "songs").where("artist_name IS NOT NULL")
     counts = {
-        "msno": plays.join(suspects, "msno", "left_semi").groupBy("msno").count(),
+        "msno": profiling.lossy_counts(plays, "msno", error),
         "song_id": per_song,
         "artist_name": per_song.join(credited, "song_id").groupBy("artist_name").sum("count"),
     }
     keys = stack({name: rows.toDF("value", "plays_estimate") for name, rows in counts.items()}, "key_name")
-    return keys.where(F.col("plays_estimate") >= round(share * plays.count(), 6))
+    return keys.where(F.col("plays_estimate") >= (share - error) * plays.count())
 
 
 def rating_dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,11 +55,11 @@ MEMBER_DATE_RANGES = " UNION ALL ".join(
 MEMBERSHIP_LENGTHS = f"""
 SELECT msno, (expiration_date - registration_init_time)::INT AS membership_days FROM ({DATED_MEMBERS})"""
 
-APPROX_FREQUENT_KEYS = """
-SELECT key_name, value, count(*) AS plays_estimate
+EXACT_KEY_SHARES = """
+SELECT key_name, value, count(*) AS plays, count(*) / (SELECT count(*) FROM plays) AS share
 FROM (UNPIVOT (SELECT msno, song_id, artist_name FROM plays LEFT JOIN songs USING (song_id))
       ON msno, song_id, artist_name INTO NAME key_name VALUE value)
-GROUP BY key_name, value HAVING 200 * count(*) >= (SELECT count(*) FROM plays)"""
+GROUP BY key_name, value"""
 
 RATING_DATASET_STATS = " UNION ALL ".join(
     f"""SELECT '{name}' AS feedback, count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS movies,

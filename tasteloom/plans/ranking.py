@@ -24,7 +24,7 @@ from tasteloom.sources.tables import read_table
 def baseline_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-member AUC of scoring a play by its entry point alone: the yardstick for learned rankers."""
     baseline = CategoryMeans("source_type")
-    plays = fill_missing(read_table(spark, data_dir, "plays").select("msno", "target", baseline.column), [baseline.column])
+    plays = fill_missing(read_table(spark, data_dir, "plays"), [baseline.column])
     return fold_report(baseline.out_of_fold(with_group_folds(plays)), FOLDS)
 
 
@@ -44,7 +44,8 @@ def song_embedding_cross_validation(
     spark: SparkSession, data_dir: str, output: str | None = None, learner: SongTaste = SongTaste()
 ) -> DataFrame:
     """The same for the song-embedding scorer. It knows no test member, so any AUC but 0.5 is a leak."""
-    return _cross_validated(learner, capped_features(spark, data_dir).select("row_id", "msno", "song_id", "target"), output)
+    rows = capped_features(spark, data_dir).select("row_id", "msno", "song_id", "target")
+    return _cross_validated(learner, rows, output)
 
 
 def stacked_ranker_cross_validation(
@@ -78,8 +79,8 @@ def ranker_fit_and_score(
     model = ranker.fit(train).save(folder / "model")
     scored = model.transform(music_sources(spark, data_dir).feature_table().drop("target"))
     last_trained = train.groupBy("msno").agg(F.max("row_id").alias("last_trained"))
-    marked = lookup(scored, last_trained, "msno").selectExpr("row_id", "msno", "row_id <= last_trained AS trained_on", "score")
-    return _ranked_per_member(marked, F.col("score"))
+    marked = lookup(scored, last_trained, "msno").withColumn("trained_on", F.expr("row_id <= last_trained"))
+    return _ranked_per_member(marked.select("row_id", "msno", "trained_on", "score"), F.col("score"))
 
 
 def ranker_shapley_values(
@@ -128,7 +129,11 @@ def stored_ranker_feature_importance(spark: SparkSession, data_dir: str) -> Data
 def member_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's ROC AUC under the stored artist embeddings, over all their plays."""
     scored = stored_artist_taste(spark, data_dir).transform(plays_with_artists(spark, data_dir))
-    return auc_per_group(scored.withColumn("score", F.round("score", SCORE_DECIMALS)), ["msno"])
+    return auc_per_group(_rounded(scored), ["msno"])
+
+
+def _rounded(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("score", F.round("score", SCORE_DECIMALS))
 
 
 def stored_scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +143,10 @@ def stored_scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stored_song_taste(spark, data_dir).transform(rows, "song_embedding")
     rows = stored_artist_taste(spark, data_dir).transform(rows, "artist_embedding")
     scored = rows.unpivot(["msno", "age_group", "target"], scorers, "scorer", "score")
-    members = auc_per_group(scored.withColumn("score", F.round("score", SCORE_DECIMALS)), ["msno", "age_group", "scorer"])
+    members = auc_per_group(_rounded(scored), ["msno", "age_group", "scorer"])
     twice = members.withColumn("age_group", F.explode(F.array("age_group", F.lit("all"))))
     return twice.groupBy("scorer", "age_group").agg(
-        F.count("auc").alias("members"), F.count_if(F.isnull("auc")).alias("skipped_members"), F.avg("auc").alias("auc_per_query")
+        F.count("auc").alias("members"),
+        F.count_if(F.isnull("auc")).alias("skipped_members"),
+        F.avg("auc").alias("auc_per_query"),
     )

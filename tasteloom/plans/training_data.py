@@ -15,6 +15,7 @@ from tasteloom.operators.joins import lookup
 from tasteloom.operators.negatives import draw_negatives
 from tasteloom.operators.ordering import dense_codes, with_position
 from tasteloom.operators.quality import text_columns
+from tasteloom.operators.sentences import sentences
 from tasteloom.operators.splits import ROWS_PER_MEMBER, balanced_folds, cap_members, with_holdout
 from tasteloom.plans.inputs import music_sources, plays_with_artists
 from tasteloom.session import materialize
@@ -51,11 +52,14 @@ def save_training_set(features: DataFrame, table: Table, rows_per_member: int =
     """Write the capped rows group by group, with notes that say which column plays which part."""
     grouped = cap_members(features, rows_per_member).join(dense_codes(features, "msno", "group_id"), "msno")
     together = grouped.select(*features.columns, "group_id").repartition("msno").sortWithinPartitions("msno", "row_id")
-    roles = {"label": "target", "group": "group_id", "features": FEATURES, "categorical": text_columns(features.select(FEATURES))}
+    categorical = text_columns(features.select(FEATURES))
+    roles = {"label": "target", "group": "group_id", "features": FEATURES, "categorical": categorical}
     return table.write(together, roles)
 
 
-def plays_in_member_order(spark: SparkSession, data_dir: str, output: str | None = None, slice_rows: int = 5000) -> DataFrame:
+def plays_in_member_order(
+    spark: SparkSession, data_dir: str, output: str | None = None, slice_rows: int = 5000
+) -> DataFrame:
     """Write the whole log sorted by member, with positions from 0, so that any slice is one range filter."""
     plays = read_table(spark, data_dir, "plays")
     placed = with_position(plays, [], ["msno", "row_id"], stored=True).withColumn("position", F.col("position") - 1)
@@ -79,19 +83,14 @@ def random_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's songs in log order: the sentences from which song embeddings learn."""
-    return _sentences(read_table(spark, data_dir, "plays"), "song_id", SongTaste().embedding.min_count)
+    return sentences(read_table(spark, data_dir, "plays"), "song_id", SongTaste().embedding.min_count)
 
 
 def liked_artist_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists each member replayed, in log order: the sentences from which artist embeddings learn."""
     replays = plays_with_artists(spark, data_dir).where("target = 1 AND artist_name IS NOT NULL")
-    return _sentences(materialize(replays.select("row_id", "msno", "artist_name")), "artist_name", ArtistTaste().embedding.min_count)
-
-
-def _sentences(plays: DataFrame, token: str, min_count: int) -> DataFrame:
-    vocabulary = plays.groupBy(token).agg((F.count("*") >= min_count).alias("in_vocabulary"))
-    placed = with_position(plays, ["msno"], ["row_id"], stored=True)
-    return lookup(placed, vocabulary, token).select("msno", "position", token, "in_vocabulary")
+    stored = materialize(replays.select("row_id", "msno", "artist_name"))
+    return sentences(stored, "artist_name", ArtistTaste().embedding.min_count)
 
 
 def category_target_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,5 +100,5 @@ class TypedExport:
 
 
 def _reason(expected_fields: Column) -> Column:
-    mismatch = F.when(expected_fields.isNull(), "no_header").when(F.size("fields") != expected_fields, "wrong_field_count")
-    return F.coalesce("fault", mismatch)
+    miscounted = F.when(F.size("fields") != expected_fields, "wrong_field_count")
+    return F.coalesce("fault", F.when(expected_fields.isNull(), "no_header"), miscounted)

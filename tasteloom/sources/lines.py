@@ -23,10 +23,11 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``, with the columns of the ``file_lines`` table.
 
     Each folder that holds files is one delivery. Deliveries and lines are numbered from 1 in the
-    order of their paths, so name the folders to sort by arrival. Bytes are kept as they are, and a
-    large file is read by many tasks.
+    order of their paths. So keep all deliveries together and name them to sort by arrival; then a
+    line keeps its number from run to run. Bytes are unchanged, and many tasks share a large file.
     """
     text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
+    text = text.where(~F.col("_metadata.file_name").endswith(".parquet"))
     raw = F.col("value").cast("binary")
     without_return = raw.substr(F.lit(1), F.length(raw) - F.col("value").endswith("\r").cast("int"))
     lines = materialize(

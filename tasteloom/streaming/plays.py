@@ -24,7 +24,8 @@ def stream_play_file_ingest(spark: SparkSession, data_dir: str, output: str | No
     """Append arriving log lines to a clean table of plays, and bad lines with their bytes to its quarantine."""
     judged = fill_missing(PLAYS.judge(stream_table(spark, data_dir, "file_lines")), SOURCE_FEATURES)
     judged = judged.withColumn("content", F.when(F.col("reason").isNotNull(), F.col("content")))
-    return append_or_quarantine(judged, output_folder(spark, output), "plays").select("line_id", "delivery_id", *PLAYS.columns)
+    accepted = append_or_quarantine(judged, output_folder(spark, output), "plays")
+    return accepted.select("line_id", "delivery_id", *PLAYS.columns)
 
 
 def stream_scored_plays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -77,8 +77,8 @@ def stream_factor_updates(
         seen = model.notes()
         totals = {"ratings": seen["ratings"] + count, "stars": seen["stars"] + stars}
         factors = checkpoint(learner.starting_factors(examples, model.read(learner.ids(examples))))
-        grid = Grid.sized_for(examples, users, movies)
-        moved = checkpoint(learner.epoch(factors, grid.place(examples), grid, batch_id, totals["stars"] / totals["ratings"]))
+        grid, mean = Grid.sized_for(examples, users, movies), totals["stars"] / totals["ratings"]
+        moved = checkpoint(learner.epoch(factors, grid.place(examples), grid, batch_id, mean))
         model.upsert(moved.drop("loss"), batch_id, {**totals, "mse": moved.agg(F.sum("loss")).first()[0] / count})
 
     drain(stream_table(spark, data_dir, "ratings").writeStream.foreachBatch(train), folder)

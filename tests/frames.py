@@ -38,17 +38,20 @@ def tuples(rows: DataFrame) -> list[tuple]:
 
 def assert_same_rows(found: pa.Table, expected: pa.Table, tolerance: float = 2e-9) -> None:
     """Equal names, types and rows in any order; floats may differ by ``tolerance``."""
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert found.num_rows == expected.num_rows
     exact_first = sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))
-    found, expected = (table.sort_by([(field.name, "ascending") for field in exact_first]) for table in (found, expected))
+    order = [(field.name, "ascending") for field in exact_first]
+    found, expected = found.sort_by(order), expected.sort_by(order)
     for field in exact_first:
         left, right = found[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=0, atol=tolerance, err_msg=field.name)
         elif not left.equals(right):
             at = next(at for at, (a, b) in enumerate(zip(left.to_pylist(), right.to_pylist())) if a != b)
-            raise AssertionError(f"{field.name}: {found.slice(at, 1).to_pylist()} != {expected.slice(at, 1).to_pylist()}")
+            raise AssertionError(
+                f"{field.name}: {found.slice(at, 1).to_pylist()} != {expected.slice(at, 1).to_pylist()}"
+            )
 
 
 def roc_auc(scores, labels) -> float:

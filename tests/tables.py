@@ -84,7 +84,13 @@ def odd_deliveries() -> list[dict[str, list[bytes]]]:
             b's2,1,1,"bad"quote,x,y,5.0',
             b"s2,1.0,1,Solo,x,y,5.0",
         ],
-        "song_extra_info.csv": [b"song_id,name,isrc", b"s3,New title,NAA011800001", b"later,x,NAA019900001", b"s4,,", b""],
+        "song_extra_info.csv": [
+            b"song_id,name,isrc",
+            b"s3,New title,NAA011800001",
+            b"later,x,NAA019900001",
+            b"s4,,",
+            b"",
+        ],
         "train.csv": [
             PLAYS_HEADER,
             b'stranger,s0,shelf,"Shelf, more",,1',
@@ -105,7 +111,14 @@ def odd_deliveries() -> list[dict[str, list[bytes]]]:
             b"1,2,3",
             b'1,"2,3,4,5',
         ],
-        "export_dtypes.csv": [b"index,dtypes", b"age,int64", b"age,uint8", b"ratio,float64", b"size,int32", b"code,a,b"],
+        "export_dtypes.csv": [
+            b"index,dtypes",
+            b"age,int64",
+            b"age,uint8",
+            b"ratio,float64",
+            b"size,int32",
+            b"code,a,b",
+        ],
     }
     second = {
         "ratings.dat": [b"1::1::4::5", b"2::9::5::5"],
@@ -133,7 +146,8 @@ def odd_tables() -> dict[str, list[tuple]]:
 
     users = [1, 2, 3, 4, 5, -6, BIG_USER]
     ratings = [
-        (pick(users), pick(range(1, 19)), pick(range(1, 6)), pick([None, -1, 0, 86_399, 86_400, 10**9])) for _ in range(70)
+        (pick(users), pick(range(1, 19)), pick(range(1, 6)), pick([None, -1, 0, 86_399, 86_400, 10**9]))
+        for _ in range(70)
     ]
     ratings += [(1, 1, 5, 5)] * 30 + [(8, 2, 1, None)] + [(9, movie, 4, 7) for movie in range(1, 19)]
     categories = ["A|B", "B|B", "a", "", None, "|A|", "C"]
@@ -151,17 +165,35 @@ def odd_tables() -> dict[str, list[tuple]]:
 
     artists = ["Solo", "solo", "Sandu", "A & B and C", "A/B;C\\D|E", "AND", "", "FILL_NAN", "é", "é", "x", "y", "z"]
     songs = [
-        (f"s{n}", pick([1000, 1000, 2000, -1, 2**31 - 1]), pick(["1|2", "", None]), artist, pick(artists), None, pick(["5.0", None]))
+        (
+            f"s{n}",
+            pick([1000, 1000, 2000, -1, 2**31 - 1]),
+            pick(["1|2", "", None]),
+            artist,
+            pick(artists),
+            None,
+            pick(["5.0", None]),
+        )
         for n, artist in enumerate([*artists, None, "unembedded"])
     ] + [("endless", None, None, "Solo", None, None, None)]
-    codes = ["USA011700001", "NAA011800001", "ZZA010000001", "usa011700001", "US-A01-17-00001", "U", "USA011", "USA01٣٣", None]
+    codes = [
+        "USA011700001",
+        "NAA011800001",
+        "ZZA010000001",
+        "usa011700001",
+        "US-A01-17-00001",
+        "U",
+        "USA011",
+        "USA01٣٣",
+        None,
+    ]
     song_extra = [(f"s{n}", pick(["Title", None]), code) for n, code in enumerate(codes)]
 
     listeners = [member[0] for member in members] + ["stranger"]
     tracks = [song[0] for song in songs] + ["unlisted"]
-    sources = ["shelf", "Shelf", "", None, "FILL_NAN", "null"]
+    sources = [["shelf", "Shelf", "", None, "FILL_NAN", "null"]] * 3
     plays = [
-        (3 * row_id - 50, "m1" if row_id % 4 else pick(listeners), pick(tracks), *map(pick, [sources] * 3), pick([0, 1]))
+        (3 * row_id - 50, "m1" if row_id % 4 else pick(listeners), pick(tracks), *map(pick, sources), pick([0, 1]))
         for row_id in random.permutation(1600).tolist()
     ]
     plays += [(10**9 + n, listener, "s3", None, None, None, 1) for n, listener in enumerate(listeners)]
@@ -181,14 +213,21 @@ def odd_tables() -> dict[str, list[tuple]]:
         "song_extra": [*song_extra, *song_extra[:3], ("unlisted", "x", codes[0])],
         "countries": [("US", "Usland", None, None, None), ("NA", "Northland, Free", "NAX", "1", "R")],
         "file_lines": file_lines(odd_deliveries()),
-        "user_factors": [(n, vec, pick([None, 0.25, -0.5])) for n, vec in zip([2, 1, 3, 8, 9, BIG_USER, 99], vectors(7, 64))],
+        "user_factors": [
+            (n, vec, pick([None, 0.25, -0.5])) for n, vec in zip([2, 1, 3, 8, 9, BIG_USER, 99], vectors(7, 64))
+        ],
         "movie_factors": [(n, vec, pick([None, 0.0, 0.125])) for n, vec in zip([*range(1, 17), 99], vectors(17, 64))],
         "token_vectors": [
             *[(song, "song", vec) for song, vec in zip([*tracks[:13], "Solo"], vectors(14, 100))],
             *[(artist, "artist", vec) for artist, vec in zip([*artists, "unplayed"], vectors(14, 30))],
         ],
         "ranker_trees": [
-            (n, splits, (random.integers(-99, 99, 2 ** len(splits)) / 64).tolist(), random.integers(1, 50, 2 ** len(splits)).tolist())
+            (
+                n,
+                splits,
+                (random.integers(-99, 99, 2 ** len(splits)) / 64).tolist(),
+                random.integers(1, 50, 2 ** len(splits)).tolist(),
+            )
             for n, splits in enumerate(trees)
         ],
     }
@@ -198,7 +237,12 @@ def planted_ratings(users: int = 200, movies: int = 100) -> list[tuple]:
     """Four taste groups: users like 60% of their own group's movies and dislike 10% of the others."""
     random = np.random.default_rng(11)
     return [
-        (BIG_USER + 1 + user, movie, int(random.integers(1, 3)) + 3 * (user % 4 == movie % 4), int(random.integers(10**6)))
+        (
+            BIG_USER + 1 + user,
+            movie,
+            int(random.integers(1, 3)) + 3 * (user % 4 == movie % 4),
+            int(random.integers(10**6)),
+        )
         for user in range(users)
         for movie in range(movies)
         if random.random() < (0.6 if user % 4 == movie % 4 else 0.1)

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tasteloom.models import word2vec
@@ -36,20 +35,22 @@ def test_a_long_sentence_spreads_over_blocks_without_losing_neighbours(spark, mo
     monkeypatch.setattr(word2vec, "PLACES_PER_PASSAGE", 10)
     kept = spark.range(1, 201).selectExpr("'hot' AS msno", "7 * id AS row_id", "id")
     places = frame(Word2Vec(window=3)._passages(kept, blocks=4))
-    pairs = places[places["central"]].merge(places, on=["block", "passage"]).query("0 < abs(position_x - position_y) <= 3")
+    pairs = places[places["central"]].merge(places, on=["block", "passage"])
+    pairs = pairs.query("0 < abs(position_x - position_y) <= 3")
     expected = [(a, b) for a in range(1, 201) for b in range(1, 201) if 0 < abs(a - b) <= 3]
     assert sorted(zip(pairs["token_id_x"], pairs["token_id_y"])) == expected
     assert places["block"].nunique() == 4
 
 
 @pytest.mark.parametrize("skip_gram", [False, True])
-def test_topics_are_found_beside_a_token_that_fills_a_third_of_all_places(spark, skip_gram):
+def test_many_blocks_find_the_topics_beside_a_token_that_fills_a_third_of_all_places(spark, monkeypatch, skip_gram):
+    monkeypatch.setattr(word2vec, "PLACES_PER_BLOCK", 2000)
     plays = spark.range(60_000).selectExpr(
         "id AS row_id",
         "string(IF(id < 20000, 0, id DIV 100)) AS msno",
         "IF(pmod(hash(id), 3) = 0, -1, id DIV 100 % 4 + 4 * pmod(hash(id, 1), 20)) AS song_id",
     )
-    learned = frame(Word2Vec(size=16, skip_gram=skip_gram, epochs=3).fit(plays, "song_id"))
+    learned = frame(Word2Vec(size=16, skip_gram=skip_gram, epochs=4).fit(plays, "song_id"))
     directions = unit_rows(matrix_of(learned, "token")).drop(-1)
     nearest = (directions @ directions.T - 2 * np.eye(80)).idxmax()
     assert (nearest % 4 == nearest.index % 4).all()

@@ -6,7 +6,6 @@ from pyspark.errors import PySparkException
 from tasteloom.operators import quality
 from tasteloom.operators.profiling import column_profile, estimated_cardinality, frequency_histogram
 from tasteloom.plans import features, features_sql, profiles, profiles_sql, training_data
-from tasteloom.sources.tables import read_table
 from tests import tables
 from tests.frames import frame, rows_in_file_order, sql_frame, tuples
 
@@ -44,7 +43,7 @@ def test_tables_differ_by_type_by_repeats_and_by_where_a_null_is(spark):
 def test_the_snapshot_accounts_for_every_play_and_keeps_members_together(spark, odd_dir, output):
     kept = frame(features.play_feature_table(spark, odd_dir, output.path))
     left_out = frame((output / "quarantine").table("plays").read())
-    assert sorted([*kept["row_id"], *left_out["row_id"]]) == sorted(frame(read_table(spark, odd_dir, "plays"))["row_id"])
+    assert sorted([*kept["row_id"], *left_out["row_id"]]) == sorted(sql_frame(odd_dir, "FROM plays")["row_id"])
     assert left_out["reason"].nunique() == 7
     assert rows_in_file_order(output.table("features"))["msno"].is_monotonic_increasing
 
@@ -86,6 +85,13 @@ def test_estimated_cardinalities_are_close(spark, medium_dir):
     assert ((both["distinct_estimate"] - both["distinct_values"]).abs() <= 0.03 * both["distinct_values"]).all()
 
 
+def test_no_frequent_key_is_missed_and_no_rare_one_reported(spark, medium_dir):
+    keys = sql_frame(medium_dir, profiles_sql.EXACT_KEY_SHARES)
+    found = frame(profiles.approx_frequent_keys(spark, medium_dir)).merge(keys, how="left")
+    assert (found["share"] >= 0.005).sum() == (keys["share"] >= 0.005).sum() and (found["share"] >= 0.004).all()
+    assert (found["share"] * (1 - found["plays_estimate"] / found["plays"])).between(0, 0.001).all()
+
+
 def test_profiles_of_an_empty_table_are_zeros(spark):
     empty = spark.createDataFrame([], "name string")
     assert tuples(column_profile(empty)) == [("name", "string", 0, 0, False, 0)]

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tasteloom.models import boosting
-from tasteloom.models.boosting import BinnedRows, Booster, Wave
+from tasteloom.models import histograms, ranker
+from tasteloom.models.boosting import Booster
 from tasteloom.models.forest import Forest, Split, Tree
+from tasteloom.models.histograms import BinnedBlock, Wave
 from tasteloom.models.ranker import Ranker, StackedModel, StackedRanker
 from tasteloom.models.taste import SongTaste
 from tasteloom.models.validation import cross_validate, explain_holdout
@@ -83,7 +84,7 @@ def test_a_row_s_mass_is_the_loss_of_all_its_pairs():
     bins, labels = random.integers(0, 2, (2, 40), np.uint8)
     groups = np.sort(random.integers(0, 5, 40, np.int32))
     wave = Wave(np.array([[[0, 0]]]), np.array([[-0.3, 0.8]]), np.ones((1, 2)))
-    rows = BinnedRows({"bins": bins.tobytes(), "labels": labels.tobytes(), "groups": groups.tobytes()}, [wave])
+    rows = BinnedBlock({"bins": bins.tobytes(), "labels": labels.tobytes(), "groups": groups.tobytes()}, [wave])
     scores = np.where(bins, 0.8, -0.3)
     pairs = (groups[:, None] == groups) & (labels[:, None] > labels)
     losses = pairs * np.exp(scores - scores[:, None]) * 2 / np.bincount(groups)[groups]
@@ -104,13 +105,20 @@ def test_the_ranker_is_the_same_on_many_blocks_without_broadcasts_and_after_relo
     scored = frame(QUICK_RANKER.fit(planted).transform(planted)).sort_values("row_id")
     assert roc_auc(scored["score"], scored["target"]) > 0.98
 
-    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 600)
-    monkeypatch.setattr(boosting, "SUMS_PER_TASK", 3)
+    monkeypatch.setattr(histograms, "ROWS_PER_BLOCK", 600)
+    monkeypatch.setattr(histograms, "SUMS_PER_TASK", 3)
     monkeypatch.setattr(encoding, "MOST_BROADCAST_RATES", 0)
     again = QUICK_RANKER.fit(planted.repartition(3)).save(output).transform(planted.drop("target"))
     np.testing.assert_allclose(frame(again).sort_values("row_id")["score"], scored["score"], atol=1e-9)
 
 
+def test_a_hot_group_is_dealt_into_lists_without_losing_a_row(planted, monkeypatch):
+    monkeypatch.setattr(ranker, "ROWS_PER_LIST", 100)
+    model = QUICK_RANKER.fit(planted)
+    scored = frame(model.transform(planted))
+    assert roc_auc(scored["score"], scored["target"]) > 0.98 and sum(model.forest.trees[0].leaf_rows) == 3000
+
+
 def test_the_cross_validated_ranker_beats_the_baseline(spark, medium_dir, output):
     report = frame(ranking.ranker_cross_validation(spark, medium_dir, output.path)).set_index("split")
     baseline = sql_frame(medium_dir, BASELINE_CROSS_VALIDATION).set_index("split")
@@ -126,8 +134,8 @@ def test_the_cross_validated_ranker_beats_the_baseline(spark, medium_dir, output
 
 def test_random_labels_leak_nothing_through_the_stack(planted, output):
     shuffled = planted.withColumn("target", F.expr("pmod(hash(row_id, 2), 2)"))
-    report = frame(cross_validate(shuffled, StackedRanker(QUICK_TASTE, QUICK_RANKER), output, folds=2)).set_index("split")
-    assert 0.45 < report.loc["avg", "auc_per_query"] < 0.55
+    report = frame(cross_validate(shuffled, StackedRanker(QUICK_TASTE, QUICK_RANKER), output, folds=2))
+    assert 0.45 < report.set_index("split").loc["avg", "auc_per_query"] < 0.55
 
 
 def test_song_embeddings_know_no_member_of_the_test_fold(planted, output):

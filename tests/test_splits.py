@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from tasteloom.operators import splits
+from tasteloom.operators import sampling, splits
 from tasteloom.operators.metrics import auc_per_group, fold_report
 from tasteloom.plans.training_data import member_folds, random_holdout
 from tests.frames import frame, tuples
@@ -32,7 +32,7 @@ def test_a_holdout_is_the_same_by_share_by_sorting_and_in_any_partitioning(spark
 
     expected = held(250)
     assert (len(expected), len(held(0)), len(held(5000))) == (250, 0, 1000)
-    monkeypatch.setattr(splits, "SMALL_HOLDOUT", 10)
+    monkeypatch.setattr(sampling, "SMALL_SAMPLE", 10)
     assert held(0.25, partitions=7) == expected
 
 

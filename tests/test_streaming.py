@@ -45,7 +45,9 @@ def stop_after_writing(monkeypatch, run) -> None:
 
 
 @pytest.mark.parametrize(("job", "source", "sql"), UPSERTING, ids=[case[0].__name__ for case in UPSERTING])
-def test_late_rows_a_repeated_batch_and_compaction_change_nothing(spark, tmp_path, output, monkeypatch, job, source, sql):
+def test_late_rows_a_repeated_batch_and_compaction_change_nothing(
+    spark, tmp_path, output, monkeypatch, job, source, sql
+):
     monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
     for number, data_dir in enumerate(arrivals(tmp_path / "input", source)):
         if number == 1:
@@ -65,7 +67,9 @@ def test_appended_rows_come_once_over_restarts_and_the_rest_is_quarantined(spark
 
 def test_the_streamed_model_learns_adds_new_ids_and_trains_on_each_batch_once(spark, tmp_path, output, monkeypatch):
     odd = tables.odd_tables()
-    data_dir = tables.write_tables(tmp_path / "input", user_factors=odd["user_factors"], movie_factors=odd["movie_factors"])
+    data_dir = tables.write_tables(
+        tmp_path / "input", user_factors=odd["user_factors"], movie_factors=odd["movie_factors"]
+    )
 
     def run():
         tables.write_tables(data_dir, ratings=tables.planted_ratings())

@@ -10,7 +10,9 @@ from tests.frames import assert_same_rows, sql_result
 
 def with_only_delivery(folder, delivery_id: int) -> str:
     rows = tables.odd_tables()
-    return tables.write_tables(folder, **{**rows, "file_lines": [line for line in rows["file_lines"] if line[1] == delivery_id]})
+    return tables.write_tables(
+        folder, **{**rows, "file_lines": [line for line in rows["file_lines"] if line[1] == delivery_id]}
+    )
 
 
 @pytest.mark.parametrize("job", [upserts.upsert_members, upserts.upsert_song_dimension, upserts.merge_delivered_likes])
