@@ -96,7 +96,7 @@ class FactorModel:
         All users get a list, or those in the one-column table ``users``.
         """
         queries = self._queries() if users is None else self._queries().join(users.toDF("id"), "id", "left_semi")
-        best = top_matches(queries, self._catalogue(), k, _as_exclusions(seen), decimals)
+        best = top_matches(queries, self._catalogue(), k, _as_exclusions(seen), decimals, report_rounded=False)
         return best.toDF("user_id", "rank", "movie_id", "score")
 
     def similar_movies(

@@ -6,7 +6,7 @@ import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
@@ -129,7 +129,7 @@ class FactorLearner(ABC):
         from that model and keeps its mean; only ids which that model lacks begin at random.
         """
         output = output or output_folder(ratings.sparkSession)
-        output.pin_settings({"learner": type(self).__name__, **asdict(self)})
+        output.pin_settings({"learner": repr(self)})
         saved = output.table(FACTORS_TABLE)
         if not (saved.exists() and self._finished(saved.notes()["training"])):
             self._train(materialize(self.examples(with_long_ids(ratings))), saved, output, start)
@@ -147,7 +147,8 @@ class FactorLearner(ABC):
         ids = self.ids(examples) if known is None else self.ids(examples).join(known, VECTOR_KEY, "left_anti")
         drawn = random_vector(self.rank, 0.0, self.rank**-0.5, self.seed, *VECTOR_KEY)
         fresh = ids.withColumns({"vec": drawn, "bias": F.lit(0.0)})
-        return fresh if known is None else known.unionByName(fresh)
+        # A stored catalogue may be one file, which would leave one task to send it to every block.
+        return fresh if known is None else known.unionByName(fresh).repartition(*VECTOR_KEY)
 
     def _finished(self, training: dict) -> bool:
         losses = training["losses"]

@@ -8,21 +8,25 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tasteloom.functions.draws import DEFAULT_SEED, random_below
-from tasteloom.session import materialize, shuffle_width
+from tasteloom.session import materialize, prefer_settings, shuffle_width
 
 SMALLEST_PIECE = 10_000
 PIECES_PER_TASK = 4
+MOST_PIECES = 20_000
 SAMPLED_ROWS_PER_PIECE = 20
 
 # A group that is known to have at most this many rows is sorted in one task.
 SMALL_GROUP = 100_000
 
+MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def with_running_total(
     rows: DataFrame,
@@ -41,24 +45,25 @@ def with_running_total(
     they are ``stored`` already. ``largest_group`` is a proven bound on the rows of one key; if it
     is small, a plain window does the job.
     """
+    plain_total = _total_within(keys, order, amount)
     if keys and largest_group is not None and largest_group <= SMALL_GROUP:
-        return rows.withColumn(name, _total_within(keys, order, amount))
-    rows = rows if stored else materialize(rows)
-    total = rows.count()
-    pieces = min(total // SMALLEST_PIECE, PIECES_PER_TASK * shuffle_width(rows.sparkSession))
-    if keys and pieces < 2:
-        return rows.withColumn(name, _total_within(keys, order, amount))
+        return rows.withColumn(name, plain_total)
 
+    rows = rows if stored else materialize(rows)
     placed = rows.withColumn("_place", F.struct(_tuple(keys).alias("key"), _tuple(order).alias("at")))
-    cuts = _choose_cuts(placed.select("_place"), total, pieces)
+    cuts = _choose_cuts(placed.select("_place"))
+    cut_keys = [json.loads(cut)["key"] for cut in cuts]
+    if keys and all(earlier != later for earlier, later in pairwise(cut_keys)):
+        # No key reaches from one cut to the next, so none is hot.
+        return rows.withColumn(name, plain_total)
+
     bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(placed.schema["_place"].dataType))
     placed = _with_piece(placed, bounds, len(cuts))
     piece, key = F.col("_piece"), F.col("_place.key")
-
     runs_on = key == F.get(bounds, piece)["key"]
-    carried = _carried_totals(cuts, placed.groupBy(piece).agg(F.sum(F.when(runs_on, amount))))
+    carried = _carried_totals(cut_keys, placed.groupBy(piece).agg(F.sum(F.when(runs_on, amount))))
     start = F.when(key == F.get(bounds, piece - 1)["key"], F.get(carried, piece - 1)).otherwise(0)
-    return placed.withColumn(name, start + _total_within([piece, *keys], order, amount)).drop("_piece", "_place")
+    return placed.withColumn(name, start + _total_within([*keys, piece], order, amount)).drop("_piece", "_place")
 
 
 def with_position(
@@ -90,10 +95,15 @@ def first_per_key(
 ) -> DataFrame:
     """Each key's first ``limit`` rows in ``order``, numbered from 1 in ``name``.
 
-    A key is dealt to many tasks, each of which passes on only its own first ``limit`` rows.
+    Spark applies the limit in every task before the shuffle too, so a hot key arrives already cut
+    down. Where the session does not allow that for this limit, a salted first pass does the same.
     """
-    salt = random_below(shuffle_width(rows.sparkSession), DEFAULT_SEED, *order)
-    for group in ([*keys, salt], keys):
+    spark = rows.sparkSession
+    prefer_settings(spark, {MAP_SIDE_LIMIT_SETTING: str(SMALL_GROUP)})
+    passes = [keys]
+    if limit > int(spark.conf.get(MAP_SIDE_LIMIT_SETTING)):
+        passes.insert(0, [*keys, random_below(shuffle_width(spark), DEFAULT_SEED, *order)])
+    for group in passes:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         rows = rows.withColumn(name, place).where(F.col(name) <= limit)
     return rows
@@ -109,8 +119,10 @@ def _tuple(parts: Sequence[Column | str]) -> Column:
     return F.struct(*[column.alias(f"_{at}") for at, column in enumerate(columns)])
 
 
-def _choose_cuts(places: DataFrame, total: int, pieces: int) -> list[str]:
+def _choose_cuts(places: DataFrame) -> list[str]:
     """Sorted places, as JSON, at which pieces begin. They decide the balance, never the result."""
+    total = places.count()
+    pieces = min(total // SMALLEST_PIECE, PIECES_PER_TASK * shuffle_width(places.sparkSession), MOST_PIECES)
     if pieces < 2:
         return []
     size = pieces * SAMPLED_ROWS_PER_PIECE
@@ -124,19 +136,21 @@ def _with_piece(placed: DataFrame, bounds: Column, length: int) -> DataFrame:
 
     The binary search takes one projection per step, which unlike a lambda is compiled.
     """
+    if not length:
+        # The table was counted and is one small piece. A literal 0 would set off Spark's size warning.
+        return placed.withColumn("_piece", F.expr("pmod(hash(_place), 1)"))
     placed = placed.withColumns({"_bounds": bounds, "_piece": F.lit(0)})
-    for bit in reversed(range(max(1, length.bit_length()))):
+    for bit in reversed(range(length.bit_length())):
         step = f"IF(get(_bounds, _piece + {2**bit - 1}) <= _place, {2**bit}, 0)"
         placed = placed.withColumn("_piece", F.expr(f"_piece + {step}"))
     return placed.drop("_bounds")
 
 
-def _carried_totals(cuts: list[str], passed_on: DataFrame) -> Column:
-    """For each cut, what its key has summed to before it. ``passed_on`` has a row per piece."""
-    amounts = dict(passed_on.collect()) if cuts else {}
-    keys = [json.loads(cut)["key"] for cut in cuts]
+def _carried_totals(cut_keys: list[dict], passed_on: DataFrame) -> Column:
+    """For each cut, what its key has summed to before it. ``passed_on`` has one row per piece."""
+    amounts = dict(passed_on.collect()) if cut_keys else {}
     totals: list[int] = []
-    for at, key in enumerate(keys):
-        earlier = totals[-1] if at and keys[at - 1] == key else 0
+    for at, key in enumerate(cut_keys):
+        earlier = totals[-1] if at and cut_keys[at - 1] == key else 0
         totals.append(earlier + (amounts.get(at) or 0))
     return F.from_json(F.lit(json.dumps(totals)), "array<bigint>")

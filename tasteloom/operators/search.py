@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ ITEMS_PER_TILE = 20_000
 QUERIES_PER_TILE = 20_000
 FEWEST_QUERIES_PER_TILE = 50
 SCORES_PER_STEP = 1 << 19
+COPIES_PER_TASK = 200_000
 
 # Two ways of summing the same dot product differ by less than this.
 TIE_TOLERANCE = 1e-12
@@ -39,6 +41,36 @@ TIE_TOLERANCE = 1e-12
 Summary = Callable[[pa.Table, pa.Array, np.ndarray], dict]
 
 
+class Layout(NamedTuple):
+    """For a row's cell, the ``grid`` of its tiles: the ``first`` one, query ``bands`` and item ``shards``."""
+
+    grid: Column
+    tasks: int
+    item_copies: int
+
+    @classmethod
+    def of(cls, queries: DataFrame, catalogue: DataFrame) -> Layout:
+        """Only two counts per cell are collected. A crowded cell gets as many tiles as it needs."""
+        spark = queries.sparkSession
+        both = queries.selectExpr("cell", "true AS asks").unionByName(catalogue.selectExpr("cell", "false AS asks"))
+        sizes = both.groupBy("cell").agg(F.expr("count_if(asks)"), F.expr("count_if(NOT asks)")).collect()
+        per_core = math.ceil(sum(asking for _, asking, _ in sizes) / cores(spark))
+        band_size = min(QUERIES_PER_TILE, max(FEWEST_QUERIES_PER_TILE, per_core))
+
+        grids: list[dict | None] = [None] * (1 + max((cell for cell, _, _ in sizes), default=0))
+        tiles = query_copies = item_copies = 0
+        for cell, asking, items in sizes:
+            if asking and items:
+                bands, shards = math.ceil(asking / band_size), math.ceil(items / ITEMS_PER_TILE)
+                grids[cell] = {"first": tiles, "bands": bands, "shards": shards}
+                tiles += bands * shards
+                query_copies += asking * shards
+                item_copies += items * bands
+        by_cell = F.from_json(F.lit(json.dumps(grids)), "array<struct<first: int, bands: int, shards: int>>")
+        tasks = min(max(tiles, 1), block_count(spark, query_copies + item_copies, 1, QUERIES_PER_TILE + ITEMS_PER_TILE))
+        return cls(F.get(by_cell, "cell"), tasks, item_copies)
+
+
 def top_matches(
     queries: DataFrame,
     catalogue: DataFrame,
@@ -46,6 +78,7 @@ def top_matches(
     excluded: DataFrame | None = None,
     decimals: int | None = None,
     bound: float | None = None,
+    report_rounded: bool = True,
 ) -> DataFrame:
     """``(query, rank, item, score)``: each query's ``k`` best items, ties going to the smaller id.
 
@@ -61,7 +94,7 @@ def top_matches(
         return {
             "query": step["id"].take(rows),
             "item": items.take(columns),
-            "score": scores[rows, columns],
+            "score": compared if report_rounded else scores[rows, columns],
             "compared": compared,
         }
 
@@ -135,16 +168,20 @@ def _summarise_tiles(
     elif excluded is not None:
         excluded = lookup(excluded, catalogue.selectExpr("id AS item", "cell"), "item", "inner")
 
-    grid, tasks = _lay_out(queries, catalogue)
+    layout = Layout.of(queries, catalogue)
     band = "grid.first + int(pmod(xxhash64(id), grid.bands)) * grid.shards"
     shard = "int(pmod(xxhash64(item), grid.shards))"
     whole_band = f"sequence({band}, {band} + grid.shards - 1)"
     whole_shard = f"sequence(grid.first + {shard}, grid.first + grid.bands * grid.shards - 1, grid.shards)"
 
     def to_tiles(rows: DataFrame, tiles: str) -> DataFrame:
+        # Fresh aliases tell the two sides apart when both come from one table.
         carried = [f"{name} AS {name}" for name in rows.columns if name != "cell"]
-        return rows.withColumn("grid", grid).where("grid IS NOT NULL").selectExpr(f"explode({tiles}) AS tile", *carried)
+        gridded = rows.withColumn("grid", layout.grid).where("grid IS NOT NULL")
+        return gridded.selectExpr(f"explode({tiles}) AS tile", *carried)
 
+    if layout.item_copies > COPIES_PER_TASK:
+        catalogue = catalogue.repartition(math.ceil(layout.item_copies / COPIES_PER_TASK), "id")
     asking = to_tiles(queries, whole_band)
     offered = to_tiles(catalogue.selectExpr("id AS item", "vec", "cell"), whole_shard)
     if excluded is not None:
@@ -162,35 +199,11 @@ def _summarise_tiles(
         parts = [pa.table(summary(*step), result_schema) for step in _score_steps(asked, items)]
         return pa.concat_tables([result_schema.empty_table(), *parts]).combine_chunks()
 
-    left, right = (side.repartitionById(tasks, "tile").groupBy("tile") for side in (asking, offered))
+    left, right = (side.repartitionById(layout.tasks, "tile").groupBy("tile") for side in (asking, offered))
     return left.cogroup(right).applyInArrow(summarise, schema)
 
 
-def _lay_out(queries: DataFrame, catalogue: DataFrame) -> tuple[Column, int]:
-    """For a row's cell, its ``first`` tile and its grid of ``bands`` by ``shards``; and a task count.
-
-    Only two counts per cell are collected. A crowded cell gets as many tiles as it needs.
-    """
-    spark = queries.sparkSession
-    both = queries.selectExpr("cell", "true AS asks").unionByName(catalogue.selectExpr("cell", "false AS asks"))
-    sizes = both.groupBy("cell").agg(F.expr("count_if(asks)"), F.expr("count_if(NOT asks)")).collect()
-    all_queries = sum(asking for _, asking, _ in sizes)
-    band_size = min(QUERIES_PER_TILE, max(FEWEST_QUERIES_PER_TILE, math.ceil(all_queries / cores(spark))))
-
-    grids: list[dict | None] = [None] * (1 + max((cell for cell, _, _ in sizes), default=0))
-    tiles = moved = 0
-    for cell, asking, items in sizes:
-        if asking and items:
-            bands, shards = math.ceil(asking / band_size), math.ceil(items / ITEMS_PER_TILE)
-            grids[cell] = {"first": tiles, "bands": bands, "shards": shards}
-            tiles += bands * shards
-            moved += asking * shards
-    layout = F.from_json(F.lit(json.dumps(grids)), "array<struct<first: int, bands: int, shards: int>>")
-    tasks = min(max(tiles, 1), block_count(spark, moved, 1, QUERIES_PER_TILE))
-    return F.get(layout, "cell"), tasks
-
-
-def _score_steps(asked: pa.Table, items: pa.Table):
+def _score_steps(asked: pa.Table, items: pa.Table) -> Iterator[tuple[pa.Table, pa.Array, np.ndarray]]:
     """One tile's score matrix, a few queries at a time, as the arguments of a ``Summary``."""
     queries = asked.filter(pc.is_valid(asked["vec"]))
     if not (queries.num_rows and items.num_rows):

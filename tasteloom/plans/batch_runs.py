@@ -19,14 +19,14 @@ from tasteloom.operators.merging import latest_per_key
 from tasteloom.operators.profiling import stack
 from tasteloom.operators.splits import FOLDS, HOLDOUT_ROWS, ROWS_PER_MEMBER
 from tasteloom.plans.embeddings import saved_artist_neighbours
-from tasteloom.plans.factorization import LEARNERS, Learners, for_each_model
+from tasteloom.plans.factorization import LEARNERS, Learner, Learners, for_each_model
 from tasteloom.plans.features import FEATURES_TABLE, MusicFiles, play_feature_table_from_files
 from tasteloom.plans.recommendations import saved_neighbours, saved_recommendations
 from tasteloom.plans.training_data import save_training_set
 from tasteloom.session import in_parallel
 from tasteloom.sources import formats
 from tasteloom.sources.lines import delivered_lines
-from tasteloom.sources.store import output_folder
+from tasteloom.sources.store import Folder, output_folder
 
 
 def movie_batch_run(
@@ -40,19 +40,19 @@ def movie_batch_run(
     ratings = folder.table("ratings").write_once(lambda: formats.RATINGS.read(lines, folder))
     movies = folder.table("movies").write_once(lambda: latest_per_key(formats.MOVIES.read(lines, folder), ["movie_id"]))
 
-    def run_model(name: str) -> DataFrame:
+    def run_model(learner: Learner, own_folder: Folder) -> DataFrame:
         written = {
-            "recommendation": saved_recommendations(name, ratings, movies, folder, learners).select(),
-            "neighbour": saved_neighbours(name, ratings, movies, folder, learners).select(),
+            "recommendation": saved_recommendations(learner, ratings, movies, own_folder).select(),
+            "neighbour": saved_neighbours(learner, ratings, movies, own_folder).select(),
         }
-        training = FactorModel.load(folder / name).training
+        training = FactorModel.load(own_folder).training
         return stack(written, "kind").select(
             *[F.lit(training[size]).cast("bigint").alias(size) for size in ("users", "movies", "training_rows")],
             *[F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in written],
             F.lit(training["losses"][-1] if training["losses"] else 0.0).alias("final_loss"),
         )
 
-    return for_each_model(spark, run_model, learners)
+    return for_each_model(learners, folder, run_model)
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ def music_batch_run(
             rows, settings.ranker, folder / "cross_validation", settings.folds, settings.rows_per_member
         ),
         "shapley_values": lambda: explain_holdout(rows, settings.ranker, folder / "shapley_values", settings.holdout),
-        "similar_artists": lambda: saved_artist_neighbours(rows, settings.artists, folder),
+        "similar_artists": lambda: saved_artist_neighbours(rows, settings.artists, folder / "similar_artists"),
     }
     written = {"features": features.read(), "training_set": rows}
     written.update(zip(models, in_parallel(spark, lambda run: run(), models.values())))

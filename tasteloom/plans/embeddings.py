@@ -34,8 +34,8 @@ def train_artist_vectors(
 
 
 def _saved_vectors(learner: TasteLearner, plays: DataFrame, token: str, output: Folder) -> DataFrame:
-    table = output.table(f"{token}_vectors")
-    return table.write_once(lambda: learner.fit_vectors(plays).withColumnRenamed("token", token))
+    output.pin_settings({"learner": repr(learner)})
+    return output.table("vectors").write_once(lambda: learner.fit_vectors(plays).withColumnRenamed("token", token))
 
 
 def trained_similar_artists(
@@ -48,12 +48,13 @@ def trained_similar_artists(
 
 def saved_artist_neighbours(rows: DataFrame, learner: ArtistTaste, output: Folder) -> DataFrame:
     """Write artist vectors learned from ``rows``, then their neighbours, as far as that is still needed."""
+    vectors = _saved_vectors(learner, rows, "artist_name", output).selectExpr("artist_name AS id", "vec")
+    return output.table("neighbours").write_once(lambda: _artist_neighbours(vectors))
 
-    def neighbours() -> DataFrame:
-        vectors = _saved_vectors(learner, rows, "artist_name", output).selectExpr("artist_name AS id", "vec")
-        return nearest_neighbours(vectors, LIST_LENGTH).toDF("artist_name", "rank", "similar_artist", "similarity")
 
-    return output.table("similar_artists").write_once(neighbours)
+def _artist_neighbours(vectors: DataFrame, decimals: int | None = None) -> DataFrame:
+    nearest = nearest_neighbours(vectors, LIST_LENGTH, decimals=decimals)
+    return nearest.toDF("artist_name", "rank", "similar_artist", "similarity")
 
 
 def stored_song_taste(spark: SparkSession, data_dir: str) -> TasteModel:
@@ -107,9 +108,7 @@ def song_embedding_out_of_fold_scores(
 
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist's ten most similar artists by the cosine of the stored vectors."""
-    vectors = stored_vectors(spark, data_dir, "artist").toDF("id", "vec")
-    nearest = nearest_neighbours(vectors, LIST_LENGTH, decimals=SCORE_DECIMALS)
-    return _rounded(nearest.toDF("artist_name", "rank", "similar_artist", "similarity"))
+    return _artist_neighbours(stored_vectors(spark, data_dir, "artist").toDF("id", "vec"), SCORE_DECIMALS)
 
 
 def artists_near_member_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,11 +116,7 @@ def artists_near_member_list(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = materialize(replay_counts(plays_with_artists(spark, data_dir), "artist_name"))
     vectors = stored_vectors(spark, data_dir, "artist")
     nearest = nearest_to_lists(lists, vectors, TOKEN_SIZES["artist"], LIST_LENGTH, SCORE_DECIMALS)
-    return _rounded(nearest.withColumnRenamed("token", "artist_name"))
-
-
-def _rounded(matches: DataFrame) -> DataFrame:
-    return matches.withColumn("similarity", F.round("similarity", SCORE_DECIMALS))
+    return nearest.withColumnRenamed("token", "artist_name")
 
 
 def approx_similar_songs(spark: SparkSession, data_dir: str, recall: float = 0.97) -> DataFrame:

@@ -22,7 +22,8 @@ from tasteloom.session import in_parallel, materialize
 from tasteloom.sources.store import Folder, output_folder
 from tasteloom.sources.tables import read_table
 
-Learners = Mapping[str, FactorLearner | ImplicitALS]
+Learner = FactorLearner | ImplicitALS
+Learners = Mapping[str, Learner]
 
 LEARNERS: Learners = {
     "sgd": BiasedSGD(),
@@ -33,94 +34,111 @@ LEARNERS: Learners = {
 }
 
 
-def fit_model(name: str, ratings: DataFrame, output: Folder, learners: Learners = LEARNERS) -> FactorModel:
-    """The named model, trained in its own folder of ``output`` as far as that is still needed."""
-    return learners[name].fit(ratings, output / name)
+def for_each_model(learners: Learners, output: Folder, rows_of: Callable[[Learner, Folder], DataFrame]) -> DataFrame:
+    """The rows of every learner, each given its own folder of ``output``, under a first column ``model``.
 
-
-def for_each_model(
-    spark: SparkSession, rows_of: Callable[[str], DataFrame], learners: Learners = LEARNERS
-) -> DataFrame:
-    """The rows of every model, computed side by side, with its name in a first column ``model``."""
-    return stack(dict(zip(learners, in_parallel(spark, rows_of, learners))), "model")
+    The models are independent, so their jobs run side by side.
+    """
+    results = in_parallel(output.spark, lambda name: rows_of(learners[name], output / name), learners)
+    return stack(dict(zip(learners, results)), "model")
 
 
-def _fitted(name: str, spark: SparkSession, data_dir: str, output: str | None) -> FactorModel:
-    return fit_model(name, read_table(spark, data_dir, "ratings"), output_folder(spark, output))
+def _fitted(learner: Learner, spark: SparkSession, data_dir: str, output: str | None) -> FactorModel:
+    return learner.fit(read_table(spark, data_dir, "ratings"), output_folder(spark, output))
 
 
-def sgd_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sgd_factors(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: BiasedSGD = BiasedSGD()
+) -> DataFrame:
     """Vectors and biases that predict star ratings, with the mean rating ``mu``."""
-    model = _fitted("sgd", spark, data_dir, output)
+    model = _fitted(learner, spark, data_dir, output)
     return model.factors().withColumn("mu", F.lit(model.mean))
 
 
-def scalar_als_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def scalar_als_factors(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: ScalarALS = ScalarALS()
+) -> DataFrame:
     """Vectors fitted to likes by confidence-weighted alternating updates with a scalar denominator."""
-    return _fitted("scalar_als", spark, data_dir, output).factors().drop("bias")
+    return _fitted(learner, spark, data_dir, output).factors().drop("bias")
 
 
-def bpr_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def bpr_factors(spark: SparkSession, data_dir: str, output: str | None = None, learner: BPR = BPR()) -> DataFrame:
     """Vectors that rank liked movies above sampled others under a pairwise logistic loss."""
-    return _fitted("bpr", spark, data_dir, output).factors().drop("bias")
+    return _fitted(learner, spark, data_dir, output).factors().drop("bias")
 
 
-def warp_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def warp_factors(spark: SparkSession, data_dir: str, output: str | None = None, learner: WARP = WARP()) -> DataFrame:
     """Vectors fitted under a rank-weighted hinge loss on the first sampled movie that comes too close."""
-    return _fitted("warp", spark, data_dir, output).factors().drop("bias")
+    return _fitted(learner, spark, data_dir, output).factors().drop("bias")
 
 
-def implicit_als_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def implicit_als_factors(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: ImplicitALS = ImplicitALS()
+) -> DataFrame:
     """Vectors fitted to likes by standard implicit-feedback least squares."""
-    return _fitted("implicit_als", spark, data_dir, output).factors().drop("bias")
+    return _fitted(learner, spark, data_dir, output).factors().drop("bias")
 
 
-def song_als_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def song_als_factors(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: ImplicitALS = ImplicitALS()
+) -> DataFrame:
     """Implicit-feedback vectors of members and songs from replays, saved with their dense codes."""
 
     def fit() -> DataFrame:
         replays = replay_counts(read_table(spark, data_dir, "plays"), "song_id").withColumnRenamed("times", "weight")
-        return ImplicitALS().fit_vectors(materialize(replays), {"member": "msno", "song": "token"})
+        return learner.fit_vectors(materialize(replays), {"member": "msno", "song": "token"})
 
-    return output_folder(spark, output).table("song_factors").write_once(fit)
+    folder = output_folder(spark, output)
+    folder.pin_settings({"learner": repr(learner)})
+    return folder.table("song_factors").write_once(fit)
 
 
-def training_loss_curves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def training_loss_curves(
+    spark: SparkSession, data_dir: str, output: str | None = None, learners: Learners = LEARNERS
+) -> DataFrame:
     """The loss per epoch of the four models that can stop early, to judge their convergence."""
-    ratings, folder = read_table(spark, data_dir, "ratings"), output_folder(spark, output)
 
-    def curve(name: str) -> DataFrame:
-        fit_model(name, ratings, folder)
-        return read_losses(folder / name)
+    def curve(learner: Learner, folder: Folder) -> DataFrame:
+        learner.fit(read_table(spark, data_dir, "ratings"), folder)
+        return read_losses(folder)
 
-    return for_each_model(spark, curve, {name: one for name, one in LEARNERS.items() if isinstance(one, FactorLearner)})
+    by_epoch = {name: learner for name, learner in learners.items() if isinstance(learner, FactorLearner)}
+    return for_each_model(by_epoch, output_folder(spark, output), curve)
 
 
-def scalar_als_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def scalar_als_warm_start(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: ScalarALS = ScalarALS()
+) -> DataFrame:
     """Continue scalar alternating training from the stored movie vectors, on the likes of those movies."""
     stored = stored_factor_model(spark, data_dir, with_mean=False)
     liked = stored.with_known_movies(likes(read_table(spark, data_dir, "ratings")))
-    model = ScalarALS().fit(liked, output_folder(spark, output), stored.restricted_to(liked))
+    model = learner.fit(liked, output_folder(spark, output), stored.restricted_to(liked))
     return one_row_per_element(model.factors().drop("bias"))
 
 
-def sgd_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sgd_warm_start(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: BiasedSGD = BiasedFullBatch()
+) -> DataFrame:
     """Fine-tune the stored model on the ratings it covers, with repeatable whole-data gradient steps."""
     stored = stored_factor_model(spark, data_dir)
     covered = stored.with_known_movies(stored.with_known_users(read_table(spark, data_dir, "ratings")))
-    return one_row_per_element(BiasedFullBatch().fit(covered, output_folder(spark, output), stored).factors())
+    return one_row_per_element(learner.fit(covered, output_folder(spark, output), stored).factors())
 
 
-def factor_model_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def factor_model_comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None, learners: Learners = LEARNERS
+) -> DataFrame:
     """Compare the five models by how high each ranks a user's latest like, which none was trained on."""
     ratings, folder = read_table(spark, data_dir, "ratings"), output_folder(spark, output)
     held_out = folder.table("held_out").write_once(lambda: latest_likes(ratings))
     rest = materialize(lookup(ratings.drop("rated_at"), held_out, PAIR, "left_anti"))
     ever_liked = materialize(liked_pairs(ratings))
 
-    def measure(name: str) -> DataFrame:
-        model = fit_model(name, rest, folder)
+    def measure(learner: Learner, own_folder: Folder) -> DataFrame:
+        model = learner.fit(rest, own_folder)
         candidates = replace(model, movies=model.restricted_to(likes(rest)).movies)
-        return candidates.held_out_auc(held_out, ever_liked).selectExpr("count(*) AS users", "avg(auc) AS auc")
+        return own_folder.table("auc").write_once(
+            lambda: candidates.held_out_auc(held_out, ever_liked).selectExpr("count(*) AS users", "avg(auc) AS auc")
+        )
 
-    return for_each_model(spark, lambda name: (folder / name).table("auc").write_once(lambda: measure(name)))
+    return for_each_model(learners, folder, measure)

@@ -10,9 +10,7 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,6 +19,9 @@ from tasteloom.session import new_folder
 COMMIT_FILE = "_commit.json"
 SETTINGS_FILE = "settings.json"
 VERSION_PREFIX = "version="
+HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
+Notes = dict | Callable[[DataFrame], dict]
 
 
 @dataclass(frozen=True)
@@ -73,15 +74,9 @@ class Folder:
             raise ValueError(f"{self.path} holds a run with other settings: {earlier}")
 
     def _locate(self):
-        path_type, settings = _hadoop(self.spark.sparkContext)
-        path = path_type(self.path)
-        return path.getFileSystem(settings), path
-
-
-@lru_cache(maxsize=1)
-def _hadoop(context: SparkContext):
-    """Hadoop's path class and settings. PySpark has no file system API of its own."""
-    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+        """Hadoop's file system and path for this folder. PySpark has no file system API of its own."""
+        path = getattr(self.spark._jvm, HADOOP_PATH_CLASS)(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
 @dataclass(frozen=True)
@@ -110,15 +105,18 @@ class Table:
         """What the writer recorded about a version."""
         return self._version(version).read_json(COMMIT_FILE)["notes"]
 
-    def write(self, rows: DataFrame, notes: dict | Callable[[DataFrame], dict] | None = None) -> DataFrame:
+    def write(self, rows: DataFrame, notes: Notes | None = None, check_types: bool = False) -> DataFrame:
         """Write ``rows`` as the next version and return them as read back from it.
 
         ``notes`` may be a function of the rows read back. It runs before the version counts as
-        complete, so by raising it keeps a bad version from ever being seen.
+        complete, so by raising it keeps a bad version from ever being seen. ``check_types`` does
+        the same if the files' own schema is not that of ``rows``.
         """
         place = self._version(max(self._begun(), default=0) + 1)
         rows.write.parquet(place.path)
         written = place.spark.read.schema(rows.schema).parquet(place.path)
+        if check_types and (found := place.spark.read.parquet(place.path).dtypes) != rows.dtypes:
+            raise RuntimeError(f"{place.path} reads back as {found}, not {rows.dtypes}")
         recorded = notes(written) if callable(notes) else notes
         place.write_json(COMMIT_FILE, {"schema": rows.schema.jsonValue(), "notes": recorded or {}})
         return written

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -9,19 +10,19 @@ from tasteloom.session import build_session
 from tasteloom.sources.store import Folder
 from tests import tables
 
+SESSION_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    # The tests run many tiny jobs, which finish before the optimizing compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[4]",
-        {
-            "spark.sql.shuffle.partitions": "4",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
-            # The tests run many tiny jobs, which finish before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        },
-    )
+def spark(tmp_path_factory):
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[4]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -41,9 +41,13 @@ def test_a_hot_key_is_numbered_by_several_tasks(spark, skewed):
     assert hot["task"].nunique() > 1
 
 
-def test_first_rows_per_key_are_exact(skewed):
-    expected = frame(skewed).sort_values("id").groupby("key", dropna=False).head(90)
-    assert sorted(frame(ordering.first_per_key(skewed, ["key"], ["id"], 90))["id"]) == expected["id"].tolist()
+def test_a_hot_key_is_capped_exactly_and_before_its_rows_meet(spark, skewed):
+    expected = frame(skewed).sort_values("id").groupby("key", dropna=False).head(1023)["id"].tolist()
+    capped = ordering.first_per_key(skewed, ["key"], ["id"], 1023)
+    assert sorted(frame(capped)["id"]) == expected and "1023, Partial" in final_plan(capped)
+    with settings(spark, {ordering.MAP_SIDE_LIMIT_SETTING: "-1"}):
+        salted = ordering.first_per_key(skewed, ["key"], ["id"], 1023)
+        assert sorted(frame(salted)["id"]) == expected and final_plan(salted).count("Exchange") == 2
 
 
 def test_a_slice_is_cut_by_position(skewed):
