@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tasteloom.functions.draws import DEFAULT_SEED, random_vector
 from tasteloom.models.blocks import VECTOR_KEY, LocalVectors, into_blocks, report_schema, run_blocks, sum_reports
 from tasteloom.models.factor_model import FACTORS_TABLE, FactorModel
-from tasteloom.session import block_count, cached, materialize
+from tasteloom.session import ADAPTIVE_SETTINGS, block_count, cached, materialize, prefer_settings
 from tasteloom.sources.store import Folder, Table, output_folder
 
 log = logging.getLogger(__name__)
@@ -128,6 +128,7 @@ class FactorLearner(ABC):
         If ``output`` holds epochs already, training goes on after the last. With ``start``, it begins
         from that model and keeps its mean; only ids which that model lacks begin at random.
         """
+        prefer_settings(ratings.sparkSession, ADAPTIVE_SETTINGS)
         output = output or output_folder(ratings.sparkSession)
         output.pin_settings({"learner": repr(self)})
         saved = output.table(FACTORS_TABLE)

@@ -5,29 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tasteloom.session import prefer_settings
-
-# Joins here feed vector and tree arithmetic, so a partition holds up its stage long before it
-# reaches the 256 MB at which Spark would split it by default.
-SKEW_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-}
+from tasteloom.session import ADAPTIVE_SETTINGS, prefer_settings
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join so that Spark broadcasts a dimension it measures as small, and else splits hot keys.
 
-    Adaptive execution leaves a skewed partition whole in two cases, and both are ruled out here.
-    One is a dimension that is already partitioned by the key, as after ``groupBy(key)``; joining on
-    a copy of the key gives it the exchange that splitting needs. The other is a later step that
-    could reuse the join's partitioning, which a session setting overrides.
+    Adaptive execution leaves a hot partition whole if the step before or after the join shares its
+    partitioning, as a ``groupBy`` or window on the same key does. Joining on copies of the keys
+    hides the partitioning from those steps, so the join's tasks are always free to be balanced.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    prefer_settings(facts.sparkSession, SKEW_SETTINGS)
-    copies = {key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys}
-    return facts.join(dimension.withColumns(copies), keys, how)
+    prefer_settings(facts.sparkSession, ADAPTIVE_SETTINGS)
+    names = [f"_{key}_copy" for key in keys]
+    copies = [f"greatest(`{key}`, `{key}`) AS `{name}`" for key, name in zip(keys, names)]
+    joined = facts.selectExpr("*", *copies).join(dimension.selectExpr("*", *copies).drop(*keys), names, how)
+    return joined.drop(*names)

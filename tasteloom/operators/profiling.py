@@ -26,16 +26,22 @@ def _row_per_column(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
     return rows.selectExpr(f"array({structs}) AS columns").select(F.inline("columns"))
 
 
+def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    as_text = rows.selectExpr(*[f"string(`{name}`) AS `{name}`" for name in columns])
+    return as_text.unpivot([], list(columns), "column_name", "value")
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: its type, filled cells and exact number of values, of which null is one."""
-    return _row_per_column(
-        rows,
-        (
-            f"""'{name}' AS column_name, '{sql_type}' AS data_type, count(*) AS row_count,
-                count(`{name}`) AS non_null, count(`{name}`) < count(*) AS has_null,
-                count(DISTINCT `{name}`) + int(count(`{name}`) < count(*)) AS distinct_values"""
-            for name, sql_type in rows.dtypes
-        ),
+    declared = ", ".join(f"struct('{name}' AS column_name, '{kind}' AS data_type)" for name, kind in rows.dtypes)
+    columns = rows.sparkSession.sql(f"SELECT inline(array({declared}))")
+    counted = _cells(rows, rows.columns).groupBy("value", "column_name").agg(F.count("*").alias("n"))
+    return counted.unionByName(columns, allowMissingColumns=True).groupBy("column_name").agg(
+        F.expr("max(data_type) AS data_type"),
+        F.expr("coalesce(sum(n), 0) AS row_count"),
+        F.expr("sum(IF(value IS NULL, 0, n)) AS non_null"),
+        F.expr("count(n) > count(value) AS has_null"),
+        F.expr("count(n) AS distinct_values"),
     )
 
 
@@ -54,8 +60,8 @@ def estimated_cardinality(rows: DataFrame) -> DataFrame:
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, value, frequency)`` for the non-null values of ``columns``, as text."""
-    cells = rows.select([F.col(name).cast("string") for name in columns]).unpivot([], columns, "column_name", "value")
-    return cells.where("value IS NOT NULL").groupBy("column_name", "value").agg(F.count("*").alias("frequency"))
+    filled = _cells(rows, columns).where("value IS NOT NULL")
+    return filled.groupBy("column_name", "value").agg(F.count("*").alias("frequency"))
 
 
 def distinct_values(rows: DataFrame, column: str) -> DataFrame:

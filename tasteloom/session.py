@@ -26,6 +26,16 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark measures partitions in compressed bytes. The rows of a hot key compress well, and a few bytes
+# here often stand for much vector or tree arithmetic. So partitions are split much sooner than by
+# default, and small ones are merged less eagerly.
+ADAPTIVE_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.25",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""

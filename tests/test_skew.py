@@ -66,9 +66,25 @@ def test_auc_of_a_hot_group_with_many_ties_is_exact(skewed):
     np.testing.assert_allclose(found, expected.sort_index())
 
 
-def test_lookup_splits_a_hot_key_even_between_two_aggregations_on_it(spark):
-    facts = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS x")
+@pytest.fixture
+def facts(spark):
+    return spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS x")
+
+
+def test_lookup_splits_a_hot_key_even_between_two_aggregations_on_it(spark, facts):
     dimension = facts.groupBy("key").count()
     with settings(spark, AS_IF_HUGE):
         assert "skew=true" not in final_plan(facts.join(dimension, "key", "left").groupBy("key").max("x", "count"))
         assert "skew=true" in final_plan(lookup(facts, dimension, "key").groupBy("key").max("x", "count"))
+
+
+def test_lookup_spreads_a_hot_key_when_the_dimension_turns_out_small_only_at_run_time(spark, facts):
+    def tasks_of_hot_key(joined) -> int:
+        by_key = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+        _, tasks, _ = tuples(by_key.agg(F.collect_set("task"), F.max("count")))[0]
+        return len(tasks)
+
+    dimension = facts.groupBy("key").count()
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}):
+        assert tasks_of_hot_key(facts.join(dimension, "key", "left")) == 1
+        assert tasks_of_hot_key(lookup(facts, dimension, "key")) >= 4
