@@ -131,7 +131,7 @@ class PairwiseLearner(FactorLearner):
 
     @abstractmethod
     def contest(self, margins: np.ndarray) -> Contest:
-        """Judge the pairs by their margins: the liked movie's score less that of each draw."""
+        """Assess the pairs by their margins: the liked movie's score less that of each draw."""
 
     def examples(self, ratings: DataFrame) -> DataFrame:
         return liked_pairs(ratings)

@@ -5,8 +5,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,15 +58,10 @@ def restore_typed_export(spark: SparkSession, data_dir: str, output: str | None
 
 def delivery_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected lines per delivered file, to spot a broken delivery before loading it."""
-    lines = delivered_lines(spark, data_dir)
-    verdicts = [kind.judge(lines).select(*formats.LINE_COLUMNS, "reason") for kind in formats.ALL_FORMATS]
-    # Headers are no data, but through them a file without data lines is still reported.
-    headers = lines.where(F.col("file_name").isin([kind.file_name for kind in formats.ALL_FORMATS if kind.header]))
-    present = headers.where("line_no = 1").select("delivery_id", "file_name")
-    judged = reduce(DataFrame.unionByName, verdicts).unionByName(present, allowMissingColumns=True)
-    return judged.groupBy("delivery_id", "file_name").agg(
-        F.expr("count(line_no) AS data_lines"),
-        F.expr("count(line_no) - count(reason) AS accepted"),
+    checked = formats.validate(delivered_lines(spark, data_dir), formats.ALL_FORMATS)
+    return checked.groupBy("delivery_id", "file_name").agg(
+        F.expr("count_if(is_data) AS data_lines"),
+        F.expr("count_if(is_data) - count(reason) AS accepted"),
         F.expr("count(reason) AS rejected"),
         F.expr("min(line_no) FILTER (WHERE reason IS NOT NULL) AS first_rejected_line"),
     )

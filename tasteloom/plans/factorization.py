@@ -96,7 +96,7 @@ def song_als_factors(
 def training_loss_curves(
     spark: SparkSession, data_dir: str, output: str | None = None, learners: Learners = LEARNERS
 ) -> DataFrame:
-    """The loss per epoch of the four models that can stop early, to judge their convergence."""
+    """The loss per epoch of the four models that can stop early, to see how they converge."""
 
     def curve(learner: Learner, folder: Folder) -> DataFrame:
         learner.fit(read_table(spark, data_dir, "ratings"), folder)

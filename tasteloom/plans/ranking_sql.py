@@ -52,7 +52,7 @@ MEMBER_AUC = _auc(
     f"SELECT msno, target, round(score, 9) AS score FROM plays JOIN ({ARTIST_EMBEDDING_SCORES}) USING (row_id)", "msno"
 )
 
-_JUDGED_SCORES = f"""
+_COMPARED_SCORES = f"""
 SELECT scorer, msno, age_group, target, round(score, 9) AS score
 FROM ({PLAY_FEATURE_TABLE}) JOIN (
     SELECT 'ranker' AS scorer, row_id, score FROM ({STORED_RANKER_SCORES})
@@ -62,4 +62,4 @@ FROM ({PLAY_FEATURE_TABLE}) JOIN (
 STORED_SCORER_COMPARISON = f"""
 SELECT scorer, coalesce(age_group, 'all') AS age_group, count(auc) AS members,
        count(*) - count(auc) AS skipped_members, avg(auc) AS auc_per_query
-FROM ({_auc(_JUDGED_SCORES, "scorer, msno, age_group")}) judged GROUP BY scorer, ROLLUP (judged.age_group)"""
+FROM ({_auc(_COMPARED_SCORES, "scorer, msno, age_group")}) member GROUP BY scorer, ROLLUP (member.age_group)"""

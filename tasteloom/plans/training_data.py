@@ -51,7 +51,8 @@ def ranking_training_set(spark: SparkSession, data_dir: str, output: str | None
 def save_training_set(features: DataFrame, table: Table, rows_per_member: int = ROWS_PER_MEMBER) -> DataFrame:
     """Write the capped rows group by group, with notes that say which column plays which part."""
     grouped = cap_members(features, rows_per_member).join(dense_codes(features, "msno", "group_id"), "msno")
-    together = grouped.select(*features.columns, "group_id").repartition("msno").sortWithinPartitions("msno", "row_id")
+    # Capping has already brought each member's rows into one partition.
+    together = grouped.select(*features.columns, "group_id").sortWithinPartitions("msno", "row_id")
     categorical = text_columns(features.select(FEATURES))
     roles = {"label": "target", "group": "group_id", "features": FEATURES, "categorical": categorical}
     return table.write(together, roles)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.parsing import null_if_missing, parse_double, parse_integer
 from tasteloom.operators.joins import lookup
-from tasteloom.sources.formats import quarantine, split_csv
+from tasteloom.sources.formats import SPLIT_FAULT, quarantine, split_csv, with_fields
 from tasteloom.sources.store import Folder
 
 # The companion file's type names: integers with their ranges, floats, and the default for text.
@@ -37,7 +37,7 @@ class TypedExport:
         """Per delivery, the ``layout`` of its export: ``(position, column_name, dtype)`` in order."""
         headers = (
             self._split(lines, self.data_file)
-            .where("line_no = 1 AND fault IS NULL")
+            .where("line_no = 1 AND fields IS NOT NULL")
             .groupBy("delivery_id")
             .agg(F.max_by("fields", "line_id").alias("names"))
             .select("delivery_id", F.posexplode("names").alias("at", "column_name"))
@@ -59,14 +59,14 @@ class TypedExport:
 
         Lines that are ignored are set aside under ``output``, if given.
         """
-        judged = self._judge(lines)
+        checked = self._checked(lines)
         if output:
             companion = self._split(lines, self.types_file).withColumn("reason", _reason(F.lit(2)))
-            quarantine(judged.drop("layout").unionByName(companion), output, self.data_file)
+            quarantine(checked.drop("layout").unionByName(companion), output, self.data_file)
 
         text, dtype = F.col("text"), F.col("dtype")
         cells = (
-            judged.where("line_no <> 1 AND reason IS NULL")
+            checked.where("line_no <> 1 AND reason IS NULL")
             .select("line_id", "delivery_id", F.inline(F.arrays_zip("layout", "fields")))
             .select("line_id", "delivery_id", "layout.*", null_if_missing(F.col("fields")).alias("text"))
         )
@@ -88,17 +88,17 @@ class TypedExport:
             typed_value(null_if_missing(F.get("fields", position - 1)), dtype).alias(name)
             for position, name, dtype in found.layout
         ]
-        return self._judge(delivery).where("line_no <> 1 AND reason IS NULL").select(*columns)
+        return self._checked(delivery).where("line_no <> 1 AND reason IS NULL").select(*columns)
 
-    def _judge(self, lines: DataFrame) -> DataFrame:
+    def _checked(self, lines: DataFrame) -> DataFrame:
         laid_out = lookup(self._split(lines, self.data_file), self.layouts(lines), "delivery_id")
         return laid_out.withColumn("reason", _reason(F.array_size("layout")))
 
     @staticmethod
     def _split(lines: DataFrame, file_name: str) -> DataFrame:
-        return split_csv(lines.where(F.col("file_name") == file_name))
+        return with_fields(lines.where(F.col("file_name") == file_name), split_csv(F.col("content")))
 
 
 def _reason(expected_fields: Column) -> Column:
     miscounted = F.when(F.size("fields") != expected_fields, "wrong_field_count")
-    return F.coalesce("fault", F.when(expected_fields.isNull(), "no_header"), miscounted)
+    return F.coalesce(F.expr(SPLIT_FAULT), F.when(expected_fields.isNull(), "no_header"), miscounted)

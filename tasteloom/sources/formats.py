@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,23 @@ from tasteloom.sources.store import Folder
 
 LINE_COLUMNS = ["line_id", "delivery_id", "file_name", "line_no", "content"]
 
-Cleaner = Callable[[Column], Column]
+# Why a line has no ``fields``. Only a CSV line can fail to split.
+SPLIT_FAULT = "CASE WHEN fields IS NULL THEN IF(is_valid_utf8(string(content)), 'broken_quoting', 'invalid_utf8') END"
+
+
+def split_csv(content: Column) -> Column:
+    """The fields of a UTF-8 CSV line; null if its bytes or its quoting are broken."""
+    return csv_fields(F.try_validate_utf8(content.cast("string")))
+
+
+def split_colons(content: Column) -> Column:
+    """The fields of an unquoted Latin-1 line with ``::`` between them."""
+    return F.split(F.decode(content, "ISO-8859-1"), "::")
+
+
+def with_fields(lines: DataFrame, fields: Column) -> DataFrame:
+    # A generator is evaluated once per line. A plain column would be copied into every later filter.
+    return lines.withColumn("fields", F.explode(F.array(fields)))
 
 
 @dataclass(frozen=True)
@@ -29,38 +45,25 @@ class Field:
     lenient: bool = False
     kept: bool = True
 
+    def value(self, text: Column) -> Column:
+        return (self.parse(text) if self.parse else text).alias(self.name)
 
-def split_csv(lines: DataFrame, clean: Cleaner | None = None) -> DataFrame:
-    """Add the ``fields`` of UTF-8 CSV lines, and the ``fault`` of those that cannot be split."""
-    text = "try_validate_utf8(string(content))"
-    fault = f"CASE WHEN fields IS NULL THEN IF({text} IS NULL, 'invalid_utf8', 'broken_quoting') END AS fault"
-    return _with_fields(lines, csv_fields(F.expr(text)), clean).selectExpr("*", fault)
-
-
-def split_colons(lines: DataFrame, clean: Cleaner | None = None) -> DataFrame:
-    """As ``split_csv`` for unquoted Latin-1 lines with ``::`` between fields, which always split."""
-    fields = F.expr("split(decode(content, 'ISO-8859-1'), '::')")
-    return _with_fields(lines, fields, clean).selectExpr("*", "string(NULL) AS fault")
-
-
-def _with_fields(lines: DataFrame, fields: Column, clean: Cleaner | None) -> DataFrame:
-    # A generator is evaluated once per line. A plain column would be copied into every later filter.
-    return lines.withColumn("fields", F.explode(F.array(F.transform(fields, clean) if clean else fields)))
-
-
-def _null_if_empty(text: Column) -> Column:
-    return F.when(text != "", text)
+    def faults(self, text: Column) -> list[Column]:
+        faults = [F.when(F.isnull(text), f"missing_{self.name}")] if self.required else []
+        if self.parse and not self.lenient:
+            faults.append(F.when(F.isnotnull(text) & F.isnull(self.parse(text)), f"invalid_{self.name}"))
+        return faults
 
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A file's name, how its lines split, and the schema of its fields."""
+    """A file's name, how its lines split, which texts are ``missing``, and the schema of its fields."""
 
     file_name: str
     fields: tuple[Field, ...]
-    split: Callable[[DataFrame, Cleaner], DataFrame] = split_csv
+    split: Callable[[Column], Column] = split_csv
     header: bool = True
-    missing: Cleaner = null_if_missing
+    missing: Callable[[Column], Column] = null_if_missing
 
     @property
     def columns(self) -> list[str]:
@@ -70,35 +73,62 @@ class FileFormat:
         """The same format for files with another name."""
         return replace(self, file_name=file_name)
 
-    def judge(self, lines: DataFrame) -> DataFrame:
-        """This format's data lines with their typed fields and the ``reason`` to reject them, if any."""
-        own = lines.where(F.col("file_name") == self.file_name)
-        split = self.split(own.where("line_no <> 1") if self.header else own, self.missing)
-        values, faults = {}, [f"WHEN size(fields) <> {len(self.fields)} THEN 'wrong_field_count'"]
-        for at, field in enumerate(self.fields):
-            text = f"get(fields, {at})"
-            values[field.name] = field.parse(F.expr(text)) if field.parse else F.expr(text)
-            if field.required:
-                faults.append(f"WHEN {text} IS NULL THEN 'missing_{field.name}'")
-            if field.parse and not field.lenient:
-                faults.append(f"WHEN {text} IS NOT NULL AND {field.name} IS NULL THEN 'invalid_{field.name}'")
-        reason = f"coalesce(fault, CASE {' '.join(faults)} END) AS reason"
-        return split.withColumns(values).selectExpr(*LINE_COLUMNS, *self.columns, reason)
+    def is_data(self) -> Column:
+        return F.expr("line_no <> 1" if self.header else "true")
 
-    def read(self, lines: DataFrame, output: Folder | None = None) -> DataFrame:
-        """The accepted lines as typed rows. The others are set aside under ``output``, if given."""
-        judged = self.judge(lines)
+    def texts(self) -> Column:
+        """A line's fields as text, with nulls for missing values."""
+        return F.transform(self.split(F.col("content")), self.missing)
+
+    def reason(self) -> Column:
+        """Why to reject a line whose ``texts`` are in the column ``fields``; null if it is sound."""
+        miscounted = F.expr(f"IF(size(fields) <> {len(self.fields)}, 'wrong_field_count', NULL)")
+        faults = [fault for at, field in enumerate(self.fields) for fault in field.faults(_text(at))]
+        return F.coalesce(F.expr(SPLIT_FAULT), miscounted, *faults)
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """This format's data lines with typed fields. One to reject keeps its bytes and has a ``reason``."""
+        own = with_fields(lines.where((F.col("file_name") == self.file_name) & self.is_data()), self.texts())
+        values = [field.value(_text(at)) for at, field in enumerate(self.fields) if field.kept]
+        parsed = own.select(*LINE_COLUMNS, *values, self.reason().alias("reason"))
+        return parsed.withColumn("content", F.expr("IF(reason IS NULL, NULL, content)"))
+
+    def accepted(self, parsed: DataFrame, output: Folder | None = None) -> DataFrame:
+        """The sound ones of the ``parsed`` lines. The others are set aside under ``output``, if given."""
         if output:
-            quarantine(judged, output, self.file_name)
-        return judged.where("reason IS NULL").select("line_id", "delivery_id", *self.columns)
+            quarantine(parsed, output, self.file_name)
+        return parsed.where("reason IS NULL").select("line_id", "delivery_id", *self.columns)
+
+    def read(self, lines: DataFrame, output: Folder | None = None) -> DataFrame:
+        return self.accepted(self.parse(lines), output)
 
 
-def quarantine(judged: DataFrame, output: Folder, file_name: str) -> None:
+def quarantine(parsed: DataFrame, output: Folder, file_name: str) -> None:
     """Write the lines that have a ``reason``, byte for byte, to ``quarantine/FILE_NAME``."""
-    rejected = judged.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason")
+    rejected = parsed.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason")
     (output / "quarantine").table(file_name).write(rejected)
 
 
+def validate(lines: DataFrame, kinds: Sequence[FileFormat]) -> DataFrame:
+    """The lines of several formats in one scan, with ``is_data`` and the ``reason`` to reject a data line."""
+
+    def by_format(column: Callable[[FileFormat], Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("file_name") == kind.file_name, column(kind)) for kind in kinds])
+
+    known = lines.where(F.col("file_name").isin([kind.file_name for kind in kinds]))
+    split = with_fields(known, by_format(FileFormat.texts)).withColumn("is_data", by_format(FileFormat.is_data))
+    reason = F.when(F.col("is_data"), by_format(FileFormat.reason))
+    return split.select(*LINE_COLUMNS, "is_data", reason.alias("reason"))
+
+
+def _text(at: int) -> Column:
+    return F.expr(f"get(fields, {at})")
+
+
+def _null_if_empty(text: Column) -> Column:
+    return F.when(text != "", text)
+
+
 def _int32(text: Column) -> Column:
     return parse_integer(text, "int")
 

@@ -22,9 +22,8 @@ from tasteloom.streaming.sinks import UpsertTable, append_or_quarantine, upsert_
 
 def stream_play_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append arriving log lines to a clean table of plays, and bad lines with their bytes to its quarantine."""
-    judged = fill_missing(PLAYS.judge(stream_table(spark, data_dir, "file_lines")), SOURCE_FEATURES)
-    judged = judged.withColumn("content", F.when(F.col("reason").isNotNull(), F.col("content")))
-    accepted = append_or_quarantine(judged, output_folder(spark, output), "plays")
+    parsed = fill_missing(PLAYS.parse(stream_table(spark, data_dir, "file_lines")), SOURCE_FEATURES)
+    accepted = append_or_quarantine(parsed, output_folder(spark, output), "plays")
     return accepted.select("line_id", "delivery_id", *PLAYS.columns)
 
 

@@ -106,13 +106,13 @@ def upsert_batches(
     return target.read()
 
 
-def append_or_quarantine(judged: DataFrame, output: Folder, name: str) -> DataFrame:
+def append_or_quarantine(stream: DataFrame, output: Folder, name: str) -> DataFrame:
     """Append a stream to ``name/outcome=accepted``, or ``outcome=quarantined`` where it has a ``reason``.
 
     Both parts of a batch are committed together. Returns all rows accepted so far.
     """
     path = (output / name).path
-    sorted_out = judged.withColumn("outcome", F.expr("IF(reason IS NULL, 'accepted', 'quarantined')"))
+    sorted_out = stream.withColumn("outcome", F.expr("IF(reason IS NULL, 'accepted', 'quarantined')"))
     drain(sorted_out.writeStream.format("parquet").partitionBy("outcome").option("path", path), output)
     stored = output.spark.read.schema(sorted_out.schema).parquet(path)
     return stored.where("outcome = 'accepted'").drop("outcome", "reason")
