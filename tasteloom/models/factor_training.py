@@ -26,6 +26,7 @@ FEWEST_EXAMPLES_PER_BLOCK = 5_000
 EXAMPLES_PER_BLOCK = 1_000_000
 USERS_PER_BLOCK = 100_000
 MOVIES_PER_BLOCK = 50_000
+SUMMING_BATCH = 2048
 LOSSES_FOLDER = "losses"
 
 
@@ -224,5 +225,5 @@ def read_losses(output: Folder) -> DataFrame:
     """``(epoch, loss)`` from a model's log table, which can be read while it is training."""
     schema = "epoch INT, loss DOUBLE"
     if not output.holds(LOSSES_FOLDER):
-        return output.spark.createDataFrame([], schema)
+        return output.spark.createDataFrame([], schema).limit(0)
     return output.spark.read.schema(schema).json((output / LOSSES_FOLDER).path)

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.models.blocks import STEPPED_VECTOR, add_rows, logistic_loss_shape, row_dots
-from tasteloom.models.factor_training import Block, FactorLearner, Grid
+from tasteloom.models.factor_training import SUMMING_BATCH, Block, FactorLearner, Grid
 from tasteloom.operators.interactions import PAIR, liked_pairs
 
 MINI_BATCH = 256
-SUMMING_BATCH = 2048
 
 
 @dataclass(frozen=True)

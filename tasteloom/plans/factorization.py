@@ -8,10 +8,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteloom.models.alternating_factors import ImplicitALS, ScalarALS
 from tasteloom.models.factor_model import FactorModel
 from tasteloom.models.factor_training import FactorLearner, read_losses
 from tasteloom.models.gradient_factors import BPR, WARP, BiasedFullBatch, BiasedSGD
+from tasteloom.models.implicit_als import ImplicitALS
+from tasteloom.models.scalar_als import ScalarALS
 from tasteloom.operators.interactions import PAIR, liked_pairs, likes
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.pooling import one_row_per_element, replay_counts

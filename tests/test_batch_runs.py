@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 
 from tasteloom import cli
-from tasteloom.models.alternating_factors import ImplicitALS
 from tasteloom.models.boosting import Booster
 from tasteloom.models.factor_model import FactorModel
 from tasteloom.models.gradient_factors import BiasedSGD
+from tasteloom.models.implicit_als import ImplicitALS
 from tasteloom.models.ranker import Ranker
 from tasteloom.models.taste import ArtistTaste
 from tasteloom.models.word2vec import Word2Vec
