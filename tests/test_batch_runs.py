@@ -5,16 +5,11 @@ from pathlib import Path
 import pytest
 
 from tasteloom import cli
-from tasteloom.models.boosting import Booster
 from tasteloom.models.factor_model import FactorModel
-from tasteloom.models.gradient_factors import BiasedSGD
-from tasteloom.models.implicit_als import ImplicitALS
-from tasteloom.models.ranker import Ranker
-from tasteloom.models.taste import ArtistTaste
-from tasteloom.models.word2vec import Word2Vec
 from tasteloom.plans import batch_runs, deliveries_sql, features_sql
 from tasteloom.plans.factorization import LEARNERS
 from tests.frames import frame, matrix_of, sql_frame, tuples
+from tests.learners import QUICK_ARTIST_TASTE, QUICK_FACTORS, QUICK_RANKER
 
 
 def stop(*_):
@@ -26,7 +21,7 @@ def written_twice(folder) -> list[Path]:
 
 
 def test_a_stopped_movie_run_finishes_with_the_lists_of_its_saved_models(spark, small_dir, output, monkeypatch):
-    learners = {"sgd": BiasedSGD(rank=4, max_epochs=2), "implicit_als": ImplicitALS(rank=4, iterations=2)}
+    learners = {name: QUICK_FACTORS[name] for name in ("sgd", "implicit_als")}
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(batch_runs, "saved_neighbours", stop)
         batch_runs.movie_batch_run(spark, small_dir, output.path, learners)
@@ -52,11 +47,7 @@ def test_a_stopped_movie_run_finishes_with_the_lists_of_its_saved_models(spark,
 
 
 def test_a_stopped_music_run_skips_its_finished_stages(spark, medium_dir, output, monkeypatch):
-    settings = batch_runs.MusicSettings(
-        ranker=Ranker(Booster(trees=4, depth=2)),
-        artists=ArtistTaste(Word2Vec(size=4, min_count=2, skip_gram=True, epochs=1)),
-        folds=2,
-    )
+    settings = batch_runs.MusicSettings(ranker=QUICK_RANKER, artists=QUICK_ARTIST_TASTE, folds=2)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(batch_runs, "saved_artist_neighbours", stop)
         batch_runs.music_batch_run(spark, medium_dir, output.path, settings)

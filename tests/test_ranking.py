@@ -9,13 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tasteloom.models import histograms, ranker
-from tasteloom.models.boosting import Booster
 from tasteloom.models.forest import Forest, Split, Tree
 from tasteloom.models.histograms import BinnedBlock, Wave
-from tasteloom.models.ranker import Ranker, StackedModel, StackedRanker
-from tasteloom.models.taste import SongTaste
+from tasteloom.models.ranker import StackedModel, StackedRanker
 from tasteloom.models.validation import cross_validate, explain_holdout
-from tasteloom.models.word2vec import Word2Vec
 from tasteloom.operators import encoding
 from tasteloom.operators.features import FEATURES, SOURCE_FEATURES
 from tasteloom.plans import ranking
@@ -24,9 +21,7 @@ from tasteloom.plans.inputs import stored_ranker
 from tasteloom.plans.ranking_sql import BASELINE_CROSS_VALIDATION
 from tasteloom.plans.training_data_sql import RANKING_TRAINING_SET
 from tests.frames import frame, roc_auc, sql_frame, tuples
-
-QUICK_RANKER = Ranker(Booster(trees=8, depth=2, learning_rate=0.3, trees_per_wave=4, feature_share=1.0))
-QUICK_TASTE = SongTaste(Word2Vec(size=4, epochs=1))
+from tests.learners import QUICK_RANKER, QUICK_TASTE
 
 
 @pytest.fixture(scope="module")
