@@ -86,16 +86,19 @@ def top_matches(
     plus or minus ``bound`` and compared after rounding to ``decimals``, where those are given.
     """
 
-    def best_of_step(step: pa.Table, items: pa.Array, scores: np.ndarray) -> dict:
+    def standing(scores: np.ndarray) -> np.ndarray:
         if bound is not None:
-            np.clip(scores, -bound, bound, out=scores, where=scores > -np.inf)
-        standings = scores.copy() if decimals is None else scores.round(decimals)
-        rows, columns, compared = _take_largest(standings, k)
+            scores = np.where(scores > -np.inf, scores.clip(-bound, bound), scores)
+        return scores.copy() if decimals is None else scores.round(decimals)
+
+    def best_of_step(step: pa.Table, items: pa.Array, scores: np.ndarray) -> dict:
+        rows, columns = _best_places(scores, k, standing)
+        best = scores[rows, columns]
         return {
             "query": step["id"].take(rows),
             "item": items.take(columns),
-            "score": compared if report_rounded else scores[rows, columns],
-            "compared": compared,
+            "score": standing(best) if report_rounded else best,
+            "compared": standing(best),
         }
 
     schema = StructType().add("query", queries.schema["id"].dataType).add("item", catalogue.schema["id"].dataType)
@@ -145,17 +148,25 @@ def nearest_neighbours(
     return top_matches(queries, catalogue, k, None if include_self else themselves(queries), decimals, bound=1.0)
 
 
-def _take_largest(values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of each row's ``k`` largest finite values, leftmost first among equals."""
-    rows = np.arange(len(values))
-    taken = []
-    for _ in range(min(k, values.shape[1])):
-        columns = values.argmax(axis=1)
-        taken.append((rows, columns, values[rows, columns]))
-        values[rows, columns] = -np.inf
-    rows, columns, largest = map(np.concatenate, zip(*taken))
-    real = largest > -np.inf
-    return rows[real], columns[real], largest[real]
+def _best_places(scores: np.ndarray, k: int, standing: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's ``k`` finite scores of highest ``standing``, leftmost among equals.
+
+    They all lie in the ``k`` stretches of the row with the highest maxima, so only those are searched.
+    """
+    count, width = scores.shape
+    length = max(1, 2 * math.isqrt(width // k))
+    maxima = np.maximum.reduceat(scores, np.arange(0, width, length), axis=1)
+    stretches = np.sort(np.argsort(-standing(maxima), axis=1, kind="stable")[:, :k], axis=1)
+    columns = (stretches[:, :, None] * length + np.arange(length)).reshape(count, -1)
+    contenders = standing(np.take_along_axis(scores, np.minimum(columns, width - 1), axis=1))
+    contenders[columns >= width] = -np.inf
+
+    rows, found = np.arange(count), []
+    for _ in range(min(k, width)):
+        at = contenders.argmax(axis=1)
+        found.append(np.stack([rows, columns[rows, at]])[:, contenders[rows, at] > -np.inf])
+        contenders[rows, at] = -np.inf
+    return tuple(np.concatenate(found, axis=1))
 
 
 def _summarise_tiles(
