@@ -36,9 +36,12 @@ def movie_batch_run(
 
     Returns one row per model that says what was trained and written.
     """
-    folder, lines = output_folder(spark, output), delivered_lines(spark, data_dir)
-    ratings = folder.table("ratings").write_once(lambda: formats.RATINGS.read(lines, folder))
-    movies = folder.table("movies").write_once(lambda: latest_per_key(formats.MOVIES.read(lines, folder), ["movie_id"]))
+    folder = output_folder(spark, output)
+    if not folder.table("movies").exists():
+        lines = delivered_lines(spark, data_dir)
+        folder.table("ratings").write_once(lambda: formats.RATINGS.read(lines, folder))
+        folder.table("movies").write(latest_per_key(formats.MOVIES.read(lines, folder), ["movie_id"]))
+    ratings, movies = folder.table("ratings").read(), folder.table("movies").read()
 
     def run_model(learner: Learner, own_folder: Folder) -> DataFrame:
         written = {
