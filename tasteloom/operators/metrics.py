@@ -53,4 +53,5 @@ def fold_report(scored: DataFrame, folds: int, group: str = "msno", largest_grou
     report = per_fold.rollup("fold").agg(
         F.sum("size").alias("test_rows"), F.sum("members").alias("members"), F.avg("auc").alias("auc_per_query")
     )
-    return report.selectExpr("coalesce('split: ' || fold, 'avg') AS split", "test_rows", "members", "auc_per_query")
+    in_order = report.orderBy(F.asc_nulls_last("fold"))
+    return in_order.selectExpr("coalesce('split: ' || fold, 'avg') AS split", "test_rows", "members", "auc_per_query")

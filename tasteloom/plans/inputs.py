@@ -18,6 +18,7 @@ MUSIC_TABLES = ("plays", "members", "songs", "song_extra", "countries")
 
 
 def listening_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays, on all cores even if they are stored in one file."""
     return spread(read_table(spark, data_dir, "plays"))
 
 

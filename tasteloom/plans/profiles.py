@@ -30,7 +30,7 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_source_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many values each of those columns has, where exact counts cost too much."""
+    """About how many values each column of the music sources has, where exact counts cost too much."""
     estimates = {name: profiling.estimated_cardinality(read_table(spark, data_dir, name)) for name in PROFILED_TABLES}
     return stack(estimates, "table_name")
 

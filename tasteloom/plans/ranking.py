@@ -43,7 +43,7 @@ def ranker_cross_validation(
 def song_embedding_cross_validation(
     spark: SparkSession, data_dir: str, output: str | None = None, learner: SongTaste = SongTaste()
 ) -> DataFrame:
-    """The same for the song-embedding scorer. It knows no test member, so any AUC but 0.5 is a leak."""
+    """Cross-validate the song-embedding scorer. It knows no test member, so any AUC but 0.5 shows a leak."""
     rows = capped_features(spark, data_dir).select("row_id", "msno", "song_id", "target")
     return _cross_validated(learner, rows, output)
 
@@ -51,7 +51,7 @@ def song_embedding_cross_validation(
 def stacked_ranker_cross_validation(
     spark: SparkSession, data_dir: str, output: str | None = None, stack: StackedRanker = StackedRanker()
 ) -> DataFrame:
-    """The same for the ranker with a song-embedding score, learned per fold, as one more feature."""
+    """Cross-validate the ranker with a song-embedding score, learned per fold, as one more feature."""
     return _cross_validated(stack, capped_features(spark, data_dir), output)
 
 
@@ -94,7 +94,7 @@ def ranker_shapley_values(
 def stacked_ranker_shapley_values(
     spark: SparkSession, data_dir: str, output: str | None = None, stack: StackedRanker = StackedRanker(feature="sim")
 ) -> DataFrame:
-    """The same with song embeddings underneath, whose score is the feature 'sim'."""
+    """Explain 1000 held-out rows under a ranker that also has a song-embedding score, the feature 'sim'."""
     folder = output_folder(spark, output)
     return explain_holdout(_saved_training_rows(data_dir, folder), stack, folder)
 

@@ -80,6 +80,27 @@ def test_loss_curves_are_those_of_the_saved_models(spark, odd_dir, models):
     assert curves == [(name, epoch, loss) for name in saved for epoch, loss in enumerate(saved[name], start=1)]
 
 
+def test_the_comparison_ranks_each_latest_like_among_the_never_liked_candidates(spark, odd_dir, output):
+    learners = {name: QUICK_FACTORS[name] for name in ("sgd", "bpr")}
+    report = frame(factorization.factor_model_comparison(spark, odd_dir, output.path, learners)).set_index("model")
+    likes = sql_frame(odd_dir, "FROM ratings WHERE rating >= 4 ORDER BY rated_at NULLS FIRST, movie_id")
+    liked = likes.groupby("user_id")["movie_id"].agg(list)
+    held_out = {user: movies[-1] for user, movies in liked.items() if len(set(movies)) > 1}
+    candidates = {movie for user, movies in liked.items() for movie in movies if movie != held_out.get(user)}
+    assert dict(tuples(output.table("held_out").read())) == held_out
+
+    for name in learners:
+        model = FactorModel.load(output / name)
+        users, movies = frame(model.users), frame(model.movies).sort_values("id")
+        scores = matrix_of(users, "id") @ matrix_of(movies, "id").T + movies["bias"].to_numpy()
+        aucs = [
+            roc_auc(scores.loc[user, [movie, *rivals]], [1] + [0] * len(rivals))
+            for user, movie in held_out.items()
+            if movie in candidates and (rivals := candidates - set(liked[user]))
+        ]
+        assert aucs and report.loc[name].tolist() == pytest.approx([len(aucs), np.mean(aucs)])
+
+
 def test_members_and_songs_with_a_replay_get_codes_in_byte_order_and_fitting_vectors(spark, odd_dir):
     learner = ImplicitALS(rank=8, iterations=3, penalty=0.1)
     found = frame(factorization.song_als_factors(spark, odd_dir, learner=learner))
