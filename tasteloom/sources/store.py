@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -126,6 +127,14 @@ class Table:
         return self.read() if self.exists() else self.write(build())
 
     def _begun(self) -> list[int]:
+        """All version numbers in use. A stream's table has thousands, so they are listed only once."""
+        numbers = self._listed
+        while self.folder.holds(f"{VERSION_PREFIX}{max(numbers, default=0) + 1}"):
+            numbers.append(max(numbers, default=0) + 1)
+        return numbers
+
+    @cached_property
+    def _listed(self) -> list[int]:
         names = self.folder.names()
         return sorted(int(name.removeprefix(VERSION_PREFIX)) for name in names if name.startswith(VERSION_PREFIX))
 

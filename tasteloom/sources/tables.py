@@ -44,7 +44,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     """The table as a stream of its files, old and new, in batches of about ``bytes_per_batch``."""
     # A file stream accepts a table that is one file only through a pattern, hence the braces.
     folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    # By default Spark would pass over a file that is a week older than the newest.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 

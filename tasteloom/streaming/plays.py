@@ -13,7 +13,6 @@ from tasteloom.operators.pooling import as_means, one_row_per_element, replay_co
 from tasteloom.operators.quality import fill_missing
 from tasteloom.operators.splits import ROWS_PER_MEMBER
 from tasteloom.plans.inputs import music_sources, stored_ranker, stored_vectors
-from tasteloom.session import checkpoint
 from tasteloom.sources.formats import PLAYS
 from tasteloom.sources.store import output_folder
 from tasteloom.sources.tables import SCHEMAS, TOKEN_SIZES, stream_table
@@ -56,9 +55,9 @@ def stream_member_song_vectors(spark: SparkSession, data_dir: str, output: str |
     sums = UpsertTable(folder.table("member_sums"), ["msno"], "msno STRING, vec ARRAY<DOUBLE>, pooled BIGINT")
 
     def grown(batch: DataFrame) -> DataFrame:
-        added = checkpoint(sum_vectors(replay_counts(batch, "song_id"), vectors, size))
-        earlier = sums.read(added.select("msno")).selectExpr("msno", "struct(vec, pooled) AS earlier")
-        return added.join(earlier, "msno", "left").selectExpr(
+        replays = replay_counts(batch, "song_id")
+        earlier = sums.read(replays.select("msno").distinct()).selectExpr("msno", "struct(vec, pooled) AS earlier")
+        return sum_vectors(replays, vectors, size).join(earlier, "msno", "left").selectExpr(
             "msno",
             "coalesce(zip_with(vec, earlier.vec, (x, y) -> x + y), vec) AS vec",
             "pooled + coalesce(earlier.pooled, 0) AS pooled",

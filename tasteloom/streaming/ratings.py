@@ -10,7 +10,7 @@ from tasteloom.models.factor_training import Grid
 from tasteloom.models.gradient_factors import BiasedSGD
 from tasteloom.operators.interactions import PAIR, likes
 from tasteloom.plans.inputs import stored_factor_model
-from tasteloom.session import checkpoint, materialize
+from tasteloom.session import cached
 from tasteloom.sources.store import output_folder
 from tasteloom.sources.tables import stream_table
 from tasteloom.streaming.sinks import UpsertTable, drain, upsert_aggregates, upsert_batches
@@ -66,21 +66,26 @@ def stream_factor_updates(
         model.upsert(stored, -1, {"ratings": 0, "stars": 0})
 
     def train(batch: DataFrame, batch_id: int) -> None:
-        if model.holds_batch(batch_id):
-            return
-        examples = materialize(learner.examples(batch))
-        count, stars, users, movies = examples.selectExpr(
-            "sum(weight)", "sum(rating * weight)", "count(DISTINCT user_id)", "count(DISTINCT movie_id)"
-        ).first()
-        if not count:
-            return
-        seen = model.notes()
-        totals = {"ratings": seen["ratings"] + count, "stars": seen["stars"] + stars}
-        factors = checkpoint(learner.starting_factors(examples, model.read(learner.ids(examples))))
-        grid, mean = Grid.sized_for(examples, users, movies), totals["stars"] / totals["ratings"]
-        moved = checkpoint(learner.epoch(factors, grid.place(examples), grid, batch_id, mean))
-        model.upsert(moved.drop("loss"), batch_id, {**totals, "mse": moved.agg(F.sum("loss")).first()[0] / count})
+        if not model.holds_batch(batch_id):
+            with cached(learner.examples(batch)) as examples:
+                _train_on(examples, learner, model, batch_id)
 
     drain(stream_table(spark, data_dir, "ratings").writeStream.foreachBatch(train), folder)
     seen = model.notes()
     return model.read().withColumn("mu", F.try_divide(F.lit(seen["stars"]), F.lit(seen["ratings"])))
+
+
+def _train_on(examples: DataFrame, learner: BiasedSGD, model: UpsertTable, batch_id: int) -> None:
+    """Run one epoch over a batch, reading and writing only the factors that it involves."""
+    count, stars, users, movies = examples.selectExpr(
+        "sum(weight)", "sum(rating * weight)", "count(DISTINCT user_id)", "count(DISTINCT movie_id)"
+    ).first()
+    if not count:
+        return
+    seen = model.notes()
+    totals = {"ratings": seen["ratings"] + count, "stars": seen["stars"] + stars}
+    factors = learner.starting_factors(examples, model.read(learner.ids(examples)))
+    grid, mean = Grid.sized_for(examples, users, movies), totals["stars"] / totals["ratings"]
+    with cached(learner.epoch(factors, grid.place(examples), grid, batch_id, mean)) as moved:
+        error = moved.agg(F.sum("loss")).first()[0] / count
+        model.upsert(moved.drop("loss"), batch_id, {**totals, "mse": error})

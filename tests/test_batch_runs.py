@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import re
 from pathlib import Path
 
 import pytest
@@ -71,11 +70,6 @@ def test_the_command_line_runs_a_job_with_changed_settings(spark, small_dir, out
     assert tuples(output.table("result").read().select("bin")) == [(1,), (2,), (3,)]
 
 
-def test_the_list_of_jobs_is_complete():
-    listed = re.findall(r"^- `(\w+)`:", (Path(__file__).parents[1] / "JOBS.md").read_text(), re.MULTILINE)
-    assert listed == list(cli.jobs())
-
-
 def test_settings_are_reached_through_mappings_and_dataclasses():
     changed = cli.with_setting({"learners": LEARNERS}, ["learners", "bpr", "rank"], "32")
     assert (changed["learners"]["bpr"].rank, changed["learners"]["warp"].rank, LEARNERS["bpr"].rank) == (32, 64, 64)

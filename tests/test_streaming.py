@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tasteloom.models.gradient_factors import BiasedSGD
+from tasteloom.sources.tables import stream_table
 from tasteloom.streaming import plays, plays_sql, ratings, ratings_sql, sinks
 from tests import tables
 from tests.frames import assert_same_rows, frame, matrix_of, sql_frame, sql_result
@@ -27,8 +30,12 @@ def arrivals(folder, source: str):
     rows = static.pop(source)
     tables.write_tables(folder, **static)
     order = np.random.default_rng(2).permutation(len(rows))
-    for part in np.split(order, [len(rows) // 2, len(rows) * 9 // 10]):
-        yield tables.write_tables(folder, **{source: [rows[at] for at in part]})
+    for number, part in enumerate(np.split(order, [len(rows) // 2, len(rows) * 9 // 10])):
+        tables.write_tables(folder, **{source: [rows[at] for at in part]})
+        if number == 2:
+            # A file that is copied in late may keep its old time.
+            os.utime(folder / f"{source}.parquet" / "part-2.parquet", (10**6, 10**6))
+        yield str(folder)
 
 
 def stop_after_writing(monkeypatch, run) -> None:
@@ -65,6 +72,15 @@ def test_appended_rows_come_once_over_restarts_and_the_rest_is_quarantined(spark
     assert reasons.notna().all() and reasons.nunique() >= 3
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path, output):
+    *_, data_dir = arrivals(tmp_path / "in[put]", "plays")
+    stream = stream_table(spark, data_dir, "plays", bytes_per_batch=1).select("row_id")
+    target = sinks.UpsertTable(output.table("ids"), ["row_id"], stream.schema)
+    stored = sinks.upsert_batches(stream, lambda batch: batch, target, output)
+    assert stored.count() == len(tables.odd_tables()["plays"])
+    assert target.table.versions() == [1, 2, 3]
+
+
 def test_the_streamed_model_learns_adds_new_ids_and_trains_on_each_batch_once(spark, tmp_path, output, monkeypatch):
     odd = tables.odd_tables()
     data_dir = tables.write_tables(
