@@ -6,8 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tasteloom.session import ADAPTIVE_SETTINGS, prefer_settings
-
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join so that Spark broadcasts a dimension it measures as small, and else splits hot keys.
@@ -17,7 +15,6 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], ho
     hides the partitioning from those steps, so the join's tasks are always free to be balanced.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    prefer_settings(facts.sparkSession, ADAPTIVE_SETTINGS)
     names = [f"_{key}_copy" for key in keys]
     copies = [f"greatest(`{key}`, `{key}`) AS `{name}`" for key, name in zip(keys, names)]
     joined = facts.selectExpr("*", *copies).join(dimension.selectExpr("*", *copies).drop(*keys), names, how)

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
 MAX_CONCURRENT_JOBS = 5
 
 SESSION_DEFAULTS = {
@@ -24,13 +26,17 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# Spark measures partitions in compressed bytes. The rows of a hot key compress well, and a few bytes
-# here often stand for much vector or tree arithmetic. So partitions are split much sooner than by
-# default, and small ones are merged less eagerly.
-ADAPTIVE_SETTINGS = {
+SQL_DEFAULTS = {
+    # Spark measures partitions in compressed bytes, and the rows of a hot key compress well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.25",
+}
+
+# On one machine the tables are small, yet a few bytes often stand for much vector or tree arithmetic.
+# So partitions are split much sooner than by default, and small ones are merged less eagerly.
+LOCAL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -41,8 +47,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("tasteloom").config(map={**SESSION_DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
+    prefer_settings(spark, SQL_DEFAULTS)
     if _is_local(spark):
-        prefer_settings(spark, {"spark.sql.shuffle.partitions": str(cores(spark))})
+        prefer_settings(spark, {**LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": str(cores(spark))})
     return spark
 
 
@@ -83,11 +90,31 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Later steps read only the columns they need, and Spark plans their joins with the true size.
     """
-    path = new_folder(rows.sparkSession)
+    return _written(rows, new_folder(rows.sparkSession))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` for tables that only the ``with`` block reads; they are removed at its end."""
+    folder = new_folder(spark)
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files, path = locate(spark, folder)
+        files.delete(path, True)
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path object for ``path``. PySpark has no file system API of its own."""
+    located = getattr(spark._jvm, HADOOP_PATH_CLASS)(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """As ``materialize``, but without encoding: quicker for vectors that are always read whole."""
     spark = rows.sparkSession
@@ -127,7 +154,7 @@ def block_count(spark: SparkSession, rows: int, smallest: int, largest: int) ->
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of few files to all cores, ahead of work that costs more than reading it."""
     tasks = cores(rows.sparkSession)
-    return rows.repartition(tasks) if len(rows._jdf.inputFiles()) < tasks else rows
+    return rows.repartition(tasks) if len(rows.inputFiles()) < tasks else rows
 
 
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

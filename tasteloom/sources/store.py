@@ -15,12 +15,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tasteloom.session import new_folder
+from tasteloom.session import locate, new_folder
 
 COMMIT_FILE = "_commit.json"
 SETTINGS_FILE = "settings.json"
 VERSION_PREFIX = "version="
-HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
 
 Notes = dict | Callable[[DataFrame], dict]
 
@@ -75,9 +74,7 @@ class Folder:
             raise ValueError(f"{self.path} holds a run with other settings: {earlier}")
 
     def _locate(self):
-        """Hadoop's file system and path for this folder. PySpark has no file system API of its own."""
-        path = getattr(self.spark._jvm, HADOOP_PATH_CLASS)(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return locate(self.spark, self.path)
 
 
 @dataclass(frozen=True)
