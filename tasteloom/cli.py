@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -45,11 +46,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that makes a DataFrame from a session and a folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -70,8 +71,8 @@ def with_setting(settings: object, path: Sequence[str], text: str) -> object:
     raise ValueError(f"there is no setting {name!r} in {settings}")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    available = jobs()
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    available = jobs(modules)
     purposes = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in available.items()]
     parser = argparse.ArgumentParser(
         prog="tasteloom",
