@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from tasteloom.functions.draws import DEFAULT_SEED
 from tasteloom.llm.flat import byte_rows, mixed, ranges, run_offsets, stretches, whole_groups
-from tasteloom.llm.shingles import PARITY_BYTES, SIGNATURE_BYTES
+from tasteloom.llm.shingles import PARITY_BYTES, ROOT_TOKENS, SIGNATURE_BYTES
 
 PAIRS_PER_STEP = 1 << 16
 # The chance that a true link is taken for none because its two signatures happen to differ much.
@@ -48,7 +48,7 @@ class ChosenPaths:
     words_per_shingle: int = 5
     recall: float = 0.99999
     leaf_size: int = 64
-    max_depth: int = 6
+    max_depth: int = 5
     block_size: int = 2048
     seed: int = DEFAULT_SEED
 
@@ -68,7 +68,7 @@ class ChosenPaths:
         for _ in range(self.max_depth):
             parted = 1 - agreement * together
             together = 1 - parted**sure * (1 - extra + extra * parted)
-        chances, missed = self.agreement_chances(), 1 - self.percent / 100 * together
+        chances, missed = self.agreement_chances(), 1 - (self.percent / 100) ** ROOT_TOKENS * together
         return next(trees for trees in count(1) if chances[1:] @ missed[1:] ** trees <= 1 - self.recall)
 
     def children(self, paths: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

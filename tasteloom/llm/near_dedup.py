@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, by a chosen-path set similarity join on MinHash tokens.
 
-1. Documents with the same set of shingles go on as one. Each tree's root sorts them by one token.
+1. Documents with the same set of shingles go on as one. Each tree's root sorts them by two tokens.
 2. A document that meets the same first member in several of these nodes is compared with it. That
    joins a group of near copies with about one comparison per member, however large it is.
 3. Nodes that still hold different groups branch by selected tokens: across the cluster while they are
@@ -51,9 +51,9 @@ def near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> Data
         sketched = store(texts.mapInArrow(sketch_all, SKETCH_SCHEMA))
         linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
         sketches = linkable.select("doc_id", F.struct("n_shingles", "signature", "parity").alias("sketch"))
-        copies = store(_sharing(linkable.select("doc_id", "fingerprint"), "fingerprint").where("first < doc_id"))
+        copies = _sharing(linkable.select("doc_id", "fingerprint"), "fingerprint", store).where("first < doc_id")
         distinct = lookup(linkable, copies, ["doc_id", "fingerprint"], "left_anti")
-        nodes = store(_sharing(distinct.select("doc_id", F.explode("roots").alias("path")), "path"))
+        nodes = _sharing(distinct.select("doc_id", F.explode("roots").alias("path")), "path", store)
 
         met = nodes.groupBy(F.col("first").alias("low"), F.col("doc_id").alias("high")).count()
         regulars = store(met.where(f"low < high AND count >= {LEAST_MEETINGS}").drop("count"))
@@ -79,11 +79,11 @@ def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
     return marked.where("NOT suspect").select("row.*").union(cleared.select("row.*"))
 
 
-def _sharing(rows: DataFrame, key: str) -> DataFrame:
+def _sharing(rows: DataFrame, key: str, store: Store) -> DataFrame:
     """The rows whose ``key`` several documents have, with the ``first`` of those."""
     spans = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = spans.where("first < last").drop("last")
-    return lookup(_among(rows, shared, key), shared, key, "inner")
+    shared = store(spans.where("first < last").drop("last"))
+    return store(lookup(_among(rows, shared, key), shared, key, "inner"))
 
 
 def _among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -124,7 +124,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFr
 
 
 def _leaf_pairs(nodes: DataFrame, sketches: DataFrame, paths: ChosenPaths, store: Store) -> DataFrame:
-    """The plausible pairs of different groups that meet in a leaf below ``nodes`` (``doc_id``, ``group``, ``path``)."""
+    """The plausible pairs from different groups in the leaves below ``nodes`` (``doc_id``, ``group``, ``path``)."""
     levels = []
     for depth in range(paths.max_depth + 1):
         tallies = nodes.groupBy("path", "group").count().groupBy("path")

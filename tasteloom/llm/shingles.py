@@ -15,6 +15,8 @@ from tasteloom.llm.flat import GOLDEN, mixed, offsets_of, ranges, to_binaries, w
 
 BYTES_PER_BATCH = 256 << 10
 SHINGLES_PER_STEP = 512
+# In a large corpus many unrelated documents share one token by chance, but hardly any share two.
+ROOT_TOKENS = 2
 SIGNATURE_BYTES = 128
 PARITY_BYTES = 256
 SKETCH_SCHEMA = """doc_id BIGINT, n_shingles BIGINT, fingerprint BINARY, roots ARRAY<BIGINT>,
@@ -44,11 +46,12 @@ def shingle_sets(texts: pa.Array, words_per_shingle: int) -> Iterator[np.ndarray
 def sketch(batch: pa.RecordBatch, words_per_shingle: int, trees: int, seed: int) -> pa.RecordBatch:
     """The ``SKETCH_SCHEMA`` row of each ``doc_id`` and ``text``.
 
-    ``fingerprint`` is a 128-bit hash of the whole set. ``roots`` holds one whole MinHash value per tree, and
-    ``signature`` one byte each of further ones. A bit of ``parity`` says whether an odd number of shingles
+    ``fingerprint`` is a 128-bit hash of the whole set. ``roots`` holds a hash of two MinHash tokens per tree, and
+    ``signature`` one byte each of further tokens. A bit of ``parity`` says whether an odd number of shingles
     hash to it, so two sets differ in at least as many shingles as bits.
     """
-    multipliers = np.random.default_rng(seed).integers(1 << 64, size=trees + SIGNATURE_BYTES, dtype=np.uint64) | 1
+    in_roots = ROOT_TOKENS * trees
+    multipliers = np.random.default_rng(seed).integers(1 << 64, size=in_roots + SIGNATURE_BYTES, dtype=np.uint64) | 1
     minima = np.full((len(batch), len(multipliers)), np.iinfo(np.uint64).max, np.uint64)
     parities, sizes, fingerprints = np.empty((len(batch), PARITY_BYTES), np.uint8), [], []
     for least, parity, shingles in zip(minima, parities, shingle_sets(batch["text"], words_per_shingle)):
@@ -65,8 +68,8 @@ def sketch(batch: pa.RecordBatch, words_per_shingle: int, trees: int, seed: int)
             "doc_id": batch["doc_id"],
             "n_shingles": sizes,
             "fingerprint": fingerprints,
-            "roots": to_lists(tokens[:, :trees].astype(np.int64)),
-            "signature": to_binaries(tokens[:, trees:].astype(np.uint8), rows * SIGNATURE_BYTES),
+            "roots": to_lists(tokens[:, :in_roots].reshape(-1, trees, ROOT_TOKENS).sum(axis=2).view(np.int64)),
+            "signature": to_binaries(tokens[:, in_roots:].astype(np.uint8), rows * SIGNATURE_BYTES),
             "parity": to_binaries(parities, rows * PARITY_BYTES),
         }
     )
