@@ -80,6 +80,18 @@ def prefer_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """As ``prefer_settings``, but only for the jobs that start within a ``with`` block."""
+    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+    prefer_settings(spark, settings)
+    try:
+        yield
+    finally:
+        for key in unchosen:
+            spark.conf.unset(key)
+
+
 def new_folder(spark: SparkSession) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/tasteloom-{uuid.uuid4().hex}"
