@@ -21,8 +21,9 @@ from tokenizers import Tokenizer
 
 from tasteloom.llm.flat import flat_bytes, offsets_of, small_batches, stretches
 from tasteloom.llm.pre_tokens import WordSplitter
+from tasteloom.llm.workers import tidy
 
-BYTES_PER_BATCH = 4 << 20
+BYTES_PER_BATCH = 2 << 20
 IDS_PER_BATCH = 1 << 20
 REMEMBERED_BYTES = 8 << 20
 NO_MERGE = np.iinfo(np.int32).max
@@ -155,6 +156,7 @@ def encode_texts(docs: DataFrame, tokenizer: BpeTokenizer, round_trip: bool = Fa
     in the text. Null and repeated ``doc_id``s pass through, and other columns are ignored.
     """
 
+    @tidy
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer.encoder()
         for batch in small_batches(batches, BYTES_PER_BATCH):
@@ -168,6 +170,7 @@ def encode_texts(docs: DataFrame, tokenizer: BpeTokenizer, round_trip: bool = Fa
 def decode_ids(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """``doc_id`` and the ``decoded`` text of every row's ``ids``. A null or empty list gives the empty text."""
 
+    @tidy
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in stretches(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy(), IDS_PER_BATCH):

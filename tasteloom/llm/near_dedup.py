@@ -27,8 +27,9 @@ from tasteloom.llm.components import as_stars
 from tasteloom.llm.flat import small_batches, stretches
 from tasteloom.llm.screening import screened
 from tasteloom.llm.shingles import BYTES_PER_BATCH, SKETCH_SCHEMA, shingle_sets, sketch
+from tasteloom.llm.workers import SMALL_TRANSFERS, tidy
 from tasteloom.operators.joins import lookup
-from tasteloom.session import Store, materialize, scratch
+from tasteloom.session import Store, materialize, preferring, scratch
 
 LEAST_MEETINGS = 3
 PAIR_SCHEMA = "low BIGINT, high BIGINT"
@@ -43,11 +44,12 @@ def near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> Data
     """
     texts, trees = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), paths.trees()
 
+    @tidy
     def sketch_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BYTES_PER_BATCH):
             yield sketch(batch, paths.words_per_shingle, trees, paths.seed)
 
-    with scratch(docs.sparkSession) as store:
+    with scratch(docs.sparkSession) as store, preferring(docs.sparkSession, SMALL_TRANSFERS):
         sketched = store(texts.mapInArrow(sketch_all, SKETCH_SCHEMA))
         linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
         sketches = linkable.select("doc_id", F.struct("n_shingles", "signature", "parity").alias("sketch"))
@@ -111,6 +113,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFr
         common = len(np.intersect1d(ours, theirs, assume_unique=True))
         return common > 0 and 100 * common >= paths.percent * (len(ours) + len(theirs) - common)
 
+    @tidy
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.add(pc.binary_length(batch["of_low"]), pc.binary_length(batch["of_high"])).to_numpy()

@@ -20,7 +20,8 @@ from tasteloom.functions.draws import DEFAULT_SEED, random_below
 from tasteloom.llm.bin_packing import Island
 from tasteloom.llm.bpe import BYTES_PER_BATCH, BpeTokenizer
 from tasteloom.llm.flat import offsets_of, ranges, small_batches, to_binaries
-from tasteloom.session import materialize, shuffle_width
+from tasteloom.llm.workers import SMALL_TRANSFERS, tidy
+from tasteloom.session import materialize, preferring, shuffle_width
 
 SEQUENCE_LENGTH = 2048
 PIECE_SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
@@ -35,6 +36,7 @@ def cut_pieces(docs: DataFrame, tokenizer: BpeTokenizer, end_id: int, capacity:
     also if its id is null or repeated. Other columns are ignored.
     """
 
+    @tidy
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoder()
         for batch in small_batches(batches, BYTES_PER_BATCH):
@@ -69,7 +71,8 @@ class GeneticPacker:
         Offsets leave no gaps, and equally long pieces take their places in the order of their keys. A piece
         whose length is null, not positive or above the capacity gets nulls. Columns of those two names are replaced.
         """
-        stored = materialize(pieces.drop("sequence_id", "offset"))
+        with preferring(pieces.sparkSession, SMALL_TRANSFERS):
+            stored = materialize(pieces.drop("sequence_id", "offset"))
         fits = F.coalesce(F.col("length").between(1, self.capacity), F.lit(False))
         shards = max(1, math.ceil(stored.count() / self.pieces_per_shard))
         shard = random_below(shards, self.seed, "doc_id", "piece", "length").alias("shard")
