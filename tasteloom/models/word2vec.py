@@ -71,7 +71,7 @@ class Word2Vec:
         kept = materialize(words.select("msno", "row_id", "id"))
         # A block much smaller than the vocabulary would spend more on receiving vectors than on training them.
         smallest = max(FEWEST_PLACES_PER_BLOCK, FEWEST_PLACES_PER_TOKEN * tokens.count())
-        blocks = block_count(plays.sparkSession, kept.count(), smallest, PLACES_PER_BLOCK)
+        blocks = block_count(kept.count(), smallest, PLACES_PER_BLOCK)
 
         with cached(into_blocks(self._passages(kept, blocks), blocks)) as passages:
             vectors = self._start(passages)

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from tasteloom.functions.arrays import to_matrix
 from tasteloom.functions.vectors import divided, norm
 from tasteloom.operators.joins import lookup
-from tasteloom.session import block_count, cores
+from tasteloom.session import cores
 
 ITEMS_PER_TILE = 20_000
 QUERIES_PER_TILE = 20_000
@@ -67,7 +67,8 @@ class Layout(NamedTuple):
                 query_copies += asking * shards
                 item_copies += items * bands
         by_cell = F.from_json(F.lit(json.dumps(grids)), "array<struct<first: int, bands: int, shards: int>>")
-        tasks = min(max(tiles, 1), block_count(spark, query_copies + item_copies, 1, QUERIES_PER_TILE + ITEMS_PER_TILE))
+        full_tiles = math.ceil((query_copies + item_copies) / (QUERIES_PER_TILE + ITEMS_PER_TILE))
+        tasks = min(max(tiles, 1), max(cores(spark), full_tiles))
         return cls(F.get(by_cell, "cell"), tasks, item_copies)
 
 

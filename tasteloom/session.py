@@ -20,6 +20,7 @@ Store = Callable[[DataFrame], DataFrame]
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
 MAX_CONCURRENT_JOBS = 5
+FEWEST_BLOCKS = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -32,6 +33,8 @@ SESSION_DEFAULTS = {
 SQL_DEFAULTS = {
     # Spark measures partitions in compressed bytes, and the rows of a hot key compress well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.25",
+    # Lets a cap of 1023 rows per member apply before the shuffle too.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
 }
 
 # On one machine the tables are small, yet a few bytes often stand for much vector or tree arithmetic.
@@ -158,9 +161,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def block_count(spark: SparkSession, rows: int, smallest: int, largest: int) -> int:
-    """Into how many blocks to cut ``rows``: one per core, as far as the two block sizes allow."""
-    return max(1, math.ceil(rows / largest), min(cores(spark), rows // smallest))
+def block_count(rows: int, smallest: int, largest: int) -> int:
+    """Into how many blocks to cut ``rows``: at least ``FEWEST_BLOCKS``, as far as the two block sizes allow.
+
+    The cluster's size plays no part, so one seed gives the same model anywhere.
+    """
+    most = rows // smallest
+    return max(1, math.ceil(rows / largest), min(most, FEWEST_BLOCKS), math.isqrt(most))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -93,17 +93,23 @@ class Table:
     def exists(self) -> bool:
         return self.latest() is not None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """A version with the types it was written with; by default the last complete one."""
+    def read(self, version: int | None = None, partitions: Sequence[str] = ()) -> DataFrame:
+        """A version with the types it was written with; by default the last complete one.
+
+        Given the names of ``partitions``, only those folders of it are listed and read.
+        """
         place = self._version(version)
         schema = StructType.fromJson(place.read_json(COMMIT_FILE)["schema"])
-        return place.spark.read.schema(schema).parquet(place.path)
+        paths = [(place / name).path for name in partitions] or [place.path]
+        return place.spark.read.schema(schema).option("basePath", place.path).parquet(*paths)
 
     def notes(self, version: int | None = None) -> dict:
         """What the writer recorded about a version."""
         return self._version(version).read_json(COMMIT_FILE)["notes"]
 
-    def write(self, rows: DataFrame, notes: Notes | None = None, check_types: bool = False) -> DataFrame:
+    def write(
+        self, rows: DataFrame, notes: Notes | None = None, check_types: bool = False, partition_by: str | None = None
+    ) -> DataFrame:
         """Write ``rows`` as the next version and return them as read back from it.
 
         ``notes`` may be a function of the rows read back. It runs before the version counts as
@@ -111,7 +117,7 @@ class Table:
         the same if the files' own schema is not that of ``rows``.
         """
         place = self._version(max(self._begun(), default=0) + 1)
-        rows.write.parquet(place.path)
+        rows.write.parquet(place.path, partitionBy=partition_by)
         written = place.spark.read.schema(rows.schema).parquet(place.path)
         if check_types and (found := place.spark.read.parquet(place.path).dtypes) != rows.dtypes:
             raise RuntimeError(f"{place.path} reads back as {found}, not {rows.dtypes}")
@@ -119,9 +125,10 @@ class Table:
         place.write_json(COMMIT_FILE, {"schema": rows.schema.jsonValue(), "notes": recorded or {}})
         return written
 
-    def write_once(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored rows; they are built and written first unless an earlier run finished that."""
-        return self.read() if self.exists() else self.write(build())
+    def write_once(self, build: Callable[[], DataFrame], notes: dict | None = None) -> DataFrame:
+        """The stored rows; they are built and written first unless an earlier run did so with the same ``notes``."""
+        is_done = self.exists() and (notes is None or self.notes() == notes)
+        return self.read() if is_done else self.write(build(), notes)
 
     def _begun(self) -> list[int]:
         """All version numbers in use. A stream's table has thousands, so they are listed only once."""
