@@ -127,6 +127,11 @@ def run_blocks(
     ``route`` is SQL for the array of the blocks that need a vector.
     """
     copies = vectors.selectExpr(f"posexplode({route}) AS (copy, block)", "side", "id", "vec")
+    return run_on_copies(examples, copies, blocks, work, schema)
+
+
+def run_on_copies(examples: DataFrame, copies: DataFrame, blocks: int, work: BlockWork, schema: str) -> DataFrame:
+    """As ``run_blocks``, for vectors that come with the ``block`` that needs them and their number of ``copy``."""
     sent = copies.repartitionById(blocks, "block").groupBy("block")
 
     def run(own_examples: pa.Table, own_vectors: pa.Table) -> pa.Table:

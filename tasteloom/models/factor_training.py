@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tasteloom.functions.draws import DEFAULT_SEED, random_vector
 from tasteloom.models.blocks import VECTOR_KEY, LocalVectors, into_blocks, report_schema, run_blocks, sum_reports
 from tasteloom.models.factor_model import FACTORS_TABLE, FactorModel
-from tasteloom.session import block_count, cached, materialize
+from tasteloom.session import block_count, cached, scratch
 from tasteloom.sources.store import Folder, Table, output_folder
 
 log = logging.getLogger(__name__)
@@ -40,11 +40,10 @@ class Grid:
 
     bands: int
     shards: int
-    deal: int = 0
 
     @classmethod
     def sized_for(cls, examples: DataFrame, users: int, movies: int) -> Grid:
-        blocks = block_count(examples.sparkSession, examples.count(), FEWEST_EXAMPLES_PER_BLOCK, EXAMPLES_PER_BLOCK)
+        blocks = block_count(examples.count(), FEWEST_EXAMPLES_PER_BLOCK, EXAMPLES_PER_BLOCK)
         shards = max(1, math.ceil(movies / MOVIES_PER_BLOCK))
         return cls(max(math.ceil(blocks / shards), math.ceil(users / USERS_PER_BLOCK)), shards)
 
@@ -71,14 +70,15 @@ class Grid:
         return f"int(pmod(xxhash64({user}), {self.bands})) * {self.shards}"
 
     def _shard(self, movie: str) -> str:
-        return f"int(pmod(xxhash64({self.deal}, {movie}), {self.shards}))"
+        return f"int(pmod(xxhash64({movie}), {self.shards}))"
 
 
 class Block:
     """One block inside a task: both sides' vectors, and the examples as rows of those."""
 
     def __init__(self, examples: pa.Table, vectors: pa.Table):
-        self.examples = examples.sort_by([(name, "ascending") for name in examples.column_names])
+        order = [(field.name, "ascending") for field in examples.schema if not pa.types.is_list(field.type)]
+        self.examples = examples.sort_by(order)
         self.users = LocalVectors(vectors, "user")
         self.movies = LocalVectors(vectors, "movie")
         self.user_rows = self.users.rows_of(self.examples["user_id"])
@@ -106,7 +106,6 @@ class FactorLearner(ABC):
     # Aggregates over the examples: how many rows a loss is averaged over, and the model's mean.
     training_rows: ClassVar[str] = "count(*)"
     mean: ClassVar[str] = "0D"
-    draws_negatives: ClassVar[bool] = False
 
     @abstractmethod
     def examples(self, ratings: DataFrame) -> DataFrame:
@@ -133,7 +132,8 @@ class FactorLearner(ABC):
         output.pin_settings({"learner": repr(self)})
         saved = output.table(FACTORS_TABLE)
         if not (saved.exists() and self._finished(saved.notes()["training"])):
-            self._train(materialize(self.examples(with_long_ids(ratings))), saved, output, start)
+            with scratch(ratings.sparkSession) as store:
+                self._train(store(self.examples(with_long_ids(ratings))), saved, output, start)
         model = FactorModel.load(output)
         append_losses(output, model.training["losses"])
         return model
@@ -163,15 +163,8 @@ class FactorLearner(ABC):
         training = notes["training"]
         log.info("%s starts from %s", self, training)
         grid = Grid.sized_for(examples, training["users"], training["movies"])
-
-        # Negatives come from a block's own shard, so several shards are dealt anew for every epoch.
-        # In every other case the examples are shuffled once and stay where they are.
-        redeal = self.draws_negatives and grid.shards > 1
         with cached(grid.place(examples)) as placed:
             while not self._finished(training):
-                if redeal:
-                    grid = replace(grid, deal=len(training["losses"]) + 1)
-                    placed = grid.place(examples)
                 factors = self._save_epoch(factors, placed, grid, saved, notes)
                 append_losses(output, training["losses"])
 
@@ -212,17 +205,20 @@ def with_long_ids(ratings: DataFrame) -> DataFrame:
 
 
 def append_losses(output: Folder, losses: list[float]) -> None:
-    """Add the epochs that are missing to a model's log table, one JSON line each."""
+    append_log(output, [{"loss": loss} for loss in losses])
+
+
+def append_log(output: Folder, entries: list[dict], logged: int = 0) -> None:
+    """Add the epochs that are missing to a model's log table, one JSON line each. The first ``logged`` are there."""
     folder = output / LOSSES_FOLDER
-    logged = set(folder.names())
-    for epoch, loss in enumerate(losses, start=1):
-        if (name := f"epoch-{epoch}.json") not in logged:
-            folder.write_json(name, {"epoch": epoch, "loss": loss})
+    for epoch, entry in enumerate(entries[logged:], start=logged + 1):
+        if not folder.holds(name := f"epoch-{epoch}.json"):
+            folder.write_json(name, {"epoch": epoch, **entry})
 
 
-def read_losses(output: Folder) -> DataFrame:
-    """``(epoch, loss)`` from a model's log table, which can be read while it is training."""
-    schema = "epoch INT, loss DOUBLE"
+def read_losses(output: Folder, measures: Sequence[str] = ("loss",)) -> DataFrame:
+    """``epoch`` and the ``measures`` from a model's log table, which can be read while it is training."""
+    schema = ", ".join(["epoch INT", *(f"{name} DOUBLE" for name in measures)])
     if not output.holds(LOSSES_FOLDER):
         return output.spark.createDataFrame([], schema).limit(0)
     return output.spark.read.schema(schema).json((output / LOSSES_FOLDER).path)

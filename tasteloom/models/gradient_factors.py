@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
@@ -11,11 +12,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.models.blocks import STEPPED_VECTOR, add_rows, logistic_loss_shape, row_dots
+from tasteloom.functions.arrays import to_matrix
+from tasteloom.functions.draws import random_below
+from tasteloom.functions.vectors import zeros
+from tasteloom.models.blocks import (
+    STEPPED_VECTOR,
+    VECTOR_KEY,
+    add_rows,
+    into_blocks,
+    logistic_loss_shape,
+    report_schema,
+    row_dots,
+    run_on_copies,
+    sum_reports,
+)
 from tasteloom.models.factor_training import SUMMING_BATCH, Block, FactorLearner, Grid
 from tasteloom.operators.interactions import PAIR, liked_pairs
+from tasteloom.operators.joins import lookup
+from tasteloom.operators.negatives import draw_negatives
+from tasteloom.session import checkpoint
 
 MINI_BATCH = 256
+VECTORS_PER_BLOCK = 300_000
 
 
 @dataclass(frozen=True)
@@ -88,23 +106,37 @@ class BiasedFullBatch(BiasedSGD):
 
 
 class UnlikedMovies:
-    """Uniform draws, without retries, from the movies of a block that a user does not like."""
+    """Uniform draws, without retries, from the movies that a user does not like, in a block that holds them all."""
 
     def __init__(self, block: Block):
-        self.size = len(block.movies.ids)
+        self.size, self.user_rows = len(block.movies.ids), block.user_rows
         liked = np.bincount(block.user_rows, minlength=len(block.users.ids))
         self.counts = self.size - liked
+        self.exist = self.counts[block.user_rows] > 0
         self.first_like = np.cumsum(liked) - liked
         nth_like = np.arange(len(block.user_rows)) - self.first_like[block.user_rows]
         self.unliked_before = block.user_rows * self.size + block.movie_rows - nth_like
 
-    def draw(self, user_rows: np.ndarray, draws: int, random: np.random.Generator) -> np.ndarray:
-        """Rows of movies, ``draws`` for each of ``user_rows``."""
-        users = user_rows[:, None]
+    def draw(self, batch: np.ndarray, draws: int, random: np.random.Generator) -> np.ndarray:
+        """Rows of movies, ``draws`` for each example of ``batch``."""
+        users = self.user_rows[batch, None]
         slots = random.integers(self.counts[users], size=(len(users), draws))
         return slots + np.searchsorted(self.unliked_before, users * self.size + slots, "right") - self.first_like[users]
 
 
+class SentNegatives:
+    """The draws that came with a block's examples, which are null where none ``exist``."""
+
+    def __init__(self, block: Block):
+        negatives = block.examples["negatives"]
+        self.exist = negatives.is_valid().to_numpy()
+        self.rows = np.searchsorted(block.movies.ids, to_matrix(negatives.drop_null()))
+        self.places = np.cumsum(self.exist) - 1
+
+    def draw(self, batch: np.ndarray, draws: int, random: np.random.Generator) -> np.ndarray:
+        return self.rows[self.places[batch]].reshape(len(batch), draws)
+
+
 class Contest(NamedTuple):
     """Per liked pair: which of its draws to step against, if any, and the loss's value and shape."""
 
@@ -117,13 +149,15 @@ class Contest(NamedTuple):
 
 @dataclass(frozen=True)
 class PairwiseLearner(FactorLearner):
-    """Pushes each liked movie above movies its user does not like. Stops when the loss levels off."""
+    """Pushes each liked movie above movies its user does not like. Stops when the loss levels off.
+
+    Negatives are always uniform over the whole catalogue. A block that holds all of it draws its own.
+    With a larger catalogue Spark draws them, and sends each block just the vectors that its draws name.
+    """
 
     penalty: float = 1e-6
     learning_rate: float = 1e-2
 
-    draws_negatives: ClassVar[bool] = True
-
     @abstractmethod
     def draws_per_pair(self) -> int:
         """How many negatives each liked pair meets in an epoch."""
@@ -142,17 +176,42 @@ class PairwiseLearner(FactorLearner):
         return now == before or abs(now - before) < self.tolerance * before
 
     def epoch(self, factors: DataFrame, placed: DataFrame, grid: Grid, number: int, mean: float) -> DataFrame:
-        sums = grid.summed(placed, factors, lambda block: self._work(block, number))
+        if grid.shards == 1:
+            sums = grid.summed(placed, factors, lambda block: self._work(block, number))
+        else:
+            sums = self._summed_with_sent_negatives(factors, placed, grid, number)
         return sums.selectExpr("side", "id", f"{STEPPED_VECTOR} AS vec", "0D AS bias", "loss")
 
+    def _summed_with_sent_negatives(self, factors: DataFrame, liked: DataFrame, grid: Grid, number: int) -> DataFrame:
+        draws, movies = self.draws_per_pair(), factors.where("side = 'movie'").selectExpr("id AS movie_id")
+        blocks = max(grid.blocks, math.ceil(liked.count() * (draws + 2) / VECTORS_PER_BLOCK))
+        drawn = draw_negatives(liked, draws, hash((self.seed, number)), movies)
+        negatives = "IF(count(negative_id) > 0, sort_array(collect_list(struct(draw, negative_id))).negative_id, NULL)"
+        block = random_below(blocks, self.seed, "user_id", random_below(grid.shards * draws, self.seed, "movie_id"))
+        examples = drawn.groupBy(PAIR).agg(F.expr(negatives).alias("negatives"), F.lit(1).alias("weight"))
+        examples = checkpoint(examples.withColumn("block", block.cast("int")))
+
+        named = "concat(array(user_id, movie_id), coalesce(negatives, array()))"
+        ids = examples.selectExpr("block", f"posexplode({named}) AS (at, id)")
+        needed = ids.selectExpr("1 AS copy", "block AS block", "IF(at = 0, 'user', 'movie') AS side", "id").distinct()
+        copies = lookup(needed, factors.select(*VECTOR_KEY, "vec"), VECTOR_KEY)
+
+        def work(own_examples: pa.Table, vectors: pa.Table) -> pa.Table:
+            return self._work(Block(own_examples, vectors), number)
+
+        reports = run_on_copies(into_blocks(examples, blocks), copies, blocks, work, report_schema())
+        unmoved = {"blocks": F.array(F.lit(0)), "total": zeros(self.rank), "weight": F.lit(0.0), "loss": F.lit(0.0)}
+        starts = factors.selectExpr(*VECTOR_KEY, "vec AS start").withColumns(unmoved)
+        return sum_reports(reports.unionByName(starts), blocks)
+
     def _work(self, block: Block, number: int) -> pa.Table:
         random = np.random.default_rng([self.seed, number, block.number])
-        unliked = UnlikedMovies(block)
+        unliked = SentNegatives(block) if "negatives" in block.examples.column_names else UnlikedMovies(block)
         loss = 0.0
         for batch in block.batches(MINI_BATCH, random):
-            batch = batch[unliked.counts[block.user_rows[batch]] > 0]
+            batch = batch[unliked.exist[batch]]
             user_rows, liked_rows = block.user_rows[batch], block.movie_rows[batch]
-            drawn = unliked.draw(user_rows, self.draws_per_pair(), random)
+            drawn = unliked.draw(batch, self.draws_per_pair(), random)
             candidates = block.movies.values[np.column_stack([liked_rows, drawn])]
             scores = row_dots(block.users.values[user_rows, None], candidates)
             contest = self.contest(scores[:, :1] - scores[:, 1:])
