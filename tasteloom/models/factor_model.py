@@ -81,12 +81,18 @@ class FactorModel:
 
         Both are null if the user or the movie has no factors.
         """
-        both = pairs
-        for side, table in (("user", self.users), ("movie", self.movies)):
-            both = lookup(both, table.toDF(*[f"{side}_{name}" for name in table.columns]), f"{side}_id")
         prediction = F.expr("affinity + user_bias + movie_bias") + self.mean
-        scored = both.withColumn("affinity", dot("user_vec", "movie_vec", FACTOR_SIZE))
-        return scored.select(*pairs.columns, prediction.alias("prediction"), "affinity")
+        return self._with_factors(pairs).select(*pairs.columns, prediction.alias("prediction"), "affinity")
+
+    def predict_any(self, pairs: DataFrame) -> DataFrame:
+        """Add the unclipped ``prediction``, in which an id without factors has a zero vector and bias."""
+        known = F.expr("nvl(affinity, 0) + nvl(user_bias, 0) + nvl(movie_bias, 0)")
+        return self._with_factors(pairs).select(*pairs.columns, (known + self.mean).alias("prediction"))
+
+    def _with_factors(self, pairs: DataFrame) -> DataFrame:
+        for side, table in (("user", self.users), ("movie", self.movies)):
+            pairs = lookup(pairs, table.toDF(*[f"{side}_{name}" for name in table.columns]), f"{side}_id")
+        return pairs.withColumn("affinity", dot("user_vec", "movie_vec", FACTOR_SIZE))
 
     def recommend(
         self, seen: DataFrame, k: int = LIST_LENGTH, users: DataFrame | None = None, decimals: int | None = None

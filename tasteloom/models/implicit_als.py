@@ -1,8 +1,8 @@
-"""Least squares on implicit feedback (Hu, Koren and Volinsky 2008).
+"""Least squares on implicit feedback (Hu, Koren and Volinsky 2008), by one solver at every size.
 
-MLlib solves it, but gathers all of an id's partners' vectors in one task. A popular movie of a large
-audience has too many for that, so the ids' sizes are checked first. If one is too large, the same
-equations are solved here instead, with a large id's pairs dealt to pieces whose parts add up.
+The pairs are dealt to blocks once by each side, and stay there. In each half of an iteration Spark
+sends a vector once to every block that needs it, and the blocks solve their ids' equations. An id
+with very many pairs spans several blocks, whose terms are summed before it is solved.
 """
 
 from __future__ import annotations
@@ -11,177 +11,184 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tasteloom.functions.arrays import to_lists, to_matrix
+from tasteloom.functions.arrays import to_matrix
 from tasteloom.functions.draws import DEFAULT_SEED, random_below, random_vector
-from tasteloom.functions.vectors import as_doubles
+from tasteloom.models.blocks import into_blocks
 from tasteloom.models.factor_model import FACTORS_TABLE, FactorModel
-from tasteloom.models.factor_training import with_long_ids
+from tasteloom.models.factor_training import append_log, with_long_ids
+from tasteloom.models.normal_equations import MESSAGE_COLUMNS, MESSAGE_SCHEMA, HalfStep, announced
 from tasteloom.operators.interactions import liked_pairs
 from tasteloom.operators.joins import lookup
+from tasteloom.operators.matrices import sum_arrays
 from tasteloom.operators.ordering import with_position
 from tasteloom.operators.profiling import stack
-from tasteloom.session import block_count, checkpoint, materialize
+from tasteloom.session import block_count, cached, checkpoint, scratch
 from tasteloom.sources.store import Folder, output_folder
 
 log = logging.getLogger(__name__)
 
-FEWEST_PAIRS_PER_BLOCK = 5_000
-PAIRS_PER_BLOCK = 1_000_000
-PAIRS_PER_PIECE = 100_000
-ITERATIONS_PER_CHECKPOINT = 5
-LARGEST_MLLIB_ID = 2**31 - 1
+FEWEST_PAIRS_PER_BLOCK = 25_000
+PAIRS_PER_BLOCK = 500_000
+PAIRS_PER_PART = 100_000
+# Beyond this many blocks, their shares of the Gram matrix are summed before they are sent to all.
+GRAMS_PER_BLOCK = 32
+PROGRESS_TABLE = "iterations"
+LOSS_TERMS = ("liked_error", "other_error", "penalty")
 
 
 @dataclass(frozen=True)
 class ImplicitALS:
-    """A pair's confidence is ``1 + confidence * likes``, and an id is penalised once for each of its pairs."""
+    """A liked pair's confidence is ``base_confidence + confidence * likes``, and that of any other pair is 1.
+
+    An id is penalised once for each of its pairs, or with ``penalty_per_pair`` off just once. Every
+    iteration's loss is logged, and the vectors are saved after each ``iterations_per_save``.
+    """
 
     rank: int = 64
     iterations: int = 100
+    base_confidence: float = 1.0
     confidence: float = 10.0
     penalty: float = 1.0
+    penalty_per_pair: bool = True
+    iterations_per_save: int = 4
     seed: int = DEFAULT_SEED
 
     def fit(self, ratings: DataFrame, output: Folder | None = None) -> FactorModel:
-        """Train on the likes among ``ratings`` and save the model, unless ``output`` holds it already.
-
-        The one recorded loss is the mean of ``(1 - dot product)^2`` over the liked pairs.
-        """
+        """Train on the likes among ``ratings`` and save the model, going on from whatever ``output`` holds."""
         output = output or output_folder(ratings.sparkSession)
         output.pin_settings({"learner": repr(self)})
-        saved = output.table(FACTORS_TABLE)
+        saved, progress = output.table(FACTORS_TABLE), output.table(PROGRESS_TABLE)
+
+        def notes(factors: DataFrame) -> dict:
+            sizes = factors.selectExpr("count_if(side = 'user') AS users", "count_if(side = 'movie') AS movies").first()
+            done = progress.notes() if progress.exists() else {"pairs": 0, "log": []}
+            losses = [entry["loss"] for entry in done["log"]]
+            return {"mean": 0.0, "training": {**sizes.asDict(), "training_rows": done["pairs"], "losses": losses}}
+
         if not saved.exists():
-            liked = materialize(liked_pairs(with_long_ids(ratings)))
-            vectors = self.fit_vectors(liked, {"user": "user_id", "movie": "movie_id"})
-            factors = vectors.selectExpr("side", "id", "vec", "0D AS bias")
-            saved.write(factors, lambda written: _describe(written, liked))
-        model = FactorModel.load(output)
-        log.info("%s: %s", self, model.training)
-        return model
-
-    def fit_vectors(self, pairs: DataFrame, sides: dict[str, str]) -> DataFrame:
+            liked = liked_pairs(with_long_ids(ratings))
+            vectors = self.fit_vectors(liked, {"user": "user_id", "movie": "movie_id"}, output)
+            saved.write(vectors.selectExpr("side", "id", "vec", "0D AS bias"), notes)
+        return FactorModel.load(output)
+
+    def fit_vectors(self, pairs: DataFrame, sides: dict[str, str], output: Folder | None = None) -> DataFrame:
         """``(side, id, code, vec)`` for distinct ``pairs`` with a ``weight``.
 
-        ``sides`` maps the two sides' names to their columns. Ids may be of any one type: the solvers
-        see only ``code``, which numbers each side's ids from 0 in sorted order.
+        ``sides`` maps the two sides' names to their columns. Ids may be of any one type: the solver
+        sees only ``code``, which numbers each side's ids from 0 in sorted order.
         """
-        ids = stack({side: pairs.select(F.col(key).alias("id")) for side, key in sides.items()}, "side")
-        counted = ids.groupBy("side", "id").agg(F.count("*").alias("partners"))
-        codes = materialize(with_position(counted, ["side"], ["id"]).withColumn("code", F.col("position") - 1))
-        ends, most_partners, last_code = codes.selectExpr("sum(partners)", "max(partners)", "max(code)").first()
-        if not ends:
-            return codes.selectExpr("side", "id", "code", "CAST(NULL AS ARRAY<DOUBLE>) AS vec")
-
-        coded = pairs
-        for (side, key), role in zip(sides.items(), ("user", "item")):
-            own = codes.where(F.col("side") == side)
-            coded = lookup(coded, own.selectExpr(f"id AS {key}", f"code AS {role}", f"partners AS {role}_size"), key)
-        coded = checkpoint(coded.drop(*sides.values()))
-        blocks = block_count(pairs.sparkSession, ends // 2, FEWEST_PAIRS_PER_BLOCK, PAIRS_PER_BLOCK)
-        fits_mllib = most_partners <= PAIRS_PER_BLOCK and last_code <= LARGEST_MLLIB_ID
-        # In pieces every pair carries a vector, so those blocks have to be smaller.
-        solved = self._solve_with_mllib(coded, blocks) if fits_mllib else self._solve_in_pieces(coded, 4 * blocks)
-        vectors = stack(dict(zip(sides, solved)), "side")
-        return codes.join(vectors, ["side", "code"]).select("side", "id", "code", "vec")
-
-    def _solve_with_mllib(self, coded: DataFrame, blocks: int) -> list[DataFrame]:
-        fitted = ALS(
-            rank=self.rank,
-            maxIter=self.iterations,
-            implicitPrefs=True,
-            alpha=self.confidence,
-            regParam=self.penalty,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=ITERATIONS_PER_CHECKPOINT,
-            ratingCol="weight",
-            seed=self.seed,
-        ).fit(coded)
-        columns = [F.col("id").cast("bigint").alias("code"), as_doubles("features").alias("vec")]
-        return [fitted.userFactors.select(columns), fitted.itemFactors.select(columns)]
-
-    def _solve_in_pieces(self, coded: DataFrame, blocks: int) -> list[DataFrame]:
-        start = random_vector(self.rank, -(self.rank**-0.5), self.rank**-0.5, self.seed, "code")
-        users = checkpoint(coded.selectExpr("user AS code").distinct().withColumn("vec", start))
-        for _ in range(self.iterations):
-            items = self._solve_side(coded, "item", "user", users, blocks)
-            users = self._solve_side(coded, "user", "item", items, blocks)
-        return [users, items]
-
-    def _solve_side(self, coded: DataFrame, own: str, other: str, fixed: DataFrame, blocks: int) -> DataFrame:
-        """``(code, vec)``: the best vectors of the side ``own``, given the ``fixed`` ones of the other."""
-        system = NormalEquations(_gram_matrix(fixed), self.confidence, self.penalty)
-        pieces = F.ceil(F.col(f"{own}_size") / PAIRS_PER_PIECE)
-        block = random_below(blocks, self.seed, own, random_below(pieces, self.seed, other)).cast("int")
-        rows = lookup(coded, fixed.withColumnRenamed("code", other), other).select(
-            block.alias("block"), F.col(own).alias("code"), (pieces > 1).alias("is_part"), "weight", "vec"
+        output = output or output_folder(pairs.sparkSession)
+        with scratch(pairs.sparkSession) as store:
+            coded = pairs = store(pairs)
+            ids = stack({side: pairs.select(F.col(key).alias("id")) for side, key in sides.items()}, "side")
+            counted = ids.groupBy("side", "id").agg(F.ceil(F.count("*") / PAIRS_PER_PART).alias("parts"))
+            codes = output.table("codes").write_once(lambda: with_position(counted, ["side"], ["id"]))
+            codes = codes.withColumn("code", F.col("position") - 1)
+            if codes.isEmpty():
+                return codes.selectExpr("side", "id", "code", "CAST(NULL AS ARRAY<DOUBLE>) AS vec")
+            for (side, key), role in zip(sides.items(), ("user", "item")):
+                own = codes.where(F.col("side") == side)
+                coded = lookup(coded, own.selectExpr(f"id AS {key}", f"code AS {role}", f"parts AS {role}_parts"), key)
+            solved = self._alternate(store(coded.drop(*sides.values())), output)
+        kinds = [solved.where(F.col("kind") == kind) for kind in ("vector", "settled")]
+        return codes.join(stack(dict(zip(sides, kinds)), "side"), ["side", "code"]).select("side", "id", "code", "vec")
+
+    def _alternate(self, coded: DataFrame, output: Folder) -> DataFrame:
+        """The messages after the last iteration: the users' vectors, and the items' as settled ones."""
+        coded = coded.withColumn("confidence", self.base_confidence + self.confidence * F.col("weight").cast("double"))
+        pairs, surplus, last_user, last_item, user_parts, item_parts = coded.selectExpr(
+            "count(*)", "sum(confidence - 1)", "max(user)", "max(item)", "max(user_parts)", "max(item_parts)"
+        ).first()
+        total_confidence = (last_user + 1) * (last_item + 1) + surplus
+        blocks = block_count(pairs, FEWEST_PAIRS_PER_BLOCK, PAIRS_PER_BLOCK)
+        for own, other in (("user", "item"), ("item", "user")):
+            part = random_below(F.col(f"{own}_parts"), self.seed, other)
+            coded = coded.withColumn(f"{own}_block", random_below(blocks, self.seed, own, part).cast("int"))
+
+        progress = output.table(PROGRESS_TABLE)
+        history = progress.notes()["log"] if progress.exists() else []
+        with (
+            cached(self._placed(coded, "user", "item", blocks)) as users,
+            cached(self._placed(coded, "item", "user", blocks)) as items,
+        ):
+            state = progress.read() if history else _gathered(self._start(users), None, blocks)
+            while len(history) < self.iterations:
+                numbers = range(len(history) + 1, min(len(history) + self.iterations_per_save, self.iterations) + 1)
+                state = state.where("kind IN ('vector', 'gram')")
+                for number in numbers:
+                    state = _solve(items, state, HalfStep(self.rank, number, closes=False), blocks, item_parts > 1)
+                    closing = HalfStep(self.rank, number, closes=True, settles=number == numbers[-1])
+                    state = _solve(users, state, closing, blocks, user_parts > 1)
+                state = _save(state, numbers, {"pairs": pairs, "log": history}, total_confidence, output)
+        append_log(output, history)
+        return state
+
+    def _placed(self, coded: DataFrame, own: str, other: str, blocks: int) -> DataFrame:
+        """One row per id of the side ``own``, or per part of it, with the blocks that need its vector."""
+        part = random_below(F.col(f"{own}_parts"), self.seed, other)
+        keys = [F.col(f"{own}_block").alias("block"), F.col(own).alias("code"), F.col(f"{own}_parts").alias("parts")]
+        rows = coded.groupBy(*keys, part).agg(
+            F.sort_array(F.collect_list(F.struct(F.col(other).alias("partner"), "confidence"))).alias("pairs"),
+            F.collect_set(f"{other}_block").alias("to"),
         )
-        by_block = rows.repartitionById(blocks, "block").groupBy("block")
-        found = checkpoint(by_block.applyInArrow(lambda pairs: system.of_block(pairs), system.RESULT_SCHEMA))
-        solve = F.arrow_udf(lambda summed: system.solve_all(summed), "array<double>")
-        large = _sum_per_code(found.where("is_part")).select("code", solve("vec").alias("vec"))
-        return checkpoint(found.where("NOT is_part").drop("is_part").unionByName(large))
-
-
-@dataclass(frozen=True)
-class NormalEquations:
-    """One side's equations inside a task. ``gram`` is what all pairs, liked or not, contribute."""
-
-    gram: np.ndarray
-    confidence: float
-    penalty: float
-
-    RESULT_SCHEMA = "code BIGINT, is_part BOOLEAN, vec ARRAY<DOUBLE>"
-
-    def of_block(self, pairs: pa.Table) -> pa.Table:
-        """Per id, its vector; or its terms of the equations, if the block has only a part of its pairs."""
-        pairs = pairs.sort_by("code")
-        codes, starts = np.unique(pairs["code"].to_numpy(), return_index=True)
-        is_part = pairs["is_part"].to_numpy()[starts]
-        partners = np.split(to_matrix(pairs["vec"]), starts[1:])
-        weights = np.split(pairs["weight"].to_numpy(), starts[1:])
-        all_terms = map(self._terms, partners, weights)
-        results = [terms.ravel() if part else self._solve(terms) for part, terms in zip(is_part, all_terms)]
-        return pa.table({"code": codes, "is_part": is_part, "vec": results})
-
-    def solve_all(self, summed_terms: pa.Array) -> pa.Array:
-        return to_lists(np.array([self._solve(terms.reshape(len(self.gram), -1)) for terms in to_matrix(summed_terms)]))
-
-    def _terms(self, partners: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What some liked pairs add to the matrix, and in a last column to the right-hand side."""
-        extra = self.confidence * weights
-        matrix = (partners.T * extra) @ partners + self.penalty * len(weights) * np.eye(len(self.gram))
-        return np.column_stack([matrix, (1 + extra) @ partners])
-
-    def _solve(self, terms: np.ndarray) -> np.ndarray:
-        return np.linalg.solve(self.gram + terms[:, :-1], terms[:, -1])
-
-
-def _gram_matrix(vectors: DataFrame) -> np.ndarray:
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = to_matrix(batch["vec"])
-            yield pa.record_batch({"code": np.arange(matrix.shape[1]), "vec": to_lists(matrix.T @ matrix)})
-
-    matrix_rows = _sum_per_code(vectors.mapInArrow(of_batches, "code BIGINT, vec ARRAY<DOUBLE>"))
-    return np.array([row.vec for row in sorted(matrix_rows.collect())])
-
-
-def _sum_per_code(parts: DataFrame) -> DataFrame:
-    """Element-wise sums of arrays that are too long for one aggregate per element."""
-    elements = parts.select("code", F.posexplode("vec")).groupBy("code", "pos").agg(F.sum("col").alias("total"))
-    return elements.groupBy("code").agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS vec"))
-
-
-def _describe(factors: DataFrame, liked: DataFrame) -> dict:
-    """The notes of a saved model: its sizes and its training loss."""
-    sizes = factors.selectExpr("count_if(side = 'user') AS users", "count_if(side = 'movie') AS movies").first()
-    scored = FactorModel.from_factors(factors).predict(liked)
-    rows, loss = scored.selectExpr("count(*)", "avg(pow(1 - affinity, 2))").first()
-    return {"mean": 0.0, "training": {**sizes.asDict(), "training_rows": rows, "losses": [loss] if rows else []}}
+        share = F.size("pairs") if self.penalty_per_pair else 1 / F.col("parts")
+        lists = ["pairs.partner AS partners", "pairs.confidence AS confidences", "IF(parts = 1, to, NULL) AS to"]
+        ridged = rows.withColumn("ridge", float(self.penalty) * share)
+        return into_blocks(ridged.selectExpr("block", "code", "parts", "ridge", *lists), blocks)
+
+    def _start(self, users: DataFrame) -> DataFrame:
+        def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from announced(batch["code"], to_matrix(batch["vec"]), batch["to"]).to_batches()
+
+        drawn = random_vector(self.rank, -(self.rank**-0.5), self.rank**-0.5, self.seed, "code")
+        return users.select("code", "to").distinct().withColumn("vec", drawn).mapInArrow(announce, MESSAGE_SCHEMA)
+
+
+def _solve(placed: DataFrame, state: DataFrame, step: HalfStep, blocks: int, has_parts: bool) -> DataFrame:
+    """Deliver the messages in ``state`` to the blocks of one side, and return what those send in turn."""
+    copies = F.expr(f"posexplode(coalesce(to, sequence(0, {blocks - 1}))) AS (copy, block)")
+    delivered = state.select(copies, "kind", "code", "vec", F.expr("IF(kind = 'loss', to, NULL) AS to"))
+    both = placed.groupBy("block").cogroup(delivered.repartitionById(blocks, "block").groupBy("block"))
+    sent = both.applyInArrow(lambda ids, received: step.of_block(ids, received), MESSAGE_SCHEMA)
+    return _gathered(sent, step if has_parts else None, blocks)
+
+
+def _gathered(sent: DataFrame, step_of_parts: HalfStep | None, blocks: int) -> DataFrame:
+    """Add up what spans blocks: the parts of large ids, which are then solved, and very many Gram matrices."""
+    if step_of_parts:
+        sent = checkpoint(sent)
+        summed = sum_arrays(sent.where("kind = 'part'"), "code")
+        sent = sent.where("kind <> 'part'").union(summed.mapInArrow(step_of_parts.of_summed_parts, MESSAGE_SCHEMA))
+    if blocks > GRAMS_PER_BLOCK:
+        sent = checkpoint(sent)
+        gram = sum_arrays(sent.where("kind = 'gram'"), "code").selectExpr("'gram' AS kind", "*", "NULL AS to")
+        sent = sent.where("kind <> 'gram'").union(gram.select(MESSAGE_COLUMNS))
+    return sent
+
+
+def _save(state: DataFrame, numbers: range, notes: dict, total_confidence: float, output: Folder) -> DataFrame:
+    """Write the messages after the iterations ``numbers``, whose losses are added to the log in ``notes``."""
+    reported = Observation()
+    sums = [
+        F.expr(f"sum(IF(kind = 'loss' AND code = {number}, vec[{at}], 0D)) AS {term}_{number}")
+        for number in numbers
+        for at, term in enumerate(LOSS_TERMS)
+    ]
+
+    def with_losses(_: DataFrame) -> dict:
+        summed = reported.get
+        for number in numbers:
+            terms = {term: summed[f"{term}_{number}"] for term in LOSS_TERMS}
+            loss = sum(terms.values()) / total_confidence
+            notes["log"].append({**terms, "total_confidence": total_confidence, "loss": loss})
+            log.info("ImplicitALS: iteration %d, loss %.6g", number, loss)
+        return notes
+
+    written = output.table(PROGRESS_TABLE).write(state.observe(reported, *sums), with_losses)
+    append_log(output, notes["log"], len(notes["log"]) - len(numbers))
+    return written

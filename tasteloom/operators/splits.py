@@ -61,6 +61,17 @@ def with_holdout(rows: DataFrame, size: int | float = HOLDOUT_ROWS, seed: int =
     return rows.withColumn("held_out", own <= F.struct(F.lit(last.draw).alias("draw"), F.lit(last.key).alias("key")))
 
 
+def with_latest_held_out(ratings: DataFrame, one_in: int = 5) -> DataFrame:
+    """Add ``held_out``, true for all ratings of the latest of every ``one_in`` movies that a user rated.
+
+    Movies go by the pair's last time, of which a null is the earliest, and then by id.
+    """
+    pairs = ratings.groupBy(PAIR).agg(F.max("rated_at").alias("last_rated"))
+    placed = with_position(pairs, ["user_id"], ["last_rated", "movie_id"])
+    counted = lookup(placed, pairs.groupBy("user_id").agg(F.count("*").alias("movies")), "user_id")
+    return lookup(ratings, counted.selectExpr(*PAIR, f"position > movies - movies DIV {one_in} AS held_out"), PAIR)
+
+
 def latest_likes(ratings: DataFrame) -> DataFrame:
     """The pair of each user's most recent like, for users who like at least two movies.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tasteloom.models.factor_model import FactorModel
 from tasteloom.models.factor_training import FactorLearner, read_losses
 from tasteloom.models.gradient_factors import BPR, WARP, BiasedFullBatch, BiasedSGD
-from tasteloom.models.implicit_als import ImplicitALS
+from tasteloom.models.implicit_als import LOSS_TERMS, ImplicitALS
 from tasteloom.models.scalar_als import ScalarALS
 from tasteloom.operators.interactions import PAIR, liked_pairs, likes
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.pooling import one_row_per_element, replay_counts
 from tasteloom.operators.profiling import stack
-from tasteloom.operators.splits import latest_likes
+from tasteloom.operators.splits import latest_likes, with_latest_held_out
 from tasteloom.plans.inputs import stored_factor_model
 from tasteloom.session import in_parallel, materialize
 from tasteloom.sources.store import Folder, output_folder
@@ -33,6 +33,11 @@ LEARNERS: Learners = {
     "warp": WARP(),
     "implicit_als": ImplicitALS(),
 }
+# A pair's confidence is its number of likes, and every vector is penalised alike.
+COUNTING_ALS = ImplicitALS(base_confidence=0, confidence=1, penalty=0.01, penalty_per_pair=False, iterations_per_save=1)
+RATES_AND_PENALTIES = ((0.001, 0.00001), (0.001, 0.01), (0.01, 0.00001), (0.01, 0.01))
+SEARCH_SCHEMA = """setting INT, rate DOUBLE, penalty DOUBLE, train_rows BIGINT, test_rows BIGINT,
+                   baseline_mse DOUBLE, train_mse DOUBLE, test_mse DOUBLE, chosen BOOLEAN"""
 
 
 def for_each_model(learners: Learners, output: Folder, rows_of: Callable[[Learner, Folder], DataFrame]) -> DataFrame:
@@ -87,7 +92,7 @@ def song_als_factors(
 
     def fit() -> DataFrame:
         replays = replay_counts(read_table(spark, data_dir, "plays"), "song_id").withColumnRenamed("times", "weight")
-        return learner.fit_vectors(materialize(replays), {"member": "msno", "song": "token"})
+        return learner.fit_vectors(replays, {"member": "msno", "song": "token"}, folder)
 
     folder = output_folder(spark, output)
     folder.pin_settings({"learner": repr(learner)})
@@ -107,6 +112,55 @@ def training_loss_curves(
     return for_each_model(by_epoch, output_folder(spark, output), curve)
 
 
+def implicit_als_loss_curve(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: ImplicitALS = COUNTING_ALS
+) -> DataFrame:
+    """The whole loss of implicit-feedback least squares after every iteration, unliked pairs included."""
+    folder = output_folder(spark, output)
+    learner.fit(read_table(spark, data_dir, "ratings"), folder)
+    curve = read_losses(folder, [*LOSS_TERMS, "total_confidence", "loss"]).withColumnRenamed("epoch", "round")
+    return curve.withColumn("total_confidence", F.col("total_confidence").cast("bigint"))
+
+
+def sgd_settings_search(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    learner: BiasedSGD = BiasedSGD(),
+    rates_and_penalties: Sequence[tuple[float, float]] = RATES_AND_PENALTIES,
+) -> DataFrame:
+    """Choose the biased model's rate and penalty by its error on each user's latest ratings, and save the winner.
+
+    The winner is refitted on all ratings, in the folder ``model``. A tie goes to the later setting.
+    """
+    ratings, folder = read_table(spark, data_dir, "ratings"), output_folder(spark, output)
+    split = folder.table("split").write_once(lambda: with_latest_held_out(ratings))
+    train, test = (split.where(side).drop("held_out") for side in ("NOT held_out", "held_out"))
+    candidates = {
+        number: replace(learner, learning_rate=float(rate), penalty=float(penalty))
+        for number, (rate, penalty) in enumerate(rates_and_penalties, start=1)
+    }
+
+    def errors_of(number: int) -> tuple:
+        own, miss = folder / f"setting-{number}", "avg(pow(prediction - rating, 2))"
+        model = candidates[number].fit(train, own)
+
+        def measure(predicted: DataFrame) -> dict:
+            train_rows, train_mse = model.predict_any(train).selectExpr("count(*)", miss).first()
+            of_the_mean = f"avg(pow({model.mean}D - rating, 2))"
+            test_rows, baseline_mse, test_mse = predicted.selectExpr("count(*)", of_the_mean, miss).first()
+            return {"errors": [train_rows, test_rows, baseline_mse, train_mse, test_mse]}
+
+        if not (predictions := own.table("predictions")).exists():
+            predictions.write(model.predict_any(test), measure)
+        return number, candidates[number].learning_rate, candidates[number].penalty, *predictions.notes()["errors"]
+
+    report = in_parallel(spark, errors_of, candidates)
+    winner = min(reversed(report), key=lambda row: row[-1] or 0.0)[0]
+    candidates[winner].fit(ratings, folder / "model")
+    return spark.createDataFrame([(*row, row[0] == winner) for row in report], SEARCH_SCHEMA)
+
+
 def scalar_als_warm_start(
     spark: SparkSession, data_dir: str, output: str | None = None, learner: ScalarALS = ScalarALS()
 ) -> DataFrame:
