@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteloom.models.baseline import CategoryMeans
 from tasteloom.models.ranker import Ranker, StackedRanker
+from tasteloom.models.ranking_losses import LOSSES
 from tasteloom.models.taste import ArtistTaste, SongTaste
 from tasteloom.models.validation import Learner, cross_validate, explain_holdout, feature_importance
 from tasteloom.operators.features import FEATURES
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.metrics import SCORE_DECIMALS, auc_per_group, fold_report
 from tasteloom.operators.ordering import with_position
-from tasteloom.operators.quality import fill_missing
+from tasteloom.operators.profiling import stack
+from tasteloom.operators.quality import as_categories, fill_missing
 from tasteloom.operators.splits import FOLDS, ROWS_PER_MEMBER, with_group_folds, with_row_folds
 from tasteloom.plans.embeddings import stored_artist_taste, stored_song_taste
 from tasteloom.plans.inputs import capped_features, music_sources, plays_with_artists, stored_ranker
@@ -40,6 +44,28 @@ def ranker_cross_validation(
     return _cross_validated(ranker, capped_features(spark, data_dir), output)
 
 
+def ranking_loss_comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None, ranker: Ranker = Ranker(), folds: int = FOLDS
+) -> DataFrame:
+    """Cross-validate the ranker under a pointwise, a pairwise and a listwise loss on the same folds, and rank those."""
+    folder = output_folder(spark, output)
+    rows = folder.table("folds").write_once(lambda: with_group_folds(capped_features(spark, data_dir), folds=folds))
+
+    def report(loss: str) -> DataFrame:
+        learner = replace(ranker, booster=replace(ranker.booster, loss=loss))
+        return cross_validate(rows, learner, folder / loss, folds, ROWS_PER_MEMBER).where("split <> 'avg'")
+
+    losses = stack({loss: report(loss) for loss in LOSSES}, "loss").groupBy("loss").agg(
+        F.sum("test_rows").alias("test_rows"),
+        F.sum("members").alias("members"),
+        F.avg("auc_per_query").alias("auc_per_query"),
+        F.min("auc_per_query").alias("min_auc"),
+        F.max("auc_per_query").alias("max_auc"),
+    )
+    ranked = with_position(losses, [], [-F.col("auc_per_query"), "loss"], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
 def song_embedding_cross_validation(
     spark: SparkSession, data_dir: str, output: str | None = None, learner: SongTaste = SongTaste()
 ) -> DataFrame:
@@ -126,6 +152,25 @@ def stored_ranker_feature_importance(spark: SparkSession, data_dir: str) -> Data
     return feature_importance(wide.unpivot([], FEATURES, "feature", "shap_value"))
 
 
+def stored_ranker_feature_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Show which way each feature acts: its mean and extreme Shapley values for every value that it takes.
+
+    Every row's features are written beside their Shapley values first.
+    """
+    parts = stored_ranker(spark, data_dir).explanation(FEATURES)
+    rows = music_sources(spark, data_dir).feature_table().withColumn("parts", parts)
+    beside = rows.selectExpr("row_id", *FEATURES, *[f"parts[{at}] AS shap_{name}" for at, name in enumerate(FEATURES)])
+    written = output_folder(spark, output).table("explained_features").write(beside)
+    triples = ", ".join(f"'{name}', {name}, shap_{name}" for name in FEATURES)
+    one_per_feature = f"stack({len(FEATURES)}, {triples}) AS (feature, feature_value, shap)"
+    return as_categories(written, FEATURES).selectExpr(one_per_feature).groupBy("feature", "feature_value").agg(
+        F.count("*").alias("plays"),
+        F.avg("shap").alias("mean_shap"),
+        F.min("shap").alias("min_shap"),
+        F.max("shap").alias("max_shap"),
+    )
+
+
 def member_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's ROC AUC under the stored artist embeddings, over all their plays."""
     scored = stored_artist_taste(spark, data_dir).transform(plays_with_artists(spark, data_dir))

@@ -17,6 +17,6 @@ QUICK_FACTORS = {
     "warp": WARP(rank=4, max_epochs=2),
     "implicit_als": ImplicitALS(rank=4, iterations=2),
 }
-QUICK_RANKER = Ranker(Booster(trees=8, depth=2, learning_rate=0.3, trees_per_wave=4, feature_share=1.0))
+QUICK_RANKER = Ranker(Booster(trees=8, depth=2, learning_rate=0.3))
 QUICK_TASTE = SongTaste(Word2Vec(size=4, epochs=1))
 QUICK_ARTIST_TASTE = ArtistTaste(Word2Vec(size=4, min_count=2, skip_gram=True, epochs=1))
