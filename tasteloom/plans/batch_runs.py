@@ -38,7 +38,7 @@ def movie_batch_run(
     """
     folder = output_folder(spark, output)
     if not folder.table("movies").exists():
-        lines = delivered_lines(spark, data_dir)
+        lines = delivered_lines(spark, data_dir, formats.RATINGS.file_name, formats.MOVIES.file_name)
         folder.table("ratings").write_once(lambda: formats.RATINGS.read(lines, folder))
         folder.table("movies").write(latest_per_key(formats.MOVIES.read(lines, folder), ["movie_id"]))
     ratings, movies = folder.table("ratings").read(), folder.table("movies").read()

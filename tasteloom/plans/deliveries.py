@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,50 +17,62 @@ from tasteloom.sources.lines import delivered_lines
 from tasteloom.sources.store import output_folder
 
 
+def _read(file_format: formats.FileFormat, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    return file_format.read(delivered_lines(spark, data_dir, file_format.file_name), output_folder(spark, output))
+
+
 def read_ratings_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Star ratings from headerless ``::`` files. The time field is dropped unchecked."""
-    return formats.RATINGS.read(delivered_lines(spark, data_dir), output_folder(spark, output))
+    return _read(formats.RATINGS, spark, data_dir, output)
 
 
 def read_movies_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Titles and genres from Latin-1 ``::`` files, with accents, quotes and single colons intact."""
-    return formats.MOVIES.read(delivered_lines(spark, data_dir), output_folder(spark, output))
+    return _read(formats.MOVIES, spark, data_dir, output)
 
 
 def read_members_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Members from CSV files. An impossible date becomes null and does not cost the line."""
-    return formats.MEMBERS.read(delivered_lines(spark, data_dir), output_folder(spark, output))
+    return _read(formats.MEMBERS, spark, data_dir, output)
 
 
 def read_songs_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Songs from CSV files. Codes that look like numbers stay text."""
-    return formats.SONGS.read(delivered_lines(spark, data_dir), output_folder(spark, output))
+    return _read(formats.SONGS, spark, data_dir, output)
 
 
 def read_song_extra_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Song titles and unchecked recording codes from CSV files."""
-    return formats.SONG_EXTRA.read(delivered_lines(spark, data_dir), output_folder(spark, output))
+    return _read(formats.SONG_EXTRA, spark, data_dir, output)
 
 
 def read_plays_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The labelled listening log from CSV files; ``line_id`` gives its order."""
-    return formats.PLAYS.read(delivered_lines(spark, data_dir), output_folder(spark, output))
+    return _read(formats.PLAYS, spark, data_dir, output)
 
 
 def read_country_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One name per two-letter country code, from the latest line that has the code."""
-    countries = formats.COUNTRIES.read(delivered_lines(spark, data_dir), output_folder(spark, output))
+    countries = _read(formats.COUNTRIES, spark, data_dir, output)
     return latest_per_key(countries.select("alpha2", "country", "line_id"), ["alpha2"])
 
 
 def restore_typed_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every cell of the exported CSV files, typed as its delivery's companion file says."""
-    return TypedExport().cells(delivered_lines(spark, data_dir), output_folder(spark, output))
+    export = TypedExport()
+    return export.cells(delivered_lines(spark, data_dir, *astuple(export)), output_folder(spark, output))
+
+
+def restore_export_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each delivery's export as a typed wide table, and describe its columns as they read back."""
+    export = TypedExport()
+    return export.write_tables(delivered_lines(spark, data_dir, *astuple(export)), output_folder(spark, output))
 
 
 def delivery_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected lines per delivered file, to spot a broken delivery before loading it."""
-    checked = formats.validate(delivered_lines(spark, data_dir), formats.ALL_FORMATS)
+    lines = delivered_lines(spark, data_dir, *[kind.file_name for kind in formats.ALL_FORMATS])
+    checked = formats.validate(lines, formats.ALL_FORMATS)
     return checked.groupBy("delivery_id", "file_name").agg(
         F.expr("count_if(is_data) AS data_lines"),
         F.expr("count_if(is_data) - count(reason) AS accepted"),

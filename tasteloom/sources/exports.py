@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tasteloom.functions.parsing import null_if_missing, parse_double, parse_integer
 from tasteloom.operators.joins import lookup
+from tasteloom.session import in_parallel
 from tasteloom.sources.formats import SPLIT_FAULT, quarantine, split_csv, with_fields
 from tasteloom.sources.store import Folder
 
@@ -16,6 +19,10 @@ from tasteloom.sources.store import Folder
 INTEGER_RANGES = {"uint8": (0, 2**8 - 1), "int32": (-(2**31), 2**31 - 1), "int64": (-(2**63), 2**63 - 1)}
 FLOAT_TYPE = "float64"
 UNLISTED_TYPE = "object"
+SQL_TYPES = {"uint8": "INT", "int32": "INT", "int64": "BIGINT", FLOAT_TYPE: "DOUBLE"}
+
+DESCRIPTION_SCHEMA = """delivery_id BIGINT, position INT, column_name STRING, column_type STRING, row_count BIGINT,
+                        filled BIGINT, distinct_values BIGINT, min_value DOUBLE, max_value DOUBLE"""
 
 
 def typed_value(text: Column, dtype: str) -> Column:
@@ -59,6 +66,9 @@ class TypedExport:
 
         Lines that are ignored are set aside under ``output``, if given.
         """
+        return self._cells(lines, output).drop("text")
+
+    def _cells(self, lines: DataFrame, output: Folder | None) -> DataFrame:
         checked = self._checked(lines)
         if output:
             companion = self._split(lines, self.types_file).withColumn("reason", _reason(F.lit(2)))
@@ -76,19 +86,34 @@ class TypedExport:
             "float_value": F.when(dtype == FLOAT_TYPE, typed_value(text, FLOAT_TYPE)),
         }
         valid = F.expr("text IS NULL OR text_value IS NOT NULL OR int_value IS NOT NULL OR float_value IS NOT NULL")
-        return cells.withColumns(values).withColumn("valid", valid).drop("text")
-
-    def table(self, lines: DataFrame, delivery_id: int) -> DataFrame:
-        """One delivery's export as a table with its own columns. A cell that does not fit is null."""
-        delivery = lines.where(F.col("delivery_id") == delivery_id)
-        found = self.layouts(delivery).first()
-        if found is None:
-            raise ValueError(f"delivery {delivery_id} has no readable header in {self.data_file}")
-        columns = [
-            typed_value(null_if_missing(F.get("fields", position - 1)), dtype).alias(name)
-            for position, name, dtype in found.layout
-        ]
-        return self._checked(delivery).where("line_no <> 1 AND reason IS NULL").select(*columns)
+        return cells.withColumns(values).withColumn("valid", valid)
+
+    def write_tables(self, lines: DataFrame, output: Folder) -> DataFrame:
+        """Write the table ``exports/DELIVERY_ID`` for each delivery with rows, and describe each column as read back.
+
+        A cell that does not fit its type is null, and is set aside too. A column whose name is empty, odd or
+        taken is stored as ``column_POSITION``. Only one row per column of a delivery is ever collected.
+        """
+        cells = self._cells(lines, output)
+        misfits = cells.where("NOT valid").select("line_id", "delivery_id", "position", "column_name", "dtype", "text")
+        (output / "quarantine").table("unfitting_cells").write(misfits)
+        sound = self._checked(lines).where("line_no <> 1 AND reason IS NULL").select("line_id", "fields", "delivery_id")
+        staged = output.table("export_lines").write(sound, partition_by="delivery_id")
+
+        def write(delivery: Row) -> list[tuple]:
+            names = _stored_names([name for _, name, _ in delivery.layout])
+            columns = [
+                typed_value(null_if_missing(F.get("fields", position - 1)), dtype).cast(SQL_TYPES.get(dtype, "STRING"))
+                for position, _, dtype in delivery.layout
+            ]
+            wide = staged.where(F.col("delivery_id") == delivery.delivery_id).select("line_id", *columns)
+            table = (output / "exports").table(str(delivery.delivery_id))
+            measures = _described(table.write(wide.toDF("line_id", *names), check_types=True).drop("line_id"))
+            return [(delivery.delivery_id, at, name, *found) for (at, name, _), found in zip(delivery.layout, measures)]
+
+        deliveries = self.layouts(lines).join(staged.select("delivery_id").distinct(), "delivery_id").collect()
+        described = [row for rows in in_parallel(output.spark, write, deliveries) for row in rows]
+        return output.spark.createDataFrame(described, DESCRIPTION_SCHEMA)
 
     def _checked(self, lines: DataFrame) -> DataFrame:
         laid_out = lookup(self._split(lines, self.data_file), self.layouts(lines), "delivery_id")
@@ -99,6 +124,25 @@ class TypedExport:
         return with_fields(lines.where(F.col("file_name") == file_name), split_csv(F.col("content")))
 
 
+def _stored_names(header: list[str]) -> list[str]:
+    uses = Counter(name.lower() for name in [*header, "line_id"])
+    is_plain = re.compile(r"(?!column_\d+$)\w+", re.ASCII | re.IGNORECASE).fullmatch
+    return [name if is_plain(name) and uses[name.lower()] == 1 else f"column_{at}" for at, name in enumerate(header, 1)]
+
+
+def _described(table: DataFrame) -> list[tuple]:
+    """Per column, in order: its type, rows, filled cells, distinct values and, for numbers, extremes."""
+    cells = []
+    for name, kind in table.dtypes:
+        # Adding 0 makes one value of the two zeros.
+        value, number = (f"`{name}`", "NULL") if kind == "string" else (f"`{name}` + 0", f"`{name}`")
+        cells.append(f"struct(string({value}) AS value, double({number}) AS number)")
+    counted = table.selectExpr(f"posexplode(array({', '.join(cells)}))").groupBy("pos", "col").count()
+    measures = ["sum(count)", "sum(IF(col.value IS NULL, 0, count))", "count(col.value)"]
+    found = counted.groupBy("pos").agg(*map(F.expr, measures), F.min("col.number"), F.max("col.number")).collect()
+    return [(kind.upper(), *row[1:]) for (_, kind), row in zip(table.dtypes, sorted(found))]
+
+
 def _reason(expected_fields: Column) -> Column:
     miscounted = F.when(F.size("fields") != expected_fields, "wrong_field_count")
     return F.coalesce(F.expr(SPLIT_FAULT), F.when(expected_fields.isNull(), "no_header"), miscounted)

@@ -2,38 +2,51 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteloom.operators.joins import lookup
-from tasteloom.operators.ordering import dense_codes, with_running_total
+from tasteloom.operators.ordering import with_position, with_running_total
 from tasteloom.session import materialize
 from tasteloom.sources.store import Folder
 from tasteloom.sources.tables import read_table
 
+# A line's id holds its number in the low bits. That leaves room for delivery numbers such as 20240131.
+LINE_BITS = 36
+FOLDER = "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS folder"
+
 
-def delivered_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines at ``location``: its ``file_lines`` table if it has one, or else its text files."""
+def delivered_lines(spark: SparkSession, location: str, *file_names: str, lasting_ids: bool = False) -> DataFrame:
+    """The lines at ``location``: its ``file_lines`` table if it has one, or else as ``read_folder`` gives them."""
     if Folder(spark, str(location)).holds("file_lines.parquet"):
         return read_table(spark, location, "file_lines")
-    return read_folder(spark, location)
+    return read_folder(spark, location, *file_names, lasting_ids=lasting_ids)
+
 
+def read_folder(spark: SparkSession, folder: str, *file_names: str, lasting_ids: bool = False) -> DataFrame:
+    """The lines of the files under ``folder`` as in the ``file_lines`` table. With names, no other file is opened.
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``, with the columns of the ``file_lines`` table.
+    Each folder that holds files is a delivery, and the digits in its name, as in ``delivery_10`` or
+    ``2024-01-31``, are its number. A line's id is made of that and its line number, so among files of
+    one name it is unique, grows with arrival, and does not depend on what else is read.
 
-    Each folder that holds files is one delivery. Deliveries and lines are numbered from 1 in the
-    order of their paths. So keep all deliveries together and name them to sort by arrival; then a
-    line keeps its number from run to run. Bytes are unchanged, and many tasks share a large file.
+    If the names give no distinct numbers, deliveries are numbered in the order of their paths. Such ids
+    hold for one run only, so ``lasting_ids`` refuses them. Bytes are unchanged, and many tasks share a large file.
     """
-    text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
-    text = text.where(~F.col("_metadata.file_name").endswith(".parquet"))
+    names = ",".join(re.sub(r"([*?\[\]{},\\])", r"\\\1", name) for name in file_names) or "*"
+    is_text = ~F.col("_metadata.file_name").endswith(".parquet")
+    listing = spark.read.format("binaryFile").load(str(folder), recursiveFileLookup=True).where(is_text)
+    deliveries = _numbered(listing.selectExpr(FOLDER).distinct(), lasting_ids)
+
+    text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}")
     raw = F.col("value").cast("binary")
     without_return = raw.substr(F.lit(1), F.length(raw) - F.col("value").endswith("\r").cast("int"))
     lines = materialize(
-        text.select(
-            F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"),
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        text.where(is_text).select(
+            F.expr(FOLDER),
+            F.expr(_decoded("_metadata.file_name")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
             without_return.alias("content"),
@@ -41,18 +54,25 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     # Within one split of a file the serials are consecutive, so only the splits need numbering.
-    split_key = ["folder", "file_name", "split"]
-    splits = materialize(lines.groupBy(split_key).agg(F.min("serial").alias("first"), F.count("*").alias("size")))
-    numbered = with_running_total(splits, [], split_key, F.col("size"), "end", stored=True)
-    numbered = numbered.withColumn("start", F.col("end") - F.col("size"))
-    files = numbered.groupBy("folder", "file_name").agg(F.min("start").alias("file_start"))
-    offsets = numbered.join(files, ["folder", "file_name"]).join(dense_codes(splits, "folder"), "folder")
-
-    line_id = F.col("start") + F.col("serial") - F.col("first") + 1
-    return lookup(lines, offsets, split_key).select(
-        line_id.alias("line_id"),
-        (F.col("code") + 1).alias("delivery_id"),
-        "file_name",
-        (line_id - F.col("file_start")).alias("line_no"),
-        "content",
-    )
+    file_key = ["folder", "file_name"]
+    splits = lines.groupBy(*file_key, "split").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+    offsets = with_running_total(splits, file_key, ["split"], F.col("size"), "end").join(deliveries, "folder")
+    line_no = F.col("end") - F.col("size") + F.col("serial") - F.col("first") + 1
+    line_id = F.shiftleft("delivery_id", LINE_BITS) + line_no
+    numbered = lookup(lines, offsets, [*file_key, "split"])
+    return numbered.select(line_id.alias("line_id"), "delivery_id", "file_name", line_no.alias("line_no"), "content")
+
+
+def _numbered(folders: DataFrame, lasting_ids: bool) -> DataFrame:
+    name = _decoded("substring_index(folder, '/', -1)")
+    number = F.regexp_replace(F.expr(name), "[^0-9]", "").try_cast("bigint")
+    named = materialize(folders.withColumn("delivery_id", F.when(number < 1 << 63 - LINE_BITS, number)))
+    if named.selectExpr("count(*) = count(DISTINCT delivery_id)").first()[0]:
+        return named
+    if lasting_ids:
+        raise ValueError("to be merged, each delivery needs its own number of up to 8 digits in its folder's name")
+    return with_position(named.select("folder"), [], ["folder"], "delivery_id", stored=True)
+
+
+def _decoded(path_part: str) -> str:
+    return f"url_decode(replace({path_part}, '+', '%2B'))"

@@ -6,11 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tasteloom.plans.deliveries import read_members_files, restore_typed_export
+from tasteloom.plans.deliveries import read_country_files, read_members_files, restore_export_tables, restore_typed_export
 from tasteloom.session import shared_folder
 from tasteloom.sources import formats
-from tasteloom.sources.exports import TypedExport
-from tasteloom.sources.lines import delivered_lines, read_folder
+from tasteloom.sources.lines import LINE_BITS, delivered_lines, read_folder
 from tasteloom.sources.tables import SchemaError, check_tables
 from tests import tables
 from tests.frames import tuples
@@ -23,7 +22,25 @@ def test_a_folder_read_in_many_splits_equals_the_table_of_its_lines(spark, tmp_p
     folder = tables.write_files(tmp_path, deliveries, line_end)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "1"}):
         found = tuples(read_folder(spark, folder))
-    assert found == tables.file_lines(deliveries)
+    assert found == sorted(((line[1] << LINE_BITS) + line[3], *line[1:]) for line in tables.file_lines(deliveries))
+
+
+def test_a_reader_opens_no_other_file(spark, tmp_path):
+    folder = tables.write_files(tmp_path, tables.odd_deliveries())
+    # Hadoop refuses to read a file beside this deliberately wrong checksum.
+    (tmp_path / "day-1" / ".train.csv.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    assert tuples(read_country_files(spark, folder).drop("line_id")) == [("NA", "Newland"), ("us", "NA")]
+    with pytest.raises(Exception, match="train.csv"):
+        read_folder(spark, folder)
+
+
+def test_deliveries_without_numbers_can_be_read_but_give_no_lasting_ids(spark, tmp_path):
+    for name in ("monday", "friday"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "notes.txt").write_text(name)
+    assert tuples(read_folder(spark, tmp_path).select("delivery_id", "content")) == [(1, b"friday"), (2, b"monday")]
+    with pytest.raises(ValueError, match="its own number"):
+        read_folder(spark, tmp_path, lasting_ids=True)
 
 
 def test_titles_keep_accents_quotes_and_colons(spark, odd_dir):
@@ -40,11 +57,24 @@ def test_rejected_lines_are_quarantined_with_their_bytes_and_a_reason(spark, tmp
     assert accepted.count() == 4
 
 
-def test_an_export_is_restored_as_a_table_with_its_listed_types(spark, odd_dir):
-    restored = TypedExport().table(delivered_lines(spark, odd_dir), delivery_id=1)
-    assert [sql_type for _, sql_type in restored.dtypes] == ["bigint", "string", "double", "bigint", "string"]
+def test_each_export_is_restored_as_a_table_with_its_listed_types(spark, tmp_path, output):
+    clashing = {"export.csv": [b"a,A,,line_id,n", b"07,1,x,y,07", b"7,1,,y,7"], "export_dtypes.csv": [b"h", b"n,int64"]}
+    folder = tables.write_tables(tmp_path / "in", file_lines=tables.file_lines([*tables.odd_deliveries(), clashing]))
+    described = tuples(restore_export_tables(spark, folder, output.path))
+    restored = (output / "exports").table("1").read().drop("line_id")
+    assert [sql_type for _, sql_type in restored.dtypes] == ["int", "string", "double", "int", "string"]
     assert restored.columns == ["age", "code", "ratio", "size", "NA"]
     assert tuples(restored) == [(None,) * 5, (None, "a", None, None, None), (255, "007", 0.001, -(2**31), "x")]
+    assert described[0] == (1, 1, "age", "INT", 3, 1, 1, 255, 255) and described[5:] == [
+        (2, 1, "age", "STRING", 2, 1, 1, None, None),
+        (3, 1, "a", "STRING", 2, 2, 2, None, None),
+        (3, 2, "A", "STRING", 2, 2, 1, None, None),
+        (3, 3, "", "STRING", 2, 1, 1, None, None),
+        (3, 4, "line_id", "STRING", 2, 2, 1, None, None),
+        (3, 5, "n", "BIGINT", 2, 2, 1, 7, 7),
+    ]
+    misfits = (output / "quarantine").table("unfitting_cells").read()
+    assert {row.text for row in misfits.collect()} == {"256", "1e999", "2147483648", "-1", "1.5x", "+1"}
 
 
 def test_ignored_export_lines_are_quarantined(spark, odd_dir, output):
