@@ -14,9 +14,10 @@ from tasteloom.operators.quality import fill_missing
 from tasteloom.operators.splits import ROWS_PER_MEMBER
 from tasteloom.plans.inputs import music_sources, stored_ranker, stored_vectors
 from tasteloom.sources.formats import PLAYS
+from tasteloom.sources.keyed import UpsertTable
 from tasteloom.sources.store import output_folder
 from tasteloom.sources.tables import SCHEMAS, TOKEN_SIZES, stream_table
-from tasteloom.streaming.sinks import UpsertTable, append_or_quarantine, upsert_batches
+from tasteloom.streaming.sinks import append_or_quarantine, upsert_batches
 
 
 def stream_play_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,9 +11,10 @@ from tasteloom.models.gradient_factors import BiasedSGD
 from tasteloom.operators.interactions import PAIR, likes
 from tasteloom.plans.inputs import stored_factor_model
 from tasteloom.session import cached
+from tasteloom.sources.keyed import UpsertTable
 from tasteloom.sources.store import output_folder
 from tasteloom.sources.tables import stream_table
-from tasteloom.streaming.sinks import UpsertTable, drain, upsert_aggregates, upsert_batches
+from tasteloom.streaming.sinks import drain, upsert_aggregates, upsert_batches
 
 SECONDS_PER_DAY = 86_400
 

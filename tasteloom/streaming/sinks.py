@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from tasteloom.operators.merging import latest_per_key
-from tasteloom.session import prefer_settings
-from tasteloom.sources.store import Folder, Table
+from tasteloom.session import preferring
+from tasteloom.sources.keyed import UpsertTable
+from tasteloom.sources.store import Folder
 
-BATCHES_PER_COMPACTION = 16
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,51 +20,6 @@ STATE_ON_DISK = {
 }
 
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """A table with one row per key, to which a micro-batch writes only the rows that it changed.
-
-    A batch is one version. Readers take each key's row from the newest version that has it, and
-    every so often a version holds all rows, so that they never have to read many.
-    """
-
-    table: Table
-    keys: Sequence[str]
-    schema: StructType | str
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its rows of key columns."""
-        return self._merged([self.table.read(version) for version in self._live_versions()], matching)
-
-    def notes(self) -> dict:
-        """What was recorded with the last batch; empty before the first."""
-        return self.table.notes() if self.table.exists() else {}
-
-    def holds_batch(self, batch_id: int) -> bool:
-        """Whether the batch is committed. Spark repeats the last batch after a stop."""
-        return self.notes().get("batch", -1) >= batch_id
-
-    def upsert(self, changed: DataFrame, batch_id: int, notes: dict | None = None) -> None:
-        """Commit the rows of one batch, at most one per key, together with its id."""
-        earlier = self._live_versions()
-        if len(earlier) >= BATCHES_PER_COMPACTION:
-            changed, earlier = self._merged([*map(self.table.read, earlier), changed]), []
-        self.table.write(changed, {**(notes or {}), "batch": batch_id, "on_top_of": earlier})
-
-    def _live_versions(self) -> list[int]:
-        latest = self.table.latest()
-        return [] if latest is None else [*self.table.notes(latest)["on_top_of"], latest]
-
-    def _merged(self, oldest_first: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
-        if not oldest_first:
-            return self.table.folder.spark.createDataFrame([], self.schema).limit(0)
-        aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(oldest_first)]
-        rows = reduce(DataFrame.unionByName, aged)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        return (latest_per_key(rows, self.keys, "_age") if len(aged) > 1 else rows).drop("_age")
-
-
 def drain(writer: DataStreamWriter, output: Folder) -> None:
     """Run a stream until it has caught up, keeping its progress in ``output``."""
     resumable = writer.option("checkpointLocation", (output / "progress").path)
@@ -77,7 +28,6 @@ def drain(writer: DataStreamWriter, output: Folder) -> None:
 
 def upsert_aggregates(aggregates: DataFrame, target: UpsertTable, output: Folder) -> DataFrame:
     """Keep the groups of a streaming aggregation current in ``target``, and return its rows."""
-    prefer_settings(output.spark, STATE_ON_DISK)
 
     def write(changed: DataFrame, batch_id: int) -> None:
         if target.holds_batch(batch_id):
@@ -86,7 +36,8 @@ def upsert_aggregates(aggregates: DataFrame, target: UpsertTable, output: Folder
         else:
             target.upsert(changed, batch_id)
 
-    drain(aggregates.writeStream.outputMode("update").foreachBatch(write), output)
+    with preferring(output.spark, STATE_ON_DISK):
+        drain(aggregates.writeStream.outputMode("update").foreachBatch(write), output)
     return target.read()
 
 

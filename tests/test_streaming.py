@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tasteloom.models.gradient_factors import BiasedSGD
+from tasteloom.sources import keyed
 from tasteloom.sources.tables import stream_table
 from tasteloom.streaming import plays, plays_sql, ratings, ratings_sql, sinks
 from tests import tables
@@ -40,14 +41,14 @@ def arrivals(folder, source: str):
 
 def stop_after_writing(monkeypatch, run) -> None:
     """Stop a stream after its sink has committed a batch, but before Spark has noted that."""
-    upsert = sinks.UpsertTable.upsert
+    upsert = keyed.UpsertTable.upsert
 
     def write_and_stop(*arguments):
         upsert(*arguments)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(sinks.UpsertTable, "upsert", write_and_stop)
+        patch.setattr(keyed.UpsertTable, "upsert", write_and_stop)
         run()
 
 
@@ -55,7 +56,7 @@ def stop_after_writing(monkeypatch, run) -> None:
 def test_late_rows_a_repeated_batch_and_compaction_change_nothing(
     spark, tmp_path, output, monkeypatch, job, source, sql
 ):
-    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(keyed, "LAYERS_PER_COMPACTION", 2)
     for number, data_dir in enumerate(arrivals(tmp_path / "input", source)):
         if number == 1:
             stop_after_writing(monkeypatch, lambda: job(spark, data_dir, output.path))
@@ -75,7 +76,7 @@ def test_appended_rows_come_once_over_restarts_and_the_rest_is_quarantined(spark
 def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path, output):
     *_, data_dir = arrivals(tmp_path / "in[put]", "plays")
     stream = stream_table(spark, data_dir, "plays", bytes_per_batch=1).select("row_id")
-    target = sinks.UpsertTable(output.table("ids"), ["row_id"], stream.schema)
+    target = keyed.UpsertTable(output.table("ids"), ["row_id"], stream.schema)
     stored = sinks.upsert_batches(stream, lambda batch: batch, target, output)
     assert stored.count() == len(tables.odd_tables()["plays"])
     assert target.table.versions() == [1, 2, 3]

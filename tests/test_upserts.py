@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tasteloom.plans import upserts, upserts_sql
+from tasteloom.sources import keyed
+from tasteloom.sources.keyed import UpsertTable
 from tasteloom.sources.store import Table
 from tests import tables
-from tests.frames import assert_same_rows, sql_result
+from tests.frames import assert_same_rows, sql_result, tuples
 
 
 def with_only_delivery(folder, delivery_id: int) -> str:
@@ -26,10 +30,10 @@ def test_deliveries_may_come_out_of_order_and_twice(spark, odd_dir, tmp_path, ou
 def test_a_stop_between_ledger_and_table_neither_loses_nor_doubles_likes(spark, odd_dir, output, monkeypatch):
     write = Table.write
 
-    def stop_before_second_version(table, rows, notes=None):
+    def stop_before_second_version(table, *arguments, **options):
         if table == output.table("likes") and table.exists():
             raise InterruptedError
-        return write(table, rows, notes)
+        return write(table, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "write", stop_before_second_version)
@@ -44,4 +48,51 @@ def test_a_second_refresh_with_the_same_deliveries_changes_nothing(spark, odd_di
     assert {row.change for row in changes.collect()} == {"added", "removed", "changed"}
     assert upserts.feature_snapshot_refresh(spark, odd_dir, output.path, verify=False).isEmpty()
     snapshots = output.table("features")
-    assert snapshots.notes(1) != snapshots.notes(2) == snapshots.notes(3)
+    assert snapshots.versions() == [1, 2] and snapshots.notes(1)["checksum"] != snapshots.notes(2)["checksum"]
+
+
+def deliver(root: Path, delivery: str, file_name: str, *lines: bytes) -> str:
+    """Put a file into a folder that also holds the odd tables, but no table of lines."""
+    if not root.exists():
+        tables.write_tables(root, **{name: rows for name, rows in tables.odd_tables().items() if name != "file_lines"})
+    (root / delivery).mkdir()
+    (root / delivery / file_name).write_bytes(b"\n".join(lines))
+    return str(root)
+
+
+def member_lines(*members_and_cities: bytes) -> list[bytes]:
+    return [tables.MEMBERS_HEADER, *(line + b",30,male,7,20100101,20200101" for line in members_and_cities)]
+
+
+def test_a_later_delivery_that_sorts_first_doubles_no_like(spark, tmp_path, output):
+    data_dir = deliver(tmp_path / "in", "delivery_9", "ratings.dat", b"70::1::5::0", b"70::2::4::0")
+    upserts.merge_delivered_likes(spark, data_dir, output.path)
+    deliver(tmp_path / "in", "delivery_10", "ratings.dat", b"70::3::5::0")
+    merged = upserts.merge_delivered_likes(spark, data_dir, output.path)
+    assert tuples(merged.where("added > 0")) == [(70, movie, 1, 1, "inserted") for movie in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("order", [("001", "002"), ("002", "001")])
+def test_the_later_delivery_wins_from_separate_folders_in_any_order(spark, tmp_path, output, order):
+    lines = {"001": member_lines(b"other,1", b"m,OLD"), "002": member_lines(b"m,NEW")}
+    for name in order:
+        merged = upserts.upsert_members(spark, deliver(tmp_path / name, name, "members.csv", *lines[name]), output.path)
+    assert tuples(merged.where("change <> 'unchanged'").select("msno", "city")) == [("m", "NEW"), ("other", "1")]
+
+
+def test_a_delivery_of_one_key_reads_one_bucket_and_writes_one_row(spark, tmp_path, output):
+    upserts.upsert_members(spark, deliver(tmp_path / "in", "1", "members.csv", *member_lines(b"m1,NEW")), output.path)
+    members = UpsertTable.open(output.table("members"))
+    looked_up = members.read(spark.sql("SELECT 'm1' AS msno"))
+    assert tuples(members.written_since(1)) == [("m1",)] and looked_up.first().city == "NEW"
+    opened, stored = ({Path(file).parent.name for file in rows.inputFiles()} for rows in (looked_up, members.read()))
+    assert len(opened) == 1 < len(stored)
+
+
+def test_only_a_crowded_bucket_is_compacted(spark, output, monkeypatch):
+    monkeypatch.setattr(keyed, "LAYERS_PER_COMPACTION", 2)
+    table = UpsertTable(output.table("numbers"), ["id"], "id BIGINT, mark INT")
+    for mark, keys in enumerate([100, 1, 1]):
+        table.upsert(spark.range(keys).selectExpr("id", f"{mark} AS mark"))
+    assert sorted(table.notes()["layers"].values()) == [[1]] * (table.notes()["buckets"] - 1) + [[3]]
+    assert tuples(table.read()) == [(0, 2), *((key, 0) for key in range(1, 100))]
