@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.vectors import divided, dot, norm, vector_sum, zeros
 from tasteloom.operators.joins import lookup
-from tasteloom.operators.search import top_matches, unit_vectors
+from tasteloom.operators.pruned_search import pruned_top_matches
+from tasteloom.operators.search import unit_vectors
 from tasteloom.session import checkpoint
 
 # A mean of unit vectors that is shorter than this has cancelled out and points nowhere.
@@ -60,15 +61,15 @@ def with_taste_fit(plays: DataFrame, token_column: str, tastes: DataFrame, vecto
 def nearest_to_lists(lists: DataFrame, vectors: DataFrame, size: int, k: int, decimals: int | None = None) -> DataFrame:
     """``(msno, rank, token, similarity)``: the tokens outside each list that are nearest to it as a whole.
 
-    ``lists`` holds distinct ``(msno, token)`` pairs and is read twice. A list points where the mean
-    of its tokens' unit vectors does.
+    ``lists`` holds distinct ``(msno, token)`` pairs and is read several times. A list points where the
+    mean of its tokens' unit vectors does.
     """
-    catalogue = unit_vectors(vectors.selectExpr("token AS id", "vec"))
+    catalogue = checkpoint(unit_vectors(vectors.selectExpr("token AS id", "vec")))
     once_each = lists.withColumn("times", F.lit(1))
     means = as_means(sum_vectors(once_each, catalogue.toDF("token", "vec"), size)).selectExpr("msno AS id", "vec")
     queries = unit_vectors(checkpoint(means).where(norm("vec") >= SHORTEST_MEAN))
     listed = lists.selectExpr("msno AS query", "token AS item")
-    return top_matches(queries, catalogue, k, listed, decimals, bound=1.0).toDF("msno", "rank", "token", "similarity")
+    return pruned_top_matches(queries, catalogue, k, listed, decimals).toDF("msno", "rank", "token", "similarity")
 
 
 def one_row_per_element(rows: DataFrame, vector: str = "vec") -> DataFrame:

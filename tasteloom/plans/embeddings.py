@@ -9,14 +9,26 @@ from tasteloom.models.factor_model import LIST_LENGTH
 from tasteloom.models.taste import ArtistTaste, SongTaste, TasteLearner, TasteModel
 from tasteloom.models.validation import out_of_fold_scores
 from tasteloom.operators.approximate_search import approximate_neighbours, approximate_top_matches
+from tasteloom.operators.joins import lookup
+from tasteloom.operators.matrices import with_principal_coordinates
 from tasteloom.operators.metrics import SCORE_DECIMALS
 from tasteloom.operators.pooling import as_means, nearest_to_lists, one_row_per_element, replay_counts, sum_vectors
-from tasteloom.operators.search import nearest_neighbours, non_zero
+from tasteloom.operators.profiling import stack
+from tasteloom.operators.pruned_search import pruned_neighbours
+from tasteloom.operators.search import non_zero, unit_vectors
 from tasteloom.operators.splits import with_row_folds
-from tasteloom.plans.inputs import capped_features, listening_log, plays_with_artists, stored_vectors
-from tasteloom.session import checkpoint, materialize
+from tasteloom.plans.inputs import (
+    Lists,
+    capped_features,
+    listening_log,
+    plays_with_artists,
+    song_titles,
+    stored_factor_model,
+    stored_vectors,
+)
+from tasteloom.session import checkpoint, in_parallel, materialize
 from tasteloom.sources.store import Folder, output_folder
-from tasteloom.sources.tables import TOKEN_SIZES, read_table
+from tasteloom.sources.tables import FACTOR_SIZE, TOKEN_SIZES, read_table
 
 
 def train_song_vectors(
@@ -39,21 +51,25 @@ def _saved_vectors(learner: TasteLearner, plays: DataFrame, token: str, output:
 
 
 def trained_similar_artists(
-    spark: SparkSession, data_dir: str, output: str | None = None, learner: ArtistTaste = ArtistTaste()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    learner: ArtistTaste = ArtistTaste(),
+    lists: Lists = Lists(),
 ) -> DataFrame:
     """Learn artist vectors from the ranking training set and write every artist's ten most similar."""
     rows = materialize(capped_features(spark, data_dir).select("row_id", "msno", "artist_name", "target"))
-    return saved_artist_neighbours(rows, learner, output_folder(spark, output))
+    return saved_artist_neighbours(rows, learner, output_folder(spark, output), lists)
 
 
-def saved_artist_neighbours(rows: DataFrame, learner: ArtistTaste, output: Folder) -> DataFrame:
+def saved_artist_neighbours(rows: DataFrame, learner: ArtistTaste, output: Folder, lists: Lists = Lists()) -> DataFrame:
     """Write artist vectors learned from ``rows``, then their neighbours, as far as that is still needed."""
     vectors = _saved_vectors(learner, rows, "artist_name", output).selectExpr("artist_name AS id", "vec")
-    return output.table("neighbours").write_once(lambda: _artist_neighbours(vectors))
+    return output.table("neighbours").write_once(lambda: _artist_neighbours(vectors, lists), {"lists": repr(lists)})
 
 
-def _artist_neighbours(vectors: DataFrame, decimals: int | None = None) -> DataFrame:
-    nearest = nearest_neighbours(vectors, LIST_LENGTH, decimals=decimals)
+def _artist_neighbours(vectors: DataFrame, lists: Lists, decimals: int | None = None) -> DataFrame:
+    nearest = pruned_neighbours(vectors, lists.k, lists.chosen(vectors.sparkSession), decimals)
     return nearest.toDF("artist_name", "rank", "similar_artist", "similarity")
 
 
@@ -96,6 +112,7 @@ def song_embedding_out_of_fold_scores(
 ) -> DataFrame:
     """Score every play with embeddings that know its member but not the play: a stacking feature without a leak."""
     folder = output_folder(spark, output)
+    folder.pin_settings({"learner": repr(learner)})
     plays = read_table(spark, data_dir, "plays").select("row_id", "msno", "song_id", "target")
 
     def score(train: DataFrame, test: DataFrame, fold_folder: Folder) -> DataFrame:
@@ -106,9 +123,9 @@ def song_embedding_out_of_fold_scores(
     return out_of_fold_scores(folded, score, folder).select("row_id", "fold", "known", "emb_score")
 
 
-def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_artists(spark: SparkSession, data_dir: str, lists: Lists = Lists()) -> DataFrame:
     """Every artist's ten most similar artists by the cosine of the stored vectors."""
-    return _artist_neighbours(stored_vectors(spark, data_dir, "artist").toDF("id", "vec"), SCORE_DECIMALS)
+    return _artist_neighbours(stored_vectors(spark, data_dir, "artist").toDF("id", "vec"), lists, SCORE_DECIMALS)
 
 
 def artists_near_member_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +136,29 @@ def artists_near_member_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.withColumnRenamed("token", "artist_name")
 
 
+def embedding_space_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the stored movie, song and artist directions with labels and three principal coordinates, for a viewer."""
+    movies = stored_factor_model(spark, data_dir, with_mean=False).movies.select("id", "vec")
+    songs, artists = (stored_vectors(spark, data_dir, kind).toDF("id", "vec") for kind in ("song", "artist"))
+    spaces = {
+        "movie": (movies, FACTOR_SIZE, read_table(spark, data_dir, "movies").select("movie_id", "name")),
+        "song": (songs, TOKEN_SIZES["song"], song_titles(spark, data_dir)),
+        "artist": (artists, TOKEN_SIZES["artist"], None),
+    }
+
+    def mapped(space: str) -> DataFrame:
+        vectors, size, titles = spaces[space]
+        placed = with_principal_coordinates(checkpoint(unit_vectors(vectors)), size)
+        if titles is None:
+            labelled = placed.withColumn("label", F.col("id"))
+        else:
+            labelled = lookup(placed, titles.toDF("id", "label"), "id")
+        return labelled.selectExpr("string(id) AS id", "label", "x", "y", "z", "vec")
+
+    everything = stack(dict(zip(spaces, in_parallel(spark, mapped, spaces))), "space")
+    return output_folder(spark, output).table("space_map").write(everything).drop("vec")
+
+
 def approx_similar_songs(spark: SparkSession, data_dir: str, recall: float = 0.97) -> DataFrame:
     """About the ten most similar songs for every song, without comparing all pairs."""
     nearest = approximate_neighbours(stored_vectors(spark, data_dir, "song").toDF("id", "vec"), LIST_LENGTH, recall)

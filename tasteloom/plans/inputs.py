@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteloom.functions.vectors import as_doubles
-from tasteloom.models.factor_model import FactorModel
+from tasteloom.models.factor_model import LIST_LENGTH, FactorModel
 from tasteloom.models.forest import Forest
 from tasteloom.operators.features import MusicSources, with_artists, with_member_dates
 from tasteloom.operators.interactions import mean_rating
@@ -17,6 +20,17 @@ from tasteloom.sources.tables import read_table
 MUSIC_TABLES = ("plays", "members", "songs", "song_extra", "countries")
 
 
+@dataclass(frozen=True)
+class Lists:
+    """Which lists a job makes: ``k`` entries for each of ``ids``, or for all ids if none is given."""
+
+    k: int = LIST_LENGTH
+    ids: Sequence[int | str] = ()
+
+    def chosen(self, spark: SparkSession) -> DataFrame | None:
+        return spark.range(1).select(F.explode(F.lit(list(self.ids))).alias("id")) if self.ids else None
+
+
 def listening_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays, on all cores even if they are stored in one file."""
     return spread(read_table(spark, data_dir, "plays"))
@@ -35,6 +49,10 @@ def plays_with_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_artists(listening_log(spark, data_dir), read_table(spark, data_dir, "songs"))
 
 
+def song_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "song_extra").select("song_id", "name").distinct()
+
+
 def capped_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's first 1023 feature rows: what rankers are trained on."""
     return cap_members(music_sources(spark, data_dir).feature_table())

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tasteloom.operators import approximate_search, search
+from tasteloom.operators import approximate_search, pruned_search, search
 from tasteloom.plans import embeddings
 from tests.frames import frame, matrix_of, sql_frame, tuples, unit_rows
 from tests.sessions import final_plan
@@ -98,3 +98,16 @@ def test_lists_are_filled_exactly_where_the_probed_cells_run_short(spark):
     vectors = np.random.default_rng(5).normal(size=(30, 4))
     found = frame(approximate_search.approximate_neighbours(vector_table(spark, vectors), 10, recall=0.01))
     assert_mostly_best(found, cosines(pd.DataFrame(vectors)), 0.8)
+
+
+def test_pruned_search_is_exact_with_ties_and_scores_few_pairs_on_clusters(spark):
+    random = np.random.default_rng(6)
+    vectors = (random.normal(size=(30, 12)).repeat(25, axis=0) + random.normal(0, 0.03, (750, 12))).repeat(2, axis=0)
+    found = tuples(pruned_search.pruned_neighbours(vector_table(spark, vectors), 10, decimals=9))
+    expected = np.argsort(-cosines(pd.DataFrame(vectors)).to_numpy().round(9), axis=1, kind="stable")[:, :10]
+    assert [item for _, _, item, _ in found] == expected.ravel().tolist()
+
+    directions = search.unit_vectors(vector_table(spark, vectors))
+    visits, items = pruned_search.plan_visits(directions, directions, 38, 10, search.themselves(directions), 9)
+    asking, offered = (frame(side)["cell"].value_counts() for side in (visits, items))
+    assert (asking * offered).sum() < 0.2 * len(vectors) ** 2
