@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.models.taste import ArtistTaste, SongTaste
 from tasteloom.operators.encoding import rates_of_other_groups
-from tasteloom.operators.features import FEATURES
+from tasteloom.operators.features import FEATURES, PLAY_COLUMNS, SOURCE_FEATURES, describe_members
 from tasteloom.operators.interactions import liked_pairs
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.negatives import draw_negatives
@@ -18,7 +18,7 @@ from tasteloom.operators.quality import text_columns
 from tasteloom.operators.sentences import sentences
 from tasteloom.operators.splits import ROWS_PER_MEMBER, balanced_folds, cap_members, with_holdout
 from tasteloom.plans.inputs import music_sources, plays_with_artists
-from tasteloom.session import materialize
+from tasteloom.session import cached, materialize
 from tasteloom.sources.store import Table, output_folder
 from tasteloom.sources.tables import read_table
 
@@ -50,12 +50,12 @@ def ranking_training_set(spark: SparkSession, data_dir: str, output: str | None
 
 def save_training_set(features: DataFrame, table: Table, rows_per_member: int = ROWS_PER_MEMBER) -> DataFrame:
     """Write the capped rows group by group, with notes that say which column plays which part."""
-    grouped = cap_members(features, rows_per_member).join(dense_codes(features, "msno", "group_id"), "msno")
-    # Capping has already brought each member's rows into one partition.
-    together = grouped.select(*features.columns, "group_id").sortWithinPartitions("msno", "row_id")
     categorical = text_columns(features.select(FEATURES))
     roles = {"label": "target", "group": "group_id", "features": FEATURES, "categorical": categorical}
-    return table.write(together, roles)
+    with cached(cap_members(features, rows_per_member)) as capped:
+        grouped = capped.join(dense_codes(capped, "msno", "group_id"), "msno")
+        # Capping has already brought each member's rows into one partition.
+        return table.write(grouped.select(*features.columns, "group_id").sortWithinPartitions("msno", "row_id"), roles)
 
 
 def plays_in_member_order(
@@ -96,6 +96,12 @@ def liked_artist_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_target_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text feature of every feature row as the mean target of other members' rows with that value."""
-    features = music_sources(spark, data_dir).feature_table()
-    categories = text_columns(features)
-    return rates_of_other_groups(materialize(features.select("row_id", "target", *categories)), categories)
+    sources = music_sources(spark, data_dir)
+    plays = materialize(sources.feature_table().select(PLAY_COLUMNS))
+    dimensions = [
+        (["msno"], describe_members(sources.members)),
+        (["song_id"], sources.song_dimension()),
+        (SOURCE_FEATURES, plays.select(SOURCE_FEATURES).distinct()),
+    ]
+    rates = [f"{name}_rate" for name in text_columns(sources.feature_table())]
+    return rates_of_other_groups(plays, dimensions).select("row_id", *rates)

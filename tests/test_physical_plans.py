@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tasteloom.plans import deliveries, embeddings, factor_checks, features, inputs, profiles, training_data
+from tasteloom.session import scratch
+from tasteloom.streaming.ratings import stream_liked_matrix
 from tests.sessions import AS_IF_HUGE, final_plan, settings
 
 
@@ -50,3 +54,24 @@ def test_a_line_is_split_once_and_without_a_shuffle(plan_of):
 )
 def test_table_jobs_stay_in_the_jvm_and_force_neither_a_broadcast_nor_a_single_task(plan_of, job):
     assert not re.search("Python|Arrow|Broadcast|Cartesian|SinglePartition", plan_of(job))
+
+
+def test_target_rates_reach_their_rows_without_any_text(plan_of):
+    schemas = re.findall(r"ReadSchema: (\S+)", plan_of(training_data.category_target_rates))
+    assert schemas and not any("string" in schema for schema in schemas)
+
+
+def test_jobs_leave_the_settings_of_a_plain_session_alone(spark, small_dir):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.shuffle.partitions", "2")
+    before = plain.conf.getAll
+    for job in (inputs.capped_features, stream_liked_matrix):
+        job(plain, small_dir).count()
+    assert plain.conf.getAll == before
+
+
+def test_scratch_tables_are_removed_with_their_block(spark):
+    with scratch(spark) as store:
+        (file,) = store(spark.range(1, numPartitions=1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).parents[1].exists()
