@@ -22,6 +22,7 @@ from tasteloom.plans import (
     profiles,
     ranking,
     recommendations,
+    serving,
     training_data,
     upserts,
 )
@@ -40,6 +41,7 @@ JOB_MODULES = (
     factor_checks,
     embeddings,
     ranking,
+    serving,
     upserts,
     plays,
     ratings,

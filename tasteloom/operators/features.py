@@ -62,6 +62,10 @@ class MusicSources:
         """Every play with its features, and the ``reason`` to leave it out, if there is one."""
         return join_plays(self.plays, describe_members(self.members), self.song_dimension())
 
+    def described(self, plays: DataFrame) -> DataFrame:
+        """Any rows with ``msno`` and ``song_id``, with the features of both."""
+        return lookup(lookup(plays, describe_members(self.members), "msno"), self.song_dimension(), "song_id")
+
     def feature_table(self) -> DataFrame:
         return complete_rows(self.joined())
 
