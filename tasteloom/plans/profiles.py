@@ -45,7 +45,7 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_member_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every age that members have given, in order, with its group: a view of the outliers."""
-    ages = profiling.distinct_values(read_table(spark, data_dir, "members"), "bd")
+    ages = profiling.distinct_values(read_table(spark, data_dir, "members").where("bd IS NOT NULL"), "bd")
     return ages.withColumn("age_group", age_group(F.col("bd")))
 
 

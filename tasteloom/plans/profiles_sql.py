@@ -36,7 +36,8 @@ SELECT table_name, column_name, value, count(*) AS frequency,
        row_number() OVER (PARTITION BY table_name, column_name ORDER BY count(*) DESC, value)::INT AS rank
 FROM ({_CATEGORY_CELLS}) WHERE value IS NOT NULL GROUP BY table_name, column_name, value"""
 
-DISTINCT_MEMBER_AGES = f"SELECT DISTINCT bd, age_group FROM members JOIN ({MEMBER_FEATURES}) USING (msno)"
+DISTINCT_MEMBER_AGES = f"""
+SELECT DISTINCT bd, age_group FROM members JOIN ({MEMBER_FEATURES}) USING (msno) WHERE bd IS NOT NULL"""
 
 SONG_LENGTH_FREQUENCY_HISTOGRAM = """
 WITH doubled AS (SELECT 2 * count(*) AS n FROM songs WHERE song_length IS NOT NULL GROUP BY song_length),
