@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 
 from tasteloom.models.ranker import StackedRanker
 from tasteloom.operators.features import SOURCE_FEATURES

@@ -6,7 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tasteloom.plans.deliveries import read_country_files, read_members_files, restore_export_tables, restore_typed_export
+from tasteloom.plans.deliveries import (
+    read_country_files,
+    read_members_files,
+    restore_export_tables,
+    restore_typed_export,
+)
 from tasteloom.session import shared_folder
 from tasteloom.sources import formats
 from tasteloom.sources.lines import LINE_BITS, delivered_lines, read_folder
