@@ -25,7 +25,7 @@ from tasteloom.functions.draws import random_below
 from tasteloom.llm.chosen_path import ChosenPaths
 from tasteloom.llm.components import as_stars
 from tasteloom.llm.flat import small_batches, stretches
-from tasteloom.llm.screening import screened
+from tasteloom.llm.screening import among, without
 from tasteloom.llm.shingles import BYTES_PER_BATCH, SKETCH_SCHEMA, shingle_sets, sketch
 from tasteloom.llm.workers import SMALL_TRANSFERS, tidy
 from tasteloom.operators.joins import lookup
@@ -54,7 +54,7 @@ def near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> Data
         linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
         sketches = linkable.select("doc_id", F.struct("n_shingles", "signature", "parity").alias("sketch"))
         copies = _sharing(linkable.select("doc_id", "fingerprint"), "fingerprint", store).where("first < doc_id")
-        distinct = lookup(linkable, copies, ["doc_id", "fingerprint"], "left_anti")
+        distinct = without(linkable, copies, "doc_id", "fingerprint")
         nodes = _sharing(distinct.select("doc_id", F.explode("roots").alias("path")), "path", store)
 
         met = nodes.groupBy(F.col("first").alias("low"), F.col("doc_id").alias("high")).count()
@@ -76,25 +76,20 @@ def near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> Data
 def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
     """``docs`` with all its columns, and of each group of near duplicates only the smallest id."""
     dropped = near_duplicates(docs, paths).where("NOT kept").select("doc_id")
-    marked = screened(docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")), dropped, "doc_id")
-    cleared = lookup(marked.where("suspect"), dropped, "doc_id", "left_anti")
-    return marked.where("NOT suspect").select("row.*").union(cleared.select("row.*"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    return without(rows, dropped, "doc_id").select("row.*")
 
 
 def _sharing(rows: DataFrame, key: str, store: Store) -> DataFrame:
     """The rows whose ``key`` several documents have, with the ``first`` of those."""
     spans = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = store(spans.where("first < last").drop("last"))
-    return store(lookup(_among(rows, shared, key), shared, key, "inner"))
-
-
-def _among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    return screened(rows, wanted, key).where("suspect").drop("suspect")
+    return store(lookup(among(rows, shared, key), shared, key, "inner"))
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Each pair with ``of_low`` and ``of_high``, the second column of ``values`` for its two documents."""
-    needed = _among(values, pairs.select(F.explode(F.array("low", "high")).alias("doc_id")), "doc_id")
+    needed = among(values, pairs.select(F.explode(F.array("low", "high")).alias("doc_id")), "doc_id")
     for end in ("high", "low"):
         pairs = lookup(pairs, needed.toDF(end, f"of_{end}"), end, "inner")
     return pairs
@@ -138,11 +133,11 @@ def _leaf_pairs(nodes: DataFrame, sketches: DataFrame, paths: ChosenPaths, store
         levels.append(mixed.where(~is_large).select("doc_id", "group", "path", F.lit(depth).alias("depth"), tiles))
         if mixed.where(is_large).isEmpty():
             break
-        large = lookup(mixed.where(is_large), _among(sketches, mixed.where(is_large), "doc_id"), "doc_id", "inner")
+        large = lookup(mixed.where(is_large), among(sketches, mixed.where(is_large), "doc_id"), "doc_id", "inner")
         nodes = store(large.mapInArrow(paths.branch, "doc_id BIGINT, group BIGINT, path BIGINT"))
 
     members = reduce(DataFrame.union, levels)
-    tiled = lookup(members, _among(sketches, members, "doc_id"), "doc_id", "inner")
+    tiled = lookup(members, among(sketches, members, "doc_id"), "doc_id", "inner")
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(paths.descend, PAIR_SCHEMA).distinct()
 
 

@@ -24,6 +24,17 @@ def screened(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return rows.join(F.broadcast(words), word == F.col("_word"), "left").select(*rows.columns, suspect.alias("suspect"))
 
 
+def among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose keys ``wanted`` holds, and a few others, without a shuffle."""
+    return screened(rows, wanted, *keys).where("suspect").drop("suspect")
+
+
+def without(rows: DataFrame, few: DataFrame, *keys: str) -> DataFrame:
+    """An anti join that scans ``rows`` twice, and in return shuffles only those that may have a match."""
+    marked = screened(rows, few, *keys)
+    return lookup(marked.where("suspect"), few, keys, "left_anti").union(marked.where("NOT suspect")).drop("suspect")
+
+
 def sparse_lookup(rows: DataFrame, few: DataFrame, *keys: str) -> DataFrame:
     """A left join that scans ``rows`` twice, and in return shuffles only those that may have a match."""
     marked = screened(rows, few, *keys)
