@@ -20,13 +20,13 @@ from tasteloom.functions.draws import DEFAULT_SEED, random_below, random_vector
 from tasteloom.models.blocks import into_blocks
 from tasteloom.models.factor_model import FACTORS_TABLE, FactorModel
 from tasteloom.models.factor_training import append_log, with_long_ids
-from tasteloom.models.normal_equations import MESSAGE_COLUMNS, MESSAGE_SCHEMA, HalfStep, announced
+from tasteloom.models.normal_equations import MESSAGE_SCHEMA, HalfStep, announced
 from tasteloom.operators.interactions import liked_pairs
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.matrices import sum_arrays
 from tasteloom.operators.ordering import with_position
 from tasteloom.operators.profiling import stack
-from tasteloom.session import block_count, cached, checkpoint, scratch
+from tasteloom.session import block_count, cached, checkpoint, scratch, side_session
 from tasteloom.sources.store import Folder, output_folder
 
 log = logging.getLogger(__name__)
@@ -38,6 +38,8 @@ PAIRS_PER_PART = 100_000
 GRAMS_PER_BLOCK = 32
 PROGRESS_TABLE = "iterations"
 LOSS_TERMS = ("liked_error", "other_error", "penalty")
+# The blocks fix every partition of an iteration, so planning again after each stage would only cost time.
+FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.ui.explainMode": "simple"}
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class ImplicitALS:
     confidence: float = 10.0
     penalty: float = 1.0
     penalty_per_pair: bool = True
-    iterations_per_save: int = 4
+    iterations_per_save: int = 5
     seed: int = DEFAULT_SEED
 
     def fit(self, ratings: DataFrame, output: Folder | None = None) -> FactorModel:
@@ -93,12 +95,13 @@ class ImplicitALS:
             for (side, key), role in zip(sides.items(), ("user", "item")):
                 own = codes.where(F.col("side") == side)
                 coded = lookup(coded, own.selectExpr(f"id AS {key}", f"code AS {role}", f"parts AS {role}_parts"), key)
-            solved = self._alternate(store(coded.drop(*sides.values())), output)
+            self._alternate(store(coded.drop(*sides.values())), output)
+        solved = output.table(PROGRESS_TABLE).read()
         kinds = [solved.where(F.col("kind") == kind) for kind in ("vector", "settled")]
         return codes.join(stack(dict(zip(sides, kinds)), "side"), ["side", "code"]).select("side", "id", "code", "vec")
 
-    def _alternate(self, coded: DataFrame, output: Folder) -> DataFrame:
-        """The messages after the last iteration: the users' vectors, and the items' as settled ones."""
+    def _alternate(self, coded: DataFrame, output: Folder) -> None:
+        """Run the iterations that ``output`` lacks. Each save holds the users' vectors, and the items' as settled."""
         coded = coded.withColumn("confidence", self.base_confidence + self.confidence * F.col("weight").cast("double"))
         pairs, surplus, last_user, last_item, user_parts, item_parts = coded.selectExpr(
             "count(*)", "sum(confidence - 1)", "max(user)", "max(item)", "max(user_parts)", "max(item_parts)"
@@ -109,11 +112,13 @@ class ImplicitALS:
             part = random_below(F.col(f"{own}_parts"), self.seed, other)
             coded = coded.withColumn(f"{own}_block", random_below(blocks, self.seed, own, part).cast("int"))
 
+        output = Folder(side_session(output.spark, FIXED_PLANS), output.path)
         progress = output.table(PROGRESS_TABLE)
         history = progress.notes()["log"] if progress.exists() else []
         with (
-            cached(self._placed(coded, "user", "item", blocks)) as users,
-            cached(self._placed(coded, "item", "user", blocks)) as items,
+            scratch(output.spark) as store,
+            cached(into_blocks(store(self._placed(coded, "user", "item")), blocks)) as users,
+            cached(into_blocks(store(self._placed(coded, "item", "user")), blocks)) as items,
         ):
             state = progress.read() if history else _gathered(self._start(users), None, blocks)
             while len(history) < self.iterations:
@@ -125,9 +130,8 @@ class ImplicitALS:
                     state = _solve(users, state, closing, blocks, user_parts > 1)
                 state = _save(state, numbers, {"pairs": pairs, "log": history}, total_confidence, output)
         append_log(output, history)
-        return state
 
-    def _placed(self, coded: DataFrame, own: str, other: str, blocks: int) -> DataFrame:
+    def _placed(self, coded: DataFrame, own: str, other: str) -> DataFrame:
         """One row per id of the side ``own``, or per part of it, with the blocks that need its vector."""
         part = random_below(F.col(f"{own}_parts"), self.seed, other)
         keys = [F.col(f"{own}_block").alias("block"), F.col(own).alias("code"), F.col(f"{own}_parts").alias("parts")]
@@ -138,7 +142,7 @@ class ImplicitALS:
         share = F.size("pairs") if self.penalty_per_pair else 1 / F.col("parts")
         lists = ["pairs.partner AS partners", "pairs.confidence AS confidences", "IF(parts = 1, to, NULL) AS to"]
         ridged = rows.withColumn("ridge", float(self.penalty) * share)
-        return into_blocks(ridged.selectExpr("block", "code", "parts", "ridge", *lists), blocks)
+        return ridged.selectExpr("block", "code", "parts", "ridge", *lists)
 
     def _start(self, users: DataFrame) -> DataFrame:
         def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +155,8 @@ class ImplicitALS:
 
 def _solve(placed: DataFrame, state: DataFrame, step: HalfStep, blocks: int, has_parts: bool) -> DataFrame:
     """Deliver the messages in ``state`` to the blocks of one side, and return what those send in turn."""
-    copies = F.expr(f"posexplode(coalesce(to, sequence(0, {blocks - 1}))) AS (copy, block)")
-    delivered = state.select(copies, "kind", "code", "vec", F.expr("IF(kind = 'loss', to, NULL) AS to"))
+    copies = f"posexplode(coalesce(to, sequence(0, {blocks - 1}))) AS (copy, block)"
+    delivered = state.selectExpr(copies, "kind", "code", "vec", "IF(kind = 'loss', to, NULL) AS to", "packed")
     both = placed.groupBy("block").cogroup(delivered.repartitionById(blocks, "block").groupBy("block"))
     sent = both.applyInArrow(lambda ids, received: step.of_block(ids, received), MESSAGE_SCHEMA)
     return _gathered(sent, step if has_parts else None, blocks)
@@ -166,8 +170,8 @@ def _gathered(sent: DataFrame, step_of_parts: HalfStep | None, blocks: int) -> D
         sent = sent.where("kind <> 'part'").union(summed.mapInArrow(step_of_parts.of_summed_parts, MESSAGE_SCHEMA))
     if blocks > GRAMS_PER_BLOCK:
         sent = checkpoint(sent)
-        gram = sum_arrays(sent.where("kind = 'gram'"), "code").selectExpr("'gram' AS kind", "*", "NULL AS to")
-        sent = sent.where("kind <> 'gram'").union(gram.select(MESSAGE_COLUMNS))
+        gram = sum_arrays(sent.where("kind = 'gram'"), "code").selectExpr("'gram' AS kind", "*")
+        sent = sent.where("kind <> 'gram'").unionByName(gram, allowMissingColumns=True)
     return sent
 
 

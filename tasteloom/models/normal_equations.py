@@ -3,6 +3,7 @@
 A message has a ``kind``, a ``code``, a ``vec``, and the blocks it goes ``to``, where null means all:
 
 - ``vector``: the new vector of the id ``code``. ``settled``: one that is only carried on to be saved.
+- ``bundle``: all new vectors that one block sends to another, ``packed`` as bytes, which Spark moves unopened.
 - ``gram``: a sum of outer products of new vectors, which stands for all pairs that are not liked.
 - ``part``: some of the terms of the equations of an id whose pairs span blocks.
 - ``loss``: a share of the liked error, the other error and the penalty of the iteration ``code``.
@@ -21,21 +22,48 @@ from tasteloom.functions.arrays import to_lists, to_matrix
 from tasteloom.models.blocks import settle_worker
 
 PAIRS_PER_SOLVE = 4096
-MESSAGE_COLUMNS = ["kind", "code", "vec", "to"]
-MESSAGE_SCHEMA = "kind STRING, code BIGINT, vec ARRAY<DOUBLE>, to ARRAY<INT>"
+MESSAGE_COLUMNS = ["kind", "code", "vec", "to", "packed"]
+MESSAGE_SCHEMA = "kind STRING, code BIGINT, vec ARRAY<DOUBLE>, to ARRAY<INT>, packed BINARY"
 ROUTE = pa.list_(pa.int32())
-MESSAGE = pa.schema({"kind": pa.string(), "code": pa.int64(), "vec": pa.list_(pa.float64()), "to": ROUTE})
+MESSAGE = pa.schema(zip(MESSAGE_COLUMNS, [pa.string(), pa.int64(), pa.list_(pa.float64()), ROUTE, pa.binary()]))
 
 
 def messages(kind: str, codes: Iterable[int], matrix: np.ndarray, to: pa.Array | None = None) -> pa.Table:
     routes = pa.nulls(len(matrix), ROUTE) if to is None else to
-    return pa.table([pa.repeat(kind, len(matrix)), codes, to_lists(matrix), routes], MESSAGE_COLUMNS).cast(MESSAGE)
+    columns = [pa.repeat(kind, len(matrix)), codes, to_lists(matrix), routes, pa.nulls(len(matrix), pa.binary())]
+    return pa.table(columns, schema=MESSAGE)
 
 
-def announced(codes: Iterable[int], vectors: np.ndarray, to: pa.Array | None = None) -> pa.Table:
+def announced(codes: Iterable[int], vectors: np.ndarray, to: pa.Array | None = None, bundled: bool = False) -> pa.Table:
     """New vectors, and the share of the Gram matrix that they make."""
-    gram = (vectors.T @ vectors).reshape(1, -1)
-    return pa.concat_tables([messages("vector", codes, vectors, to), messages("gram", [0], gram)])
+    sent = _bundles(np.asarray(codes), vectors, to) if bundled else messages("vector", codes, vectors, to)
+    return pa.concat_tables([sent, messages("gram", [0], (vectors.T @ vectors).reshape(1, -1))])
+
+
+def _copy_type(rank: int) -> np.dtype:
+    """One of the copies of a vector, which are numbered from 0."""
+    return np.dtype([("code", "<i8"), ("copy", "<i8"), ("vec", "<f8", (rank,))])
+
+
+def _bundles(codes: np.ndarray, vectors: np.ndarray, to: pa.Array) -> pa.Table:
+    counts, targets = pc.list_value_length(to).to_numpy(), pc.list_flatten(to).to_numpy()
+    order = np.argsort(targets, kind="stable")
+    rows = np.repeat(np.arange(len(codes)), counts)[order]
+    copies = np.empty(len(rows), _copy_type(vectors.shape[1]))
+    copies["code"], copies["copy"], copies["vec"] = codes[rows], order - (counts.cumsum() - counts)[rows], vectors[rows]
+    blocks, starts = np.unique(targets[order], return_index=True)
+    parcels = zip(blocks.tolist(), np.split(copies, starts[1:]))
+    bundles = [{"kind": "bundle", "to": [block], "packed": parcel.tobytes()} for block, parcel in parcels]
+    return pa.Table.from_pylist(bundles, MESSAGE)
+
+
+def _unpacked(singles: pa.Table, bundles: pa.Table, rank: int) -> np.ndarray:
+    """The copies of vectors that a block received in either form, sorted by code."""
+    copies = np.empty(len(singles), _copy_type(rank))
+    copies["code"], copies["copy"] = singles["code"], singles["copy"]
+    copies["vec"] = to_matrix(singles["vec"]).reshape(-1, rank)
+    copies = np.frombuffer(b"".join([copies.tobytes(), *bundles["packed"].to_pylist()]), copies.dtype)
+    return copies.take(np.argsort(copies["code"]))
 
 
 @dataclass(frozen=True)
@@ -43,7 +71,7 @@ class HalfStep:
     """Solves one side. The side that ``closes`` an iteration measures the errors.
 
     A side's rows hold an id's ``partners``, their ``confidences``, and its share of the ``ridge`` penalty.
-    With ``settles``, the other side's vectors are passed on as well.
+    With ``settles``, the other side's vectors are passed on as well, and none is bundled, so that all can be saved.
     """
 
     rank: int
@@ -53,14 +81,14 @@ class HalfStep:
 
     def of_block(self, ids: pa.Table, received: pa.Table) -> pa.Table:
         settle_worker()
-        kinds = ("vector", "gram", "loss")
-        others, grams, losses = (received.filter(pc.equal(received["kind"], kind)) for kind in kinds)
-        sent = [losses.select(MESSAGE_COLUMNS).cast(MESSAGE)]
+        kinds = ("vector", "bundle", "gram", "loss")
+        singles, bundles, grams, losses = (received.filter(pc.equal(received["kind"], kind)) for kind in kinds)
+        others, sent = _unpacked(singles, bundles, self.rank), [losses.select(MESSAGE_COLUMNS).cast(MESSAGE)]
         if self.settles:
-            firsts = others.filter(pc.equal(others["copy"], 0))
-            sent.append(messages("settled", firsts["code"], to_matrix(firsts["vec"])))
+            firsts = others[others["copy"] == 0]
+            sent.append(messages("settled", firsts["code"].copy(), firsts["vec"]))
         if len(ids):
-            others, gram = others.sort_by("code"), to_matrix(grams["vec"]).sum(axis=0).reshape(self.rank, self.rank)
+            gram = to_matrix(grams["vec"]).sum(axis=0).reshape(self.rank, self.rank)
             wholes, parts = ids.filter(pc.equal(ids["parts"], 1)), ids.filter(pc.greater(ids["parts"], 1))
             sent.append(self._solved(wholes, others, gram))
             for code, terms in zip(parts["code"].to_pylist(), self._terms(parts, others, gram)):
@@ -76,19 +104,19 @@ class HalfStep:
                 errors = best @ (weighted @ best - 2 * target) + confidence, best @ unliked @ best
                 yield from self._reported([code], best[None], errors, ridge * (best @ best)).to_batches()
 
-    def _terms(self, parts: pa.Table, others: pa.Table, gram: np.ndarray) -> Iterator[np.ndarray]:
+    def _terms(self, parts: pa.Table, others: np.ndarray, gram: np.ndarray) -> Iterator[np.ndarray]:
         """Per part, the sums from which an id's equations and errors follow. Those of its parts add up."""
         for part in parts.to_pylist():
-            liked = to_matrix(others["vec"])[np.searchsorted(others["code"].to_numpy(), part["partners"])]
+            liked = others["vec"][np.searchsorted(others["code"], part["partners"])]
             weights = np.array(part["confidences"])
             weighted, unliked = (liked.T * weights) @ liked, gram / part["parts"] - liked.T @ liked
             yield np.concatenate([weighted, unliked, weights @ liked, weights.sum(), part["ridge"]], axis=None)
 
-    def _solved(self, ids: pa.Table, others: pa.Table, gram: np.ndarray) -> pa.Table:
+    def _solved(self, ids: pa.Table, others: np.ndarray, gram: np.ndarray) -> pa.Table:
         """Solve ids with about equally many pairs together, in the basis in which ``gram`` is diagonal."""
         spectrum, basis = np.linalg.eigh(gram)
-        partners = np.vstack([to_matrix(others["vec"]) @ basis, np.zeros(self.rank)])
-        places = np.append(np.searchsorted(others["code"].to_numpy(), pc.list_flatten(ids["partners"]).to_numpy()), -1)
+        partners = np.vstack([others["vec"] @ basis, np.zeros(self.rank)])
+        places = np.append(np.searchsorted(others["code"], pc.list_flatten(ids["partners"]).to_numpy()), -1)
         confidences = np.append(pc.list_flatten(ids["confidences"]).to_numpy(), 0)
         sizes, ridges = pc.list_value_length(ids["partners"]).to_numpy(), ids["ridge"].to_numpy()
         vectors, errors = np.zeros((len(ids), self.rank)), np.zeros(2)
@@ -104,7 +132,7 @@ class HalfStep:
     ) -> pa.Table:
         loss = np.array([[*(errors if self.closes else (0.0, 0.0)), penalty]])
         report = messages("loss", [self.iteration], loss, pa.array([[0]], ROUTE))
-        return pa.concat_tables([announced(codes, vectors, to), report])
+        return pa.concat_tables([announced(codes, vectors, to, bundled=to is not None and not self.settles), report])
 
 
 def _padded_groups(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -95,6 +95,15 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL ``settings``, which jobs running beside it do not see."""
+    side = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if side.conf.get(key, None) != value:
+            side.conf.set(key, value)
+    return side
+
+
 def new_folder(spark: SparkSession) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/tasteloom-{uuid.uuid4().hex}"
@@ -105,20 +114,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Later steps read only the columns they need, and Spark plans their joins with the true size.
     """
-    return _written(rows, new_folder(rows.sparkSession))
+    return _written(rows, new_folder(rows.sparkSession), rows.sparkSession)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Store]:
-    """A ``materialize`` for tables that only the ``with`` block reads; they are removed at its end."""
+    """A ``materialize`` for tables that only the ``with`` block reads; they are removed at its end.
+
+    Whichever session computed the rows, ``spark`` reads them back.
+    """
     folder = new_folder(spark)
     try:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}", spark)
     finally:
         files, path = locate(spark, folder)
         files.delete(path, True)
