@@ -58,11 +58,9 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
 
 
 def same_table(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two tables have the same columns and types and the same rows, equally often."""
-    if left.dtypes != right.dtypes:
-        return False
-    signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
-    return signed.groupBy(left.columns).agg(F.sum("_sign").alias("_excess")).where("_excess <> 0").isEmpty()
+    """Whether two tables have the same columns and types and, by their ``fingerprint``, the same rows."""
+    summary = fingerprint(left.columns)
+    return left.dtypes == right.dtypes and left.agg(*summary).first() == right.agg(*summary).first()
 
 
 def compare_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -47,8 +47,24 @@ def test_a_second_refresh_with_the_same_deliveries_changes_nothing(spark, odd_di
     changes = upserts.feature_snapshot_refresh(spark, odd_dir, output.path)
     assert {row.change for row in changes.collect()} == {"added", "removed", "changed"}
     assert upserts.feature_snapshot_refresh(spark, odd_dir, output.path, verify=False).isEmpty()
-    snapshots = output.table("features")
-    assert snapshots.versions() == [1, 2] and snapshots.notes(1)["checksum"] != snapshots.notes(2)["checksum"]
+    snapshots, patches = output.table("features"), (output / upserts.PATCHES_TABLE).table("snapshot_1")
+    assert snapshots.versions() == [1] and [patches.read(version).count() for version in (1, 2)] == [changes.count(), 0]
+
+    old = {row.row_id: row for row in snapshots.read().collect()}
+    new = {row.row_id: row for row in upserts.refreshed_features(output).collect()}
+    expected = {
+        row_id: "added" if row_id not in old else "removed" if row_id not in new else "changed"
+        for row_id in old | new
+        if old.get(row_id) != new.get(row_id)
+    }
+    assert {row.row_id: row.change for row in changes.collect()} == expected
+
+
+def test_a_refresh_that_would_not_equal_a_full_rebuild_commits_no_patch(spark, odd_dir, output):
+    snapshot = output.table("features").write(upserts.music_sources(spark, odd_dir).feature_table().limit(1))
+    with pytest.raises(RuntimeError, match="full rebuild"):
+        upserts.feature_snapshot_refresh(spark, odd_dir, output.path)
+    assert upserts.refreshed_features(output).collect() == snapshot.collect()
 
 
 def deliver(root: Path, delivery: str, file_name: str, *lines: bytes) -> str:
