@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tasteloom.plans import deliveries, embeddings, factor_checks, features, inputs, profiles, training_data
-from tasteloom.session import scratch
+from tasteloom.session import scratch, side_session
 from tasteloom.streaming.ratings import stream_liked_matrix
 from tests.sessions import AS_IF_HUGE, final_plan, settings
 
@@ -70,6 +70,15 @@ def test_jobs_leave_the_settings_of_a_plain_session_alone(spark, small_dir):
     assert plain.conf.getAll == before
 
 
+def test_a_side_session_inherits_settings_and_keeps_its_own_to_itself(spark):
+    adaptive, partitions = "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"
+    with settings(spark, {partitions: "7"}):
+        side = side_session(spark, {adaptive: "false"})
+    assert (side.conf.get(partitions), side.conf.get(adaptive), spark.conf.get(adaptive)) == ("7", "false", "true")
+    with scratch(side) as store:
+        assert store(spark.range(1)).sparkSession is side
+
+
 def test_scratch_tables_are_removed_with_their_block(spark):
     with scratch(spark) as store:
         (file,) = store(spark.range(1, numPartitions=1)).inputFiles()
