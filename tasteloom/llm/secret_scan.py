@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.draws import DEFAULT_SEED, random_below, random_bits
 
+Length = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -114,15 +116,16 @@ def labelled_samples(docs: DataFrame, max_docs: int = 256, seed: int = DEFAULT_S
     return phrases.distinct().select(F.explode(both).alias("is_random", "value"))
 
 
-def secret_spans(model: SecretModel, text: str = "text") -> Column:
+def secret_spans(model: SecretModel, text: str = "text", length: Length = F.length) -> Column:
     """The ``kind``, ``start`` and ``end`` of all secrets in the whole text, by start and then as in ``KINDS``.
 
-    Places count code points from 0, and ``end`` is exclusive. Each rule takes its leftmost matches that do
-    not overlap. A ``random`` span is left out if a rule's span covers it. A null or empty text has none.
+    Places count from 0 in the unit of ``length``, by default code points, and ``end`` is exclusive. Each rule
+    takes its leftmost matches that do not overlap. A ``random`` span is left out if a rule's span covers it.
+    A null or empty text has none.
     """
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    found = [_matches(content, rule) for rule in BASE_RULES]
-    key_like = _matches(content, KEY_LIKE)
+    found = [_matches(content, rule, length) for rule in BASE_RULES]
+    key_like = _matches(content, KEY_LIKE, length)
     found.append(F.filter(key_like, lambda span: model.log_likelihood_ratio(span["value"]) > model.threshold))
 
     def uncovered(span: Column, reach: Column) -> Column:
@@ -140,25 +143,29 @@ def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]")
     """
     text = F.col("text").cast("string")
 
-    def lead(span: Column, reach: Column) -> Column:
-        """The clear text ahead of a span, and its mask. Behind the last span comes the rest of the text."""
-        masked = F.concat(F.substring(text, reach + 1, span["start"] - reach), F.lit(mask))
-        return F.when(span.isNull(), F.substr(text, reach + 1)).when(span["start"] >= reach, masked)
+    def redacted(content: Column) -> Column:
+        def lead(span: Column, reach: Column) -> Column:
+            """The clear text ahead of a span, and its mask. Behind the last span comes the rest of the text."""
+            clear = F.substring(content, reach + 1, F.coalesce(span["start"], F.length(content)) - reach).cast("string")
+            return F.when(span.isNull(), clear).when(span["start"] >= reach, F.concat(clear, F.lit(mask)))
+
+        found = secret_spans(model, length=F.octet_length)
+        return F.concat_ws("", _let(found, lambda spans: F.zip_with(spans, _reaches(spans), lead)))
 
-    pieces = _let(secret_spans(model), lambda spans: F.zip_with(spans, _reaches(spans), lead))
-    return docs.withColumn("text", F.when(text.isNotNull(), F.concat_ws("", pieces)))
+    # Bytes are cut in constant time, whereas Spark would seek each code point from the start of the text.
+    return docs.withColumn("text", F.when(text.isNotNull(), _let(text.cast("binary"), redacted)))
 
 
-def _matches(text: Column, rule: Rule) -> Column:
+def _matches(text: Column, rule: Rule, length: Length) -> Column:
     """Spark gives no places of matches, so they are added up from the lengths of matches and gaps."""
 
     def span(value: Column, end: Column) -> Column:
-        first, last = _bounds(end - F.length(value), end)
+        first, last = _bounds(end - length(value), end)
         return F.struct(first, F.lit(KINDS.index(rule.kind)).alias("rank"), last, value.alias("value"))
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
-        ends = _running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
+        ends = _running(F.zip_with(gaps, matches, lambda gap, match: length(gap) + length(match)), operator.add)
         values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group) if rule.group else matches
         return F.when(F.size(matches) > 0, F.zip_with(values, ends, span)).otherwise(F.array())
 
