@@ -58,7 +58,9 @@ class TasteLearner(ABC):
         """The model that the replays among ``plays`` give with ``vectors`` from anywhere."""
 
     def fit(self, plays: DataFrame) -> TasteModel:
-        model = self.pool(plays, materialize(self.fit_vectors(plays)))
+        # The vectors are trained in single precision, so keeping them in it loses nothing.
+        vectors = self.fit_vectors(plays).withColumn("vec", F.col("vec").cast("array<float>"))
+        model = self.pool(plays, materialize(vectors))
         return replace(model, tastes=materialize(model.tastes))
 
 

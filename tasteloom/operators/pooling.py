@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.functions.vectors import divided, dot, norm, vector_sum, zeros
+from tasteloom.functions.vectors import as_doubles, divided, dot, norm, vector_sum, zeros
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.pruned_search import pruned_top_matches
 from tasteloom.operators.search import unit_vectors
@@ -31,7 +31,7 @@ def sum_vectors(replays: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
     Tokens without a vector are not pooled; a member with only those has a zero vector. ``replays``
     may be a stream.
     """
-    sums = lookup(replays, vectors.select("token", "vec"), "token").groupBy("msno").agg(
+    sums = lookup(replays, vectors.select("token", as_doubles("vec")), "token").groupBy("msno").agg(
         vector_sum("vec", size, weight="times").alias("vec"), F.expr("sum(IF(vec IS NULL, 0, times)) AS pooled")
     )
     return sums.withColumn("vec", F.when(F.col("pooled") > 0, F.col("vec")).otherwise(zeros(size)))
@@ -46,10 +46,13 @@ def with_taste_fit(plays: DataFrame, token_column: str, tastes: DataFrame, vecto
     """Add ``fit``, the dot product of member and token or 0 without both, and what it rests on.
 
     That is ``known_member``, ``known_token``, and how many plays were ``pooled`` for the member.
+
+    Unless the members can be broadcast, one vector has to travel with each play. That is the token's,
+    which in single precision is half as large as the member's. The product is in double precision.
     """
     members = tastes.select("msno", "pooled", F.col("vec").alias("_taste"))
     tokens = vectors.select(F.col("token").alias(token_column), F.col("vec").alias("_token"))
-    return lookup(lookup(plays, members, "msno"), tokens, token_column).select(
+    return lookup(lookup(plays, tokens, token_column), members, "msno").select(
         *plays.columns,
         F.col("_taste").isNotNull().alias("known_member"),
         F.col("_token").isNotNull().alias("known_token"),

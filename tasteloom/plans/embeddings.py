@@ -20,6 +20,7 @@ from tasteloom.operators.splits import with_row_folds
 from tasteloom.plans.inputs import (
     Lists,
     capped_features,
+    compact_vectors,
     listening_log,
     plays_with_artists,
     song_titles,
@@ -75,12 +76,12 @@ def _artist_neighbours(vectors: DataFrame, lists: Lists, decimals: int | None =
 
 def stored_song_taste(spark: SparkSession, data_dir: str) -> TasteModel:
     """The stored song vectors, pooled over the whole log."""
-    return SongTaste().pool(read_table(spark, data_dir, "plays"), stored_vectors(spark, data_dir, "song"))
+    return SongTaste().pool(read_table(spark, data_dir, "plays"), compact_vectors(spark, data_dir, "song"))
 
 
 def stored_artist_taste(spark: SparkSession, data_dir: str) -> TasteModel:
     """The stored artist vectors, pooled over the whole log."""
-    return ArtistTaste().pool(plays_with_artists(spark, data_dir), stored_vectors(spark, data_dir, "artist"))
+    return ArtistTaste().pool(plays_with_artists(spark, data_dir), compact_vectors(spark, data_dir, "artist"))
 
 
 def member_song_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,10 +65,14 @@ def stored_factor_model(spark: SparkSession, data_dir: str, with_mean: bool = Tr
     return FactorModel.from_tables(users, movies, mean)
 
 
+def compact_vectors(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """``(token, vec)`` of the stored 'song' or 'artist' embeddings, in their own single precision."""
+    return read_table(spark, data_dir, "token_vectors").where(F.col("kind") == kind).select("token", "vec")
+
+
 def stored_vectors(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """``(token, vec)`` of the stored 'song' or 'artist' embeddings, in double precision."""
-    vectors = read_table(spark, data_dir, "token_vectors").where(F.col("kind") == kind)
-    return vectors.select("token", as_doubles("vec").alias("vec"))
+    """As ``compact_vectors``, but in double precision."""
+    return compact_vectors(spark, data_dir, kind).withColumn("vec", as_doubles("vec"))
 
 
 def stored_ranker(spark: SparkSession, data_dir: str) -> Forest:

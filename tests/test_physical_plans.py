@@ -61,6 +61,12 @@ def test_target_rates_reach_their_rows_without_any_text(plan_of):
     assert schemas and not any("string" in schema for schema in schemas)
 
 
+def test_plays_are_shuffled_with_no_member_vector_and_only_a_compact_song_vector(spark, small_dir, plan_of):
+    shuffled = re.findall(r"Exchange .*\n.*Project \[(row_id.*)", plan_of(embeddings.song_embedding_scores))
+    assert any("_token#" in columns for columns in shuffled) and not any("_taste#" in columns for columns in shuffled)
+    assert dict(embeddings.stored_song_taste(spark, small_dir).vectors.dtypes)["vec"] == "array<float>"
+
+
 def test_jobs_leave_the_settings_of_a_plain_session_alone(spark, small_dir):
     plain = spark.newSession()
     plain.conf.set("spark.sql.shuffle.partitions", "2")
