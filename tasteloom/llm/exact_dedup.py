@@ -44,7 +44,7 @@ def exact_copies(
     hashed = hasher(content_bytes()).alias("_hash")
     prints = materialize(docs.select("doc_id", hashed, *carried))
     contents = docs.select("doc_id", hashed, content_bytes().alias("_content"), *carried)
-    suspects = screened(contents, _repeated(prints), "_hash").where("suspect")
+    suspects = screened(contents, materialize(_repeated(prints)), "_hash").where("suspect")
     verdict = [CHOOSERS[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
     groups = materialize(suspects.groupBy("_hash", "_content").agg(*verdict).drop("_content"))
 

@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.operators.joins import lookup
 
-FILTER_WORDS = 1 << 20
+FEWEST_WORDS = 1 << 14
+MOST_WORDS = 1 << 20
+BITS_PER_KEY = 4
+# At these two loads, about one row in two hundred and one in six is suspected in vain.
+KEYS_PER_WORD = 4
+MOST_KEYS_PER_WORD = 16
 
 
 def screened(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """``rows`` with a column ``suspect``: true if ``wanted`` holds the row's keys, and rarely otherwise.
 
-    This is a Bloom filter kept as a table of at most ``FILTER_WORDS`` 64-bit words, so what is broadcast
-    has a fixed bound. Beyond some ten million keys it fills up, and more rows are suspected in vain.
+    This is a Bloom filter kept as a table of 64-bit words. ``wanted`` is read once to size it and once to
+    fill it, and at most ``MOST_WORDS`` are broadcast. Keys too many for those get no filter: every row is
+    then a suspect, which turns the joins below into plain ones with a single scan and the same result.
     """
     drawn = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(drawn, 6), F.lit(FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), drawn.bitwiseAND(63).cast("int"))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    suspect = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    (count,) = wanted.select(F.approx_count_distinct(drawn)).first()
+    if count > MOST_WORDS * MOST_KEYS_PER_WORD:
+        return rows.withColumn("suspect", F.lit(True))
+
+    places = [F.shiftright(drawn, 6 * at).bitwiseAND(63).cast("int") for at in range(BITS_PER_KEY)]
+    bits = reduce(lambda mask, at: mask.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), at)), places, F.expr("0L"))
+    size = min(max(count // KEYS_PER_WORD, FEWEST_WORDS), MOST_WORDS)
+    word = F.pmod(F.shiftright(drawn, 6 * BITS_PER_KEY), F.lit(size))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    suspect = F.coalesce(F.bitwise_not("_bits").bitwiseAND(bits) == 0, F.lit(False))
     return rows.join(F.broadcast(words), word == F.col("_word"), "left").select(*rows.columns, suspect.alias("suspect"))
 
 
