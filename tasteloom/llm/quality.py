@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.llm.subwords import SubwordLearner, SubwordModel, softmax
+from tasteloom.llm.workers import release_memory
 
 GOOD, BAD = 1, 0
 LEAST_GOOD_SCORE = 0.7
@@ -16,7 +19,9 @@ LEAST_GOOD_SCORE = 0.7
 def fit_quality_model(docs: DataFrame, labels: DataFrame, learner: SubwordLearner = SubwordLearner()) -> SubwordModel:
     """Learn from the ``text`` of the ``docs`` whose ``quality`` in ``labels`` is 0 or 1, and from nothing else."""
     marks = labels.where(F.col("quality").isin(GOOD, BAD)).select("doc_id", F.col("quality").alias("label"))
-    return learner.descend(learner.sample(docs, marks))
+    model = learner.descend(learner.sample(docs, marks))
+    release_memory()
+    return model
 
 
 def quality_score(model: SubwordModel, text: str = "text") -> Column:
@@ -28,9 +33,10 @@ def quality_score(model: SubwordModel, text: str = "text") -> Column:
         return F.lit(float(BAD not in model.labels))
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        chances = softmax(model.evidence(texts) + model.bias)
-        return pa.array(np.ascontiguousarray(chances[:, model.labels.index(GOOD)]))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for evidence in map(model.evidence, batches):
+            yield pa.array(np.ascontiguousarray(softmax(evidence + model.bias)[:, model.labels.index(GOOD)]))
+        release_memory()
 
     return score(F.col(text).cast("string"))
 

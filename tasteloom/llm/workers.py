@@ -1,4 +1,4 @@
-"""Keeps the Python workers small, since they share an executor's memory with its JVM."""
+"""Keeps the Python processes small, since each shares its machine's memory with a JVM."""
 
 from __future__ import annotations
 
@@ -13,13 +13,18 @@ Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2000k"}
 
 
+def release_memory() -> None:
+    """Hand back to the system what Arrow's and C's allocators keep of the memory that this process has freed."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def tidy(task: Task) -> Task:
     """``task``, after which the worker returns its free memory. Spark keeps idle workers for later stages."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from task(batches)
-        pa.default_memory_pool().release_unused()
-        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
-            trim(0)
+        release_memory()
 
     return run
