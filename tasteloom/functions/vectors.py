@@ -36,11 +36,6 @@ def divided(vector: Column | str, divisor: Column) -> Column:
     return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda element, by: element / by)
 
 
-def cosine_distance(left: str, right: str) -> Column:
-    """One minus the cosine of the angle between two vectors; null if either is zero."""
-    return 1 - F.try_divide(dot(left, right), norm(left) * norm(right))
-
-
 def vector_sum(vector: str, size: int, weight: str | None = None) -> Column:
     """An aggregate: the element-wise sum of the column ``vector``, each row times ``weight``.
 

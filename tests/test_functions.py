@@ -63,12 +63,6 @@ def test_csv_fields_undo_the_standard_writer(check):
     check(parsing.csv_fields, "string", cases)
 
 
-def test_cosine_distance_ignores_length_and_is_null_for_zero(spark):
-    others = [[2.0, 0.0], [0.0, 3.0], [-1.0, 0.0], [0.0, 0.0]]
-    pairs = spark.createDataFrame([([1.0, 0.0], other) for other in others], "a array<double>, b array<double>")
-    assert [row[0] for row in pairs.select(vectors.cosine_distance("a", "b")).collect()] == [0.0, 1.0, 2.0, None]
-
-
 def test_a_dot_product_does_not_depend_on_the_size_it_expects(spark):
     pairs = spark.createDataFrame([([1.0, 2.0], [3.0, 4.0]), ([1.0, 2.0], None)], "a array<double>, b array<double>")
     products = pairs.select([vectors.dot("a", "b", size) for size in (None, 1, 2, 3)])
