@@ -1,11 +1,13 @@
-"""Keeps the Python processes small, since each shares its machine's memory with a JVM."""
+"""How the Python processes reach files, and stay small although each shares its machine's memory with a JVM."""
 
 from __future__ import annotations
 
 import ctypes
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -13,6 +15,11 @@ Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2000k"}
 
 
+def file_system_of(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a URI as Hadoop writes it."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def release_memory() -> None:
     """Hand back to the system what Arrow's and C's allocators keep of the memory that this process has freed."""
     pa.default_memory_pool().release_unused()
