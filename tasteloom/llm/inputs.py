@@ -19,6 +19,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     - ``labels``: ``doc_id``, ``quality`` (1 good, 0 bad)
     - ``pages``: ``page_id``, ``url``, ``html``
     - ``embeddings``: ``vec_id``, ``embedding``
+    - ``conversations``: ``conv_id``, ``turn``, ``role``, ``text``
     """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
