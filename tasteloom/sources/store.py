@@ -46,6 +46,17 @@ class Folder:
         files, path = (self / name)._locate()
         return files.exists(path)
 
+    def qualified(self) -> str:
+        """The path with its file system, and from the root."""
+        files, path = self._locate()
+        return files.makeQualified(path).toString()
+
+    def publish(self, name: str, rows: DataFrame) -> None:
+        """Add a folder of Parquet files, which appears under its name only once it is whole."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        rows.write.parquet(draft.path)
+        draft._rename(self / name)
+
     def read_json(self, name: str) -> dict:
         files, path = (self / name)._locate()
         stream = files.open(path)
@@ -56,15 +67,14 @@ class Folder:
 
     def write_json(self, name: str, document: dict) -> None:
         """Add a one-line document, which appears whole or not at all. The name must be free."""
-        files, path = (self / name)._locate()
-        _, draft = (self / f"_draft-{uuid.uuid4().hex}")._locate()
-        stream = files.create(draft, False)
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        files, path = draft._locate()
+        stream = files.create(path, False)
         try:
             stream.write(f"{json.dumps(document)}\n".encode())
         finally:
             stream.close()
-        if files.exists(path) or not files.rename(draft, path):
-            raise FileExistsError(f"{self.path}/{name}")
+        draft._rename(self / name)
 
     def pin_settings(self, settings: dict) -> None:
         """Record a run's settings, and refuse to continue a run that was started with others."""
@@ -73,6 +83,11 @@ class Folder:
         elif (earlier := self.read_json(SETTINGS_FILE)) != json.loads(json.dumps(settings)):
             raise ValueError(f"{self.path} holds a run with other settings: {earlier}")
 
+    def _rename(self, target: Folder) -> None:
+        (files, old), (_, new) = self._locate(), target._locate()
+        if files.exists(new) or not files.rename(old, new):
+            raise FileExistsError(target.path)
+
     def _locate(self):
         return locate(self.spark, self.path)
 
@@ -107,17 +122,29 @@ class Table:
         """What the writer recorded about a version."""
         return self._version(version).read_json(COMMIT_FILE)["notes"]
 
+    def location(self) -> str:
+        """The whole path of the last complete version."""
+        return self._version(None).qualified()
+
     def write(
-        self, rows: DataFrame, notes: Notes | None = None, check_types: bool = False, partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        notes: Notes | None = None,
+        check_types: bool = False,
+        partition_by: str | None = None,
+        save: Callable[[DataFrame, str], None] | None = None,
     ) -> DataFrame:
         """Write ``rows`` as the next version and return them as read back from it.
 
         ``notes`` may be a function of the rows read back. It runs before the version counts as
         complete, so by raising it keeps a bad version from ever being seen. ``check_types`` does
-        the same if the files' own schema is not that of ``rows``.
+        the same if the files' own schema is not that of ``rows``. ``save`` replaces the plain Parquet writer.
         """
         place = self._version(max(self._begun(), default=0) + 1)
-        rows.write.parquet(place.path, partitionBy=partition_by)
+        if save:
+            save(rows, place.qualified())
+        else:
+            rows.write.parquet(place.path, partitionBy=partition_by)
         written = place.spark.read.schema(rows.schema).parquet(place.path)
         if check_types and (found := place.spark.read.parquet(place.path).dtypes) != rows.dtypes:
             raise RuntimeError(f"{place.path} reads back as {found}, not {rows.dtypes}")
