@@ -50,16 +50,16 @@ class TasteLearner(ABC):
     embedding: Word2Vec
 
     @abstractmethod
-    def fit_vectors(self, plays: DataFrame) -> DataFrame:
-        """``(token, occurrences, vec)`` learned from ``plays``."""
+    def fit_vectors(self, plays: DataFrame, output: Folder | None = None) -> DataFrame:
+        """``(token, occurrences, vec)`` learned from ``plays``, going on from any epochs in ``output``."""
 
     @abstractmethod
     def pool(self, plays: DataFrame, vectors: DataFrame) -> TasteModel:
         """The model that the replays among ``plays`` give with ``vectors`` from anywhere."""
 
-    def fit(self, plays: DataFrame) -> TasteModel:
+    def fit(self, plays: DataFrame, output: Folder | None = None) -> TasteModel:
         # The vectors are trained in single precision, so keeping them in it loses nothing.
-        vectors = self.fit_vectors(plays).withColumn("vec", F.col("vec").cast("array<float>"))
+        vectors = self.fit_vectors(plays, output).withColumn("vec", F.col("vec").cast("array<float>"))
         model = self.pool(plays, materialize(vectors))
         return replace(model, tastes=materialize(model.tastes))
 
@@ -70,8 +70,8 @@ class SongTaste(TasteLearner):
 
     embedding: Word2Vec = Word2Vec(size=100, window=5, min_count=5)
 
-    def fit_vectors(self, plays: DataFrame) -> DataFrame:
-        return self.embedding.fit(plays, "song_id")
+    def fit_vectors(self, plays: DataFrame, output: Folder | None = None) -> DataFrame:
+        return self.embedding.fit(plays, "song_id", output)
 
     def pool(self, plays: DataFrame, vectors: DataFrame) -> TasteModel:
         sums = sum_vectors(replay_counts(plays, "song_id"), vectors, self.embedding.size)
@@ -84,8 +84,8 @@ class ArtistTaste(TasteLearner):
 
     embedding: Word2Vec = Word2Vec(size=30, window=10, min_count=2, skip_gram=True, negatives=18)
 
-    def fit_vectors(self, plays: DataFrame) -> DataFrame:
-        return self.embedding.fit(plays.where("target = 1"), "artist_name")
+    def fit_vectors(self, plays: DataFrame, output: Folder | None = None) -> DataFrame:
+        return self.embedding.fit(plays.where("target = 1"), "artist_name", output)
 
     def pool(self, plays: DataFrame, vectors: DataFrame) -> TasteModel:
         sums = sum_vectors(replay_counts(plays, "artist_name"), vectors, self.embedding.size)

@@ -2,7 +2,8 @@
 
 The method is that of Mikolov et al. (2013), with the prior odds of noise-contrastive estimation (Mnih
 and Kavukcuoglu 2013), and with neighbouring places sharing their negatives so that a step is a few
-matrix products (Ji et al. 2016). It trains in blocks, as ``models.blocks`` describes.
+matrix products (Ji et al. 2016). It trains in blocks, as ``models.blocks`` describes. Every epoch
+thins the frequent tokens anew, and every block gets its negatives from the whole vocabulary.
 
 MLlib's version is not used because it collects and broadcasts the whole vocabulary's vectors.
 """
@@ -14,34 +15,39 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.functions.draws import DEFAULT_SEED, random_below, random_vector
+from tasteloom.functions.draws import DEFAULT_SEED, random_below, random_fraction, random_vector
 from tasteloom.functions.vectors import as_doubles, norm
 from tasteloom.models.blocks import (
     STEPPED_VECTOR,
+    VECTOR_KEY,
     LocalVectors,
     into_blocks,
     logistic_loss_shape,
     report_schema,
     row_dots,
-    run_blocks,
+    run_on_copies,
     sum_reports,
 )
+from tasteloom.models.noise import NoiseTable
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.ordering import with_position
 from tasteloom.operators.sentences import vocabulary
-from tasteloom.session import block_count, cached, checkpoint, materialize
+from tasteloom.session import Store, block_count, cached, checkpoint, materialize, scratch
+from tasteloom.sources.store import Folder
 
 FEWEST_PLACES_PER_BLOCK = 5_000
 FEWEST_PLACES_PER_TOKEN = 6
 PLACES_PER_BLOCK = 500_000
 PLACES_PER_PASSAGE = 500
+WINDOWS_PER_MARGIN = 3
 PLACES_PER_RUN = 16
 RUNS_PER_STEP = 32
 EPOCHS_PER_CHECKPOINT = 2
 LONGEST_MOVE = 1.0
+DRAWS_PER_REQUEST = 1_000_000
 
 # Negatives are drawn in proportion to a token's frequency raised to this power.
 NOISE_POWER = 0.75
@@ -49,79 +55,145 @@ NOISE_POWER = 0.75
 
 @dataclass(frozen=True)
 class Word2Vec:
-    """With ``skip_gram`` a token predicts each token around it; without, their mean predicts it."""
+    """With ``skip_gram`` a token predicts each token around it; without, their mean predicts it.
+
+    A token that fills much more than the share ``thinning`` of all places is left out of some; 1 keeps them all.
+    """
 
     size: int = 100
     window: int = 5
     min_count: int = 5
     skip_gram: bool = False
     negatives: int = 5
+    thinning: float = 1e-3
     epochs: int = 10
     learning_rate: float = 0.05
     seed: int = DEFAULT_SEED
 
-    def fit(self, plays: DataFrame, token_column: str) -> DataFrame:
+    def fit(self, plays: DataFrame, token_column: str, output: Folder | None = None) -> DataFrame:
         """``(token, occurrences, vec)`` for the tokens that occur at least ``min_count`` times.
 
         A member's sentence is their tokens in ``row_id`` order, less the rarer ones. ``plays`` is
-        read twice.
+        read twice. Vectors are saved to ``output`` every few epochs, and a stopped fit goes on from those.
+        """
+        tokens, saved = self._tokens(plays, token_column), output and output.table("epochs")
+        if output:
+            output.pin_settings({"embedding": repr(self)})
+        vectors, done = (saved.read(), saved.notes()["done"]) if saved and saved.exists() else (self._start(tokens), 0)
+
+        with scratch(plays.sparkSession) as store:
+            places = store(_places(plays, tokens, token_column))
+            # A block much smaller than the vocabulary would spend more on receiving vectors than on training them.
+            smallest = max(FEWEST_PLACES_PER_BLOCK, FEWEST_PLACES_PER_TOKEN * tokens.count())
+            blocks = block_count(places.count(), smallest, PLACES_PER_BLOCK)
+            with cached(into_blocks(self._passages(places, blocks), blocks)) as passages:
+                routes = store(self._routes(passages, tokens, blocks, store))
+                for epoch in range(done, self.epochs):
+                    vectors = self._epoch(vectors, passages, routes, blocks, epoch)
+                    if (self.epochs - 1 - epoch) % EPOCHS_PER_CHECKPOINT == 0:
+                        vectors = saved.write(vectors, {"done": epoch + 1}) if saved else checkpoint(vectors)
+        return tokens.join(vectors.where("side = 'input'"), "id").select("token", "occurrences", as_doubles("vec"))
+
+    def epoch_draws(self, plays: DataFrame, token_column: str, epoch: int = 0) -> DataFrame:
+        """Draw one epoch and tally it per token: places ``kept``, ``examples`` given, and ``noise_draws`` received.
+
+        Places and reaches are the very ones that ``fit`` draws, and the noise comes from the same table. Here each
+        example draws negatives of its own, whereas in a fit those of a run of places share theirs.
+        """
+        spark, tokens = plays.sparkSession, self._tokens(plays, token_column)
+        with scratch(spark) as store:
+            kept = store(self._thinned(_places(plays, tokens, token_column), epoch))
+            placed = lookup(with_position(kept, ["msno"], ["row_id"], stored=True), kept.groupBy("msno").count(), "msno")
+            neighbours = F.expr("least(reach, position - 1) + least(reach, count - position)")
+            examples = F.sum(neighbours) if self.skip_gram else F.count_if(neighbours > 0)
+            given = store(placed.groupBy("id").agg(F.count("*").alias("kept"), examples.alias("examples")))
+
+            total = self.negatives * (given.agg(F.sum("examples")).first()[0] or 0)
+            draws = f"least({DRAWS_PER_REQUEST}, {total} - id * {DRAWS_PER_REQUEST}) AS draws"
+            requests = spark.range(-(-total // DRAWS_PER_REQUEST)).selectExpr("id AS request", draws)
+            drawn = _noise(tokens, store).draw(requests, self.seed).groupBy("id").agg(F.sum("times").alias("noise_draws"))
+            tallied = tokens.join(given, "id", "left").join(drawn, "id", "left").drop("id", "log_odds")
+            return materialize(tallied.fillna(0, ["kept", "examples", "noise_draws"]))
+
+    def _tokens(self, plays: DataFrame, token_column: str) -> DataFrame:
+        """The vocabulary with each ``token``'s ``keep_probability`` and ``noise_share``, from the counts of all places.
+
+        ``log_odds`` says how much likelier it is a true target than a drawn one, before anything is known. Without
+        that, all vectors would spend their first epochs on one shared direction that says the same.
         """
-        tokens = materialize(vocabulary(plays, token_column, self.min_count))
-        words = lookup(plays.select("msno", "row_id", token_column), tokens, token_column, "inner")
-        kept = materialize(words.select("msno", "row_id", "id"))
-        # A block much smaller than the vocabulary would spend more on receiving vectors than on training them.
-        smallest = max(FEWEST_PLACES_PER_BLOCK, FEWEST_PLACES_PER_TOKEN * tokens.count())
-        blocks = block_count(kept.count(), smallest, PLACES_PER_BLOCK)
-
-        with cached(into_blocks(self._passages(kept, blocks), blocks)) as passages:
-            vectors = self._start(passages)
-            for epoch in range(self.epochs):
-                vectors = self._epoch(vectors, passages, blocks, epoch)
-                if (self.epochs - 1 - epoch) % EPOCHS_PER_CHECKPOINT == 0:
-                    vectors = checkpoint(vectors)
-        learned = tokens.join(vectors.where("side = 'input'"), "id")
-        return learned.select(F.col(token_column).alias("token"), "occurrences", as_doubles("vec"))
-
-    def _passages(self, kept: DataFrame, blocks: int) -> DataFrame:
+        counted = materialize(vocabulary(plays, token_column, self.min_count).withColumnRenamed(token_column, "token"))
+        occurrences, power = F.col("occurrences"), F.pow("occurrences", NOISE_POWER)
+        places, powers = counted.agg(F.sum(occurrences), F.sum(power)).first()
+        ratio = self.thinning / (occurrences / places)
+        keep = F.least(F.lit(1.0), F.sqrt(ratio) + ratio)
+        (kept,) = counted.agg(F.sum(keep * occurrences)).first()
+        log_odds = F.log(keep * occurrences / kept / (self.negatives * power / powers)).cast("float")
+        return counted.withColumns({"keep_probability": keep, "noise_share": power / powers, "log_odds": log_odds})
+
+    def _thinned(self, places: DataFrame, epoch: int) -> DataFrame:
+        """The places that stay in an epoch. Each draws its ``reach``, so that near places count more often."""
+
+        def keys(purpose: str) -> list[Column]:
+            return [F.lit(f"{purpose} {epoch}"), F.col("row_id")]
+
+        staying = places.where(random_fraction(self.seed, *keys("stay")) < F.col("keep_probability"))
+        return staying.withColumn("reach", 1 + random_below(self.window, self.seed, *keys("reach")))
+
+    def _passages(self, places: DataFrame, blocks: int) -> DataFrame:
         """Sentences as passages of bounded length, so that a very long one spreads over many blocks.
 
-        A passage also holds the ``window`` places on either side, as context only, so no pair of
-        neighbours is lost at its ends.
+        A passage also holds a margin of several windows on either side, as context only. So its ends lose
+        no pair of neighbours, nor any that become neighbours unless thinning takes most of the margin.
         """
-        length = PLACES_PER_PASSAGE
-        reach = f"sequence(greatest(position - {self.window}, 0) DIV {length}, (position + {self.window}) DIV {length})"
-        places = with_position(kept, ["msno"], ["row_id"], stored=True).withColumn("part", F.explode(F.expr(reach)))
-        return places.select(
+        length, margin = PLACES_PER_PASSAGE, WINDOWS_PER_MARGIN * self.window
+        parts = f"sequence(greatest(position - {margin}, 0) DIV {length}, (position + {margin}) DIV {length})"
+        placed = with_position(places, ["msno"], ["row_id"], stored=True).withColumn("part", F.explode(F.expr(parts)))
+        return placed.select(
             random_below(blocks, self.seed, "msno", "part").cast("int").alias("block"),
             F.xxhash64("msno", "part").alias("passage"),
-            "position",
             F.col("id").alias("token_id"),
             F.expr(f"position DIV {length} = part AS central"),
+            *placed.drop("msno", "part", "id").columns,
         )
 
-    def _start(self, passages: DataFrame) -> DataFrame:
-        """Every token's two vectors, at first equal, and the numbers of the ``blocks`` that it occurs in."""
-        tokens = passages.groupBy(F.col("token_id").alias("id")).agg(F.collect_set("block").alias("blocks"))
+    def _start(self, tokens: DataFrame) -> DataFrame:
+        """Every token's two vectors, at first equal."""
         drawn = random_vector(self.size, -1 / self.size, 1 / self.size, self.seed, "id").cast("array<float>")
-        return tokens.withColumn("vec", drawn).selectExpr("*", "explode(array('input', 'output')) AS side")
-
-    def _epoch(self, vectors: DataFrame, passages: DataFrame, blocks: int, epoch: int) -> DataFrame:
+        return tokens.select(F.expr("explode(array('input', 'output')) AS side"), "id", drawn.alias("vec"))
+
+    def _routes(self, passages: DataFrame, tokens: DataFrame, blocks: int, store: Store) -> DataFrame:
+        """A row for each token that a block needs: whether it ``occurs`` there, and by epoch how often it is ``drawn``."""
+        draws = f"ceil(count / {PLACES_PER_RUN}) * {self.negatives} AS draws"
+        by_epoch = f"explode(sequence(bigint(block), {blocks * self.epochs - 1}, {blocks})) AS request"
+        noise = _noise(tokens, store).draw(passages.groupBy("block").count().selectExpr(by_epoch, draws), self.seed)
+        drawn = noise.selectExpr(f"int(request % {blocks}) AS block", "id", f"struct(request DIV {blocks}, times) AS draw")
+        held = store(passages.selectExpr("block", "token_id AS id").distinct())
+        needs = held.unionByName(drawn, allowMissingColumns=True).groupBy("block", "id")
+        routes = needs.agg(F.expr("bool_or(draw IS NULL) AS occurs"), F.expr("map_from_entries(collect_list(draw)) AS drawn"))
+        homes = held.groupBy("id").agg(F.min("block").alias("home"))
+        return lookup(routes, homes.join(tokens.select("id", "log_odds"), "id"), "id")
+
+    def _epoch(self, vectors: DataFrame, passages: DataFrame, routes: DataFrame, blocks: int, epoch: int) -> DataFrame:
         def work(places: pa.Table, sent: pa.Table) -> pa.Table:
             return self._work(places, sent, epoch)
 
-        sums = sum_reports(run_blocks(passages, vectors, "blocks", blocks, work, report_schema("FLOAT")), blocks)
+        needs = routes.withColumn("times", F.expr(f"coalesce(drawn[{epoch}], 0)")).where("occurs OR times > 0")
+        sides = "explode(IF(occurs, array('input', 'output'), array('output'))) AS side"
+        needs = needs.selectExpr("block", sides, "id", "times", "log_odds", "int(block <> home) AS copy")
+        copies = lookup(needs, vectors, VECTOR_KEY, "inner")
+        reports = run_on_copies(self._thinned(passages, epoch), copies, blocks, work, report_schema("FLOAT"))
         # Vectors start so short that the loss has hardly any curvature to bound their first moves.
-        bounded = sums.withColumn("weight", F.greatest("weight", norm("total") / LONGEST_MOVE))
-        return bounded.selectExpr("side", "id", "blocks", f"CAST({STEPPED_VECTOR} AS ARRAY<FLOAT>) AS vec")
+        bounded = sum_reports(reports, blocks).withColumn("weight", F.greatest("weight", norm("total") / LONGEST_MOVE))
+        return bounded.selectExpr("side", "id", f"CAST({STEPPED_VECTOR} AS ARRAY<FLOAT>) AS vec")
 
     def _work(self, places: pa.Table, vectors: pa.Table, epoch: int) -> pa.Table:
         """One epoch over one block, at a rate that falls to 0 over all epochs."""
-        block = TextBlock(places, vectors, self.window, self.negatives)
-        random = np.random.default_rng([self.seed, epoch, block.number])
+        random = np.random.default_rng([self.seed, epoch, vectors["block"][0].as_py()])
+        block = TextBlock(places, vectors, self.window, self.negatives, random)
         starts = random.permutation(np.arange(0, len(block.tokens), PLACES_PER_RUN))
         for done in range(0, len(starts), RUNS_PER_STEP):
             rate = self.learning_rate * (1 - (epoch + done / len(starts)) / self.epochs)
-            self._step(block, block.runs(starts[done : done + RUNS_PER_STEP], random), rate)
+            self._step(block, block.runs(starts[done : done + RUNS_PER_STEP]), rate)
         return pa.concat_tables([block.inputs.report_steps(), block.outputs.report_steps()])
 
     def _step(self, block: TextBlock, runs: Runs, rate: float) -> None:
@@ -135,7 +207,7 @@ class Word2Vec:
             is_true = np.eye(PLACES_PER_RUN, dtype=np.float32) * (neighbours > 0)
             hidden = runs.near @ block.inputs.values[sources] / np.maximum(neighbours, 1)
 
-        targets = np.concatenate([true_targets, runs.drawn], axis=1)
+        targets = np.concatenate([block.output_rows[true_targets], runs.drawn], axis=1)
         counts = np.concatenate([is_true, is_true.sum(axis=2, keepdims=True).repeat(self.negatives, axis=2)], axis=2)
         signs = np.repeat(np.float32([1, -1]), [true_targets.shape[1], self.negatives])
         aimed = block.outputs.values[targets]
@@ -165,23 +237,18 @@ class Runs(NamedTuple):
 class TextBlock:
     """One block inside a task: both sides' vectors, and its passages as rows of those."""
 
-    def __init__(self, places: pa.Table, vectors: pa.Table, window: int, negatives: int):
+    def __init__(self, places: pa.Table, vectors: pa.Table, window: int, negatives: int, random: np.random.Generator):
         places = places.sort_by([("passage", "ascending"), ("position", "ascending")])
-        self.number = places["block"][0].as_py()
-        self.window, self.negatives = window, negatives
-        self.inputs, self.outputs = LocalVectors(vectors, "input"), LocalVectors(vectors, "output")
+        self.window, self.inputs, self.outputs = window, LocalVectors(vectors, "input"), LocalVectors(vectors, "output")
         self.tokens = self.inputs.rows_of(places["token_id"])
-        self.passage, self.central = places["passage"].to_numpy(), places["central"].to_numpy()
-
-        frequency = np.bincount(self.tokens) / len(self.tokens)
-        noise = frequency**NOISE_POWER / (frequency**NOISE_POWER).sum()
-        self.noise_ends = np.cumsum(noise)[:-1]
-        # The odds that a token is a true target and not a drawn one, before anything is known. Without
-        # them all vectors would spend their first epochs on one shared direction that says the same.
-        self.log_odds = np.log(frequency / (negatives * noise), dtype=np.float32)
-
-    def runs(self, starts: np.ndarray, random: np.random.Generator) -> Runs:
-        """The runs that begin at ``starts``. Each centre draws its window, so near places count more often."""
+        self.passage, self.central, self.reach = (places[name].to_numpy() for name in ("passage", "central", "reach"))
+        # The outputs also hold tokens that are only drawn.
+        self.output_rows = np.searchsorted(self.outputs.ids, self.inputs.ids)
+        times, self.log_odds = (self.outputs.received[name].to_numpy() for name in ("times", "log_odds"))
+        self.drawn = random.permutation(np.arange(len(times)).repeat(times)).reshape(-1, negatives)
+
+    def runs(self, starts: np.ndarray) -> Runs:
+        """The runs that begin at ``starts``."""
         offsets = np.arange(-self.window, PLACES_PER_RUN + self.window)
         middle = slice(self.window, self.window + PLACES_PER_RUN)
         wanted = starts[:, None] + offsets
@@ -189,8 +256,16 @@ class TextBlock:
         exists, passage, spans = wanted == at, self.passage[at], self.tokens[at]
 
         distance = np.abs(offsets[middle, None] - offsets)
-        near = (distance > 0) & (distance <= random.integers(1, self.window + 1, (len(starts), PLACES_PER_RUN, 1)))
+        near = (distance > 0) & (distance <= self.reach[at][:, middle, None])
         near &= passage[:, middle, None] == passage[:, None, :]
         near &= (exists & self.central[at])[:, middle, None] & exists[:, None, :]
-        drawn = np.searchsorted(self.noise_ends, random.random((len(starts), self.negatives)))
-        return Runs(spans[:, middle], spans, near.astype(np.float32), drawn)
+        return Runs(spans[:, middle], spans, near.astype(np.float32), self.drawn[starts // PLACES_PER_RUN])
+
+
+def _places(plays: DataFrame, tokens: DataFrame, token_column: str) -> DataFrame:
+    words = lookup(plays.select("msno", "row_id", F.col(token_column).alias("token")), tokens, "token", "inner")
+    return words.select("msno", "row_id", "id", "keep_probability")
+
+
+def _noise(tokens: DataFrame, store: Store) -> NoiseTable:
+    return NoiseTable.of(tokens.selectExpr("id", "noise_share AS weight"), store)

@@ -3,10 +3,11 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tasteloom.models import word2vec
+from tasteloom.models import noise, word2vec
 from tasteloom.models.taste import SongTaste
 from tasteloom.models.word2vec import Word2Vec
 from tasteloom.plans import embeddings, training_data_sql
+from tasteloom.session import materialize
 from tests.frames import frame, matrix_of, sql_frame, unit_rows
 
 
@@ -70,3 +71,73 @@ def test_out_of_fold_scores_rest_on_the_other_folds_alone(spark, odd_dir, output
         expected = (tastes.reindex(test["msno"]).to_numpy() * songs.reindex(test["song_id"]).to_numpy()).sum(axis=1)
         assert (test["known"] == ~np.isnan(expected)).all()
         np.testing.assert_allclose(test["emb_score"], np.nan_to_num(expected), atol=1e-12)
+
+
+@pytest.mark.parametrize("weights", [[1], [0.1] * 7, [1, 1, 2, 4], [1e9, 1, 1], np.arange(1, 5000) ** -0.75])
+def test_an_alias_table_gives_each_place_exactly_its_share(weights):
+    chances, aliases = noise.alias_table(np.array(weights, float))
+    shares = (chances + np.bincount(aliases, 1 - chances, len(weights))) / len(weights)
+    np.testing.assert_allclose(shares, np.divide(weights, np.sum(weights)), rtol=1e-6)
+    assert -1e-9 < chances.min() and chances.max() < 1 + 1e-9
+
+
+def is_as_expected(counts, expected) -> bool:
+    return (np.abs(counts - expected) <= 5 * np.sqrt(expected) + 1).all()
+
+
+@pytest.mark.parametrize("blocks", [1, 6])
+def test_every_block_draws_its_noise_from_the_whole_vocabulary(spark, monkeypatch, blocks):
+    monkeypatch.setattr(noise, "IDS_PER_SHARD", 10)
+    monkeypatch.setattr(noise, "DRAWS_PER_TASK", 20_000)
+    # Each member plays a song of their own, so a block holds only some of the songs.
+    plays = spark.range(4, 1600).selectExpr("id AS row_id", "int(sqrt(id)) AS song_id", "string(song_id) AS msno")
+    learner = Word2Vec(negatives=500, epochs=2)
+    tokens = learner._tokens(plays, "song_id")
+    passages = learner._passages(materialize(word2vec._places(plays, tokens, "song_id")), blocks)
+    routes = learner._routes(passages, tokens, blocks, materialize).selectExpr("block", "id", "explode(drawn)")
+    counts = frame(routes).pivot(index="id", columns=["block", "key"], values="value").fillna(0)
+    powers = frame(tokens).set_index("id")["occurrences"].sort_index() ** 0.75
+    assert counts.shape == (38, 2 * blocks) and is_as_expected(counts.values, np.outer(powers / powers.sum(), counts.sum()))
+
+
+def test_an_epoch_s_draws_follow_their_probabilities(spark, small_dir):
+    found = frame(embeddings.embedding_epoch_draws(spark, small_dir))
+    kinds = [
+        ("song", training_data_sql.SONG_SENTENCES, "song_id", 5),
+        ("artist", training_data_sql.LIKED_ARTIST_SENTENCES, "artist_name", 18),
+    ]
+    for kind, sentences_sql, token, negatives in kinds:
+        own = found[found["kind"] == kind].set_index("token")
+        counts = sql_frame(small_dir, f"FROM ({sentences_sql}) WHERE in_vocabulary")[token].value_counts()
+        assert own["occurrences"].to_dict() == counts.to_dict()
+        ratios, powers = 0.001 * counts.sum() / own["occurrences"], own["occurrences"] ** 0.75
+        np.testing.assert_allclose(own["keep_probability"], np.minimum(1, ratios**0.5 + ratios), rtol=1e-12)
+        np.testing.assert_allclose(own["noise_share"], powers / powers.sum(), rtol=1e-12)
+        assert is_as_expected(own["kept"], own["occurrences"] * own["keep_probability"])
+        assert own["noise_draws"].sum() == negatives * own["examples"].sum()
+        assert is_as_expected(own["noise_draws"], own["noise_draws"].sum() * own["noise_share"])
+
+
+def test_sentences_close_up_over_thinned_places(spark):
+    plays = spark.range(400).selectExpr("id AS row_id", "string(id DIV 200) AS msno", "id % 3 AS song_id")
+    found = frame(Word2Vec(window=1, skip_gram=True, thinning=0.02).epoch_draws(plays, "song_id"))
+    # In each of the two sentences, all kept places but the first and the last have two neighbours.
+    assert 60 < found["kept"].sum() < 200 and found["examples"].sum() == 2 * found["kept"].sum() - 4
+
+
+def test_a_stopped_fit_goes_on_to_the_same_vectors(spark, output, monkeypatch):
+    plays = spark.range(2000).selectExpr("id AS row_id", "string(id DIV 50) AS msno", "pmod(hash(id), 60) AS song_id")
+    learner, epoch, begun = Word2Vec(size=4, epochs=3), Word2Vec._epoch, []
+    expected = matrix_of(frame(learner.fit(plays, "song_id")), "token")
+
+    def run_or_stop(*arguments):
+        begun.append(arguments[-1])
+        if len(begun) == 2:
+            raise InterruptedError
+        return epoch(*arguments)
+
+    monkeypatch.setattr(Word2Vec, "_epoch", run_or_stop)
+    with pytest.raises(InterruptedError):
+        learner.fit(plays, "song_id", output)
+    np.testing.assert_array_equal(matrix_of(frame(learner.fit(plays, "song_id", output)), "token"), expected)
+    assert begun == [0, 1, 1, 2]
