@@ -10,6 +10,7 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -67,9 +68,10 @@ class Tree(NamedTuple):
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees whose leaf values add up to a score."""
+    """Trees whose leaf values add up to a score. Fresh from a fit, ``losses`` has the training loss after each."""
 
     trees: Sequence[Tree]
+    losses: Sequence[float] = ()
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Forest:
@@ -79,8 +81,10 @@ class Forest:
         return cls([Tree([Split(*split) for split in row.splits], row.leaf_values, row.leaf_rows) for row in rows])
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        schema = StructType.fromDDL(SCHEMAS["ranker_trees"])
-        rows = [{"tree_id": number, **tree._asdict()} for number, tree in enumerate(self.trees)]
+        """The columns of the table ``ranker_trees``, with ids from 1, and the ``loss`` where it is known."""
+        schema = StructType.fromDDL(f"{SCHEMAS['ranker_trees']}, loss DOUBLE")
+        numbered = enumerate(zip_longest(self.trees, self.losses), start=1)
+        rows = [{"tree_id": number, **tree._asdict(), "loss": loss} for number, (tree, loss) in numbered]
         return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema).coalesce(1)
 
     @property
@@ -138,7 +142,7 @@ class Forest:
                     leaf |= answers[asked].view(np.uint8) * np.uint8(1 << bit)
             return result(leaves)
 
-        inputs = [_position_in(names, feature) if names else feature for feature, names in categories.items()]
+        inputs = [position_in(names, feature) if names else feature for feature, names in categories.items()]
         return F.arrow_udf(evaluate, sql_type)(F.array(*inputs).cast("array<double>"))
 
     def _categories(self) -> dict[str, list[str]]:
@@ -149,5 +153,6 @@ class Forest:
         return categories
 
 
-def _position_in(names: Sequence[str], column: str) -> Column:
+def position_in(names: Sequence[str], column: str) -> Column:
+    """A text's place among ``names``, from 1; 0 if it is none of them."""
     return F.array_position(F.from_json(F.lit(json.dumps(names)), "array<string>"), F.col(column))

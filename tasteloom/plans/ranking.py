@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteloom.models.baseline import CategoryMeans
+from tasteloom.models.boosting import Booster
+from tasteloom.models.estimators import as_pipeline
+from tasteloom.models.pair_gradients import pair_gradients
 from tasteloom.models.ranker import Ranker, StackedRanker
-from tasteloom.models.ranking_losses import LOSSES
 from tasteloom.models.taste import ArtistTaste, SongTaste
 from tasteloom.models.validation import Learner, cross_validate, explain_holdout, feature_importance
 from tasteloom.operators.features import FEATURES
@@ -24,6 +30,12 @@ from tasteloom.plans.inputs import capped_features, music_sources, plays_with_ar
 from tasteloom.sources.store import Folder, output_folder
 from tasteloom.sources.tables import read_table
 
+COMPARED_LOSSES = ("pointwise", "pairwise", "listwise")
+# Every pair weighs the same here, so a row weighs as much as a hundred do under the other losses.
+LOGISTIC_RANKER = Ranker(Booster(leaf_penalty=1000.0, loss="pairwise_logistic"))
+# Raw text needs a bin per value that can be asked for. An odd number of bins puts a border at each median.
+RAW_FEATURE_BOOSTER = replace(LOGISTIC_RANKER.booster, learning_rate=0.2, leaf_penalty=100.0, bins=129)
+
 
 def baseline_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-member AUC of scoring a play by its entry point alone: the yardstick for learned rankers."""
@@ -44,6 +56,23 @@ def ranker_cross_validation(
     return _cross_validated(ranker, capped_features(spark, data_dir), output)
 
 
+def logistic_ranker_cross_validation(
+    spark: SparkSession, data_dir: str, output: str | None = None, ranker: Ranker = LOGISTIC_RANKER
+) -> DataFrame:
+    """Per-member AUC over five folds of the ranker under the logistic loss of all of a member's pairs."""
+    return ranker_cross_validation(spark, data_dir, output, ranker)
+
+
+def linear_model_cross_validation(
+    spark: SparkSession, data_dir: str, output: str | None = None, hash_bits: int = 15, penalty: float = 1e-3
+) -> DataFrame:
+    """Per-member AUC of Spark's own logistic regression on the hashed categories, on the folds of the rankers."""
+    rows = capped_features(spark, data_dir)
+    hasher = FeatureHasher(numFeatures=1 << hash_bits, inputCols=text_columns(rows), outputCol="features")
+    regression = LogisticRegression(labelCol="target", regParam=penalty, standardization=False, maxIter=30)
+    return _cross_validated(Pipeline(stages=[hasher, regression]), rows, output)
+
+
 def ranking_loss_comparison(
     spark: SparkSession, data_dir: str, output: str | None = None, ranker: Ranker = Ranker(), folds: int = FOLDS
 ) -> DataFrame:
@@ -55,7 +84,7 @@ def ranking_loss_comparison(
         learner = replace(ranker, booster=replace(ranker.booster, loss=loss))
         return cross_validate(rows, learner, folder / loss, folds, ROWS_PER_MEMBER).where("split <> 'avg'")
 
-    losses = stack({loss: report(loss) for loss in LOSSES}, "loss").groupBy("loss").agg(
+    losses = stack({loss: report(loss) for loss in COMPARED_LOSSES}, "loss").groupBy("loss").agg(
         F.sum("test_rows").alias("test_rows"),
         F.sum("members").alias("members"),
         F.avg("auc_per_query").alias("auc_per_query"),
@@ -102,13 +131,50 @@ def ranker_fit_and_score(
     """Train the ranker once and save it, then score and rank every feature row with the reloaded model."""
     folder = output_folder(spark, output)
     train = _saved_training_rows(data_dir, folder)
-    model = ranker.fit(train).save(folder / "model")
+    model = ranker.fit(train, folder / "progress").save(folder / "model")
     scored = model.transform(music_sources(spark, data_dir).feature_table().drop("target"))
     last_trained = train.groupBy("msno").agg(F.max("row_id").alias("last_trained"))
     marked = lookup(scored, last_trained, "msno").withColumn("trained_on", F.expr("row_id <= last_trained"))
     return _ranked_per_member(marked.select("row_id", "msno", "trained_on", "score"), F.col("score"))
 
 
+def stacked_pipeline_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, stack: StackedRanker = StackedRanker()
+) -> DataFrame:
+    """Fit the stacked ranker as a ``pyspark.ml`` pipeline, save it, and score every feature row with the reloaded one.
+
+    ``pipeline.json`` names the saved model once it is complete, and a later run only scores.
+    """
+    folder = output_folder(spark, output)
+    folder.pin_settings({"stack": repr(stack)})
+    if not folder.holds("pipeline.json"):
+        name = f"pipeline-{uuid.uuid4().hex}"
+        as_pipeline(stack).fit(_saved_training_rows(data_dir, folder)).save((folder / name).path)
+        folder.write_json("pipeline.json", {"model": name})
+    model = PipelineModel.load((folder / folder.read_json("pipeline.json")["model"]).path)
+    scored = model.transform(music_sources(spark, data_dir).feature_table().drop("target"))
+    return scored.select("row_id", "msno", stack.feature, "score")
+
+
+def train_ranker_trees(
+    spark: SparkSession, data_dir: str, output: str | None = None, booster: Booster = RAW_FEATURE_BOOSTER
+) -> DataFrame:
+    """Boost trees on the raw features under the pairwise logistic loss, and save them in the form of the stored ranker.
+
+    Text is split by equality and needs no encoder, so the jobs for the stored trees serve and explain these too.
+    Each tree comes with the mean loss over all training pairs up to and with it.
+    """
+    folder = output_folder(spark, output)
+    forest = booster.fit(capped_features(spark, data_dir), FEATURES, "msno", "target", "row_id", folder / "progress")
+    return folder.table("ranker_trees").write(forest.to_table(spark))
+
+
+def ranker_pair_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training row's pairwise logistic loss under the stored trees, with its plain and position-aware gradients."""
+    scored = capped_features(spark, data_dir).withColumn("score", stored_ranker(spark, data_dir).score())
+    return pair_gradients(scored, largest_group=ROWS_PER_MEMBER)
+
+
 def ranker_shapley_values(
     spark: SparkSession, data_dir: str, output: str | None = None, ranker: Ranker = Ranker()
 ) -> DataFrame:

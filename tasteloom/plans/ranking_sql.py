@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from tasteloom.plans.embeddings_sql import ARTIST_EMBEDDING_SCORES, SONG_EMBEDDING_SCORES
 from tasteloom.plans.features_sql import PLAY_FEATURE_TABLE
-from tasteloom.plans.training_data_sql import MEMBER_FOLDS
+from tasteloom.plans.training_data_sql import MEMBER_FOLDS, RANKING_TRAINING_SET
 
 
-def _auc(scored: str, keys: str) -> str:
+def auc_of(scored: str, keys: str) -> str:
     """AUC per group from the sum of its positives' mid-ranks."""
     return f"""
 SELECT {keys}, count(*) FILTER (target = 1) AS positives, count(*) FILTER (target = 0) AS negatives,
@@ -30,7 +30,7 @@ WITH folded AS (
 splits AS (
     SELECT 'split: ' || fold AS split, coalesce(sum(positives + negatives), 0)::BIGINT AS test_rows,
            count(auc) AS members, avg(auc) AS auc_per_query
-    FROM range(1, 6) folds(fold) LEFT JOIN ({_auc(_BASELINE_SCORES, "fold, msno")}) USING (fold) GROUP BY fold)
+    FROM range(1, 6) folds(fold) LEFT JOIN ({auc_of(_BASELINE_SCORES, "fold, msno")}) USING (fold) GROUP BY fold)
 FROM splits UNION ALL SELECT 'avg', sum(test_rows)::BIGINT, sum(members)::BIGINT, avg(auc_per_query) FROM splits"""
 
 STORED_RANKER_SCORES = f"""
@@ -48,7 +48,7 @@ SELECT row_id, msno, song_id, coalesce(total, 0) AS score,
        row_number() OVER (PARTITION BY msno ORDER BY round(score, 9) DESC, row_id) AS rank
 FROM features LEFT JOIN totals USING (row_id)"""
 
-MEMBER_AUC = _auc(
+MEMBER_AUC = auc_of(
     f"SELECT msno, target, round(score, 9) AS score FROM plays JOIN ({ARTIST_EMBEDDING_SCORES}) USING (row_id)", "msno"
 )
 
@@ -62,4 +62,20 @@ FROM ({PLAY_FEATURE_TABLE}) JOIN (
 STORED_SCORER_COMPARISON = f"""
 SELECT scorer, coalesce(age_group, 'all') AS age_group, count(auc) AS members,
        count(*) - count(auc) AS skipped_members, avg(auc) AS auc_per_query
-FROM ({_auc(_COMPARED_SCORES, "scorer, msno, age_group")}) member GROUP BY scorer, ROLLUP (member.age_group)"""
+FROM ({auc_of(_COMPARED_SCORES, "scorer, msno, age_group")}) member GROUP BY scorer, ROLLUP (member.age_group)"""
+
+RANKER_PAIR_GRADIENTS = f"""
+WITH ranked AS MATERIALIZED (
+    SELECT row_id, msno, target, score, sum(target) OVER (PARTITION BY msno) AS positives,
+           (row_number() OVER (PARTITION BY msno ORDER BY round(score, 9) DESC, row_id))::INT AS rank
+    FROM ({RANKING_TRAINING_SET}) JOIN (SELECT row_id, score FROM ({STORED_RANKER_SCORES})) USING (row_id)),
+ideals AS (SELECT msno, sum(1 / log2(1 + rank)) FILTER (rank <= positives) AS ideal FROM ranked GROUP BY msno),
+paired AS (
+    SELECT own.row_id, own.msno, own.rank, 1 - 2 * own.target AS sign, sign * (other.score - own.score) AS gap,
+           0.5 - 0.5 * tanh(gap / 2) AS pull, abs(1 / log2(1 + own.rank) - 1 / log2(1 + other.rank)) / ideal AS swap
+    FROM ranked own JOIN ideals ON ideals.msno = own.msno
+    LEFT JOIN ranked other ON other.msno = own.msno AND other.target = 1 - own.target)
+SELECT row_id, msno, rank, count(gap) AS pairs,
+       coalesce(sum(greatest(-gap, 0) + ln(1 + exp(-abs(gap)))), 0) AS loss, coalesce(sum(sign * pull), 0) AS gradient,
+       coalesce(sum(pull * (1 - pull)), 0) AS curvature, coalesce(sum(sign * pull * swap), 0) AS position_gradient
+FROM paired GROUP BY row_id, msno, rank"""

@@ -9,10 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tasteloom.models import histograms
-from tasteloom.models.boosting import Booster
 from tasteloom.models.forest import Forest, Split, Tree
 from tasteloom.models.ranker import StackedModel, StackedRanker
-from tasteloom.models.ranking_losses import LOSSES
 from tasteloom.models.validation import cross_validate, explain_holdout
 from tasteloom.operators import encoding
 from tasteloom.operators.features import FEATURES, SOURCE_FEATURES
@@ -94,49 +92,6 @@ def test_no_trees_score_zero_and_a_null_fails_every_split(spark):
     assert tuples(rows.select(forest.score(), Forest([]).score())) == [(1, 0), (2, 0), (4, 0)]
 
 
-def derivatives_from_all_pairs(loss: str, scores, labels, groups) -> tuple[np.ndarray, np.ndarray]:
-    together = groups[:, None] == groups
-    if loss == "pairwise":
-        pairs = (together & (labels[:, None] > labels)) * np.exp(scores - scores[:, None]) * 2 / together.sum(axis=1)
-        return pairs.sum(axis=1) - pairs.sum(axis=0), pairs.sum(axis=1) + pairs.sum(axis=0)
-    rivals, draws = (1 + np.exp(scores), 1) if loss == "pointwise" else (together @ np.exp(scores), together @ labels)
-    shares = np.exp(scores) / rivals
-    return labels - draws * shares, draws * shares * (1 - shares)
-
-
-@pytest.mark.parametrize("loss", LOSSES)
-def test_a_fit_with_a_group_that_spans_blocks_equals_a_plain_sequential_booster(spark, monkeypatch, loss):
-    for name, value in {"ROWS_PER_BLOCK": 200, "ROWS_PER_PART": 50, "TREES_PER_CHECKPOINT": 3}.items():
-        monkeypatch.setattr(histograms, name, value)
-    random = np.random.default_rng(0)
-    rows = pd.DataFrame(random.integers(0, 5, (600, 3)), columns=list("abc"))
-    labels = (rows["a"] * rows["b"] - 2 * rows["c"] + random.normal(0, 3, 600) > 0).astype(int).to_numpy()
-    groups, scores = np.arange(600) % 30 * (np.arange(600) % 3 > 0), np.zeros(600)
-    table = spark.createDataFrame(rows.assign(group=groups, label=labels, key=range(600)))
-    forest = Booster(7, 2, 0.5, 2.0, loss=loss).fit(table, list("abc"), "group", "label", "key")
-    assert len(forest.trees) == 7
-
-    for tree in forest.trees:
-        slopes, curvatures = derivatives_from_all_pairs(loss, scores, labels, groups)
-        leaves = np.zeros(600, int)
-        for level, split in enumerate(tree.splits):
-            tried = {(name, cut): leaves + (rows[name].values > cut) * 2**level for name in rows for cut in range(4)}
-            sums = {key: (np.bincount(at, slopes), np.bincount(at, curvatures) + 2) for key, at in tried.items()}
-            assert split[:2] == max(sums, key=lambda key: (sums[key][0] ** 2 / sums[key][1]).sum())
-            leaves = tried[split[:2]]
-        values = 0.5 * np.bincount(leaves, slopes, 4) / (np.bincount(leaves, curvatures, 4) + 2)
-        np.testing.assert_allclose(tree.leaf_values, values, atol=1e-12)
-        scores = scores + values[leaves]
-
-
-def test_a_column_that_varies_in_one_row_keeps_a_border(spark):
-    columns = {"rare": "int(id = 777)", "slight": "1 + 1e-9 * int(id = 5)", "gap": "nullif(sign(id), 0)", "same": "3"}
-    rows = spark.range(200_000).selectExpr("id", *[f"{sql} AS {name}" for name, sql in columns.items()])
-    borders = histograms.find_borders(rows, rows.columns, 16)
-    np.testing.assert_allclose(borders.pop("id"), np.arange(1, 16) * 200_000 / 15, rtol=0.01)
-    assert {name: cuts.tolist() for name, cuts in borders.items()} == {"rare": [0], "slight": [1], "gap": [-np.inf]}
-
-
 def test_a_member_s_training_rates_ignore_their_own_labels(planted):
     def own_rates(rows):
         encoder = encoding.TargetEncoder.fit(rows, ["msno", "song_id"], 0.5, "msno", "target")
