@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tasteloom.functions.vectors import as_doubles, dot
 from tasteloom.operators.interactions import PAIR
 from tasteloom.operators.joins import lookup
+from tasteloom.operators.norm_search import top_products
 from tasteloom.operators.profiling import stack
-from tasteloom.operators.search import count_beaten, nearest_neighbours, top_matches
+from tasteloom.operators.search import count_beaten, nearest_neighbours, unit_vectors
 from tasteloom.sources.store import Folder
 from tasteloom.sources.tables import FACTOR_SIZE
 
@@ -48,9 +49,9 @@ class FactorModel:
         return cls(users, movies, mean, training or {})
 
     @classmethod
-    def load(cls, folder: Folder) -> FactorModel:
+    def load(cls, folder: Folder, version: int | None = None) -> FactorModel:
         table = folder.table(FACTORS_TABLE)
-        return cls.from_factors(table.read(), **table.notes())
+        return cls.from_factors(table.read(version), **table.notes(version))
 
     def save(self, folder: Folder) -> FactorModel:
         """Write the model and return it as read back."""
@@ -102,7 +103,7 @@ class FactorModel:
         All users get a list, or those in the one-column table ``users``.
         """
         queries = self._queries() if users is None else self._queries().join(users.toDF("id"), "id", "left_semi")
-        best = top_matches(queries, self._catalogue(), k, _as_exclusions(seen), decimals, report_rounded=False)
+        best = top_products(queries, self._catalogue(), k, _as_exclusions(seen), decimals)
         return best.toDF("user_id", "rank", "movie_id", "score")
 
     def similar_movies(
@@ -118,6 +119,20 @@ class FactorModel:
         nearest = nearest_neighbours(self.movies, k, movies, include_self, decimals)
         return nearest.withColumn("score", distance).toDF("movie_id", "rank", "similar_id", "distance")
 
+    def with_reasons(self, recommended: DataFrame, liked: DataFrame, decimals: int) -> DataFrame:
+        """Add ``because_id``, the user's ``liked`` movie nearest to the recommended one, and their cosine ``similarity``.
+
+        Ties after rounding go to the smaller id, and both are null if no two non-zero vectors are there to compare.
+        Each like meets its user's short list as ids alone, and tasks keep only the best of their share.
+        """
+        directions = unit_vectors(self.movies)
+        pairs = lookup(liked.selectExpr("user_id", "movie_id AS because_id"), recommended.select(PAIR), "user_id", "inner")
+        for end in ("movie", "because"):
+            pairs = lookup(pairs, directions.toDF(f"{end}_id", f"{end}_vec"), f"{end}_id", "inner")
+        distance = -F.round(dot("movie_vec", "because_vec", FACTOR_SIZE), decimals)
+        nearest = pairs.groupBy(PAIR).agg(F.min(F.struct(distance.alias("distance"), "because_id")).alias("best"))
+        return recommended.join(nearest.selectExpr(*PAIR, "best.because_id", "-best.distance AS similarity"), PAIR, "left")
+
     def held_out_auc(self, held_out: DataFrame, seen: DataFrame) -> DataFrame:
         """``(user_id, auc)``: the share of movies outside ``seen`` that score below a held-out one.
 

@@ -2,6 +2,8 @@
 
 The catalogue is clustered by direction. A query first searches its nearest cell. After that it
 visits only the cells whose centre and angular radius leave room for a score as good as its k-th best.
+Where that skips little, as on vectors without clusters, the cells are not used. Either way, tasks rule
+out most of the remaining pairs by ``partial_products``.
 """
 
 from __future__ import annotations
@@ -19,15 +21,22 @@ from tasteloom.session import checkpoint
 
 # More than an angle near 0 can be off by. Ties with the k-th best are thus visited too.
 SLACK = 1e-6
+# A smaller catalogue is a single tile, which costs less to search than to cluster.
+FEWEST_CLUSTERED_ITEMS = 20_000
+# Each visit sends a copy of the query, so cells pay only if a query visits few of them.
+MOST_VISITED_SHARE = 0.2
 
 
 def pruned_top_matches(
     queries: DataFrame, catalogue: DataFrame, k: int, excluded: DataFrame | None = None, decimals: int | None = None
 ) -> DataFrame:
     """The result of ``top_matches`` for unit vectors. All inputs are read several times."""
-    if (cells := cell_count(catalogue)) > 1:
-        queries, catalogue = plan_visits(queries, catalogue, cells, k, excluded, decimals)
-    return top_matches(queries, catalogue, k, excluded, decimals, bound=1.0)
+    if catalogue.count() >= FEWEST_CLUSTERED_ITEMS:
+        cells = cell_count(catalogue)
+        visits, indexed = plan_visits(queries, catalogue, cells, k, excluded, decimals)
+        if visits.count() <= MOST_VISITED_SHARE * cells * queries.count():
+            queries, catalogue = visits, indexed
+    return top_matches(queries, catalogue, k, excluded, decimals, bound=1.0, partial_products=True)
 
 
 def pruned_neighbours(

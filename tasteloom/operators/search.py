@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from tasteloom.functions.arrays import to_matrix
 from tasteloom.functions.vectors import divided, norm
 from tasteloom.operators.joins import lookup
+from tasteloom.operators.partial_products import PartialProducts
 from tasteloom.session import cores
 
 ITEMS_PER_TILE = 20_000
@@ -37,8 +38,71 @@ COPIES_PER_TASK = 200_000
 # Two ways of summing the same dot product differ by less than this.
 TIE_TOLERANCE = 1e-12
 
-# From a step's queries, the tile's item ids in ascending order, and their scores, to result rows.
-Summary = Callable[[pa.Table, pa.Array, np.ndarray], dict]
+
+class Step(NamedTuple):
+    """Some ``queries`` of a tile, its items' ids in ascending order and their vectors, and the places that are banned."""
+
+    queries: pa.Table
+    items: pa.Array
+    item_matrix: np.ndarray
+    banned: tuple[np.ndarray, np.ndarray]
+
+    def offsets(self) -> np.ndarray:
+        return self.queries["offset"].to_numpy() if "offset" in self.queries.column_names else np.zeros(len(self.queries))
+
+    def scores(self) -> np.ndarray:
+        """The scores of all pairs, minus infinity for the banned ones."""
+        scores = to_matrix(self.queries["vec"]) @ self.item_matrix.T
+        if "offset" in self.queries.column_names:
+            scores += self.offsets()[:, None]
+        scores[self.banned] = -np.inf
+        return scores
+
+
+# From the steps of a tile to result rows.
+Summary = Callable[[Iterator[Step]], Iterator[dict]]
+
+
+class Ranking(NamedTuple):
+    """How the ``k`` best are chosen: by scores clipped to plus or minus ``bound`` and rounded to ``decimals``."""
+
+    k: int
+    decimals: int | None = None
+    bound: float | None = None
+    partial_products: bool = False
+
+    @property
+    def margin(self) -> float:
+        """Scores that are further apart than this never tie."""
+        return TIE_TOLERANCE + (0 if self.decimals is None else 10.0**-self.decimals)
+
+    def standing(self, scores: np.ndarray) -> np.ndarray:
+        if self.bound is not None:
+            scores = np.where(scores > -np.inf, scores.clip(-self.bound, self.bound), scores)
+        return scores.copy() if self.decimals is None else scores.round(self.decimals)
+
+    def best_of_steps(self, steps: Iterator[Step]) -> Iterator[dict]:
+        products = None
+        for step in steps:
+            found = None
+            if self.partial_products:
+                products = products or PartialProducts(step.item_matrix)
+                found = products.contenders(to_matrix(step.queries["vec"]), step.banned, self.k, self.margin)
+            rows, columns, scores = self._best_contenders(step, *found) if found else self._best_of_all(step)
+            ids = {"query": step.queries["id"].take(rows), "item": step.items.take(columns)}
+            yield {**ids, "score": scores, "compared": self.standing(scores)}
+
+    def _best_of_all(self, step: Step) -> tuple[np.ndarray, ...]:
+        scores = step.scores()
+        places = _best_places(scores, self.k, self.standing)
+        return *places, scores[places]
+
+    def _best_contenders(self, step: Step, rows: np.ndarray, columns: np.ndarray, products: np.ndarray) -> tuple:
+        """``rows`` are sorted already, so an order that starts with them leaves them as they are."""
+        scores = products + step.offsets()[rows]
+        order = np.lexsort([columns, -self.standing(scores), rows])
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
+        return rows[best], columns[best], scores[best]
 
 
 class Layout(NamedTuple):
@@ -79,34 +143,29 @@ def top_matches(
     excluded: DataFrame | None = None,
     decimals: int | None = None,
     bound: float | None = None,
-    report_rounded: bool = True,
+    partial_products: bool = False,
 ) -> DataFrame:
     """``(query, rank, item, score)``: each query's ``k`` best items, ties going to the smaller id.
 
     A query's ``offset``, if there is such a column, is added to its scores. Scores are clipped to
-    plus or minus ``bound`` and compared after rounding to ``decimals``, where those are given.
+    plus or minus ``bound`` and rounded to ``decimals``, where those are given. With ``partial_products``
+    the result is the same, but tasks first rule pairs out by a part of their coordinates.
     """
+    found = best_of_tiles(queries, catalogue, excluded, Ranking(k, decimals, bound, partial_products))
+    return ranked(found, k).selectExpr("query", "rank", "item", "compared AS score")
 
-    def standing(scores: np.ndarray) -> np.ndarray:
-        if bound is not None:
-            scores = np.where(scores > -np.inf, scores.clip(-bound, bound), scores)
-        return scores.copy() if decimals is None else scores.round(decimals)
-
-    def best_of_step(step: pa.Table, items: pa.Array, scores: np.ndarray) -> dict:
-        rows, columns = _best_places(scores, k, standing)
-        best = scores[rows, columns]
-        return {
-            "query": step["id"].take(rows),
-            "item": items.take(columns),
-            "score": standing(best) if report_rounded else best,
-            "compared": standing(best),
-        }
 
+def best_of_tiles(queries: DataFrame, catalogue: DataFrame, excluded: DataFrame | None, ranking: Ranking) -> DataFrame:
+    """``(query, item, score, compared)``: each query's best in each tile, with the score as it is compared."""
     schema = StructType().add("query", queries.schema["id"].dataType).add("item", catalogue.schema["id"].dataType)
     schema = schema.add("score", "double").add("compared", "double")
-    found = _summarise_tiles(queries, catalogue, excluded, best_of_step, schema)
+    return _summarise_tiles(queries, catalogue, excluded, ranking.best_of_steps, schema)
+
+
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """Of rows from ``best_of_tiles``, each query's best ``k`` with their ``rank``."""
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("compared"), "item"))
-    return found.select("query", rank.alias("rank"), "item", "score").where(F.col("rank") <= k)
+    return found.select("query", rank.alias("rank"), "item", "score", "compared").where(F.col("rank") <= k)
 
 
 def count_beaten(queries: DataFrame, catalogue: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
@@ -115,14 +174,14 @@ def count_beaten(queries: DataFrame, catalogue: DataFrame, excluded: DataFrame |
     An item that ties with the bar counts half.
     """
 
-    def counts_of_step(step: pa.Table, _: pa.Array, scores: np.ndarray) -> dict:
-        bar = step["bar"].to_numpy()[:, None]
+    def counts_of_step(step: Step) -> dict:
+        scores, bar = step.scores(), step.queries["bar"].to_numpy()[:, None]
         rivals = (scores > -np.inf).sum(axis=1)
         unbeaten = (scores > bar + TIE_TOLERANCE).sum(axis=1) + (scores >= bar - TIE_TOLERANCE).sum(axis=1)
-        return {"query": step["id"], "beaten": rivals - unbeaten / 2, "rivals": rivals}
+        return {"query": step.queries["id"], "beaten": rivals - unbeaten / 2, "rivals": rivals}
 
     schema = StructType().add("query", queries.schema["id"].dataType).add("beaten", "double").add("rivals", "long")
-    counts = _summarise_tiles(queries, catalogue, excluded, counts_of_step, schema)
+    counts = _summarise_tiles(queries, catalogue, excluded, lambda steps: map(counts_of_step, steps), schema)
     return counts.groupBy("query").agg(F.sum("beaten").alias("beaten"), F.sum("rivals").alias("rivals"))
 
 
@@ -173,7 +232,7 @@ def _best_places(scores: np.ndarray, k: int, standing: Callable) -> tuple[np.nda
 def _summarise_tiles(
     queries: DataFrame, catalogue: DataFrame, excluded: DataFrame | None, summary: Summary, schema: StructType
 ) -> DataFrame:
-    """Apply ``summary`` to the scores of every tile, in which excluded pairs score minus infinity."""
+    """Apply ``summary`` to the steps of every tile."""
     if "cell" not in catalogue.columns:
         queries, catalogue = (side.selectExpr("*", "0 AS cell") for side in (queries, catalogue))
         excluded = None if excluded is None else excluded.selectExpr("*", "0 AS cell")
@@ -208,15 +267,15 @@ def _summarise_tiles(
     result_schema = to_arrow_schema(schema)
 
     def summarise(asked: pa.Table, items: pa.Table) -> pa.Table:
-        parts = [pa.table(summary(*step), result_schema) for step in _score_steps(asked, items)]
+        parts = [pa.table(rows, result_schema) for rows in summary(_steps(asked, items))]
         return pa.concat_tables([result_schema.empty_table(), *parts]).combine_chunks()
 
     left, right = (side.repartitionById(layout.tasks, "tile").groupBy("tile") for side in (asking, offered))
     return left.cogroup(right).applyInArrow(summarise, schema)
 
 
-def _score_steps(asked: pa.Table, items: pa.Table) -> Iterator[tuple[pa.Table, pa.Array, np.ndarray]]:
-    """One tile's score matrix, a few queries at a time, as the arguments of a ``Summary``."""
+def _steps(asked: pa.Table, items: pa.Table) -> Iterator[Step]:
+    """One tile, a few queries at a time."""
     queries = asked.filter(pc.is_valid(asked["vec"]))
     if not (queries.num_rows and items.num_rows):
         return
@@ -226,13 +285,9 @@ def _score_steps(asked: pa.Table, items: pa.Table) -> Iterator[tuple[pa.Table, p
 
     step_size = max(1, SCORES_PER_STEP // len(item_ids))
     for start in range(0, queries.num_rows, step_size):
-        step = queries.slice(start, step_size)
-        scores = to_matrix(step["vec"]) @ item_matrix.T
-        if "offset" in step.column_names:
-            scores += step["offset"].to_numpy()[:, None]
-        banned = slice(*np.searchsorted(banned_rows, [start, start + step_size]))
-        scores[banned_rows[banned] - start, banned_columns[banned]] = -np.inf
-        yield step, item_ids, scores
+        own = slice(*np.searchsorted(banned_rows, [start, start + step_size]))
+        banned = banned_rows[own] - start, banned_columns[own]
+        yield Step(queries.slice(start, step_size), item_ids, item_matrix, banned)
 
 
 def _banned_places(asked: pa.Table, query_ids: pa.Array, item_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasteloom.functions.draws import DEFAULT_SEED
 from tasteloom.models.factor_model import LIST_LENGTH
 from tasteloom.models.taste import ArtistTaste, SongTaste, TasteLearner, TasteModel
 from tasteloom.models.validation import out_of_fold_scores
@@ -12,6 +15,7 @@ from tasteloom.operators.approximate_search import approximate_neighbours, appro
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.matrices import with_principal_coordinates
 from tasteloom.operators.metrics import SCORE_DECIMALS
+from tasteloom.operators.norm_search import top_products
 from tasteloom.operators.pooling import as_means, nearest_to_lists, one_row_per_element, replay_counts, sum_vectors
 from tasteloom.operators.profiling import stack
 from tasteloom.operators.pruned_search import pruned_neighbours
@@ -48,7 +52,25 @@ def train_artist_vectors(
 
 def _saved_vectors(learner: TasteLearner, plays: DataFrame, token: str, output: Folder) -> DataFrame:
     output.pin_settings({"learner": repr(learner)})
-    return output.table("vectors").write_once(lambda: learner.fit_vectors(plays).withColumnRenamed("token", token))
+
+    def learn() -> DataFrame:
+        return learner.fit_vectors(plays, output / "progress").withColumnRenamed("token", token)
+
+    return output.table("vectors").write_once(learn)
+
+
+def embedding_epoch_draws(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw one epoch of song and artist examples, and account for every token: how often it is kept, used and noise."""
+    kinds = {
+        "song": (SongTaste(), listening_log(spark, data_dir), "song_id"),
+        "artist": (ArtistTaste(), plays_with_artists(spark, data_dir).where("target = 1"), "artist_name"),
+    }
+
+    def draws(kind: str) -> DataFrame:
+        learner, plays, token = kinds[kind]
+        return replace(learner.embedding, seed=seed).epoch_draws(plays, token)
+
+    return stack(dict(zip(kinds, in_parallel(spark, draws, kinds))), "kind")
 
 
 def trained_similar_artists(
@@ -170,10 +192,21 @@ def approx_top_songs_per_member(
     spark: SparkSession, data_dir: str, output: str | None = None, recall: float = 0.95
 ) -> DataFrame:
     """Write about the ten best songs that each member has not replayed, from the whole embedded catalogue."""
+    tastes, songs, replayed = _song_search_inputs(spark, data_dir)
+    best = approximate_top_matches(tastes, songs, LIST_LENGTH, replayed, recall)
+    table = output_folder(spark, output).table("song_recommendations")
+    return table.write(best.toDF("msno", "rank", "song_id", "score"))
+
+
+def top_songs_per_member(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Exactly the ten best songs that each member has not replayed, skipping those whose vectors are too short."""
+    tastes, songs, replayed = _song_search_inputs(spark, data_dir)
+    return top_products(tastes, songs, k, replayed, SCORE_DECIMALS).toDF("msno", "rank", "song_id", "score")
+
+
+def _song_search_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The members' mean vectors that are not zero, the stored song vectors, and the replayed pairs."""
     vectors = stored_vectors(spark, data_dir, "song")
     replays = materialize(replay_counts(read_table(spark, data_dir, "plays"), "song_id"))
     means = checkpoint(as_means(sum_vectors(replays, vectors, TOKEN_SIZES["song"])).selectExpr("msno AS id", "vec"))
-    replayed = replays.selectExpr("msno AS query", "token AS item")
-    best = approximate_top_matches(non_zero(means), vectors.toDF("id", "vec"), LIST_LENGTH, replayed, recall)
-    table = output_folder(spark, output).table("song_recommendations")
-    return table.write(best.toDF("msno", "rank", "song_id", "score"))
+    return non_zero(means), vectors.toDF("id", "vec"), replays.selectExpr("msno AS query", "token AS item")

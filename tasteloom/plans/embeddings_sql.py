@@ -58,3 +58,10 @@ FROM (SELECT msno, artist_name, round({cosine("taste", "vec")}, 9) AS similarity
       FROM ({_as_lists("FROM means")}), catalogue WHERE sqrt(list_dot_product(taste, taste)) >= 1e-9)
 ANTI JOIN lists USING (msno, artist_name)
 QUALIFY rank <= 10"""
+
+TOP_SONGS_PER_MEMBER = f"""
+SELECT msno, row_number() OVER (PARTITION BY msno ORDER BY round(score, 9) DESC, song_id)::INT AS rank, song_id, score
+FROM (SELECT msno, song_id, list_dot_product(taste, vec) AS score
+      FROM ({_as_lists(MEMBER_SONG_VECTORS)}), ({_SONGS}) WHERE list_dot_product(taste, taste) > 0)
+ANTI JOIN (FROM plays WHERE target = 1) USING (msno, song_id)
+QUALIFY rank <= 10"""

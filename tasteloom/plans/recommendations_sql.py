@@ -27,6 +27,17 @@ _RATED_MOVIES = "FROM movie_factors SEMI JOIN ratings USING (movie_id)"
 
 TOP_MOVIES_PER_USER = _ten_best("FROM user_factors SEMI JOIN ratings USING (user_id)", _RATED_MOVIES, PREDICTION)
 
+RECOMMENDATION_REASONS = f"""
+WITH served AS MATERIALIZED ({TOP_MOVIES_PER_USER}),
+directed AS (SELECT movie_id AS id, vec FROM movie_factors WHERE {NON_ZERO}),
+nearest AS (
+    SELECT user_id, rank, liked.movie_id AS because_id, round({cosine("ours.vec", "theirs.vec")}, 9) AS similarity
+    FROM served JOIN ({LIKED_MATRIX}) liked USING (user_id)
+    JOIN directed ours ON ours.id = served.movie_id JOIN directed theirs ON theirs.id = liked.movie_id
+    QUALIFY row_number() OVER (PARTITION BY user_id, rank ORDER BY similarity DESC, because_id) = 1)
+SELECT user_id, rank, served.movie_id, served.name, because_id, movies.name AS because_name, similarity
+FROM served LEFT JOIN nearest USING (user_id, rank) LEFT JOIN movies ON movies.movie_id = because_id"""
+
 NEW_USER_RECOMMENDATIONS = f"""
 WITH catalogue AS (
     SELECT movie_id, vec::DOUBLE[] AS vec, list_dot_product(vec::DOUBLE[], vec::DOUBLE[]) AS square

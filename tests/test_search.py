@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tasteloom.operators import approximate_search, pruned_search, search
+from tasteloom.operators import approximate_search, norm_search, pruned_search, search
+from tasteloom.operators.partial_products import PartialProducts
 from tasteloom.plans import embeddings
 from tests.frames import frame, matrix_of, sql_frame, tuples, unit_rows
 from tests.sessions import final_plan
@@ -100,7 +101,8 @@ def test_lists_are_filled_exactly_where_the_probed_cells_run_short(spark):
     assert_mostly_best(found, cosines(pd.DataFrame(vectors)), 0.8)
 
 
-def test_pruned_search_is_exact_with_ties_and_scores_few_pairs_on_clusters(spark):
+def test_pruned_search_is_exact_with_ties_and_scores_few_pairs_on_clusters(spark, monkeypatch):
+    monkeypatch.setattr(pruned_search, "FEWEST_CLUSTERED_ITEMS", 1000)
     random = np.random.default_rng(6)
     vectors = (random.normal(size=(30, 12)).repeat(25, axis=0) + random.normal(0, 0.03, (750, 12))).repeat(2, axis=0)
     found = tuples(pruned_search.pruned_neighbours(vector_table(spark, vectors), 10, decimals=9))
@@ -111,3 +113,42 @@ def test_pruned_search_is_exact_with_ties_and_scores_few_pairs_on_clusters(spark
     visits, items = pruned_search.plan_visits(directions, directions, 38, 10, search.themselves(directions), 9)
     asking, offered = (frame(side)["cell"].value_counts() for side in (visits, items))
     assert (asking * offered).sum() < 0.2 * len(vectors) ** 2
+
+
+def test_partial_products_fully_score_few_pairs_of_vectors_without_clusters():
+    vectors = unit_rows(pd.DataFrame(np.random.default_rng(7).normal(size=(20_000, 30)))).to_numpy()
+    products, scores = PartialProducts(vectors), vectors[:100] @ vectors.T
+    rows, columns, _ = products.contenders(vectors[:100], (np.arange(100), np.arange(100)), 10, 1e-9)
+    np.fill_diagonal(scores, -np.inf)
+    assert set(zip(*np.nonzero(scores >= np.sort(scores)[:, -10, None]))) <= set(zip(rows, columns))
+    assert products.fully_scored < 0.1 * scores.size
+
+
+def test_search_by_partial_products_is_exact_with_ties_bans_and_zero_vectors(spark):
+    random = np.random.default_rng(8)
+    items = (random.normal(size=(1500, 9)) * np.arange(9, 0, -1) / 3).round().repeat(2, axis=0)
+    queries = np.vstack([np.zeros((1, 9)), items[:400:2]])
+    banned = random.random((201, 3000)) < 0.01
+    banned[1, 4:] = True
+    excluded = spark.createDataFrame(pd.DataFrame(np.argwhere(banned), columns=["query", "item"]))
+    arguments = vector_table(spark, queries).selectExpr("*", "id / 7 AS offset"), vector_table(spark, items), 10, excluded
+    assert PartialProducts(items).contenders(queries, np.nonzero(banned), 10, 1e-9)
+    assert tuples(search.top_matches(*arguments, partial_products=True)) == tuples(search.top_matches(*arguments))
+
+
+def test_shards_of_short_vectors_are_skipped_without_changing_a_list(spark, monkeypatch):
+    random, visits, best_of_tiles = np.random.default_rng(9), [], norm_search.best_of_tiles
+    items = (random.normal(size=(310, 3)) * random.lognormal(1, 1, (310, 1))).round().repeat(2, axis=0)
+    queries = np.vstack([np.zeros((1, 3)), random.integers(1, 4, (39, 3)) * random.choice([-1, 1], (39, 3))])
+    excluded = spark.range(615).selectExpr("IF(id < 612, 1, 2) AS query", "id AS item")
+
+    def counting(going, *rest):
+        visits.append(going.count())
+        return best_of_tiles(going, *rest)
+
+    monkeypatch.setattr(norm_search, "FEWEST_ITEMS_PER_SHARD", 20)
+    monkeypatch.setattr(norm_search, "best_of_tiles", counting)
+    arguments = vector_table(spark, queries).selectExpr("*", "id / 7 AS offset"), vector_table(spark, items), 10, excluded
+    assert tuples(norm_search.top_products(*arguments)) == tuples(search.top_matches(*arguments))
+    # Only the zero query, which ties with everything, and the one that can never fill its list go to the end.
+    assert len(visits) == 5 and visits[0] == 40 and visits[-2:] == [2, 2]
