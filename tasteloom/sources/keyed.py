@@ -2,30 +2,43 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tasteloom.operators.merging import latest_per_key
-from tasteloom.session import shuffle_width
+from tasteloom.session import cached
 from tasteloom.sources.store import Table
 
 LAYERS_PER_COMPACTION = 16
+ROWS_PER_BUCKET = 250_000
+MOST_BUCKETS = 1 << 16
 BUCKET = "key_bucket"
 
 
+class Layer(NamedTuple):
+    """A version that readers need. Its ``buckets`` are a power of two, and the ``empty`` ones have no folder."""
+
+    version: int
+    rows: int
+    buckets: int
+    empty: list[int]
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """Each version holds only the rows that changed, in folders by a hash bucket of the first key.
 
     Readers take each key's row from the newest version that has it, and open only the buckets that they
-    ask about. A bucket that has gathered many versions is written whole with the next one. The number of
-    buckets is the session's shuffle width at the first write.
+    ask about. A version has as many buckets as its size calls for. When versions pile up, the newest are written
+    as one, and an older one joins them only if it is no larger. So small changes never rewrite a large table.
     """
 
     table: Table
@@ -39,11 +52,10 @@ class UpsertTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with one of its rows of leading keys."""
-        layers = self.notes().get("layers", {})
-        if matching is not None and layers:
-            wanted = {str(bucket) for (bucket,) in matching.select(self._bucket()).distinct().collect()}
-            layers = {bucket: versions for bucket, versions in layers.items() if bucket in wanted}
-        return self._merged(self._stored(layers), matching)
+        layers, wanted = self._layers(), None
+        if matching is not None and (finest := max((layer.buckets for layer in layers), default=1)) > 1:
+            wanted = [bucket for (bucket,) in matching.select(self._bucket(finest)).distinct().collect()]
+        return self._merged(self._stored(layers, wanted), matching)
 
     def written_since(self, version: int) -> DataFrame:
         """The distinct keys that later versions hold, among them all that changed."""
@@ -60,32 +72,33 @@ class UpsertTable:
 
     def upsert(self, changed: DataFrame, batch_id: int = -1, notes: dict | None = None) -> None:
         """Commit rows, at most one per key, together with a stream's batch id."""
-        layers = self.notes().get("layers", {})
-        crowded = {bucket: versions for bucket, versions in layers.items() if len(versions) >= LAYERS_PER_COMPACTION}
-        rows = self._merged([*self._stored(crowded), changed]).withColumn(BUCKET, self._bucket())
-        fixed = {"batch": batch_id, "keys": list(self.keys), "buckets": self._bucket_count()}
-
-        def with_layers(written: DataFrame) -> dict:
-            found = {re.search(rf"=(\d+)/{BUCKET}=(\d+)/[^/]*$", file).groups() for file in written.inputFiles()}
-            for version, bucket in found:
-                layers[bucket] = [*([] if bucket in crowded else layers.get(bucket, [])), int(version)]
-            return {**(notes or {}), **fixed, "layers": layers}
-
-        self.table.write(rows.hint("rebalance", BUCKET), with_layers, partition_by=BUCKET)
-
-    def _bucket_count(self) -> int:
-        return self.notes().get("buckets") or shuffle_width(self.table.folder.spark)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(self._bucket_count())).cast("int")
-
-    def _stored(self, layers: dict[str, list[int]]) -> list[DataFrame]:
-        """The given versions of the given buckets, oldest first."""
-        return [
-            self.table.read(version, [f"{BUCKET}={bucket}" for bucket in layers if version in layers[bucket]])
-            .drop(BUCKET)
-            for version in sorted(set().union(*layers.values()))
-        ]
+        with cached(changed):
+            kept, absorbed, size = self._layers(), [], changed.count()
+            while len(kept) >= LAYERS_PER_COMPACTION or (absorbed and kept and kept[-1].rows <= size):
+                absorbed.insert(0, kept.pop())
+                size += absorbed[0].rows
+            buckets = min(MOST_BUCKETS, 1 << math.ceil(math.log2(max(1, size / ROWS_PER_BUCKET))))
+            rows = self._merged([*self._stored(absorbed), changed]).withColumn(BUCKET, self._bucket(buckets))
+
+            def with_layers(written: DataFrame) -> dict:
+                layers = [*kept, _as_layer(written, written.count() if absorbed else size, buckets)] if size else kept
+                return {**(notes or {}), "batch": batch_id, "keys": list(self.keys), "layers": layers}
+
+            self.table.write(rows.hint("rebalance", BUCKET), with_layers, partition_by=BUCKET)
+
+    def _layers(self) -> list[Layer]:
+        return [Layer(*layer) for layer in self.notes().get("layers", [])]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(buckets)).cast("int")
+
+    def _stored(self, layers: list[Layer], wanted: list[int] | None = None) -> list[DataFrame]:
+        """The layers, or of each only the buckets that the ``wanted`` ones of the finest fall into."""
+        if wanted is None:
+            return [self.table.read(layer.version).drop(BUCKET) for layer in layers]
+        needed = {layer.version: {bucket % layer.buckets for bucket in wanted} - set(layer.empty) for layer in layers}
+        folders = {version: [f"{BUCKET}={bucket}" for bucket in buckets] for version, buckets in needed.items()}
+        return [self.table.read(version, names).drop(BUCKET) for version, names in folders.items() if names]
 
     def _merged(self, oldest_first: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
         if not oldest_first:
@@ -95,3 +108,8 @@ class UpsertTable:
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
         return (latest_per_key(rows, self.keys, "_age") if len(aged) > 1 else rows).drop("_age")
+
+
+def _as_layer(written: DataFrame, rows: int, buckets: int) -> Layer:
+    places = [re.search(rf"=(\d+)/{BUCKET}=(\d+)/[^/]*$", file) for file in written.inputFiles()]
+    return Layer(int(places[0][1]), rows, buckets, sorted(set(range(buckets)) - {int(place[2]) for place in places}))

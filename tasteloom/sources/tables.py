@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tasteloom.session import in_parallel
 
@@ -31,6 +32,8 @@ SCHEMAS = {
 FACTOR_SIZE = 64
 TOKEN_SIZES = {"song": 100, "artist": 30}
 
+BYTES_PER_BATCH = 64 << 30
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -40,13 +43,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The table as a stream of its files, old and new, in batches of about ``bytes_per_batch``."""
     # A file stream accepts a table that is one file only through a pattern, hence the braces.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
+    return stream_files(spark, data_dir, f"{{{name}.parquet}}", SCHEMAS[name], bytes_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, folder: str, pattern: str, schema: StructType | str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """A stream of the Parquet files, or folders of them, that match ``pattern`` in ``folder``."""
+    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder))
     # By default Spark would pass over a file that is a week older than the newest.
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    return reader.parquet(f"{literal}/{pattern}")
 
 
 def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:

@@ -7,8 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasteloom.functions.vectors import vector_sum
 from tasteloom.operators.features import SOURCE_FEATURES
-from tasteloom.operators.ordering import first_per_key
+from tasteloom.operators.ordering import first_per_key, with_position
 from tasteloom.operators.pooling import as_means, one_row_per_element, replay_counts, sum_vectors
 from tasteloom.operators.quality import fill_missing
 from tasteloom.operators.splits import ROWS_PER_MEMBER
@@ -16,8 +17,9 @@ from tasteloom.plans.inputs import music_sources, stored_ranker, stored_vectors
 from tasteloom.sources.formats import PLAYS
 from tasteloom.sources.keyed import UpsertTable
 from tasteloom.sources.store import output_folder
-from tasteloom.sources.tables import SCHEMAS, TOKEN_SIZES, stream_table
-from tasteloom.streaming.sinks import append_or_quarantine, upsert_batches
+from tasteloom.sources.tables import TOKEN_SIZES, stream_table
+from tasteloom.streaming.caps import admitted_plays
+from tasteloom.streaming.sinks import append_or_quarantine, condensed, upsert_aggregates
 
 
 def stream_play_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,30 +40,23 @@ def stream_capped_plays(
     spark: SparkSession, data_dir: str, output: str | None = None, limit: int = ROWS_PER_MEMBER
 ) -> DataFrame:
     """Keep each member's first ``limit`` plays by ``row_id``. A late play pushes out a full member's last."""
-    folder = output_folder(spark, output)
-    # Keyed by place, so that a play which is pushed out is simply replaced.
-    kept = UpsertTable(folder.table("capped_plays"), ["msno", "position"], f"{SCHEMAS['plays']}, position INT")
-
-    def moved(batch: DataFrame) -> DataFrame:
-        held = kept.read(batch.select("msno").distinct()).withColumnRenamed("position", "was")
-        placed = first_per_key(batch.unionByName(held, allowMissingColumns=True), ["msno"], ["row_id"], limit)
-        return placed.where("was IS DISTINCT FROM position").drop("was")
-
-    return upsert_batches(stream_table(spark, data_dir, "plays"), moved, kept, folder)
+    folder, plays = output_folder(spark, output), stream_table(spark, data_dir, "plays")
+    folder.pin_settings({"limit": limit})
+    early = condensed(plays, lambda batch: first_per_key(batch, ["msno"], ["row_id"], limit), folder / "early_plays")
+    admitted = admitted_plays(early.drop("position"), limit)
+    kept = upsert_aggregates(admitted, UpsertTable(folder.table("capped_plays"), ["msno", "slot"], admitted.schema), folder)
+    placed = with_position(kept, ["msno"], ["row_id"], largest_group=limit)
+    return placed.selectExpr(*plays.columns, "int(position) AS position")
 
 
 def stream_member_song_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep every member's mean song vector current. The table holds a sum and a count per member."""
+    """Keep every member's mean song vector current. State and table hold a sum and a count per member."""
     folder, vectors, size = output_folder(spark, output), stored_vectors(spark, data_dir, "song"), TOKEN_SIZES["song"]
-    sums = UpsertTable(folder.table("member_sums"), ["msno"], "msno STRING, vec ARRAY<DOUBLE>, pooled BIGINT")
 
-    def grown(batch: DataFrame) -> DataFrame:
-        replays = replay_counts(batch, "song_id")
-        earlier = sums.read(replays.select("msno").distinct()).selectExpr("msno", "struct(vec, pooled) AS earlier")
-        return sum_vectors(replays, vectors, size).join(earlier, "msno", "left").selectExpr(
-            "msno",
-            "coalesce(zip_with(vec, earlier.vec, (x, y) -> x + y), vec) AS vec",
-            "pooled + coalesce(earlier.pooled, 0) AS pooled",
-        )
+    def batch_sums(batch: DataFrame) -> DataFrame:
+        return sum_vectors(replay_counts(batch, "song_id"), vectors, size)
 
-    return one_row_per_element(as_means(upsert_batches(stream_table(spark, data_dir, "plays"), grown, sums, folder)))
+    additions = condensed(stream_table(spark, data_dir, "plays"), batch_sums, folder / "batch_sums")
+    sums = additions.groupBy("msno").agg(vector_sum("vec", size).alias("vec"), F.sum("pooled").alias("pooled"))
+    stored = upsert_aggregates(sums, UpsertTable(folder.table("member_sums"), ["msno"], sums.schema), folder)
+    return one_row_per_element(as_means(stored))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tasteloom.session import preferring
 from tasteloom.sources.keyed import UpsertTable
 from tasteloom.sources.store import Folder
+from tasteloom.sources.tables import stream_files
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,8 +27,24 @@ def drain(writer: DataStreamWriter, output: Folder) -> None:
     resumable.trigger(availableNow=True).start().awaitTermination()
 
 
+def condensed(stream: DataFrame, condense: Callable[[DataFrame], DataFrame], output: Folder) -> DataFrame:
+    """A stream of what ``condense`` makes of each batch that has arrived, to feed keyed state with.
+
+    A stateful stream can neither split a hot key in a join nor shrink it ahead of its state. A batch can do both.
+    """
+    batches = output / "batches"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not batches.holds(name := f"batch-{batch_id}"):
+            batches.publish(name, condense(batch))
+
+    drain(stream.writeStream.foreachBatch(write), output)
+    schema = condense(output.spark.createDataFrame([], stream.schema)).schema
+    return stream_files(output.spark, batches.path, "batch-*", schema)
+
+
 def upsert_aggregates(aggregates: DataFrame, target: UpsertTable, output: Folder) -> DataFrame:
-    """Keep the groups of a streaming aggregation current in ``target``, and return its rows."""
+    """Keep what a stream with keyed state updates current in ``target``, and return its rows."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
         if target.holds_batch(batch_id):

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tasteloom.models.gradient_factors import BiasedSGD
 from tasteloom.sources import keyed
@@ -73,6 +74,38 @@ def test_appended_rows_come_once_over_restarts_and_the_rest_is_quarantined(spark
     assert reasons.notna().all() and reasons.nunique() >= 3
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        (plays.stream_capped_plays, "capped_plays", plays_sql.STREAM_CAPPED_PLAYS),
+        (plays.stream_member_song_vectors, "member_sums", plays_sql.STREAM_MEMBER_SONG_VECTORS),
+    ],
+    ids=["cap", "vectors"],
+)
+def test_a_batch_touches_only_the_state_and_the_rows_of_its_own_members(
+    spark, tmp_path, output, monkeypatch, job, table, sql
+):
+    data_dir, states, wait = tmp_path / "input", [], StreamingQuery.awaitTermination
+    vectors = tables.odd_tables()["token_vectors"]
+    song = next(token for token, kind, _ in vectors if kind == "song")
+
+    def wait_and_note(query):
+        wait(query)
+        states.extend(query.lastProgress.stateOperators)
+
+    def deliver(members: list[str], first_id: int):
+        rows = [(first_id + at, msno, song, None, None, None, 1) for at, msno in enumerate(members)]
+        return job(spark, tables.write_tables(data_dir, plays=rows), output.path)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", wait_and_note)
+    tables.write_tables(data_dir, token_vectors=vectors)
+    deliver(["hot"] * 1500 + [f"m{at}" for at in range(2000)], first_id=100)
+    found = deliver(["hot", "m7", "new"], first_id=0)
+    assert (states[-1].numRowsTotal, states[-1].numRowsUpdated) == (2002, 3)
+    assert states[-1].customMetrics["rocksdbGetCount"] <= 12 and output.table(table).read().count() == 3
+    assert_same_rows(found.toArrow(), sql_result(data_dir, sql))
+
+
 def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path, output):
     *_, data_dir = arrivals(tmp_path / "in[put]", "plays")
     stream = stream_table(spark, data_dir, "plays", bytes_per_batch=1).select("row_id")

@@ -96,19 +96,25 @@ def test_the_later_delivery_wins_from_separate_folders_in_any_order(spark, tmp_p
     assert tuples(merged.where("change <> 'unchanged'").select("msno", "city")) == [("m", "NEW"), ("other", "1")]
 
 
-def test_a_delivery_of_one_key_reads_one_bucket_and_writes_one_row(spark, tmp_path, output):
+def test_a_delivery_of_one_key_reads_one_bucket_and_writes_one_row(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 4)
     upserts.upsert_members(spark, deliver(tmp_path / "in", "1", "members.csv", *member_lines(b"m1,NEW")), output.path)
     members = UpsertTable.open(output.table("members"))
     looked_up = members.read(spark.sql("SELECT 'm1' AS msno"))
     assert tuples(members.written_since(1)) == [("m1",)] and looked_up.first().city == "NEW"
-    opened, stored = ({Path(file).parent.name for file in rows.inputFiles()} for rows in (looked_up, members.read()))
-    assert len(opened) == 1 < len(stored)
+    opened, stored = ({Path(file).parent for file in rows.inputFiles()} for rows in (looked_up, members.read()))
+    assert [folder.parent.name for folder in sorted(opened)] == ["version=1", "version=2"] and len(stored) > 2
 
 
-def test_only_a_crowded_bucket_is_compacted(spark, output, monkeypatch):
+def test_small_changes_are_compacted_among_themselves_until_they_outweigh_the_table(spark, output, monkeypatch):
     monkeypatch.setattr(keyed, "LAYERS_PER_COMPACTION", 2)
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 30)
     table = UpsertTable(output.table("numbers"), ["id"], "id BIGINT, mark INT")
     for mark, keys in enumerate([100, 1, 1]):
         table.upsert(spark.range(keys).selectExpr("id", f"{mark} AS mark"))
-    assert sorted(table.notes()["layers"].values()) == [[1]] * (table.notes()["buckets"] - 1) + [[3]]
+    assert table.notes()["layers"] == [[1, 100, 4, []], [3, 1, 1, []]]
     assert tuples(table.read()) == [(0, 2), *((key, 0) for key in range(1, 100))]
+
+    table.upsert(spark.range(90, 210).selectExpr("id", "3 AS mark"))
+    assert table.notes()["layers"] == [[4, 210, 8, []]]
+    assert tuples(table.read(spark.range(0, 300, 70))) == [(0, 2), (70, 0), (140, 3)]
