@@ -1,6 +1,7 @@
 """Jobs that turn delivered text files into typed rows and set bad lines aside with a reason.
 
-``data_dir`` holds either the ``file_lines`` table or the delivered files themselves.
+``data_dir`` holds either the ``file_lines`` table or the delivered files themselves. For such files,
+the CSV readers take ``multiline``: quoted fields may then hold line breaks.
 """
 
 from __future__ import annotations
@@ -13,12 +14,27 @@ from pyspark.sql import functions as F
 from tasteloom.operators.merging import latest_per_key
 from tasteloom.sources import formats
 from tasteloom.sources.exports import TypedExport
-from tasteloom.sources.lines import delivered_lines
+from tasteloom.sources.lines import delivered_lines, read_folder
 from tasteloom.sources.store import output_folder
 
 
-def _read(file_format: formats.FileFormat, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    return file_format.read(delivered_lines(spark, data_dir, file_format.file_name), output_folder(spark, output))
+def _read(
+    file_format: formats.FileFormat, spark: SparkSession, data_dir: str, output: str | None, multiline: bool = False
+) -> DataFrame:
+    lines = delivered_lines(spark, data_dir, file_format.file_name, multiline=multiline)
+    return file_format.read(lines, output_folder(spark, output))
+
+
+def read_csv_records(
+    spark: SparkSession, folder: str, file_format: formats.FileFormat, output: str | None = None
+) -> DataFrame:
+    """The sound records of all CSV files under ``folder``, whatever their names, with the ``lines`` that each spans.
+
+    Quoted fields may hold line breaks. Rejected records are set aside whole.
+    """
+    parsed = file_format.parse_any(read_folder(spark, folder, multiline=True))
+    breaks = F.regexp_count(F.concat_ws("", *file_format.columns), F.lit("\n"))
+    return file_format.accepted(parsed, output_folder(spark, output)).select(*file_format.columns, (1 + breaks).alias("lines"))
 
 
 def read_ratings_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -31,24 +47,32 @@ def read_movies_files(spark: SparkSession, data_dir: str, output: str | None = N
     return _read(formats.MOVIES, spark, data_dir, output)
 
 
-def read_members_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_members_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Members from CSV files. An impossible date becomes null and does not cost the line."""
-    return _read(formats.MEMBERS, spark, data_dir, output)
+    return _read(formats.MEMBERS, spark, data_dir, output, multiline)
 
 
-def read_songs_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_songs_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Songs from CSV files. Codes that look like numbers stay text."""
-    return _read(formats.SONGS, spark, data_dir, output)
+    return _read(formats.SONGS, spark, data_dir, output, multiline)
 
 
-def read_song_extra_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_song_extra_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Song titles and unchecked recording codes from CSV files."""
-    return _read(formats.SONG_EXTRA, spark, data_dir, output)
+    return _read(formats.SONG_EXTRA, spark, data_dir, output, multiline)
 
 
-def read_plays_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_plays_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, multiline: bool = False
+) -> DataFrame:
     """The labelled listening log from CSV files; ``line_id`` gives its order."""
-    return _read(formats.PLAYS, spark, data_dir, output)
+    return _read(formats.PLAYS, spark, data_dir, output, multiline)
 
 
 def read_country_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -88,7 +88,11 @@ class FileFormat:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """This format's data lines with typed fields. One to reject keeps its bytes and has a ``reason``."""
-        own = with_fields(lines.where((F.col("file_name") == self.file_name) & self.is_data()), self.texts())
+        return self.parse_any(lines.where(F.col("file_name") == self.file_name))
+
+    def parse_any(self, lines: DataFrame) -> DataFrame:
+        """As ``parse``, whatever the files are called."""
+        own = with_fields(lines.where(self.is_data()), self.texts())
         values = [field.value(_text(at)) for at, field in enumerate(self.fields) if field.kept]
         parsed = own.select(*LINE_COLUMNS, *values, self.reason().alias("reason"))
         return parsed.withColumn("content", F.expr("IF(reason IS NULL, NULL, content)"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.ordering import with_position, with_running_total
 from tasteloom.session import materialize
+from tasteloom.sources.records import as_records
 from tasteloom.sources.store import Folder
 from tasteloom.sources.tables import read_table
 
@@ -18,14 +19,18 @@ LINE_BITS = 36
 FOLDER = "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS folder"
 
 
-def delivered_lines(spark: SparkSession, location: str, *file_names: str, lasting_ids: bool = False) -> DataFrame:
+def delivered_lines(
+    spark: SparkSession, location: str, *file_names: str, lasting_ids: bool = False, multiline: bool = False
+) -> DataFrame:
     """The lines at ``location``: its ``file_lines`` table if it has one, or else as ``read_folder`` gives them."""
     if Folder(spark, str(location)).holds("file_lines.parquet"):
         return read_table(spark, location, "file_lines")
-    return read_folder(spark, location, *file_names, lasting_ids=lasting_ids)
+    return read_folder(spark, location, *file_names, lasting_ids=lasting_ids, multiline=multiline)
 
 
-def read_folder(spark: SparkSession, folder: str, *file_names: str, lasting_ids: bool = False) -> DataFrame:
+def read_folder(
+    spark: SparkSession, folder: str, *file_names: str, lasting_ids: bool = False, multiline: bool = False
+) -> DataFrame:
     """The lines of the files under ``folder`` as in the ``file_lines`` table. With names, no other file is opened.
 
     Each folder that holds files is a delivery, and the digits in its name, as in ``delivery_10`` or
@@ -34,6 +39,9 @@ def read_folder(spark: SparkSession, folder: str, *file_names: str, lasting_ids:
 
     If the names give no distinct numbers, deliveries are numbered in the order of their paths. Such ids
     hold for one run only, so ``lasting_ids`` refuses them. Bytes are unchanged, and many tasks share a large file.
+
+    With ``multiline`` the files are CSV, and a line break inside quotes is text. A row is then a whole record,
+    with the number of its first line.
     """
     names = ",".join(re.sub(r"([*?\[\]{},\\])", r"\\\1", name) for name in file_names) or "*"
     is_text = ~F.col("_metadata.file_name").endswith(".parquet")
@@ -41,15 +49,13 @@ def read_folder(spark: SparkSession, folder: str, *file_names: str, lasting_ids:
     deliveries = _numbered(listing.selectExpr(FOLDER).distinct(), lasting_ids)
 
     text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}")
-    raw = F.col("value").cast("binary")
-    without_return = raw.substr(F.lit(1), F.length(raw) - F.col("value").endswith("\r").cast("int"))
     lines = materialize(
         text.where(is_text).select(
             F.expr(FOLDER),
             F.expr(_decoded("_metadata.file_name")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
-            without_return.alias("content"),
+            F.col("value").cast("binary").alias("content"),
         )
     )
 
@@ -58,9 +64,15 @@ def read_folder(spark: SparkSession, folder: str, *file_names: str, lasting_ids:
     splits = lines.groupBy(*file_key, "split").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
     offsets = with_running_total(splits, file_key, ["split"], F.col("size"), "end").join(deliveries, "folder")
     line_no = F.col("end") - F.col("size") + F.col("serial") - F.col("first") + 1
-    line_id = F.shiftleft("delivery_id", LINE_BITS) + line_no
     numbered = lookup(lines, offsets, [*file_key, "split"])
-    return numbered.select(line_id.alias("line_id"), "delivery_id", "file_name", line_no.alias("line_no"), "content")
+    numbered = numbered.select("delivery_id", "file_name", "split", line_no.alias("line_no"), "content")
+    return (as_records(numbered) if multiline else numbered).selectExpr(
+        f"shiftleft(delivery_id, {LINE_BITS}) + line_no AS line_id",
+        "delivery_id",
+        "file_name",
+        "line_no",
+        "substr(content, 1, length(content) - int(endswith(content, X'0D'))) AS content",
+    )
 
 
 def _numbered(folders: DataFrame, lasting_ids: bool) -> DataFrame:
