@@ -23,6 +23,7 @@ from tasteloom.plans import (
     ranking,
     recommendations,
     serving,
+    snapshots,
     training_data,
     upserts,
 )
@@ -35,6 +36,7 @@ JOB_MODULES = (
     deliveries,
     profiles,
     features,
+    snapshots,
     training_data,
     factorization,
     recommendations,

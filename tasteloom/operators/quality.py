@@ -63,6 +63,17 @@ def same_table(left: DataFrame, right: DataFrame) -> bool:
     return left.dtypes == right.dtypes and left.agg(*summary).first() == right.agg(*summary).first()
 
 
+def differing_rows(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows that ``found`` lacks or has too many of, as often as it does, with 'missing' or 'extra' as ``fault``.
+
+    Order does not matter and null equals null. The tables must have the same columns and types.
+    """
+    if expected.dtypes != found.dtypes:
+        raise TypeError(f"the columns are {found.dtypes}, not {expected.dtypes}")
+    missing, extra = expected.exceptAll(found), found.exceptAll(expected)
+    return missing.selectExpr("'missing' AS fault", "*").union(extra.selectExpr("'extra' AS fault", "*"))
+
+
 def compare_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """One row per key of either table, with the new columns, ``change`` and ``changed_columns``.
 

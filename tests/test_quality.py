@@ -102,3 +102,10 @@ def test_profiles_of_an_empty_table_are_zeros(spark):
 def test_equal_frequencies_fall_in_the_middle_of_a_widened_range(spark):
     bins = tuples(frequency_histogram(spark.range(7), "id", 4))
     assert bins == [(1, 0.5, 0.75, 0), (2, 0.75, 1.0, 0), (3, 1.0, 1.25, 7), (4, 1.25, 1.5, 0)]
+
+
+def test_a_mismatch_lists_each_differing_row_as_often_as_it_differs(spark):
+    expected = spark.createDataFrame([("a", 1), ("a", 1), ("a", 1), (None, 2), ("b", 3)], "name string, n int")
+    found = spark.createDataFrame([("b", 4), (None, 2), ("a", 1)], "name string, n int")
+    differences = [("extra", "b", 4), ("missing", "a", 1), ("missing", "a", 1), ("missing", "b", 3)]
+    assert sorted(map(tuple, quality.differing_rows(expected, found).collect())) == differences
