@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
@@ -155,6 +155,7 @@ class ImplicitALS:
 
 def _solve(placed: DataFrame, state: DataFrame, step: HalfStep, blocks: int, has_parts: bool) -> DataFrame:
     """Deliver the messages in ``state`` to the blocks of one side, and return what those send in turn."""
+    step = replace(step, bundles=not has_parts and blocks <= GRAMS_PER_BLOCK)
     copies = f"posexplode(coalesce(to, sequence(0, {blocks - 1}))) AS (copy, block)"
     delivered = state.selectExpr(copies, "kind", "code", "vec", "IF(kind = 'loss', to, NULL) AS to", "packed")
     both = placed.groupBy("block").cogroup(delivered.repartitionById(blocks, "block").groupBy("block"))
@@ -164,12 +165,12 @@ def _solve(placed: DataFrame, state: DataFrame, step: HalfStep, blocks: int, has
 
 def _gathered(sent: DataFrame, step_of_parts: HalfStep | None, blocks: int) -> DataFrame:
     """Add up what spans blocks: the parts of large ids, which are then solved, and very many Gram matrices."""
-    if step_of_parts:
+    if step_of_parts or blocks > GRAMS_PER_BLOCK:
         sent = checkpoint(sent)
-        summed = sum_arrays(sent.where("kind = 'part'"), "code")
-        sent = sent.where("kind <> 'part'").union(summed.mapInArrow(step_of_parts.of_summed_parts, MESSAGE_SCHEMA))
+    if step_of_parts:
+        solved = sum_arrays(sent.where("kind = 'part'"), "code").mapInArrow(step_of_parts.of_summed_parts, MESSAGE_SCHEMA)
+        sent = sent.where("kind <> 'part'").union(checkpoint(solved) if blocks > GRAMS_PER_BLOCK else solved)
     if blocks > GRAMS_PER_BLOCK:
-        sent = checkpoint(sent)
         gram = sum_arrays(sent.where("kind = 'gram'"), "code").selectExpr("'gram' AS kind", "*")
         sent = sent.where("kind <> 'gram'").unionByName(gram, allowMissingColumns=True)
     return sent

@@ -72,12 +72,14 @@ class HalfStep:
 
     A side's rows hold an id's ``partners``, their ``confidences``, and its share of the ``ridge`` penalty.
     With ``settles``, the other side's vectors are passed on as well, and none is bundled, so that all can be saved.
+    Nor is any without ``bundles``, which is for messages that are stored: a vector is then there once, not per block.
     """
 
     rank: int
     iteration: int
     closes: bool
     settles: bool = False
+    bundles: bool = True
 
     def of_block(self, ids: pa.Table, received: pa.Table) -> pa.Table:
         settle_worker()
@@ -132,7 +134,8 @@ class HalfStep:
     ) -> pa.Table:
         loss = np.array([[*(errors if self.closes else (0.0, 0.0)), penalty]])
         report = messages("loss", [self.iteration], loss, pa.array([[0]], ROUTE))
-        return pa.concat_tables([announced(codes, vectors, to, bundled=to is not None and not self.settles), report])
+        bundled = to is not None and self.bundles and not self.settles
+        return pa.concat_tables([announced(codes, vectors, to, bundled), report])
 
 
 def _padded_groups(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
