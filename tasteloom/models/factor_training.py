@@ -52,12 +52,12 @@ class Grid:
         return self.bands * self.shards
 
     def place(self, examples: DataFrame) -> DataFrame:
-        block = f"{self._band_start('user_id')} + {self._shard('movie_id')} AS block"
+        block = f"{self.band_start('user_id')} + {self._shard('movie_id')} AS block"
         return into_blocks(examples.selectExpr("*", block), self.blocks)
 
     def run(self, placed: DataFrame, vectors: DataFrame, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to each block, with the vectors of its whole band and its whole shard."""
-        band = f"sequence({self._band_start('id')}, {self._band_start('id')} + {self.shards - 1})"
+        band = f"sequence({self.band_start('id')}, {self.band_start('id')} + {self.shards - 1})"
         shard = f"sequence({self._shard('id')}, {self.blocks - 1}, {self.shards})"
         route = f"IF(side = 'user', {band}, {shard})"
         return run_blocks(placed, vectors, route, self.blocks, lambda *tables: work(Block(*tables)), schema)
@@ -66,7 +66,7 @@ class Grid:
         """The reports that ``work`` makes of each block, summed per vector."""
         return sum_reports(self.run(placed, vectors, work, report_schema()), self.blocks)
 
-    def _band_start(self, user: str) -> str:
+    def band_start(self, user: str) -> str:
         return f"int(pmod(xxhash64({user}), {self.bands})) * {self.shards}"
 
     def _shard(self, movie: str) -> str:
@@ -106,6 +106,8 @@ class FactorLearner(ABC):
     # Aggregates over the examples: how many rows a loss is averaged over, and the model's mean.
     training_rows: ClassVar[str] = "count(*)"
     mean: ClassVar[str] = "0D"
+    # The loss is booked on the users. What is booked on the movies is recorded under this name, if there is one.
+    second_losses: ClassVar[str | None] = None
 
     @abstractmethod
     def examples(self, ratings: DataFrame) -> DataFrame:
@@ -122,18 +124,30 @@ class FactorLearner(ABC):
     def converged(self, losses: list[float]) -> bool:
         return losses[-1] < self.tolerance
 
-    def fit(self, ratings: DataFrame, output: Folder | None = None, start: FactorModel | None = None) -> FactorModel:
+    def grid(self, examples: DataFrame, users: int, movies: int) -> Grid:
+        return Grid.sized_for(examples, users, movies)
+
+    def fit(
+        self,
+        ratings: DataFrame,
+        output: Folder | None = None,
+        start: FactorModel | None = None,
+        after_epoch: Callable[[FactorModel], None] = lambda model: None,
+    ) -> FactorModel:
         """Train on ``ratings``, saving the model and its loss to ``output`` after every epoch.
 
         If ``output`` holds epochs already, training goes on after the last. With ``start``, it begins
         from that model and keeps its mean; only ids which that model lacks begin at random.
+        ``after_epoch`` sees every saved epoch's model, and on a restart the last one again.
         """
         output = output or output_folder(ratings.sparkSession)
         output.pin_settings({"learner": repr(self)})
         saved = output.table(FACTORS_TABLE)
+        if saved.exists() and saved.notes()["training"]["losses"]:
+            after_epoch(FactorModel.load(output))
         if not (saved.exists() and self._finished(saved.notes()["training"])):
             with scratch(ratings.sparkSession) as store:
-                self._train(store(self.examples(with_long_ids(ratings))), saved, output, start)
+                self._train(store(self.examples(with_long_ids(ratings))), output, start, after_epoch)
         model = FactorModel.load(output)
         append_losses(output, model.training["losses"])
         return model
@@ -157,16 +171,18 @@ class FactorLearner(ABC):
             return True
         return bool(losses) and self.converged(losses)
 
-    def _train(self, examples: DataFrame, saved: Table, output: Folder, start: FactorModel | None) -> None:
+    def _train(self, examples: DataFrame, output: Folder, start: FactorModel | None, after_epoch: Callable) -> None:
+        saved = output.table(FACTORS_TABLE)
         factors = saved.read() if saved.exists() else self._save_start(examples, saved, start)
         notes = saved.notes()
         training = notes["training"]
         log.info("%s starts from %s", self, training)
-        grid = Grid.sized_for(examples, training["users"], training["movies"])
+        grid = self.grid(examples, training["users"], training["movies"])
         with cached(grid.place(examples)) as placed:
             while not self._finished(training):
                 factors = self._save_epoch(factors, placed, grid, saved, notes)
                 append_losses(output, training["losses"])
+                after_epoch(FactorModel.from_factors(factors, **notes))
 
     def _save_start(self, examples: DataFrame, saved: Table, start: FactorModel | None) -> DataFrame:
         rows, mean = examples.selectExpr(self.training_rows, self.mean).first()
@@ -193,10 +209,13 @@ class FactorLearner(ABC):
             if not math.isfinite(loss):
                 raise FloatingPointError(f"{self} diverged; lower its learning rate")
             training["losses"].append(loss)
+            if self.second_losses:
+                training.setdefault(self.second_losses, []).append(reported.get["second"] / training["training_rows"])
             log.info("%s: epoch %d, loss %.6g", type(self).__name__, len(training["losses"]), loss)
             return notes
 
-        return saved.write(stepped.observe(reported, F.expr("sum(loss) AS loss")).drop("loss"), with_loss)
+        sums = F.expr("sum(IF(side = 'user', loss, 0)) AS loss"), F.expr("sum(IF(side = 'user', 0, loss)) AS second")
+        return saved.write(stepped.observe(reported, *sums).drop("loss"), with_loss)
 
 
 def with_long_ids(ratings: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from abc import abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ from tasteloom.models.blocks import (
     sum_reports,
 )
 from tasteloom.models.factor_training import SUMMING_BATCH, Block, FactorLearner, Grid
+from tasteloom.models.strata import square_grid, through_strata
 from tasteloom.operators.interactions import PAIR, liked_pairs
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.negatives import draw_negatives
@@ -37,7 +39,22 @@ VECTORS_PER_BLOCK = 300_000
 
 
 @dataclass(frozen=True)
-class BiasedSGD(FactorLearner):
+class SteppingLearner(FactorLearner):
+    """By default all blocks step side by side on copies of the vectors, which are merged once per epoch.
+
+    If ``stratified``, blocks take turns as ``models.strata`` describes. That takes more shuffles, but fits as well as
+    a single block does however many there are.
+    """
+
+    stratified: bool = field(default=False, kw_only=True)
+
+    def grid(self, examples: DataFrame, users: int, movies: int) -> Grid:
+        grid = Grid.sized_for(examples, users, movies)
+        return square_grid(grid, users) if self.stratified else grid
+
+
+@dataclass(frozen=True)
+class BiasedSGD(SteppingLearner):
     """Predicts a rating as dot product + user bias + movie bias + mean (Koren, Bell and Volinsky 2009).
 
     Every rating gives a step on its squared error, and its loss is taken before that step.
@@ -54,11 +71,19 @@ class BiasedSGD(FactorLearner):
     def epoch(self, factors: DataFrame, placed: DataFrame, grid: Grid, number: int, mean: float) -> DataFrame:
         # While training, the bias travels as the last element of the vector.
         vectors = factors.selectExpr("side", "id", "concat(vec, array(bias)) AS vec")
-        sums = grid.summed(placed, vectors, lambda block: self._work(block, number, mean))
-        apart = [f"slice(stepped, 1, {self.rank}) AS vec", f"stepped[{self.rank}] AS bias"]
-        return sums.withColumn("stepped", F.expr(STEPPED_VECTOR)).selectExpr("side", "id", *apart, "loss")
+        if self.stratified:
+            descend = partial(self._descend, number=number, mean=mean)
+            stepped = through_strata(vectors, placed, grid, descend, hash((self.seed, number)))
+        else:
+            sums = grid.summed(placed, vectors, lambda block: self._work(block, number, mean))
+            stepped = sums.withColumn("vec", F.expr(STEPPED_VECTOR))
+        apart = [f"slice(vec, 1, {self.rank}) AS vec", f"vec[{self.rank}] AS bias"]
+        return stepped.selectExpr("side", "id", *apart, "loss")
 
     def _work(self, block: Block, number: int, mean: float) -> pa.Table:
+        return _reported(block, *self._descend(block, number, mean))
+
+    def _descend(self, block: Block, number: int, mean: float) -> tuple[float, float]:
         targets = block.examples["rating"].to_numpy() - mean
         loss = 0.0
         for batch in block.batches(MINI_BATCH, np.random.default_rng([self.seed, number, block.number])):
@@ -66,7 +91,7 @@ class BiasedSGD(FactorLearner):
             loss += batch_loss
             for side, step in zip((block.users, block.movies), steps):
                 side.step(*step)
-        return pa.concat_tables([block.users.report_steps(loss), block.movies.report_steps()])
+        return loss, 0.0
 
     def _steps(self, block: Block, batch: np.ndarray, targets: np.ndarray) -> tuple[float, list[tuple]]:
         """The batch's summed squared error, and ``(rows, changes, strides)`` for users and for movies."""
@@ -90,6 +115,10 @@ class BiasedFullBatch(BiasedSGD):
     All steps start from the old values, so the result depends on no order and no partitioning.
     """
 
+    def __post_init__(self) -> None:
+        if self.stratified:
+            raise ValueError("steps on all ratings at once have no strata")
+
     def _work(self, block: Block, number: int, mean: float) -> pa.Table:
         targets = block.examples["rating"].to_numpy() - mean
         sums = [np.zeros_like(side.values) for side in (block.users, block.movies)]
@@ -145,10 +174,11 @@ class Contest(NamedTuple):
     loss: np.ndarray
     slope: np.ndarray
     curvature: np.ndarray
+    second_loss: np.ndarray | float = 0.0
 
 
 @dataclass(frozen=True)
-class PairwiseLearner(FactorLearner):
+class PairwiseLearner(SteppingLearner):
     """Pushes each liked movie above movies its user does not like. Stops when the loss levels off.
 
     Negatives are always uniform over the whole catalogue. A block that holds all of it draws its own.
@@ -176,6 +206,9 @@ class PairwiseLearner(FactorLearner):
         return now == before or abs(now - before) < self.tolerance * before
 
     def epoch(self, factors: DataFrame, placed: DataFrame, grid: Grid, number: int, mean: float) -> DataFrame:
+        if self.stratified:
+            stepped = through_strata(factors, placed, grid, partial(self._descend, number=number), hash((self.seed, number)))
+            return stepped.selectExpr("side", "id", "vec", "0D AS bias", "loss")
         if grid.shards == 1:
             sums = grid.summed(placed, factors, lambda block: self._work(block, number))
         else:
@@ -205,9 +238,12 @@ class PairwiseLearner(FactorLearner):
         return sum_reports(reports.unionByName(starts), blocks)
 
     def _work(self, block: Block, number: int) -> pa.Table:
+        return _reported(block, *self._descend(block, number))
+
+    def _descend(self, block: Block, number: int) -> tuple[float, float]:
         random = np.random.default_rng([self.seed, number, block.number])
         unliked = SentNegatives(block) if "negatives" in block.examples.column_names else UnlikedMovies(block)
-        loss = 0.0
+        loss = second_loss = 0.0
         for batch in block.batches(MINI_BATCH, random):
             batch = batch[unliked.exist[batch]]
             user_rows, liked_rows = block.user_rows[batch], block.movie_rows[batch]
@@ -215,9 +251,9 @@ class PairwiseLearner(FactorLearner):
             candidates = block.movies.values[np.column_stack([liked_rows, drawn])]
             scores = row_dots(block.users.values[user_rows, None], candidates)
             contest = self.contest(scores[:, :1] - scores[:, 1:])
-            loss += contest.loss.sum()
+            loss, second_loss = loss + contest.loss.sum(), second_loss + np.sum(contest.second_loss)
             self._step(block, np.stack([user_rows, liked_rows, drawn[np.arange(len(batch)), contest.draw]]), contest)
-        return pa.concat_tables([block.users.report_steps(loss), block.movies.report_steps()])
+        return loss, second_loss
 
     def _step(self, block: Block, triples: np.ndarray, contest: Contest) -> None:
         """Move the user, liked movie and rival of each column of ``triples`` that takes a step."""
@@ -238,17 +274,23 @@ class PairwiseLearner(FactorLearner):
 
 @dataclass(frozen=True)
 class BPR(PairwiseLearner):
-    """Lowers ``-ln sigmoid(margin)`` against one negative per pair and epoch (Rendle et al. 2009)."""
+    """Lowers ``-ln sigmoid(margin)`` against one negative per pair and epoch (Rendle et al. 2009).
+
+    A model's ``mirrored_losses`` are the means of ``ln sigmoid(-margin)``, which fall without bound as margins grow.
+    """
 
     learning_rate: float = 1e-1
 
+    second_losses: ClassVar[str] = "mirrored_losses"
+
     def draws_per_pair(self) -> int:
         return 1
 
     def contest(self, margins: np.ndarray) -> Contest:
         margin = margins[:, 0]
         only_draw, always = np.zeros(len(margin), int), np.ones(len(margin), bool)
-        return Contest(only_draw, always, np.logaddexp(0, -margin), *logistic_loss_shape(margin))
+        loss = np.logaddexp(0, -margin)
+        return Contest(only_draw, always, loss, *logistic_loss_shape(margin), -loss - margin)
 
 
 @dataclass(frozen=True)
@@ -270,3 +312,7 @@ class WARP(PairwiseLearner):
         weight = np.log(self.max_draws // (first + 1)) * (shortfall > 0)
         # A hinge has no curvature; losing its whole slope within one unit of score stands in for it.
         return Contest(first, shortfall > 0, weight * shortfall, weight, weight)
+
+
+def _reported(block: Block, loss: float, second_loss: float) -> pa.Table:
+    return pa.concat_tables([block.users.report_steps(loss), block.movies.report_steps(second_loss)])

@@ -8,9 +8,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasteloom.models.epoch_selection import select_epoch
 from tasteloom.models.factor_model import FactorModel
 from tasteloom.models.factor_training import FactorLearner, read_losses
-from tasteloom.models.gradient_factors import BPR, WARP, BiasedFullBatch, BiasedSGD
+from tasteloom.models.gradient_factors import BPR, WARP, BiasedFullBatch, BiasedSGD, SteppingLearner
 from tasteloom.models.implicit_als import LOSS_TERMS, ImplicitALS
 from tasteloom.models.scalar_als import ScalarALS
 from tasteloom.operators.interactions import PAIR, liked_pairs, likes
@@ -112,6 +113,25 @@ def training_loss_curves(
     return for_each_model(by_epoch, output_folder(spark, output), curve)
 
 
+def stratified_factors(
+    spark: SparkSession, data_dir: str, output: str | None = None, learners: Learners = LEARNERS
+) -> DataFrame:
+    """The vectors of the three models that take gradient steps, fitted in strata so that no step sees a stale one."""
+
+    def factors(learner: Learner, folder: Folder) -> DataFrame:
+        return replace(learner, stratified=True).fit(read_table(spark, data_dir, "ratings"), folder).factors()
+
+    stepping = {name: learner for name, learner in learners.items() if isinstance(learner, SteppingLearner)}
+    return for_each_model(stepping, output_folder(spark, output), factors)
+
+
+def bpr_epoch_selection(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: BPR = BPR()
+) -> DataFrame:
+    """Choose how long to train BPR: each epoch's losses and NDCG on held-out likes, beside that of popularity."""
+    return select_epoch(read_table(spark, data_dir, "ratings"), learner, output_folder(spark, output))
+
+
 def implicit_als_loss_curve(
     spark: SparkSession, data_dir: str, output: str | None = None, learner: ImplicitALS = COUNTING_ALS
 ) -> DataFrame:

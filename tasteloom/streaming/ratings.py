@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteloom.models.blocks import VECTOR_KEY
-from tasteloom.models.factor_training import Grid
 from tasteloom.models.gradient_factors import BiasedSGD
 from tasteloom.operators.interactions import PAIR, likes
 from tasteloom.plans.inputs import stored_factor_model
@@ -86,7 +85,7 @@ def _train_on(examples: DataFrame, learner: BiasedSGD, model: UpsertTable, batch
     seen = model.notes()
     totals = {"ratings": seen["ratings"] + count, "stars": seen["stars"] + stars}
     factors = learner.starting_factors(examples, model.read(learner.ids(examples)))
-    grid, mean = Grid.sized_for(examples, users, movies), totals["stars"] / totals["ratings"]
+    grid, mean = learner.grid(examples, users, movies), totals["stars"] / totals["ratings"]
     with cached(learner.epoch(factors, grid.place(examples), grid, batch_id, mean)) as moved:
         error = moved.agg(F.sum("loss")).first()[0] / count
         model.upsert(moved.drop("loss"), batch_id, {**totals, "mse": error})
