@@ -8,14 +8,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
-MOST_HEADER_BYTES = 1 << 20
+from tasteloom.llm.workers import file_system_of
+
+READ_AHEAD_BYTES = 1 << 20
 BLANK_LINE = b"\r\n\r\n"
 PLAIN_MAGIC, GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 GZIP_STEP = 1 << 14
 
 HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[\w-]++:[^\r\n]*+\r\n(?:[ \t][^\r\n]*+\r\n)*+)++)\r\n")
+UNFINISHED_HEADER = re.compile(rb"WARC/1\.[01]\r\n(?:[^\r\n]++\r\n)*+[^\r\n]*+\r?\Z")
 CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})[ \t]*\r$", re.IGNORECASE | re.MULTILINE)
 FOLD = re.compile(r"\r\n[ \t]+")
 
@@ -25,7 +27,7 @@ class Split:
 
     def __init__(self, file: pa.NativeFile, start: int, end: int):
         self.file, self.size, self.start, self.end = file, file.size(), start, min(end, file.size())
-        self.held = file.read_at(min(self.end + MOST_HEADER_BYTES, self.size) - start, start)
+        self.held = file.read_at(min(self.end + READ_AHEAD_BYTES, self.size) - start, start)
 
     def candidates(self) -> list[tuple[int, int]]:
         """Each offset at which a record seems to start, with the offset at which the next one then would."""
@@ -44,6 +46,8 @@ class Split:
         return self._inflate(offset)
 
     def _plain_end(self, offset: int) -> int | None:
+        while UNFINISHED_HEADER.match(self.held, offset - self.start) and self.start + len(self.held) < self.size:
+            self.held = self.file.read_at(min(2 * len(self.held), self.size - self.start), self.start)
         if (end := _record_end(self.held, offset - self.start)) and (end := self.start + end) <= self.size:
             return end if self._read(end - len(BLANK_LINE), end) == BLANK_LINE else None
         return None
@@ -67,7 +71,7 @@ class Split:
 
 @contextmanager
 def open_split(uri: str, number: int, split_bytes: int) -> Iterator[Split]:
-    files, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    files, path = file_system_of(uri)
     with files.open_input_file(path) as file:
         yield Split(file, number * split_bytes, (number + 1) * split_bytes)
 

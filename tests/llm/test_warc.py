@@ -67,3 +67,10 @@ def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_path
         assert (row.fields["warc-type"], row.payload) == (("revisit", b"") if original else ("response", payload))
         assert row.fields.get("warc-refers-to") == (original and by_page[original].fields["warc-record-id"])
     assert [by_page[at].fields["warc-target-uri"] for at in "12"] == ["http://a/é%20b%0D%0AX:%20y", "about:blank"]
+
+
+def test_a_header_may_run_any_distance_past_its_split(spark, tmp_path):
+    long = record(b"long").replace(b"X-Note: two", b"X-Note: " + b"n" * 5_000_000)
+    (tmp_path / "long.warc").write_bytes(record(b"before") + long + record(b"after"))
+    found = WarcReader(1 << 20).read(spark, str(tmp_path)).orderBy("offset").select("payload")
+    assert [bytes(payload) for (payload,) in found.collect()] == [b"before", b"long", b"after"]
