@@ -151,7 +151,8 @@ class SubwordLearner:
     def sample(self, docs: DataFrame, labels: DataFrame) -> Sample:
         """Draw from the ``docs`` that have a row in ``labels`` (``doc_id``, ``label``), all labels about equally.
 
-        The draw reads only ids. Rows with a null id or label are not used.
+        The draw reads only ids. Rows with a null id or label are not used. A text for which ``max_bytes`` has no
+        room left is passed over, and the later ones still get their turn.
         """
         known = labels.where("label IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
         totals = sorted(known.groupBy("label").count().limit(MOST_LABELS + 1).collect())
@@ -174,9 +175,13 @@ class SubwordLearner:
         return Sample(names, np.array(counts, float), [_example(bags, at) for at in order.tolist()])
 
     def _within_budget(self, drawn: DataFrame) -> DataFrame:
-        fitting = drawn.withColumn("size", F.octet_length("text")).where(F.col("size") <= self.max_bytes)
-        turns, sizes = np.array(sorted(fitting.select("turn", "size").collect())).reshape(-1, 2).T
-        return fitting.where(F.col("turn") <= float(turns[np.cumsum(sizes) <= self.max_bytes].max(initial=-1)))
+        sized, room, passed_over = drawn.withColumn("size", F.octet_length("text")), self.max_bytes, []
+        for turn, size in sorted(sized.select("turn", "size").collect()):
+            if size <= room:
+                room -= size
+            else:
+                passed_over.append(turn)
+        return sized.where(~F.array_contains(F.from_json(F.lit(str(passed_over)), "array<double>"), F.col("turn")))
 
     def descend(self, sample: Sample) -> SubwordModel:
         """Minimise cross-entropy one example at a time, with a step size that each bucket adapts (AdaGrad)."""

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,44 @@ def test_scoring_and_training_see_the_same_features_in_any_batch():
     np.testing.assert_array_equal(together, [model.evidence(texts[at : at + 1])[0] for at in range(len(texts))])
 
 
+def features_by_hand(text: str, bits: int) -> list[tuple[float, list[int]]]:
+    """The weight and the buckets of each kind of feature, in Python's own integers."""
+    golden, size = 0x9E3779B97F4A7C15, 2**64
+
+    def mix(value: int) -> int:
+        value = (value + golden) % size
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % size
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % size
+        return value ^ value >> 31
+
+    def of_word(word: bytes) -> int:
+        lanes = {len(word) - at: word[at : at + 8].rjust(8, b"\0") for at in range(0, len(word), 8)}
+        return sum(mix(mix(int.from_bytes(lane, "little")) + left) for left, lane in lanes.items())
+
+    def of_ngram(ngram: str) -> int:
+        return reduce(lambda value, character: (value + ord(character)) * golden, ngram, 1)
+
+    words = list(map(of_word, text.encode().split()))
+    kinds = [(1 / 12, [of_ngram(f" {text}    "[at : at + n]) for at in range(len(text) + 1)]) for n in range(1, 5)]
+    kinds += [(1 / 3, words), (1 / 3, [mix(later - earlier) for earlier, later in pairwise(words)])]
+    return [(weight, [value % size >> 64 - bits for value in values]) for weight, values in kinds if values]
+
+
+def test_evidence_equals_a_plain_mean_of_embeddings():
+    embeddings, weights = np.split(np.random.default_rng(0).normal(size=(1027, 3)), [1024])
+    found = SubwordModel(SubwordHasher(bits=10), [0, 1, 2], embeddings, weights, np.zeros(3)).folded()
+    for text, evidence in zip(ODD_TEXTS, found.evidence(pa.array(ODD_TEXTS))):
+        mean = sum(weight * embeddings[buckets].mean(axis=0) for weight, buckets in features_by_hand(text or "", 10))
+        np.testing.assert_allclose(evidence, mean @ weights, atol=1e-12)
+
+
+def test_texts_that_overflow_the_budget_do_not_end_the_sample(spark):
+    rows = [(at, "long " * 1200 if at % 4 == 0 else "short") for at in range(400)]
+    labels = spark.range(400).selectExpr("id AS doc_id", "1 AS label")
+    sample = replace(QUICK, max_bytes=10_000).sample(documents(spark, rows), labels)
+    assert sorted(example.size for example in sample.examples) == [5] * 300 + [6000]
+
+
 def test_the_sample_is_bounded_keeps_rare_labels_and_ignores_partitioning(spark):
     rows = [(at, prose(at, 30)) for at in range(600)]
     labels = spark.range(700).selectExpr("id AS doc_id", "if(id < 5, 'rare', 'common') AS label")
