@@ -135,17 +135,16 @@ class VoronoiSearch:
         Both tables have ``vec_id`` and an integer vector ``vec``; other columns are ignored. Items with the
         query's own id are passed over, and ties go to the smaller id. A row with a null id, vector or
         component takes no part. Short vectors count as padded with zeros. A repeated item is a candidate
-        each time, and a repeated query is answered once. Scores beyond 64 bits raise ``OverflowError``.
+        each time, and a repeated query is answered once. An empty table gives no rows. Only a score
+        that itself needs more than 64 bits fails the job, with an ``OverflowError``.
         """
         queries = materialize(_usable(queries).groupBy("id").agg(F.min("vec").alias("vec")))
         items = materialize(_usable(items))
         (query_count, query_width, query_norm), (item_count, item_width, item_norm) = map(_extent, (queries, items))
-        if query_norm * item_norm >= EXACT_IN_LONGS:
-            raise OverflowError("the vectors are too long for their inner products to fit in 64 bits")
         if query_count and item_count:
             sphere = Sphere(max(query_width, item_width, 1), item_norm)
             sent_queries, sent_items = self.tiles(queries, items, sphere, math.isqrt(item_count))
-            solve = self._solver(sphere, np.float64 if query_norm * item_norm < EXACT_IN_DOUBLES else np.int64)
+            solve = self._solver(sphere, _exact_type(query_norm * item_norm))
             tiles = sent_queries.groupBy("group", "block").cogroup(sent_items.groupBy("group", "block"))
             matches = tiles.applyInArrow(solve, MATCH_SCHEMA)
         else:
@@ -191,7 +190,8 @@ class VoronoiSearch:
             query_ids, item_ids = queries["id"].to_numpy(), items["id"].to_numpy()
             left, right = (sphere.matrix(side["vec"]).astype(exact_type) for side in (queries, items))
             for some in stretches(np.full(len(queries) if len(items) else 0, len(items)), NUMBERS_PER_STEP):
-                scores, is_other = (left[some] @ right.T).astype(np.int64), query_ids[some, None] != item_ids
+                is_other = query_ids[some, None] != item_ids
+                scores = (left[some] @ right.T * is_other).astype(np.int64)
                 rows, columns = np.nonzero(_highest(np.where(is_other, scores, -(2**63)), self.k) & is_other)
                 found.append(np.stack([query_ids[some][rows], item_ids[columns], scores[rows, columns]]))
             return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
@@ -199,6 +199,11 @@ class VoronoiSearch:
         return solve
 
 
+def _exact_type(greatest_sum: float) -> type:
+    """The quickest type in which no sum up to this one loses a digit."""
+    return np.float64 if greatest_sum < EXACT_IN_DOUBLES else np.int64 if greatest_sum < EXACT_IN_LONGS else object
+
+
 def _highest(scores: np.ndarray, k: int) -> np.ndarray:
     """Marks the ``k`` highest scores in each row; of equal ones, the leftmost."""
     cut = max(0, scores.shape[1] - k)

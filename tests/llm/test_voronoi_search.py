@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tasteloom.llm.voronoi_search import Sphere, VoronoiSearch, quantized
 from tests.llm.corpus import bag, with_clashes
@@ -56,8 +57,13 @@ def test_few_candidates_and_scores_beyond_doubles(spark):
     items = [(1, [2**30 + 1, 1]), (2, [2**30 + 1, 2]), (3, [2**30 + 1, 3])]
     assert bag(VoronoiSearch().top_k(vectors(spark, items), vectors(spark, items))) == brute_force(items, items, 10)
     assert VoronoiSearch().top_k(vectors(spark, items[:1]), vectors(spark, items[:1])).count() == 0
-    with pytest.raises(OverflowError):
-        VoronoiSearch().top_k(vectors(spark, [(1, [2**40])]), vectors(spark, items))
+    with pytest.raises(PythonException, match="OverflowError"):
+        VoronoiSearch().top_k(vectors(spark, [(1, [2**40])]), vectors(spark, items)).collect()
+
+
+def test_very_long_vectors_are_no_error_if_their_scores_fit(spark):
+    items = [(0, [1024, 0]), (1, [512, 0]), (2, [0, 3 * 10**16])]
+    assert bag(VoronoiSearch().top_k(vectors(spark, items), vectors(spark, items))) == brute_force(items, items, 10)
 
 
 def test_quantizing_floors_and_refuses_what_is_not_finite(spark):
