@@ -3,7 +3,8 @@
 A task cuts its texts into short chunks and encodes each distinct chunk once. The symbols of all
 their words lie in one flat array. Each round merges, in every word, the pair of lowest rank, which
 a binary search over the sorted pair keys finds. Ids and decoded texts equal those of the
-``tokenizers`` library, which here only normalises and splits the chunks that are not a plain word.
+``tokenizers`` library, which here normalises and splits the chunks that are not a plain word, and
+turns each row's looked-up tokens back into text.
 """
 
 from __future__ import annotations

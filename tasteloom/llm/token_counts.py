@@ -36,10 +36,11 @@ class UnigramModel:
 
     log_probabilities: Mapping[str, float]
     byte_fallback: bool = True
+    normalizer: sentencepiece.SentencePieceProcessor | None = None
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> UnigramModel:
-        """The pieces of a SentencePiece file.
+        """The pieces and the normaliser of a SentencePiece file.
 
         A unigram file holds log-probabilities. A BPE file holds whole-numbered ranks instead, and its
         pieces get the probabilities that Zipf's law gives their order.
@@ -51,7 +52,16 @@ class UnigramModel:
         if np.array_equal(scores, scores.round()):
             weights = 1 / np.arange(1, len(ids) + 1)
             scores = np.log(weights / weights.sum())
-        return cls(dict(zip(file.id_to_piece(ids), scores.tolist())), any(map(file.is_byte, range(len(file)))))
+        return cls(dict(zip(file.id_to_piece(ids), scores.tolist())), any(map(file.is_byte, range(len(file)))), file)
+
+    def pre_tokens(self, texts: pa.Array) -> pa.ListArray:
+        """Each normalised text, cut ahead of every ``WORD_START``. Without a normaliser, only spaces change."""
+        if self.normalizer is None:
+            marked = [text and f" {text}".replace(" ", WORD_START) for text in texts.to_pylist()]
+        else:
+            marked = [text and self.normalizer.normalize(text) for text in texts.to_pylist()]
+        spaced = [text.replace(WORD_START, f" {WORD_START}").lstrip(" ") if text else None for text in marked]
+        return pc.split_pattern(pa.array(spaced, pa.string()), " ")
 
     def piece_trie(self) -> dict:
         """Nested dictionaries by character; ``PIECE_END`` leads to the score of a piece that ends there."""
@@ -113,22 +123,23 @@ class PreTokenTrie:
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``n_pre_tokens`` of every row's whole ``text``, without a shuffle.
 
-    Each space, and the start of the text, begins a pre-token. A null or empty text has none. Of equally
-    likely segmentations the shorter counts. Null and repeated ids pass through; other columns are ignored.
+    Each space of the normalised text, and its start, begins a pre-token. A null or empty text has none. Of equally
+    likely segmentations the shorter counts. Null and repeated ids pass through, other columns are ignored, and
+    an empty table gives no rows.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = model.piece_trie()
         for batch in small_batches(batches, BYTES_PER_TRIE):
-            split = pc.split_pattern(batch["text"], " ")
+            split = model.pre_tokens(batch["text"])
             coded = pc.dictionary_encode(split.flatten())
             order = pc.sort_indices(coded.dictionary)
-            trie = PreTokenTrie(WORD_START + word for word in coded.dictionary.take(order).to_pylist())
+            trie = PreTokenTrie(coded.dictionary.take(order).to_pylist())
             counts = np.empty(len(order), np.int64)
             counts[order.to_numpy()] = trie.terminal_counts(model, pieces)
             pre_tokens = pc.list_value_length(split).fill_null(0).to_numpy().astype(np.int64)
             tokens = np.diff(offsets_of(counts[coded.indices.to_numpy()])[offsets_of(pre_tokens)])
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": tokens, "n_pre_tokens": pre_tokens})
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.nullif(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
     return texts.mapInArrow(count, "doc_id BIGINT, n_tokens BIGINT, n_pre_tokens BIGINT")

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -97,3 +98,10 @@ def test_token_counts_equal_those_of_a_unigram_tokenizer(spark):
         words = text.split(" ") if text else []
         expected[doc_id, sum(len(library.tokenize(WORD_START + word)) for word in words), len(words)] += 1
     assert bag(count_tokens(documents(spark, rows), model)) == expected
+
+
+def test_the_file_s_normaliser_is_applied(spark, tmp_path):
+    # In the file's format, these bytes turn on the removal of extra white space.
+    (path := tmp_path / "tidy.model").write_bytes(Path(tokenizer_path(PIECE_TOKENIZER)).read_bytes() + b"\x1a\x02\x20\x01")
+    docs = documents(spark, enumerate(["the end", "   the    end ", "  "]))
+    assert bag(count_tokens(docs, UnigramModel.from_sentencepiece(str(path)))) == Counter([(0, 2, 2), (1, 2, 2), (2, 0, 0)])
