@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 from tasteloom.functions.draws import DEFAULT_SEED
-from tasteloom.llm.flat import byte_rows, mixed, ranges, run_offsets, stretches, whole_groups
+from tasteloom.llm.flat import byte_rows, flat_bytes, mixed, ranges, run_offsets, stretches, whole_groups
 from tasteloom.llm.shingles import PARITY_BYTES, ROOT_TOKENS, SIGNATURE_BYTES
 
 PAIRS_PER_STEP = 1 << 16
@@ -25,14 +25,34 @@ SIGNATURE_RISK = 1e-9
 
 
 class Sketches(NamedTuple):
+    """The parities of row ``i`` are the ``pieces`` from ``starts[i]`` up to ``starts[i + 1]``; ``parities`` has them folded."""
+
     sizes: np.ndarray
     signatures: np.ndarray
     parities: np.ndarray
+    pieces: np.ndarray
+    starts: np.ndarray
 
     @classmethod
     def of(cls, column: pa.StructArray) -> Sketches:
         sizes, signatures, parities = column.flatten()
-        return cls(sizes.to_numpy(), byte_rows(signatures, SIGNATURE_BYTES), byte_rows(parities, PARITY_BYTES))
+        content, offsets = flat_bytes(parities)
+        pieces, starts = content.reshape(-1, PARITY_BYTES).view(np.uint64), offsets // PARITY_BYTES
+        folded = np.bitwise_xor.reduceat(pieces, starts[:-1])
+        return cls(sizes.to_numpy(), byte_rows(signatures, SIGNATURE_BYTES), folded, pieces, starts)
+
+    def least_differences(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """In how many shingles each pair of rows differs at least, by their parities at the shorter one's length."""
+        lengths, differing = np.diff(self.starts), np.empty(len(left), np.int64)
+        shorter = np.minimum(lengths[left], lengths[right])
+        for length in np.unique(shorter).tolist():
+            own = np.flatnonzero(shorter == length)
+            rows, ends = np.unique([left[own], right[own]], return_inverse=True)
+            whole = (self.pieces[self.starts[row] : self.starts[row + 1]] for row in rows)
+            folded = np.array([np.bitwise_xor.reduce(parity.reshape(-1, length * parity.shape[1])) for parity in whole])
+            for some in stretches(shorter[own], PAIRS_PER_STEP // 8):
+                differing[own[some]] = np.bitwise_count(folded[ends[0, some]] ^ folded[ends[1, some]]).sum(axis=1)
+        return differing
 
 
 @dataclass(frozen=True)
@@ -42,6 +62,9 @@ class ChosenPaths:
     ``recall`` is the chance of finding a link in the worst case: just at the threshold, and with every
     node on the way too large to compare. A node is compared in full at ``leaf_size`` documents or at
     ``max_depth``. A task takes a node in blocks of about ``block_size`` documents, two at a time.
+
+    A document that meets the same first member in ``least_meetings`` roots lies in a dense group. It is compared
+    with that member before any node branches, which 0 turns off.
     """
 
     percent: int = 75
@@ -50,6 +73,7 @@ class ChosenPaths:
     leaf_size: int = 64
     max_depth: int = 5
     block_size: int = 2048
+    least_meetings: int = 3
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
@@ -85,15 +109,25 @@ class ChosenPaths:
         return rows, mixed(draws + signatures[rows, draws % SIGNATURE_BYTES]).view(np.int64)
 
     def plausible(self, sketches: Sketches, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The places of the pairs of rows that their sizes, signatures and parities do not rule out."""
-        sizes, signatures, parities = sketches
-        most_different = (sizes[left] + sizes[right]) * (100 - self.percent) // (100 + self.percent)
+        """The places of the pairs of rows that their sizes, signatures and folded parities do not rule out."""
+        sizes, signatures, parities, *_ = sketches
+        most_different = self._most_different(sizes[left], sizes[right])
         least_agreement = np.searchsorted(np.cumsum(self.agreement_chances()), SIGNATURE_RISK)
         at = np.flatnonzero(np.abs(sizes[left] - sizes[right]) <= most_different)
         at = at[np.count_nonzero(signatures[left[at]] == signatures[right[at]], axis=1) >= least_agreement]
-        differing = np.bitwise_count((parities[left[at]] ^ parities[right[at]]).view(np.uint64))
+        differing = np.bitwise_count(parities[left[at]] ^ parities[right[at]])
         return at[differing.sum(axis=1, dtype=np.int64) <= most_different[at]]
 
+    def _most_different(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        return (ours + theirs) * (100 - self.percent) // (100 + self.percent)
+
+    def _candidates(self, sketches: Sketches, ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+        """Of plausible pairs of rows, the distinct ones that their whole parities do not rule out either."""
+        close = sketches.least_differences(left, right) <= self._most_different(*sketches.sizes[[left, right]])
+        ends = np.array([left[close], right[close]])
+        found = np.unique([ids[ends].min(axis=0), ids[ends].max(axis=0), sketches.sizes[ends].max(axis=0)], axis=1)
+        return pa.record_batch(list(found.copy()), ["low", "high", "size"])
+
     def branch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One level further, for nodes too large for a task."""
         for batch in batches:
@@ -101,16 +135,17 @@ class ChosenPaths:
             yield batch.select(["doc_id", "group"]).take(rows).append_column("path", pa.array(paths))
 
     def screen(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The plausible ones among pairs that come with both their sketches."""
+        """The candidates among pairs that come with both their sketches."""
         for batch in batches:
             sketches = Sketches.of(pa.concat_arrays([batch["of_low"], batch["of_high"]]))
             rows = np.arange(len(batch))
-            yield batch.select(["low", "high"]).take(self.plausible(sketches, rows, rows + len(batch)))
+            rows = self.plausible(sketches, rows, rows + len(batch))
+            yield self._candidates(sketches, np.append(batch["low"], batch["high"]), rows, rows + len(batch))
 
     def descend(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Walk each ``tile`` down to its leaves, and emit their plausible pairs from different groups."""
+        """Walk each ``tile`` down to its leaves, and emit their candidate pairs from different groups."""
         for batch in whole_groups(batches, "tile"):
-            sketches, found = Sketches.of(batch["sketch"]), [np.empty((0, 2), np.int64)]
+            sketches = Sketches.of(batch["sketch"])
             ids, groups, tiles = (batch[name].to_numpy() for name in ("doc_id", "group", "tile"))
             rows, paths, depths = np.arange(len(batch)), batch["path"].to_numpy(), batch["depth"].to_numpy()
             while len(rows):
@@ -122,13 +157,11 @@ class ChosenPaths:
                 partners = np.where(in_leaf, node_ends - group_ends, 0)
                 for some in stretches(partners, PAIRS_PER_STEP):
                     left, right = np.repeat(rows[some], partners[some]), rows[ranges(group_ends[some], partners[some])]
-                    at = self.plausible(sketches, left, right)
-                    found.append(np.sort(np.column_stack([ids[left[at]], ids[right[at]]])))
+                    if len(at := self.plausible(sketches, left, right)):
+                        yield self._candidates(sketches, ids, left[at], right[at])
                 going = ~in_leaf & (group_sizes < node_sizes)
                 parents, paths = self.children(paths[going], sketches.signatures[rows[going]])
                 rows, depths = rows[going][parents], depths + 1
-            low, high = np.unique(np.concatenate(found), axis=0).T.copy()
-            yield pa.record_batch({"low": low, "high": high})
 
 
 def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,32 +7,33 @@
    large, and then inside tasks. Small nodes compare all their members of different groups.
 4. Pairs that the sketches cannot rule out are confirmed on their full sets, and the links are closed.
 
-Texts are shuffled only for those pairs. No node or list of partners is ever cut short.
+Texts are shuffled only for those pairs, and once per tile of them. No node or list of partners is ever cut short.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.draws import random_below
 from tasteloom.llm.chosen_path import ChosenPaths
 from tasteloom.llm.components import as_stars
-from tasteloom.llm.flat import small_batches, stretches
+from tasteloom.llm.confirmation import confirmed
+from tasteloom.llm.flat import small_batches
 from tasteloom.llm.screening import among, without
-from tasteloom.llm.shingles import BYTES_PER_BATCH, SKETCH_SCHEMA, shingle_sets, sketch
+from tasteloom.llm.shingles import BYTES_PER_BATCH, SKETCH_SCHEMA, sketch
 from tasteloom.llm.workers import SMALL_TRANSFERS, tidy
 from tasteloom.operators.joins import lookup
 from tasteloom.session import Store, materialize, preferring, scratch
 
-LEAST_MEETINGS = 3
-PAIR_SCHEMA = "low BIGINT, high BIGINT"
+log = logging.getLogger(__name__)
+
+PAIR_SCHEMA = "low BIGINT, high BIGINT, size BIGINT"
 
 
 def near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
@@ -40,7 +41,8 @@ def near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> Data
 
     Returns ``doc_id``, ``n_shingles``, ``component_id``, and ``kept`` for the row that has this id. A
     pair just at the threshold is linked. A text that is null or has no words is linked with nothing, and
-    so is a row without an id. Repeated rows each get the same answer. Other columns are ignored.
+    so is a row without an id. Repeated rows each get the same answer. Other columns are ignored,
+    and an empty table gives no rows.
     """
     texts, trees = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), paths.trees()
 
@@ -57,15 +59,21 @@ def near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> Data
         distinct = without(linkable, copies, "doc_id", "fingerprint")
         nodes = _sharing(distinct.select("doc_id", F.explode("roots").alias("path")), "path", store)
 
+        def links_among(pairs: DataFrame, origin: str) -> DataFrame:
+            pairs = store(pairs)
+            links = store(confirmed(pairs, texts, paths, store)) if (count := pairs.count()) else pairs.drop("size")
+            log.info("%s gave %d pairs and %d links", origin, count, links.count())
+            return links
+
         met = nodes.groupBy(F.col("first").alias("low"), F.col("doc_id").alias("high")).count()
-        regulars = store(met.where(f"low < high AND count >= {LEAST_MEETINGS}").drop("count"))
-        likely = store(_with_both(regulars, sketches).mapInArrow(paths.screen, PAIR_SCHEMA))
-        groups = as_stars(_confirmed(likely, texts, paths), store)
+        regulars = store(met.where(f"low < high AND {paths.least_meetings} BETWEEN 1 AND count").drop("count"))
+        likely = _with_both(regulars, sketches).mapInArrow(paths.screen, PAIR_SCHEMA)
+        groups = as_stars(links_among(likely, "the roots"), store)
 
         grouped = _with_smallest(nodes.drop("first").withColumn("group", F.col("doc_id")), "group", groups)
-        others = store(_leaf_pairs(grouped, sketches, paths, store))
-        if not others.isEmpty():
-            groups = as_stars(groups.union(_confirmed(others, texts, paths)), store)
+        further = links_among(_leaf_pairs(grouped, sketches, paths, store), "the leaves")
+        if not further.isEmpty():
+            groups = as_stars(groups.union(further), store)
 
         rows = lookup(sketched, copies.distinct(), ["doc_id", "fingerprint"])
         rows = rows.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
@@ -101,26 +109,6 @@ def _with_smallest(rows: DataFrame, vertex: str, stars: DataFrame) -> DataFrame:
     return joined.withColumn(vertex, F.coalesce("low", vertex)).drop("low")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """The pairs whose full sets reach the threshold."""
-
-    def is_link(ours: np.ndarray, theirs: np.ndarray) -> bool:
-        common = len(np.intersect1d(ours, theirs, assume_unique=True))
-        return common > 0 and 100 * common >= paths.percent * (len(ours) + len(theirs) - common)
-
-    @tidy
-    def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.add(pc.binary_length(batch["of_low"]), pc.binary_length(batch["of_high"])).to_numpy()
-            for part in (batch[rows] for rows in stretches(sizes, BYTES_PER_BATCH)):
-                coded = pc.dictionary_encode(pa.concat_arrays([part["of_low"], part["of_high"]]))
-                sets = list(shingle_sets(coded.dictionary, paths.words_per_shingle))
-                ends = coded.indices.to_numpy().reshape(2, -1).T
-                yield part.select(["low", "high"]).filter([is_link(sets[low], sets[high]) for low, high in ends])
-
-    return _with_both(pairs, texts.where("text IS NOT NULL")).mapInArrow(confirm, PAIR_SCHEMA)
-
-
 def _leaf_pairs(nodes: DataFrame, sketches: DataFrame, paths: ChosenPaths, store: Store) -> DataFrame:
     """The plausible pairs from different groups in the leaves below ``nodes`` (``doc_id``, ``group``, ``path``)."""
     levels = []

@@ -19,6 +19,8 @@ SHINGLES_PER_STEP = 512
 ROOT_TOKENS = 2
 SIGNATURE_BYTES = 128
 PARITY_BYTES = 256
+PARITY_BITS_PER_SHINGLE = 3
+MOST_PARITY_DOUBLINGS = 7
 SKETCH_SCHEMA = """doc_id BIGINT, n_shingles BIGINT, fingerprint BINARY, roots ARRAY<BIGINT>,
                    signature BINARY, parity BINARY"""
 
@@ -48,18 +50,18 @@ def sketch(batch: pa.RecordBatch, words_per_shingle: int, trees: int, seed: int)
 
     ``fingerprint`` is a 128-bit hash of the whole set. ``roots`` holds a hash of two MinHash tokens per tree, and
     ``signature`` one byte each of further tokens. A bit of ``parity`` says whether an odd number of shingles
-    hash to it, so two sets differ in at least as many shingles as bits.
+    hash to it, so two sets differ in at least as many shingles as bits. Its length doubles as the set grows,
+    so that it also tells long texts apart, and the exclusive or of its halves is the next shorter one.
     """
     in_roots = ROOT_TOKENS * trees
     multipliers = np.random.default_rng(seed).integers(1 << 64, size=in_roots + SIGNATURE_BYTES, dtype=np.uint64) | 1
     minima = np.full((len(batch), len(multipliers)), np.iinfo(np.uint64).max, np.uint64)
-    parities, sizes, fingerprints = np.empty((len(batch), PARITY_BYTES), np.uint8), [], []
-    for least, parity, shingles in zip(minima, parities, shingle_sets(batch["text"], words_per_shingle)):
+    parities, sizes, fingerprints = [], [], []
+    for least, shingles in zip(minima, shingle_sets(batch["text"], words_per_shingle)):
         for start in range(0, len(shingles), SHINGLES_PER_STEP):
             permuted = np.multiply.outer(multipliers, shingles[start : start + SHINGLES_PER_STEP])
             np.minimum(least, permuted.min(axis=1), out=least)
-        bits = (shingles & (8 * PARITY_BYTES - 1)).view(np.int64)
-        parity[:] = np.packbits(np.bincount(bits, minlength=8 * PARITY_BYTES).astype(np.uint8) & 1)
+        parities.append(_parity(shingles))
         sizes.append(len(shingles))
         fingerprints.append(hashlib.sha256(shingles).digest()[:16])
     tokens, rows = mixed(minima), np.arange(len(batch) + 1)
@@ -70,6 +72,12 @@ def sketch(batch: pa.RecordBatch, words_per_shingle: int, trees: int, seed: int)
             "fingerprint": fingerprints,
             "roots": to_lists(tokens[:, :in_roots].reshape(-1, trees, ROOT_TOKENS).sum(axis=2).view(np.int64)),
             "signature": to_binaries(tokens[:, in_roots:].astype(np.uint8), rows * SIGNATURE_BYTES),
-            "parity": to_binaries(parities, rows * PARITY_BYTES),
+            "parity": parities,
         }
     )
+
+
+def _parity(shingles: np.ndarray) -> bytes:
+    doublings = (PARITY_BITS_PER_SHINGLE * len(shingles) // (8 * PARITY_BYTES)).bit_length()
+    width = 8 * PARITY_BYTES << min(doublings, MOST_PARITY_DOUBLINGS)
+    return np.packbits(np.bincount((shingles & (width - 1)).view(np.int64), minlength=width).astype(np.uint8) & 1).tobytes()

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tasteloom.llm import near_dedup
+from tasteloom.llm import confirmation, near_dedup
 from tasteloom.llm.chosen_path import ChosenPaths
 from tasteloom.llm.components import as_stars
 from tasteloom.llm.flat import byte_rows, whole_groups
@@ -62,19 +62,41 @@ def test_hashed_shingles_are_as_many_as_the_real_ones():
     assert [len(found) for found in shingle_sets(pa.array(texts), 5)] == [len(shingles(text)) for text in texts]
 
 
-@pytest.mark.parametrize("paths", [ChosenPaths(), ChosenPaths(leaf_size=4, block_size=12, max_depth=2)])
-def test_groups_equal_those_of_comparing_all_pairs(spark, paths):
+@pytest.mark.parametrize(
+    "paths", [ChosenPaths(), ChosenPaths(least_meetings=0), ChosenPaths(leaf_size=4, block_size=12, max_depth=2)]
+)
+def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, paths):
+    monkeypatch.setattr(confirmation, "SHINGLES_PER_BLOCK", 10_000)
     assert bag(near_duplicates(documents(spark, hard_rows()), paths)) == brute_force(hard_rows())
 
 
-def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
-    compared, confirmed = [], near_dedup._confirmed
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each confirmation got."""
+    counts = []
 
     def counting(pairs, *rest):
-        compared.append(pairs.count())
-        return confirmed(pairs, *rest)
+        counts.append(pairs.count())
+        return confirmation.confirmed(pairs, *rest)
 
-    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    monkeypatch.setattr(near_dedup, "confirmed", counting)
+    return counts
+
+
+def test_long_texts_from_one_template_are_told_apart_without_being_shuffled(spark, compared):
+    rows = [(at, f"{numbered('shared', 0, 6000)} {numbered(f'own{at}w', 0, 1600)}") for at in range(100)]
+    found = near_duplicates(documents(spark, [*rows, (100, edited(rows[7][1], 0, 100))]))
+    assert bag(found.where("NOT kept"), "doc_id", "component_id") == Counter([(100, 7)]) and sum(compared) == 1
+
+
+def test_a_text_travels_once_per_tile_however_many_pairs_it_has(spark, monkeypatch):
+    monkeypatch.setattr(confirmation, "SHINGLES_PER_BLOCK", 25_000)
+    pairs = spark.createDataFrame([(*pair, 488) for pair in combinations(range(60), 2)], near_dedup.PAIR_SCHEMA)
+    tiled, sent = confirmation.tiles(pairs, spark.range(60).selectExpr("id AS doc_id", "'' AS text"), 0, materialize)
+    assert tiled.count() == 1770 and bag(sent, "doc_id") == Counter({(at,): 3 for at in range(60)})
+
+
+def test_a_large_group_of_near_copies_costs_few_comparisons(spark, compared):
     rows = [(at, edited(prose(1, 200), at, 1)) for at in range(3000)]
     docs = documents(spark, [*rows, (5000, prose(2, 200)), (5001, None), (None, "a")])
     left = drop_near_duplicates(docs)
