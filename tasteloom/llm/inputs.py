@@ -20,6 +20,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     - ``pages``: ``page_id``, ``url``, ``html``
     - ``embeddings``: ``vec_id``, ``embedding``
     - ``conversations``: ``conv_id``, ``turn``, ``role``, ``text``
+    - ``secret_samples``, if there is such a table: ``value``, ``is_random``
     """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -10,14 +10,15 @@ from __future__ import annotations
 import math
 import operator
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tasteloom.functions.draws import DEFAULT_SEED, random_below, random_bits
+from tasteloom.functions.draws import DEFAULT_SEED, random_below
+from tasteloom.session import cached
 
 Length = Callable[[Column], Column]
 
@@ -44,6 +45,8 @@ KINDS = [rule.kind for rule in (*BASE_RULES, KEY_LIKE)]
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 STATES = len(ALPHABET) + 1
 UNIGRAM_WEIGHT = 0.2
+# Secrets are far rarer than identifiers, so a string must at least be some thousand times likelier random.
+LEAST_THRESHOLD = 8.0
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ class SecretModel:
     """
 
     log_ratios: Sequence[float]
-    threshold: float = 8.0
+    threshold: float = LEAST_THRESHOLD
 
     def log_likelihood_ratio(self, value: Column) -> Column:
         # As one string the table reaches the JVM in one call; Spark folds it into a constant.
@@ -62,17 +65,32 @@ class SecretModel:
         return F.aggregate(_transitions(value), F.lit(0.0), lambda total, step: total + F.get(table, step))
 
 
-def fit_secret_model(samples: DataFrame) -> SecretModel:
+def fit_secret_model(samples: DataFrame, false_alarms: float = 0.001, seed: int = DEFAULT_SEED) -> SecretModel:
     """Count the transitions in ``samples`` (``value``, ``is_random``), whose rows with a null are not used.
 
-    At most ``2 * STATES ** 2`` counts are collected. Without both kinds of sample, the model finds nothing.
+    The threshold is what only the share ``false_alarms`` of a held-out fifth of the identifiers exceeds under a model
+    of the other samples, or ``LEAST_THRESHOLD`` if that is more. At most ``4 * STATES ** 2`` counts are collected.
+    Without both kinds of sample there is nothing to compare, which is an error.
     """
-    steps = samples.select("is_random", F.explode(_transitions(F.col("value"))).alias("step"))
-    tallies = steps.groupBy("is_random", "step").count().collect()
-    random, ordinary = ({step: count for label, step, count in tallies if label is wanted} for wanted in (True, False))
-    if not (random and ordinary):
-        return SecretModel([0.0] * STATES**2)
-    return SecretModel([round(math.log(a / b), 4) for a, b in zip(_chances(random), _chances(ordinary))])
+    with cached(samples.withColumn("held_out", random_below(5, seed, "value") == 0)) as split:
+        steps = split.select("is_random", "held_out", F.explode(_transitions(F.col("value"))).alias("step"))
+        tallies = steps.groupBy("is_random", "held_out", "step").count().collect()
+        if not (log_ratios := _log_ratios(tallies)):
+            raise ValueError("the samples must hold both random strings and ordinary ones")
+        if not (trial := _log_ratios([tally for tally in tallies if not tally.held_out])):
+            return SecretModel(log_ratios)
+        ratio = SecretModel(trial).log_likelihood_ratio(F.col("value"))
+        (rare,) = split.where("held_out AND NOT is_random").agg(F.percentile_approx(ratio, 1 - false_alarms)).first()
+    return SecretModel(log_ratios, max(rare or 0.0, LEAST_THRESHOLD))
+
+
+def _log_ratios(tallies: Sequence[Row]) -> list[float] | None:
+    counts = defaultdict(Counter)
+    for is_random, _, step, count in tallies:
+        counts[is_random][step] += count
+    if not (counts[True] and counts[False]):
+        return None
+    return [round(math.log(a / b), 4) for a, b in zip(_chances(counts[True]), _chances(counts[False]))]
 
 
 def _chances(counts: dict[int, int]) -> list[float]:
@@ -90,32 +108,6 @@ def _chances(counts: dict[int, int]) -> list[float]:
     ]
 
 
-def labelled_samples(docs: DataFrame, max_docs: int = 256, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Training samples for a corpus that has none, from the whole texts of ``max_docs`` of its ids.
-
-    Ordinary identifiers are phrases of those texts in the usual naming styles, so the model learns the
-    corpus's languages. Random strings are digests of the phrases in the usual alphabets of keys.
-    """
-    chosen = docs.select("doc_id").orderBy(random_bits(seed, "doc_id")).limit(max_docs)
-    three_words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"\b(?:[A-Za-z]{1,24} ){3}"), 0)
-    phrases = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.explode(three_words).alias("phrase"))
-
-    words, number = F.lower(F.rtrim("phrase")), random_below(10**8, seed, "phrase").cast("string")
-    styles = [F.translate(words, " ", joint) for joint in ("_", "-", "/", "")]
-    styles += [F.translate(cased, " ", joint) for cased in (F.upper(words), F.initcap(words)) for joint in ("_", "")]
-    styles += [F.concat_ws(joint, styles[0], F.left(number, F.lit(2)), F.substring(number, 3, 6)) for joint in "-/"]
-    digest = F.sha2("phrase", 256)
-    base64 = F.left(F.base64(F.unhex(digest)), F.lit(40))
-    base62 = F.translate(base64, "+/", "")
-    alphabets = [digest, base64, F.translate(base64, "+/", "-_"), base62, F.upper(base62), F.lower(base62)]
-
-    def one_of(choices: list[Column]) -> Column:
-        return F.elt(random_below(len(choices), seed + 1, "phrase").cast("int") + 1, *choices)
-
-    both = F.create_map(F.lit(False), one_of(styles), F.lit(True), one_of(alphabets))
-    return phrases.distinct().select(F.explode(both).alias("is_random", "value"))
-
-
 def secret_spans(model: SecretModel, text: str = "text", length: Length = F.length) -> Column:
     """The ``kind``, ``start`` and ``end`` of all secrets in the whole text, by start and then as in ``KINDS``.
 
@@ -140,6 +132,7 @@ def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]")
     """``docs`` with each secret in ``text``, or each run of overlapping ones, replaced by ``mask``.
 
     All rows and all other columns stay as they are, and so does a text that is null or has no secret.
+    An empty table gives an empty table.
     """
     text = F.col("text").cast("string")
 
