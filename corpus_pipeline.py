@@ -4,6 +4,9 @@
 
 INPUT holds the tables ``documents`` and ``labels``. Each stage's result is saved in OUTPUT and read
 back by the next stage, so the same OUTPUT continues a stopped run after its last finished stage.
+If INPUT also has a table ``secret_samples``, the secret scan learns from that.
+
+Every stage gives no rows for no rows. All but the last keep the columns of their input, extra ones included.
 """
 
 from __future__ import annotations
@@ -20,34 +23,50 @@ from tasteloom.llm.inputs import END_OF_DOCUMENT, WORD_TOKENIZER, read_corpus_ta
 from tasteloom.llm.near_dedup import drop_near_duplicates
 from tasteloom.llm.packing import GeneticPacker, cut_pieces
 from tasteloom.llm.quality import drop_low_quality, fit_quality_model
-from tasteloom.llm.secret_scan import fit_secret_model, labelled_samples, redact_secrets
+from tasteloom.llm.secret_samples import training_samples
+from tasteloom.llm.secret_scan import fit_secret_model, redact_secrets
 from tasteloom.session import build_session
 from tasteloom.sources.store import output_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and drop those that the classifier rejects."""
+    """Learn quality from the labelled documents, and drop those that the classifier rejects.
+
+    A null text is scored as an empty one, a long one as a whole, and repeated rows all stay or all go.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the document with the smallest id."""
+    """Of identical texts, keep the document with the smallest id.
+
+    A null text equals the empty one, and a repeated row stays once.
+    """
     return drop_exact_copies(docs)
 
 
 def keep_one_of_each_near_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by three quarters of their five-word shingles, keep the one with the smallest id."""
+    """Of documents linked by three quarters of their five-word shingles, keep the one with the smallest id.
+
+    A row without an id or without words is linked with nothing, and stays. Repeated rows all stay or all go.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask. All documents stay, and ``n_chars`` is the length of the new text."""
-    masked = redact_secrets(docs, fit_secret_model(labelled_samples(docs)))
+    """Replace every secret by a mask. All documents stay, and ``n_chars`` is the length of the new text.
+
+    A null text stays null, and so does its length. Repeated rows are each masked alike.
+    """
+    masked = redact_secrets(docs, fit_secret_model(training_samples(docs, sf_dir)))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*(f"`{name}`" for name in docs.columns))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    A null or empty text is its end id alone, and a long one is cut. Repeated rows are each packed.
+    """
     pieces = cut_pieces(docs, BpeTokenizer(tokenizer_path(WORD_TOKENIZER)), END_OF_DOCUMENT)
     return GeneticPacker().pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
