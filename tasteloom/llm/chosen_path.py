@@ -25,7 +25,7 @@ SIGNATURE_RISK = 1e-9
 
 
 class Sketches(NamedTuple):
-    """The parities of row ``i`` are the ``pieces`` from ``starts[i]`` up to ``starts[i + 1]``; ``parities`` has them folded."""
+    """Row ``i`` has the parity ``pieces`` from ``starts[i]`` up to ``starts[i + 1]``, folded in ``parities``."""
 
     sizes: np.ndarray
     signatures: np.ndarray

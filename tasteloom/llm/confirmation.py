@@ -38,7 +38,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, paths: ChosenPaths, store: Sto
     def confirm(own_pairs: pa.Table, own_texts: pa.Table) -> pa.Table:
         sets = defaultdict(list)
         for batch in small_batches(own_texts.to_batches(), BYTES_PER_BATCH):
-            for doc_id, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], paths.words_per_shingle)):
+            found = shingle_sets(batch["text"], paths.words_per_shingle)
+            for doc_id, shingles in zip(batch["doc_id"].to_pylist(), found):
                 sets[doc_id].append(shingles)
         ends = zip(own_pairs["low"].to_pylist(), own_pairs["high"].to_pylist())
         links = [any(is_link(*both) for both in product(sets[low], sets[high])) for low, high in ends]

@@ -30,7 +30,7 @@ CODE_NUMBERS = "0 1 2 3 4 5 8 10 16 32 64 128 256 509 512 1024 2024 8601".split(
 
 
 def training_samples(docs: DataFrame, data_dir: str) -> DataFrame:
-    """The table ``secret_samples`` (``value``, ``is_random``) if ``data_dir`` has one, and else ``labelled_samples``."""
+    """The table ``secret_samples`` (``value``, ``is_random``) of ``data_dir``, or without it ``labelled_samples``."""
     if Folder(docs.sparkSession, str(data_dir)).holds(f"{SAMPLES_TABLE}.parquet"):
         return read_corpus_table(docs.sparkSession, data_dir, SAMPLES_TABLE)
     return labelled_samples(docs)
@@ -76,7 +76,7 @@ def _identifier(seed: int) -> Column:
     capitalised = F.transform("words", lambda word: F.overlay(word, F.upper(F.left(word, F.lit(1))), 1))
     pascal = F.translate(F.array_join(capitalised, ""), " ", "")
     styles = [F.translate(plain, " ", joint) for joint in ("_", "_", "-", "/", "")]
-    styles += [F.lower(F.concat(F.lit("_"), styles[0])), F.upper(styles[0]), F.concat(F.lit("__"), styles[0], F.lit("__"))]
+    styles += [F.upper(styles[0]), F.lower(F.format_string("_%s", styles[0])), F.format_string("__%s__", styles[0])]
     styles += [pascal, pascal, F.overlay(pascal, F.left(plain, F.lit(1)), 1)]
     return _one_of(F.array(*styles), seed + 4, "phrase")
 

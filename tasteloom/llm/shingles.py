@@ -80,4 +80,5 @@ def sketch(batch: pa.RecordBatch, words_per_shingle: int, trees: int, seed: int)
 def _parity(shingles: np.ndarray) -> bytes:
     doublings = (PARITY_BITS_PER_SHINGLE * len(shingles) // (8 * PARITY_BYTES)).bit_length()
     width = 8 * PARITY_BYTES << min(doublings, MOST_PARITY_DOUBLINGS)
-    return np.packbits(np.bincount((shingles & (width - 1)).view(np.int64), minlength=width).astype(np.uint8) & 1).tobytes()
+    counts = np.bincount((shingles & (width - 1)).view(np.int64), minlength=width)
+    return np.packbits(counts.astype(np.uint8) & 1).tobytes()

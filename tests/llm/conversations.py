@@ -14,7 +14,9 @@ def by_conversation(rows) -> dict:
     grouped = defaultdict(list)
     for conv_id, turn, role, text in rows:
         grouped[conv_id].append((turn, role or "", text or ""))
-    return {key: sorted(own, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:])) for key, own in grouped.items()}
+    for own in grouped.values():
+        own.sort(key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    return dict(grouped)
 
 
 def faults_of(turns) -> list[str | None]:
@@ -46,8 +48,11 @@ def cheapest_repair(turns) -> tuple[int, str, tuple]:
     for (_, role, text), fault in zip(turns, faults_of(turns)):
         edits, extra = [(2, "D", ())], 5 * (fault == "truncated")
         if fault in (None, "truncated"):
-            edits += [(extra, "K", ((role, text),)), *((1 + extra, "R", ((new, text),)) for new in ("user", "assistant"))]
-        options = [(5 * len(gap) + cost, "I" * len(gap) + edit, gap + said) for gap in gaps for cost, edit, said in edits]
+            edits += [(extra, "K", ((role, text),))]
+            edits += [(1 + extra, "R", ((new, text),)) for new in ("user", "assistant")]
+        options = [
+            (5 * len(gap) + cost, "I" * len(gap) + edit, gap + said) for gap in gaps for cost, edit, said in edits
+        ]
         scripts = extended(scripts, options)
     closed = extended(scripts, [(5 * len(gap), "I" * len(gap), gap) for gap in gaps])
     return min(script for script in closed if re.fullmatch("(s?(ua)+)?", "".join(role[0] for role, _ in script[2])))

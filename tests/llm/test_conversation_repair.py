@@ -27,7 +27,8 @@ def random_rows(conv_id: int | None, count: int, generator: random.Random) -> li
     def text() -> str | None:
         return generator.choice(TEXTS) if generator.random() < 0.3 else f"{generator.random()}."
 
-    return [(conv_id, generator.choice([None, *range(2 * count)]), generator.choice(ROLES), text()) for _ in range(count)]
+    turns = [None, *range(2 * count)]
+    return [(conv_id, generator.choice(turns), generator.choice(ROLES), text()) for _ in range(count)]
 
 
 def by_trying_every_script(span: str, costs: EditCosts) -> tuple[int, str]:

@@ -102,6 +102,7 @@ def test_token_counts_equal_those_of_a_unigram_tokenizer(spark):
 
 def test_the_file_s_normaliser_is_applied(spark, tmp_path):
     # In the file's format, these bytes turn on the removal of extra white space.
-    (path := tmp_path / "tidy.model").write_bytes(Path(tokenizer_path(PIECE_TOKENIZER)).read_bytes() + b"\x1a\x02\x20\x01")
+    (tmp_path / "tidy.model").write_bytes(Path(tokenizer_path(PIECE_TOKENIZER)).read_bytes() + b"\x1a\x02\x20\x01")
+    model = UnigramModel.from_sentencepiece(str(tmp_path / "tidy.model"))
     docs = documents(spark, enumerate(["the end", "   the    end ", "  "]))
-    assert bag(count_tokens(docs, UnigramModel.from_sentencepiece(str(path)))) == Counter([(0, 2, 2), (1, 2, 2), (2, 0, 0)])
+    assert bag(count_tokens(docs, model)) == Counter([(0, 2, 2), (1, 2, 2), (2, 0, 0)])
