@@ -13,11 +13,13 @@ reach the limit at which gradient descent is stable. Beyond it they are scaled d
 from __future__ import annotations
 
 import gc
+import pickle
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,6 +116,16 @@ def settle_worker() -> None:
         gc.freeze()
 
 
+class Prepickled:
+    """Turns into ``value`` inside a task. Pickling code takes about as long as a short job, so it is done once."""
+
+    def __init__(self, value: object):
+        self.pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)
+
+
 def into_blocks(rows: DataFrame, blocks: int) -> DataFrame:
     """Put the rows of each ``block`` into a partition of their own."""
     return rows.repartitionById(blocks, "block").sortWithinPartitions("block")
