@@ -23,7 +23,7 @@ from tasteloom.operators.joins import lookup
 from tasteloom.operators.metrics import SCORE_DECIMALS, auc_per_group, fold_report
 from tasteloom.operators.ordering import with_position
 from tasteloom.operators.profiling import stack
-from tasteloom.operators.quality import as_categories, fill_missing
+from tasteloom.operators.quality import as_categories, fill_missing, text_columns
 from tasteloom.operators.splits import FOLDS, ROWS_PER_MEMBER, with_group_folds, with_row_folds
 from tasteloom.plans.embeddings import stored_artist_taste, stored_song_taste
 from tasteloom.plans.inputs import capped_features, music_sources, plays_with_artists, stored_ranker
@@ -170,7 +170,7 @@ def train_ranker_trees(
 
 
 def ranker_pair_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training row's pairwise logistic loss under the stored trees, with its plain and position-aware gradients."""
+    """Each training row's pairwise logistic loss under the stored trees, with plain and position-aware gradients."""
     scored = capped_features(spark, data_dir).withColumn("score", stored_ranker(spark, data_dir).score())
     return pair_gradients(scored, largest_group=ROWS_PER_MEMBER)
 
