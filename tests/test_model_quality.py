@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
+from tasteloom.models.boosting import Booster
+from tasteloom.models.ranker import Ranker
 from tasteloom.models.scalar_als import ScalarALS
 from tasteloom.plans import embeddings, factorization, ranking, recommendations, serving
 from tasteloom.plans.deliveries_sql import READ_PLAYS_FILES
@@ -74,3 +76,19 @@ def test_similar_artists_are_often_replayed_one_after_the_other(spark, medium_di
     adjacent = {frozenset(step) for step in steps if len(artists.intersection(step)) == 2}
     listed = [frozenset(pair) in adjacent for pair in zip(lists["artist_name"], lists["similar_artist"])]
     assert np.mean(listed) >= 1.5 * len(adjacent) / (len(artists) * (len(artists) - 1) / 2)
+
+
+def test_implicit_least_squares_ends_near_the_least_possible_loss(spark, medium_dir):
+    losses = frame(factorization.implicit_als_loss_curve(spark, medium_dir)).sort_values("round")
+    likes = sql_frame(medium_dir, "FROM ratings WHERE rating > 3")
+    # No confidence is below 1, so the best penalised fit without weights bounds the loss from below.
+    values = np.linalg.svd(pd.crosstab(likes["user_id"], likes["movie_id"]).clip(upper=1), compute_uv=False)
+    penalty, rank = factorization.COUNTING_ALS.penalty, factorization.COUNTING_ALS.rank
+    least = ((values[rank:] ** 2).sum() + (2 * penalty * values[:rank] - penalty**2).sum()) / losses["total_confidence"]
+    assert losses["loss"].is_monotonic_decreasing and 1 <= (losses["loss"] / least).iloc[-1] <= 1.03
+
+
+def test_each_of_the_compared_losses_ranks_well_already_with_few_trees(spark, medium_dir):
+    ranker = Ranker(Booster(trees=10, learning_rate=0.3))
+    aucs = frame(ranking.ranking_loss_comparison(spark, medium_dir, ranker=ranker, folds=2))["auc_per_query"]
+    assert aucs.nunique() == 3 and aucs.min() >= 0.65

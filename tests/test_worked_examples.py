@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
-from tasteloom.plans import embeddings, factor_checks, features, profiles, ranking, recommendations, training_data
+from tasteloom.plans import (
+    deliveries,
+    embeddings,
+    factor_checks,
+    features,
+    profiles,
+    ranking,
+    recommendations,
+    training_data,
+)
 from tests import tables
 from tests.frames import tuples
 
@@ -93,3 +104,114 @@ def test_the_baseline_scores_a_fold_by_the_entry_points_of_the_others(spark, tin
 def test_stored_scorers_are_compared_over_members_with_both_targets(spark, tiny):
     overall = ranking.stored_scorer_comparison(spark, tiny).where("age_group = 'all'").drop("age_group")
     assert_rows(overall, [("artist_embedding", 2, 1, 0.5), ("ranker", 2, 1, 0.375), ("song_embedding", 2, 1, 1)])
+
+
+@pytest.mark.parametrize(
+    ("job", "file_name", "lines", "expected"),
+    [
+        (
+            deliveries.read_ratings_files,
+            "ratings.dat",
+            [b"-1::20::5::any", b"1::20::6::0", b"1::20::5", b"1:: 20::5::0", b"", b"9223372036854775808::1::1::0"],
+            [(1, -1, 20, 5)],
+        ),
+        (
+            deliveries.read_movies_files,
+            "movies.dat",
+            [b'7::"Am\xe9lie: II ::', b"x::Name::A", b"8:::Colon::A|B", b"9::too::many::fields"],
+            [(1, 7, '"Amélie: II ', None), (3, 8, ":Colon", "A|B")],
+        ),
+        (
+            deliveries.read_song_extra_files,
+            "song_extra_info.csv",
+            [b"song_id,name,isrc", b's1,"a, ""b""\\","NA"', b"NULL,no key,x", b's2,"open,x', b"s3,\xff,x"],
+            [(2, "s1", 'a, "b"\\', None)],
+        ),
+        (
+            deliveries.read_plays_files,
+            "train.csv",
+            [b"h,h,h,h,h,1", b"m,s,tab,nan,,0", b"m,s,,,,2", b"m,,,,,1", b"m,s,,,1"],
+            [(2, "m", "s", "tab", None, None, 0)],
+        ),
+    ],
+    ids=["ratings", "movies", "song details", "plays"],
+)
+def test_readers_keep_just_the_sound_lines(spark, tmp_path, job, file_name, lines, expected):
+    # The damaged lines are made up for the test.
+    numbered = [(number, 1, file_name, number, line) for number, line in enumerate(lines, start=1)]
+    assert tuples(job(spark, tables.write_tables(tmp_path, file_lines=numbered)).drop("delivery_id")) == expected
+
+
+def test_members_with_odd_ages_and_dates(spark, tmp_path):
+    members = [("a", "1", 18, None, "7", "20200228", "20200301"), ("b", None, 270, "", "7", "20210229", "19991231")]
+    data_dir = tables.write_tables(tmp_path, members=members)
+    assert tuples(profiles.membership_lengths(spark, data_dir)) == [("a", 2), ("b", None)]
+    assert tuples(profiles.member_date_ranges(spark, data_dir)) == [
+        ("expiration_date", date(1999, 12, 31), date(2020, 3, 1), 2, 0),
+        ("registration_init_time", date(2020, 2, 28), date(2020, 2, 28), 1, 1),
+    ]
+    assert tuples(features.member_features(spark, data_dir)) == [
+        ("a", "1", "FILL_NAN", "7", "teen", 2020, 2020),
+        ("b", None, "", "7", "FILL_NAN", None, 1999),
+    ]
+
+
+def test_song_features_and_the_nulls_that_an_unknown_member_leaves(spark, tmp_path):
+    data_dir = tables.write_tables(
+        tmp_path,
+        songs=[("s1", 5, "1|2", "Sandu", "A AND B", None, None), ("s2", None, "", None, "a/b;c", "d&e", "3.0")],
+        song_extra=[("s1", "Title", "NAXYZ1800001")] * 2,
+        countries=[("NA", "Namibia", "NAM", "516", None)],
+        members=[],
+        plays=[(row_id, "nobody", song, None, None, None, 1) for row_id, song in enumerate(["s2", "s9", "s1", "s1"])],
+    )
+    assert tuples(features.song_dimension(spark, data_dir)) == [
+        ("s1", 5, "1|2", "Sandu", "A AND B", "FILL_NAN", "-1.0", 2, 2, 1, 0, "Namibia", 1918),
+        ("s2", None, "", "FILL_NAN", "a/b;c", "d&e", "3.0", 1, 0, 3, 2, "FILL_NAN", -1),
+    ]
+    report = {name: tuple(finding) for name, *finding in tuples(features.null_gate_report(spark, data_dir))}
+    of_members = features.member_features(spark, data_dir).columns[1:]
+    assert len(report) == 24
+    assert report == {name: (2, 2, False, 2) if name in of_members else (2, 0, True, None) for name in report}
+
+
+def test_frequencies_and_sizes(spark, tiny):
+    counted = profiles.category_frequencies(spark, tiny).where("column_name IN ('bd', 'gender', 'source_type')")
+    sources = [("plays", "source_type", "radio", 3, 1), ("plays", "source_type", "shelf", 3, 2)]
+    assert tuples(counted) == [("members", "bd", "20", 2, 1), *sources]
+    sizes = [("explicit", 3, 3, 5, 6, 3, 30, 4), ("implicit", 3, 3, 4, 5, 3, 30, 4.6)]
+    assert_rows(profiles.rating_dataset_stats(spark, tiny), sizes)
+
+
+def test_the_log_in_member_order_and_as_sentences(spark, tiny):
+    ordered = training_data.plays_in_member_order(spark, tiny, slice_rows=4)
+    assert tuples(ordered) == list(zip(range(6), "aaabbc", [0, 0, 0, 1, 1, 2], range(6), [0, 0, 0, 0, 1, 1]))
+    songs = zip("aaabbc", [1, 2, 3, 1, 2, 1], "s1 s2 s1 s1 s2 s3".split(), [False] * 6)
+    assert tuples(training_data.song_sentences(spark, tiny)) == list(songs)
+    artists = [("a", 1, "X", True), ("a", 2, "X", True), ("b", 1, "X", True), ("c", 1, "Y", False)]
+    assert tuples(training_data.liked_artist_sentences(spark, tiny)) == artists
+
+
+def test_liked_titles_predictions_and_reasons(spark, tiny):
+    of_ten = [(1, 10, 5, "Ten", "A|B"), *[(2, 10, 4, "Ten", "A|B")] * 2]
+    liked = [*of_ten, (3, 20, 5, "Twenty", "B"), (3, 30, 5, "Thirty", "A")]
+    assert tuples(recommendations.user_liked_titles(spark, tiny)) == liked
+    unknown = [(*pair, None, None) for pair in ((2, 10), (3, 20), (3, 30))]
+    assert tuples(factor_checks.predicted_ratings(spark, tiny)) == [(1, 10, 5.25, 0.5), (1, 20, 5.75, 1.5), *unknown]
+    reasons = [(1, 1, 20, "Twenty", 10, "Ten", 0.707106781), (1, 2, 30, "Thirty", 10, "Ten", 0)]
+    assert tuples(recommendations.recommendation_reasons(spark, tiny)) == reasons
+
+
+def test_tastes_and_how_they_score_their_members_plays(spark, tiny):
+    means = [("a", 0, 1, 2), ("b", 1, 1, 1), ("c", 0, 1, 1), ("c", 1, 1, 1)]
+    assert_rows(embeddings.member_song_vectors(spark, tiny).where("value <> 0"), means)
+    sums = [("a", 0, 2, 2), ("b", 0, 1, 1), ("c", 0, -3, 1), ("c", 1, 4, 1)]
+    assert_rows(embeddings.member_artist_vectors(spark, tiny).where("value <> 0"), sums)
+    scores = [(row_id, True, product / 30) for row_id, product in enumerate([2, 2, 2, 1, 1, 25])]
+    assert_rows(embeddings.artist_embedding_scores(spark, tiny), scores)
+    assert tuples(ranking.member_auc(spark, tiny)) == [("a", 2, 1, 0.5), ("b", 1, 1, 0.5), ("c", 1, 0, None)]
+
+
+def test_the_stored_ranker_puts_the_shelf_first(spark, tiny):
+    scored = ranking.stored_ranker_scores(spark, tiny).select("row_id", "score", "rank")
+    assert tuples(scored) == [(0, 1, 1), (1, 0, 2), (2, 0, 3), (3, 1, 1), (4, 0, 2), (5, 1, 1)]
