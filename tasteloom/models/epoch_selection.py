@@ -45,7 +45,8 @@ def select_epoch(ratings: DataFrame, learner: BPR, output: Folder, k: int = LIST
         best = max(reversed(rows), key=lambda row: round(row["ndcg"] or 0.0, SCORE_DECIMALS))
         versions = (output / "model").table(FACTORS_TABLE).versions()
         FactorModel.load(output / "model", versions[best["epoch"]]).save(output / "chosen")
-        yardstick = {"users": users.count(), "popular_ndcg": mean_ndcg(popularity(seen).recommend(seen, k, users), held_out)}
+        popular_lists = popularity(seen).recommend(seen, k, users)
+        yardstick = {"users": users.count(), "popular_ndcg": mean_ndcg(popular_lists, held_out)}
         rows = [{**row, **yardstick, "chosen": row is best} for row in rows]
     return ratings.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
 
@@ -53,7 +54,8 @@ def select_epoch(ratings: DataFrame, learner: BPR, output: Folder, k: int = LIST
 def popularity(pairs: DataFrame) -> FactorModel:
     """The model under which a movie scores its number of ``pairs`` for every user."""
     users = pairs.selectExpr("user_id AS id", "array(0D) AS vec", "0D AS bias").distinct()
-    return FactorModel(users, pairs.groupBy("movie_id").count().selectExpr("movie_id AS id", "array(0D) AS vec", "double(count) AS bias"))
+    movies = pairs.groupBy("movie_id").count().selectExpr("movie_id AS id", "array(0D) AS vec", "double(count) AS bias")
+    return FactorModel(users, movies)
 
 
 def with_ideal_gain(relevant: DataFrame, k: int) -> DataFrame:

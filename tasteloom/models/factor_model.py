@@ -120,18 +120,19 @@ class FactorModel:
         return nearest.withColumn("score", distance).toDF("movie_id", "rank", "similar_id", "distance")
 
     def with_reasons(self, recommended: DataFrame, liked: DataFrame, decimals: int) -> DataFrame:
-        """Add ``because_id``, the user's ``liked`` movie nearest to the recommended one, and their cosine ``similarity``.
+        """Add ``because_id``, the ``liked`` movie nearest to the recommended one, and their cosine ``similarity``.
 
         Ties after rounding go to the smaller id, and both are null if no two non-zero vectors are there to compare.
         Each like meets its user's short list as ids alone, and tasks keep only the best of their share.
         """
-        directions = unit_vectors(self.movies)
-        pairs = lookup(liked.selectExpr("user_id", "movie_id AS because_id"), recommended.select(PAIR), "user_id", "inner")
+        directions, reasons = unit_vectors(self.movies), liked.selectExpr("user_id", "movie_id AS because_id")
+        pairs = lookup(reasons, recommended.select(PAIR), "user_id", "inner")
         for end in ("movie", "because"):
             pairs = lookup(pairs, directions.toDF(f"{end}_id", f"{end}_vec"), f"{end}_id", "inner")
         distance = -F.round(dot("movie_vec", "because_vec", FACTOR_SIZE), decimals)
         nearest = pairs.groupBy(PAIR).agg(F.min(F.struct(distance.alias("distance"), "because_id")).alias("best"))
-        return recommended.join(nearest.selectExpr(*PAIR, "best.because_id", "-best.distance AS similarity"), PAIR, "left")
+        explained = recommended.join(nearest, PAIR, "left")
+        return explained.selectExpr(*recommended.columns, "best.because_id", "-best.distance AS similarity")
 
     def held_out_auc(self, held_out: DataFrame, seen: DataFrame) -> DataFrame:
         """``(user_id, auc)``: the share of movies outside ``seen`` that score below a held-out one.

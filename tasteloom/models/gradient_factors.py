@@ -207,7 +207,8 @@ class PairwiseLearner(SteppingLearner):
 
     def epoch(self, factors: DataFrame, placed: DataFrame, grid: Grid, number: int, mean: float) -> DataFrame:
         if self.stratified:
-            stepped = through_strata(factors, placed, grid, partial(self._descend, number=number), hash((self.seed, number)))
+            descend = partial(self._descend, number=number)
+            stepped = through_strata(factors, placed, grid, descend, hash((self.seed, number)))
             return stepped.selectExpr("side", "id", "vec", "0D AS bias", "loss")
         if grid.shards == 1:
             sums = grid.summed(placed, factors, lambda block: self._work(block, number))

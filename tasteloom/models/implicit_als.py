@@ -168,7 +168,8 @@ def _gathered(sent: DataFrame, step_of_parts: HalfStep | None, blocks: int) -> D
     if step_of_parts or blocks > GRAMS_PER_BLOCK:
         sent = checkpoint(sent)
     if step_of_parts:
-        solved = sum_arrays(sent.where("kind = 'part'"), "code").mapInArrow(step_of_parts.of_summed_parts, MESSAGE_SCHEMA)
+        summed = sum_arrays(sent.where("kind = 'part'"), "code")
+        solved = summed.mapInArrow(step_of_parts.of_summed_parts, MESSAGE_SCHEMA)
         sent = sent.where("kind <> 'part'").union(checkpoint(solved) if blocks > GRAMS_PER_BLOCK else solved)
     if blocks > GRAMS_PER_BLOCK:
         gram = sum_arrays(sent.where("kind = 'gram'"), "code").selectExpr("'gram' AS kind", "*")

@@ -86,6 +86,7 @@ class NoiseTable:
 
         orders = requests.mapInArrow(divide, "task INT, request BIGINT, draws BIGINT").where("draws > 0")
         starts = self.slots.withColumn("firsts", F.from_json(F.lit(str(firsts.tolist())), "array<int>"))
-        offered = starts.selectExpr("explode(sequence(firsts[shard], firsts[shard + 1] - 1)) AS task", *self.slots.columns)
+        tasks = "explode(sequence(firsts[shard], firsts[shard + 1] - 1)) AS task"
+        offered = starts.selectExpr(tasks, *self.slots.columns)
         left, right = (side.repartitionById(int(firsts[-1]), "task").groupBy("task") for side in (orders, offered))
         return left.cogroup(right).applyInArrow(draw_all, "request BIGINT, id BIGINT, times BIGINT")

@@ -61,7 +61,8 @@ def _sums_within_tiles(rows: pa.Table) -> list[np.ndarray]:
 
     members = pc.index_in(rows["msno"], pc.unique(rows["msno"])).to_numpy()
     _, tiles = np.unique(rows["tile"].to_numpy() * len(rows) + members, return_inverse=True)
-    labels, values = rows["target"].to_numpy() == 1, [rows["score"].to_numpy(), 1 / np.log2(1 + rows["rank"].to_numpy())]
+    labels = rows["target"].to_numpy() == 1
+    values = [rows["score"].to_numpy(), 1 / np.log2(1 + rows["rank"].to_numpy())]
     loss, pull, curvature, weighted = pair_sums(terms, values, labels, tiles, np.ones(len(rows)))
     signs = np.where(labels, -1, 1)
     return [loss, signs * pull, curvature, signs * weighted / rows["ideal"].to_numpy()]

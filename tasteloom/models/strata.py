@@ -55,9 +55,9 @@ def through_strata(vectors: DataFrame, placed: DataFrame, grid: Grid, descend: D
         if stratum and stratum % STRATA_PER_CHECKPOINT == 0:
             vectors = checkpoint(vectors)
         band = F.when(F.col("side") == "user", F.expr(grid.band_start("id"))).otherwise(band_meeting("id", stratum))
-        examples, sent = placed.where(F.col("block") == band_meeting("movie_id", stratum)), vectors.withColumn("block", band)
+        examples = placed.where(F.col("block") == band_meeting("movie_id", stratum))
         schema = "side STRING, id BIGINT, vec ARRAY<DOUBLE>, loss DOUBLE"
-        vectors = run_on_copies(examples, sent, grid.bands, work_of(stratum), schema)
+        vectors = run_on_copies(examples, vectors.withColumn("block", band), grid.bands, work_of(stratum), schema)
     return vectors
 
 

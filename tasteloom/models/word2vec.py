@@ -87,7 +87,7 @@ class Word2Vec:
             smallest = max(FEWEST_PLACES_PER_BLOCK, FEWEST_PLACES_PER_TOKEN * tokens.count())
             blocks = block_count(places.count(), smallest, PLACES_PER_BLOCK)
             with cached(into_blocks(self._passages(places, blocks), blocks)) as passages:
-                routes = store(self._routes(passages, tokens, blocks, store))
+                routes = store(self._routes(passages, tokens, blocks, store).repartitionById(blocks, "block"))
                 for epoch in range(done, self.epochs):
                     vectors = self._epoch(vectors, passages, routes, blocks, epoch)
                     if (self.epochs - 1 - epoch) % EPOCHS_PER_CHECKPOINT == 0:
@@ -103,7 +103,8 @@ class Word2Vec:
         spark, tokens = plays.sparkSession, self._tokens(plays, token_column)
         with scratch(spark) as store:
             kept = store(self._thinned(_places(plays, tokens, token_column), epoch))
-            placed = lookup(with_position(kept, ["msno"], ["row_id"], stored=True), kept.groupBy("msno").count(), "msno")
+            lengths = kept.groupBy("msno").count()
+            placed = lookup(with_position(kept, ["msno"], ["row_id"], stored=True), lengths, "msno")
             neighbours = F.expr("least(reach, position - 1) + least(reach, count - position)")
             examples = F.sum(neighbours) if self.skip_gram else F.count_if(neighbours > 0)
             given = store(placed.groupBy("id").agg(F.count("*").alias("kept"), examples.alias("examples")))
@@ -111,7 +112,8 @@ class Word2Vec:
             total = self.negatives * (given.agg(F.sum("examples")).first()[0] or 0)
             draws = f"least({DRAWS_PER_REQUEST}, {total} - id * {DRAWS_PER_REQUEST}) AS draws"
             requests = spark.range(-(-total // DRAWS_PER_REQUEST)).selectExpr("id AS request", draws)
-            drawn = _noise(tokens, store).draw(requests, self.seed).groupBy("id").agg(F.sum("times").alias("noise_draws"))
+            noise = _noise(tokens, store).draw(requests, self.seed)
+            drawn = noise.groupBy("id").agg(F.sum("times").alias("noise_draws"))
             tallied = tokens.join(given, "id", "left").join(drawn, "id", "left").drop("id", "log_odds")
             return materialize(tallied.fillna(0, ["kept", "examples", "noise_draws"]))
 
@@ -162,14 +164,16 @@ class Word2Vec:
         return tokens.select(F.expr("explode(array('input', 'output')) AS side"), "id", drawn.alias("vec"))
 
     def _routes(self, passages: DataFrame, tokens: DataFrame, blocks: int, store: Store) -> DataFrame:
-        """A row for each token that a block needs: whether it ``occurs`` there, and by epoch how often it is ``drawn``."""
+        """Each token that a block needs: whether it ``occurs`` there, and by epoch how often it is ``drawn``."""
         draws = f"ceil(count / {PLACES_PER_RUN}) * {self.negatives} AS draws"
         by_epoch = f"explode(sequence(bigint(block), {blocks * self.epochs - 1}, {blocks})) AS request"
         noise = _noise(tokens, store).draw(passages.groupBy("block").count().selectExpr(by_epoch, draws), self.seed)
-        drawn = noise.selectExpr(f"int(request % {blocks}) AS block", "id", f"struct(request DIV {blocks}, times) AS draw")
+        block, epoch = f"int(request % {blocks})", f"request DIV {blocks}"
+        drawn = noise.selectExpr(f"{block} AS block", "id", f"struct({epoch}, times) AS draw")
         held = store(passages.selectExpr("block", "token_id AS id").distinct())
         needs = held.unionByName(drawn, allowMissingColumns=True).groupBy("block", "id")
-        routes = needs.agg(F.expr("bool_or(draw IS NULL) AS occurs"), F.expr("map_from_entries(collect_list(draw)) AS drawn"))
+        times_by_epoch = F.map_from_entries(F.collect_list("draw"))
+        routes = needs.agg(F.bool_or(F.isnull("draw")).alias("occurs"), times_by_epoch.alias("drawn"))
         homes = held.groupBy("id").agg(F.min("block").alias("home"))
         return lookup(routes, homes.join(tokens.select("id", "log_odds"), "id"), "id")
 

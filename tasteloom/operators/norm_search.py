@@ -35,7 +35,8 @@ def top_products(
         return ranked(best_of_tiles(queries, catalogue, excluded, ranking), k).drop("compared")
 
     with scratch(queries.sparkSession) as store:
-        by_norm = with_position(store(catalogue.withColumn("norm", norm("vec"))), [], [-F.col("norm"), "id"], stored=True)
+        measured = store(catalogue.withColumn("norm", norm("vec")))
+        by_norm = with_position(measured, [], [-F.col("norm"), "id"], stored=True)
         smallest = max(FEWEST_ITEMS_PER_SHARD, size // (2**MOST_SHARDS - 1) + 1)
         shards = store(by_norm.withColumn("shard", F.expr(f"length(bin((position - 1) DIV {smallest} + 1))")))
         going, bans, best = store(queries), excluded and store(excluded), None

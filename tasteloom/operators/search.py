@@ -40,7 +40,7 @@ TIE_TOLERANCE = 1e-12
 
 
 class Step(NamedTuple):
-    """Some ``queries`` of a tile, its items' ids in ascending order and their vectors, and the places that are banned."""
+    """Some ``queries`` of a tile, its items' ids in ascending order and their vectors, and the banned places."""
 
     queries: pa.Table
     items: pa.Array
@@ -48,7 +48,8 @@ class Step(NamedTuple):
     banned: tuple[np.ndarray, np.ndarray]
 
     def offsets(self) -> np.ndarray:
-        return self.queries["offset"].to_numpy() if "offset" in self.queries.column_names else np.zeros(len(self.queries))
+        has_offsets = "offset" in self.queries.column_names
+        return self.queries["offset"].to_numpy() if has_offsets else np.zeros(len(self.queries))
 
     def scores(self) -> np.ndarray:
         """The scores of all pairs, minus infinity for the banned ones."""

@@ -34,7 +34,8 @@ def read_csv_records(
     """
     parsed = file_format.parse_any(read_folder(spark, folder, multiline=True))
     breaks = F.regexp_count(F.concat_ws("", *file_format.columns), F.lit("\n"))
-    return file_format.accepted(parsed, output_folder(spark, output)).select(*file_format.columns, (1 + breaks).alias("lines"))
+    accepted = file_format.accepted(parsed, output_folder(spark, output))
+    return accepted.select(*file_format.columns, (1 + breaks).alias("lines"))
 
 
 def read_ratings_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

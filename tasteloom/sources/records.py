@@ -41,7 +41,8 @@ def as_records(lines: DataFrame) -> DataFrame:
 
     last_begun = marked.groupBy(SPLIT).agg(F.max("first").alias("first"))
     carried = last_begun.select(*SPLIT, F.max("first").over(_up_to(FILE, "split", -1)).alias("carried"))
-    broken = lookup(marked.where("inside + flips > 0"), carried, SPLIT).withColumn("first", F.coalesce("first", "carried"))
+    broken = lookup(marked.where("inside + flips > 0"), carried, SPLIT)
+    broken = broken.withColumn("first", F.coalesce("first", "carried"))
     record = F.expr(f"IF(line_no - first < {LINES_PER_RECORD}, first, line_no) AS line_no")
     whole = "binary(array_join(sort_array(collect_list(struct(line_no, string(content) AS text))).text, chr(10)))"
     joined = broken.groupBy(*FILE, record).agg(F.expr(whole).alias("content"))

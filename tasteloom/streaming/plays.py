@@ -44,7 +44,8 @@ def stream_capped_plays(
     folder.pin_settings({"limit": limit})
     early = condensed(plays, lambda batch: first_per_key(batch, ["msno"], ["row_id"], limit), folder / "early_plays")
     admitted = admitted_plays(early.drop("position"), limit)
-    kept = upsert_aggregates(admitted, UpsertTable(folder.table("capped_plays"), ["msno", "slot"], admitted.schema), folder)
+    table = UpsertTable(folder.table("capped_plays"), ["msno", "slot"], admitted.schema)
+    kept = upsert_aggregates(admitted, table, folder)
     placed = with_position(kept, ["msno"], ["row_id"], largest_group=limit)
     return placed.selectExpr(*plays.columns, "int(position) AS position")
 

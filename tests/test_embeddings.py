@@ -97,7 +97,8 @@ def test_every_block_draws_its_noise_from_the_whole_vocabulary(spark, monkeypatc
     routes = learner._routes(passages, tokens, blocks, materialize).selectExpr("block", "id", "explode(drawn)")
     counts = frame(routes).pivot(index="id", columns=["block", "key"], values="value").fillna(0)
     powers = frame(tokens).set_index("id")["occurrences"].sort_index() ** 0.75
-    assert counts.shape == (38, 2 * blocks) and is_as_expected(counts.values, np.outer(powers / powers.sum(), counts.sum()))
+    assert counts.shape == (38, 2 * blocks)
+    assert is_as_expected(counts.values, np.outer(powers / powers.sum(), counts.sum()))
 
 
 def test_an_epoch_s_draws_follow_their_probabilities(spark, small_dir):

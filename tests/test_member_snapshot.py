@@ -19,8 +19,8 @@ from tests.sessions import final_plan
 @pytest.fixture(scope="module")
 def plays(spark):
     """One member has a third of the rows."""
-    member = "string(IF(id % 3 = 0, 0, 1 + id % 100)) AS msno"
-    return spark.range(6000).selectExpr("id AS row_id", member, "pmod(hash(id), 2) AS target", "hash(id, 1) % 50 AS fit")
+    member, target = "string(IF(id % 3 = 0, 0, 1 + id % 100)) AS msno", "pmod(hash(id), 2) AS target"
+    return spark.range(6000).selectExpr("id AS row_id", member, target, "hash(id, 1) % 50 AS fit")
 
 
 @pytest.fixture(scope="module")

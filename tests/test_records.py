@@ -45,7 +45,8 @@ def test_a_stray_quote_costs_one_record_and_rejected_records_are_kept_whole(spar
     (folder := tmp_path / "in" / "7").mkdir(parents=True)
     (folder / "train.csv").write_bytes(b"\n".join(lines) + b"\n")
     plays = deliveries.read_plays_files(spark, str(folder), output.path, multiline=True)
-    assert tuples(plays.selectExpr("line_id & 255", "msno", "source_system_tab")) == [(2, "m1", "a\r\nb"), (9, "m5", None)]
+    numbered = plays.selectExpr("line_id & 255", "msno", "source_system_tab")
+    assert tuples(numbered) == [(2, "m1", "a\r\nb"), (9, "m5", None)]
     rejected = (output / "quarantine").table("train.csv").read().select("content", "reason")
     assert tuples(rejected) == list(zip(bad, ["broken_quoting", "wrong_field_count", "invalid_utf8", "broken_quoting"]))
 

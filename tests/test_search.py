@@ -131,7 +131,8 @@ def test_search_by_partial_products_is_exact_with_ties_bans_and_zero_vectors(spa
     banned = random.random((201, 3000)) < 0.01
     banned[1, 4:] = True
     excluded = spark.createDataFrame(pd.DataFrame(np.argwhere(banned), columns=["query", "item"]))
-    arguments = vector_table(spark, queries).selectExpr("*", "id / 7 AS offset"), vector_table(spark, items), 10, excluded
+    with_offsets = vector_table(spark, queries).selectExpr("*", "id / 7 AS offset")
+    arguments = with_offsets, vector_table(spark, items), 10, excluded
     assert PartialProducts(items).contenders(queries, np.nonzero(banned), 10, 1e-9)
     assert tuples(search.top_matches(*arguments, partial_products=True)) == tuples(search.top_matches(*arguments))
 
@@ -148,7 +149,8 @@ def test_shards_of_short_vectors_are_skipped_without_changing_a_list(spark, monk
 
     monkeypatch.setattr(norm_search, "FEWEST_ITEMS_PER_SHARD", 20)
     monkeypatch.setattr(norm_search, "best_of_tiles", counting)
-    arguments = vector_table(spark, queries).selectExpr("*", "id / 7 AS offset"), vector_table(spark, items), 10, excluded
+    with_offsets = vector_table(spark, queries).selectExpr("*", "id / 7 AS offset")
+    arguments = with_offsets, vector_table(spark, items), 10, excluded
     assert tuples(norm_search.top_products(*arguments)) == tuples(search.top_matches(*arguments))
     # Only the zero query, which ties with everything, and the one that can never fill its list go to the end.
     assert len(visits) == 5 and visits[0] == 40 and visits[-2:] == [2, 2]

@@ -54,7 +54,8 @@ def ndcg_by_hand(scores: pd.DataFrame, pairs: pd.DataFrame) -> float:
     gains, found = 1 / np.log2(np.arange(2, 12)), []
     for user, own in pairs.groupby("user_id"):
         if wanted := set(own["movie_id"][own["held_out"]]):
-            listed = scores.loc[user].drop(own["movie_id"][~own["held_out"]]).sort_values(ascending=False, kind="stable")
+            unseen = scores.loc[user].drop(own["movie_id"][~own["held_out"]])
+            listed = unseen.sort_values(ascending=False, kind="stable")
             found.append(gains @ listed.index[:10].isin(wanted) / gains[: len(wanted)].sum())
     return np.mean(found)
 
@@ -78,7 +79,8 @@ def test_each_epoch_is_judged_once_and_the_best_is_saved_also_after_a_stop(spark
     for epoch, row in report.iterrows():
         model = FactorModel.load(output / "model", epoch + 1)
         scores = matrix_of(frame(model.users), "id") @ matrix_of(frame(model.movies), "id").T
-        assert row["ndcg"] == pytest.approx(ndcg_by_hand(scores, pairs)) and row["users"] == held_out["user_id"].nunique()
+        assert row["ndcg"] == pytest.approx(ndcg_by_hand(scores, pairs))
+        assert row["users"] == held_out["user_id"].nunique()
     counts = pairs["movie_id"][~pairs["held_out"]].value_counts()
     assert row["popular_ndcg"] == pytest.approx(ndcg_by_hand(0 * scores + counts, pairs))
     assert report.loc[1, ["loss", "reported_loss"]].tolist() == pytest.approx([np.log(2), -np.log(2)], abs=0.05)
