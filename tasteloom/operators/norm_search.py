@@ -18,7 +18,8 @@ from tasteloom.session import materialize, scratch
 
 log = logging.getLogger(__name__)
 
-FEWEST_ITEMS_PER_SHARD = 1024
+# Each shard takes jobs of its own, which cost more than skipping a smaller one would save.
+FEWEST_ITEMS_PER_SHARD = 10_000
 # A catalogue that would fill fewer shards is searched in one go.
 FEWEST_SHARDS = 4
 MOST_SHARDS = 8
