@@ -2,9 +2,10 @@
 
 A task cuts its texts into short chunks and encodes each distinct chunk once. The symbols of all
 their words lie in one flat array. Each round merges, in every word, the pair of lowest rank, which
-a binary search over the sorted pair keys finds. Ids and decoded texts equal those of the
-``tokenizers`` library, which here normalises and splits the chunks that are not a plain word, and
-turns each row's looked-up tokens back into text.
+a binary search over the sorted pair keys finds. In a long word it also merges every pair that is the
+lowest within a token's length, so a word of any size takes a few hundred rounds. Ids and decoded texts
+equal those of the ``tokenizers`` library, which here normalises and splits the chunks that are not a
+plain word, and turns each row's looked-up tokens back into text.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ class MergeTable:
         order = np.argsort(keys)
         self.keys, self.merged = keys[order], merged
         self.ranks = np.append(order[:-1], NO_MERGE).astype(np.int32)
+        self.reach = _reach(left.tolist(), right.tolist(), merged.tolist())
 
     @staticmethod
     def _keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -64,7 +66,10 @@ class MergeTable:
             done_ids.append(symbols[~stays])
             done_words.append(np.repeat(words[~going], lengths[~going]))
 
-            at = _without_overlaps(np.flatnonzero(stays & (ranks == wanted)))
+            due = stays & (ranks == wanted)
+            if self.reach and lengths.max() > 3 * self.reach:
+                due[_lowest_within(self.reach, ranks)] = True
+            at = _without_overlaps(np.flatnonzero(due))
             symbols[at], stays[at + 1] = self.merged[ranks[at]], False
             ranks[at] = -1
             lengths = (lengths - np.diff(np.searchsorted(at, offsets)))[going]
@@ -78,10 +83,37 @@ class MergeTable:
         return np.concatenate(done_ids)[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=word_count)
 
 
+def _reach(left: list[int], right: list[int], merged: list[int]) -> int | None:
+    """How many symbols the longest token spans; None if some merge makes a token that an earlier one uses."""
+    spans, used = {}, set()
+    for first, second, token in zip(left, right, merged):
+        used.update((first, second))
+        if token in used:
+            return None
+        spans[token] = max(spans.get(token, 1), spans.get(first, 1) + spans.get(second, 1))
+    return max(spans.values(), default=1)
+
+
+def _lowest_within(reach: int, ranks: np.ndarray) -> np.ndarray:
+    """The places of pairs with no lower rank within ``reach`` symbols, which can be merged ahead of their turn.
+
+    Only a token that grew from a lower pair could take one of their symbols first, and no token is that long.
+    """
+    cells = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+    nearby = np.minimum.reduce([cells[:-2], cells[1:-1], cells[2:]]).repeat(reach)[: len(ranks)]
+    places = np.flatnonzero((ranks == nearby) & (ranks != NO_MERGE))
+    # A run of one symbol is paired off from its left end, so it waits until that end is settled.
+    starts = _run_starts(places)
+    return places[ranks[starts - 1] != ranks[starts]]
+
+
+def _run_starts(places: np.ndarray) -> np.ndarray:
+    return np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of adjacent places, as in a run of one symbol, every other one from the left."""
-    run_start = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
-    return places[(places - run_start) & 1 == 0]
+    return places[(places - _run_starts(places)) & 1 == 0]
 
 
 class BpeTokenizer:

@@ -1,16 +1,18 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer, models
 
 from tasteloom.llm import bpe
-from tasteloom.llm.bpe import BpeTokenizer, decode_ids, encode_texts
+from tasteloom.llm.bpe import BpeTokenizer, MergeTable, decode_ids, encode_texts
 from tasteloom.llm.inputs import PIECE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 from tasteloom.llm.token_counts import WORD_START, PreTokenTrie, UnigramModel, count_tokens
 from tests.llm.corpus import bag, documents, odd_rows, prose
@@ -43,6 +45,27 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, both):
     assert Counter((doc_id, tuple(ids), decoded) for doc_id, ids, decoded in found) == expected
 
 
+def test_huge_words_take_few_rounds_and_encode_as_in_the_library(both, monkeypatch):
+    ours, library = both
+    draws, rounds, rank_of = random.Random(0), [], ours.merges.rank_of
+    words = [
+        "".join(draws.choices("abcdefghijklmnopqrstuvwxyz", k=200_000)),
+        "".join(draws.choice("aeho") * draws.choice([1, 2, 3, 7, 150, 601]) for _ in range(1000)),
+        "".join(draws.choice("-=.!*") * draws.randrange(1, 400) for _ in range(500)),
+    ]
+    monkeypatch.setattr(ours.merges, "rank_of", lambda *pair: rounds.append(1) or rank_of(*pair))
+    found = ours.encoder()(pa.array(words)).to_pylist()
+    assert found == [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert len(rounds) < 1000
+
+
+def test_no_pair_is_merged_early_if_a_token_is_used_before_it_is_made():
+    # Symbols 0 to 3; the first merge needs token 4, which only the last one makes.
+    merges = MergeTable(*np.array([(4, 2, 5), (3, 3, 6), (0, 1, 4)], np.int32).T)
+    ids, _ = merges.apply(np.array([0, 1, 2, 3, 3] * 20, np.int32), np.array([100]))
+    assert merges.reach is None and ids.tolist() == [5, 6] * 20
+
+
 def test_forgetting_chunks_changes_no_id(both, monkeypatch):
     ours, library = both
     monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 3000)
