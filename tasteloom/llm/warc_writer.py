@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import gzip
+import uuid
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.llm.exact_dedup import Keep, content_bytes, content_hash, exact_copies
 from tasteloom.llm.screening import sparse_lookup
-from tasteloom.session import scratch
+from tasteloom.llm.workers import SMALL_TRANSFERS, file_system_of, tidy
+from tasteloom.session import locate, preferring, scratch
+from tasteloom.sources.store import Folder
 
 LINE_END = "\r\n"
 PAGE_ID_FIELD = "Page-ID"
@@ -25,21 +33,78 @@ def base32(sha1_hex: str) -> Column:
     return F.translate(F.concat(*groups), PLAIN_DIGITS, BASE32_DIGITS)
 
 
+@dataclass(frozen=True)
+class WarcFiles:
+    """Records go to ``part-*.warc`` files, each closed with the record that takes it to ``file_bytes``.
+
+    With a ``gzip_level`` they are ``.warc.gz`` files of one gzip member per record, in which readers can seek.
+    """
+
+    gzip_level: int | None = None
+    file_bytes: int = 10**9
+
+    def write(self, records: DataFrame, folder: Folder) -> None:
+        """Write a column ``record``. The folder is whole once it holds ``_SUCCESS``.
+
+        Tasks first write drafts, whose names begin with ``_`` so that readers pass over them. Only those that
+        Spark commits to a list then get their names, so a task that is run again repeats no record.
+        """
+        if folder.names():
+            raise FileExistsError(f"{folder.path} is not empty")
+        files, root = locate(folder.spark, folder.path)
+        files.mkdirs(root)
+        uri = files.makeQualified(root).toUri().toASCIIString()
+
+        @tidy
+        def draft(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting = (self._stored(record) for batch in batches for record in batch["record"].to_pylist())
+            for first in waiting:
+                yield pa.record_batch({"file": [self._draft(chain([first], waiting), uri)]})
+
+        def publish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, path = file_system_of(uri)
+            for batch in batches:
+                for name in batch["file"].to_pylist():
+                    if not file_system.get_file_info(f"{path}/{name}").is_file:
+                        file_system.move(f"{path}/_{name}.open", f"{path}/{name}")
+                yield batch
+
+        with scratch(folder.spark) as store, preferring(folder.spark, SMALL_TRANSFERS):
+            drafts = store(records.mapInArrow(draft, "file STRING"))
+            published = drafts.mapInArrow(publish, drafts.schema).count()
+        folder.write_json("_SUCCESS", {"files": published})
+
+    def _stored(self, record: bytes) -> bytes:
+        return record if self.gzip_level is None else gzip.compress(record, self.gzip_level, mtime=0)
+
+    def _draft(self, records: Iterator[bytes], uri: str) -> str:
+        """Write as many of ``records`` as fill one file, and return the name that it is to get."""
+        name = f"part-{uuid.uuid4().hex}.warc{'' if self.gzip_level is None else '.gz'}"
+        file_system, path = file_system_of(uri)
+        with file_system.open_output_stream(f"{path}/_{name}.open", compression=None, buffer_size=1 << 20) as file:
+            for record in records:
+                file.write(record)
+                if file.tell() >= self.file_bytes:
+                    break
+        return name
+
+
 def write_warc(
     pages: DataFrame,
     folder: str,
     keep: Keep = "smallest",
     least_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
+    files: WarcFiles = WarcFiles(),
 ) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) into the new ``folder``.
 
     Of equal payloads with at least ``least_revisit_bytes``, the page that ``keep`` names is a ``response``
     and the others are ``revisit`` records that refer to it. Only pages with such a copy are shuffled.
-    Spark's text writer commits the files, so they are named ``part-*.txt`` and a lost task leaves none behind.
 
     Null html is an empty payload and a null url is ``about:blank``. A page without an id is a response
-    without a ``Page-ID``. Repeated rows give repeated records. Other columns are ignored.
+    without a ``Page-ID``. Repeated rows give repeated records. Other columns are ignored, and an empty table
+    gives a folder without archives.
     """
     content = content_bytes("html")
     rows = pages.select(F.col("page_id").alias("doc_id"), F.col("url").cast("string"), content.alias("text"))
@@ -49,11 +114,12 @@ def write_warc(
         copies = exact_copies(rows.where(F.length("text") >= least_revisit_bytes), keep, [hashed])
         revisits = store(copies.where("doc_id != keep_id").select("doc_id", "hash", "keep_id").distinct())
         marked = sparse_lookup(rows.select("*", hashed), revisits, "doc_id", "hash")
-        marked.withColumn("sha1", F.sha1("text")).select(_record(date)).write.text(folder, lineSep=LINE_END * 2)
+        records = marked.withColumn("sha1", F.sha1("text")).select(_record(date).cast("binary").alias("record"))
+        files.write(records, Folder(pages.sparkSession, folder))
 
 
 def _record(date: str) -> Column:
-    """A record without the two line ends that close it."""
+    """A record, with the two line ends that close it."""
     is_revisit = F.col("keep_id").isNotNull()
     http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("text")}
     http_header = _header("HTTP/1.1 200 OK", http_fields)
@@ -70,7 +136,7 @@ def _record(date: str) -> Column:
         "Content-Type": F.lit("application/http;msgtype=response"),
         "Content-Length": F.octet_length(http_header) + F.octet_length(payload),
     }
-    return F.concat(_header("WARC/1.1", fields), http_header, payload)
+    return F.concat(_header("WARC/1.1", fields), http_header, payload, F.lit(LINE_END * 2))
 
 
 def _header(first_line: str, fields: dict[str, Column]) -> Column:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tasteloom.llm.warc_reader import WarcReader
-from tasteloom.llm.warc_writer import write_warc
+from tasteloom.llm.warc_writer import WarcFiles, write_warc
 from tests.llm.corpus import prose, with_clashes
 
 
@@ -69,6 +69,32 @@ def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_path
     assert [by_page[at].fields["warc-target-uri"] for at in "12"] == ["http://a/é%20b%0D%0AX:%20y", "about:blank"]
 
 
+@pytest.mark.parametrize(("gzip_level", "suffix", "unpack"), [(None, "warc", bytes), (1, "warc.gz", gzip.decompress)])
+def test_archives_have_the_usual_names_and_a_bounded_size(spark, tmp_path, gzip_level, suffix, unpack):
+    html = {str(at): prose(at, 300) for at in range(40)}
+    pages = spark.createDataFrame([(int(at), "u", text) for at, text in html.items()], ["page_id", "url", "html"])
+    folder = tmp_path / "new archives"
+    write_warc(pages.coalesce(1), str(folder), files=WarcFiles(gzip_level, file_bytes=5000))
+
+    archives = list(folder.glob(f"part-*.{suffix}"))
+    assert len(archives) > 4 and max(path.stat().st_size for path in archives) < 10_000
+    assert sum(unpack(path.read_bytes()).count(b"WARC/1.1\r\n") for path in archives) == len(html)
+    assert [path.name for path in folder.glob("_*")] == ["_SUCCESS"]
+
+    # What a lost task leaves behind, made up from half an archive.
+    (folder / f"_part-lost.{suffix}.open").write_bytes(archives[0].read_bytes()[:-99])
+    found = WarcReader().read(spark, str(folder)).collect()
+    assert sorted((row.fields["page-id"], row.payload.decode()) for row in found) == sorted(html.items())
+
+
+def test_an_empty_table_gives_no_archive_and_a_used_folder_is_refused(spark, tmp_path):
+    nothing = spark.createDataFrame([], "page_id long, url string, html string")
+    write_warc(nothing, str(tmp_path))
+    assert WarcReader().read(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(FileExistsError):
+        write_warc(nothing, str(tmp_path))
+
+
 def test_a_header_may_run_any_distance_past_its_split(spark, tmp_path):
     long = record(b"long").replace(b"X-Note: two", b"X-Note: " + b"n" * 5_000_000)
     (tmp_path / "long.warc").write_bytes(record(b"before") + long + record(b"after"))
