@@ -7,6 +7,8 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tasteloom.operators.merging import latest_per_key
-from tasteloom.session import cached
+from tasteloom.session import cached, prefer_settings
 from tasteloom.sources.store import Table
 
 LAYERS_PER_COMPACTION = 16
 ROWS_PER_BUCKET = 250_000
 MOST_BUCKETS = 1 << 16
-BUCKET = "key_bucket"
+BUCKET, PLACE = "key_bucket", "key_place"
+# A key's place is its bucket followed by this many bits of its hash, so the places of two buckets never interleave.
+HASH_BITS = 47
+MOST_SOUGHT_KEYS = 8192
+KEYS_PER_LIST = 128
+# Of a longer list than this, Parquet would compare only the least and the greatest key with its pages.
+SEEK_EACH_KEY = {"spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST)}
 
 
 class Layer(NamedTuple):
@@ -39,23 +47,29 @@ class UpsertTable:
     Readers take each key's row from the newest version that has it, and open only the buckets that they
     ask about. A version has as many buckets as its size calls for. When versions pile up, the newest are written
     as one, and an older one joins them only if it is no larger. So small changes never rewrite a large table.
+
+    A few hundred keys already touch most buckets. So files are sorted by hash, in pages of ``rows_per_page``, and
+    up to ``MOST_SOUGHT_KEYS`` keys are read from just their pages. Small pages suit wide rows that are read often.
     """
 
     table: Table
     keys: Sequence[str]
     schema: StructType | str
+    rows_per_page: int = 20_000
 
     @classmethod
     def open(cls, table: Table) -> UpsertTable:
         """A table that has been written to."""
-        return cls(table, table.notes()["keys"], table.read().drop(BUCKET).schema)
+        return cls(table, table.notes()["keys"], table.read().drop(BUCKET, PLACE).schema)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with one of its rows of leading keys."""
-        layers, wanted = self._layers(), None
-        if matching is not None and (finest := max((layer.buckets for layer in layers), default=1)) > 1:
-            wanted = [bucket for (bucket,) in matching.select(self._bucket(finest)).distinct().collect()]
-        return self._merged(self._stored(layers, wanted), matching)
+        layers, wanted, hashes = self._layers(), None, None
+        if matching is not None:
+            wanted = hashes = self._few_hashes(matching, layers)
+            if hashes is None and (finest := max((layer.buckets for layer in layers), default=1)) > 1:
+                wanted = [bucket for (bucket,) in matching.select(self._bucket(finest)).distinct().collect()]
+        return self._merged(self._stored(layers, wanted, hashes), matching)
 
     def written_since(self, version: int) -> DataFrame:
         """The distinct keys that later versions hold, among them all that changed."""
@@ -79,26 +93,48 @@ class UpsertTable:
                 size += absorbed[0].rows
             buckets = min(MOST_BUCKETS, 1 << math.ceil(math.log2(max(1, size / ROWS_PER_BUCKET))))
             rows = self._merged([*self._stored(absorbed), changed]).withColumn(BUCKET, self._bucket(buckets))
+            rows = rows.withColumn(PLACE, F.shiftleft(F.col(BUCKET).cast("long"), HASH_BITS) + self._hash())
 
             def with_layers(written: DataFrame) -> dict:
                 layers = [*kept, _as_layer(written, written.count() if absorbed else size, buckets)] if size else kept
                 return {**(notes or {}), "batch": batch_id, "keys": list(self.keys), "layers": layers}
 
-            self.table.write(rows.hint("rebalance", BUCKET), with_layers, partition_by=BUCKET)
+            # Ranges keep the files of a bucket from interleaving, and still split a hot first key.
+            dealt = rows.repartitionByRange(PLACE, *self.keys[1:]) if buckets > 1 else rows.hint("rebalance", BUCKET)
+            self.table.write(dealt, with_layers, save=self._save)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        writer = rows.sortWithinPartitions(BUCKET, PLACE).write.partitionBy(BUCKET)
+        writer.option("parquet.page.row.count.limit", self.rows_per_page).parquet(path)
 
     def _layers(self) -> list[Layer]:
         return [Layer(*layer) for layer in self.notes().get("layers", [])]
 
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(buckets)).cast("int")
+    def _hash(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(1 << HASH_BITS))
 
-    def _stored(self, layers: list[Layer], wanted: list[int] | None = None) -> list[DataFrame]:
-        """The layers, or of each only the buckets that the ``wanted`` ones of the finest fall into."""
-        if wanted is None:
-            return [self.table.read(layer.version).drop(BUCKET) for layer in layers]
-        needed = {layer.version: {bucket % layer.buckets for bucket in wanted} - set(layer.empty) for layer in layers}
-        folders = {version: [f"{BUCKET}={bucket}" for bucket in buckets] for version, buckets in needed.items()}
-        return [self.table.read(version, names).drop(BUCKET) for version, names in folders.items() if names]
+    def _bucket(self, buckets: int) -> Column:
+        return (self._hash() % buckets).cast("int")
+
+    def _few_hashes(self, matching: DataFrame, layers: list[Layer]) -> list[int] | None:
+        """The hashes of the keys, unless they are so many that scanning their buckets is as quick as seeking them."""
+        most = min(MOST_SOUGHT_KEYS, sum(layer.rows for layer in layers) // (4 * self.rows_per_page))
+        if not most:
+            return None
+        hashes = [hashed for (hashed,) in matching.select(self._hash()).distinct().take(most + 1)]
+        return hashes if len(hashes) <= most else None
+
+    def _stored(
+        self, layers: list[Layer], wanted: list[int] | None = None, hashes: list[int] | None = None
+    ) -> list[DataFrame]:
+        """The layers, or only the buckets that the ``wanted`` finer ones fall into, and there only the ``hashes``."""
+        stored = []
+        for layer in layers:
+            buckets = {bucket % layer.buckets for bucket in wanted or ()} - set(layer.empty)
+            if buckets or wanted is None:
+                rows = self.table.read(layer.version, [f"{BUCKET}={bucket}" for bucket in buckets])
+                stored.append((_sought(rows, hashes, layer.buckets) if hashes else rows).drop(BUCKET, PLACE))
+        return stored
 
     def _merged(self, oldest_first: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
         if not oldest_first:
@@ -110,6 +146,14 @@ class UpsertTable:
         return (latest_per_key(rows, self.keys, "_age") if len(aged) > 1 else rows).drop("_age")
 
 
+def _sought(rows: DataFrame, hashes: list[int], buckets: int) -> DataFrame:
+    """The rows with one of ``hashes``, by a filter with which Parquet skips all other pages."""
+    prefer_settings(rows.sparkSession, SEEK_EACH_KEY)
+    places = [str((hashed % buckets << HASH_BITS) + hashed) for hashed in hashes]
+    lists = [F.expr(f"{PLACE} IN ({', '.join(some)})") for some in batched(places, KEYS_PER_LIST)]
+    return rows.where(reduce(or_, lists))
+
+
 def _as_layer(written: DataFrame, rows: int, buckets: int) -> Layer:
     places = [re.search(rf"=(\d+)/{BUCKET}=(\d+)/[^/]*$", file) for file in written.inputFiles()]
     return Layer(int(places[0][1]), rows, buckets, sorted(set(range(buckets)) - {int(place[2]) for place in places}))

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tasteloom.models.blocks import VECTOR_KEY
 from tasteloom.models.gradient_factors import BiasedSGD
 from tasteloom.operators.interactions import PAIR, likes
 from tasteloom.plans.inputs import stored_factor_model
 from tasteloom.session import cached
 from tasteloom.sources.keyed import UpsertTable
-from tasteloom.sources.store import output_folder
+from tasteloom.sources.store import Folder, output_folder
 from tasteloom.sources.tables import stream_table
 from tasteloom.streaming.sinks import drain, upsert_aggregates, upsert_batches
 
 SECONDS_PER_DAY = 86_400
+VECTORS_PER_PAGE = 64
 
 
 def stream_liked_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,7 +62,7 @@ def stream_factor_updates(
     """
     folder = output_folder(spark, output)
     stored = stored_factor_model(spark, data_dir, with_mean=False).factors()
-    model = UpsertTable(folder.table("factors"), VECTOR_KEY, stored.schema)
+    model = factor_table(folder, stored.schema)
     if not model.table.exists():
         model.upsert(stored, -1, {"ratings": 0, "stars": 0})
 
@@ -75,6 +76,11 @@ def stream_factor_updates(
     return model.read().withColumn("mu", F.try_divide(F.lit(seen["stars"]), F.lit(seen["ratings"])))
 
 
+def factor_table(output: Folder, schema: StructType) -> UpsertTable:
+    """The streamed model. It is laid out by ``id``, since the two values of ``side`` would narrow no read."""
+    return UpsertTable(output.table("factors"), ["id", "side"], schema, VECTORS_PER_PAGE)
+
+
 def _train_on(examples: DataFrame, learner: BiasedSGD, model: UpsertTable, batch_id: int) -> None:
     """Run one epoch over a batch, reading and writing only the factors that it involves."""
     count, stars, users, movies = examples.selectExpr(
