@@ -5,15 +5,16 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tasteloom.functions.parsing import null_if_missing, parse_double, parse_integer
 from tasteloom.operators.joins import lookup
-from tasteloom.session import in_parallel
+from tasteloom.session import in_parallel, shuffle_width
 from tasteloom.sources.formats import SPLIT_FAULT, quarantine, split_csv, with_fields
-from tasteloom.sources.store import Folder
+from tasteloom.sources.store import Folder, output_folder
 
 # The companion file's type names: integers with their ranges, floats, and the default for text.
 INTEGER_RANGES = {"uint8": (0, 2**8 - 1), "int32": (-(2**31), 2**31 - 1), "int64": (-(2**63), 2**63 - 1)}
@@ -21,6 +22,7 @@ FLOAT_TYPE = "float64"
 UNLISTED_TYPE = "object"
 SQL_TYPES = {"uint8": "INT", "int32": "INT", "int64": "BIGINT", FLOAT_TYPE: "DOUBLE"}
 
+DELIVERIES_PER_WAVE = 200
 DESCRIPTION_SCHEMA = """delivery_id BIGINT, position INT, column_name STRING, column_type STRING, row_count BIGINT,
                         filled BIGINT, distinct_values BIGINT, min_value DOUBLE, max_value DOUBLE"""
 
@@ -92,15 +94,17 @@ class TypedExport:
         """Write the table ``exports/DELIVERY_ID`` for each delivery with rows, and describe each column as read back.
 
         A cell that does not fit its type is null, and is set aside too. A column whose name is empty, odd or
-        taken is stored as ``column_POSITION``. Only one row per column of a delivery is ever collected.
+        taken is stored as ``column_POSITION``. A table's schema has to be known to plan its job, so the layouts
+        are fetched a partition at a time. The descriptions stay in Spark.
         """
         cells = self._cells(lines, output)
         misfits = cells.where("NOT valid").select("line_id", "delivery_id", "position", "column_name", "dtype", "text")
         (output / "quarantine").table("unfitting_cells").write(misfits)
         sound = self._checked(lines).where("line_no <> 1 AND reason IS NULL").select("line_id", "fields", "delivery_id")
         staged = output.table("export_lines").write(sound, partition_by="delivery_id")
+        descriptions = output_folder(output.spark)
 
-        def write(delivery: Row) -> list[tuple]:
+        def write(delivery: Row) -> None:
             names = _stored_names([name for _, name, _ in delivery.layout])
             columns = [
                 typed_value(null_if_missing(F.get("fields", position - 1)), dtype).cast(SQL_TYPES.get(dtype, "STRING"))
@@ -108,12 +112,16 @@ class TypedExport:
             ]
             wide = staged.where(F.col("delivery_id") == delivery.delivery_id).select("line_id", *columns)
             table = (output / "exports").table(str(delivery.delivery_id))
-            measures = _described(table.write(wide.toDF("line_id", *names), check_types=True).drop("line_id"))
-            return [(delivery.delivery_id, at, name, *found) for (at, name, _), found in zip(delivery.layout, measures)]
+            written = table.write(wide.toDF("line_id", *names), check_types=True).drop("line_id")
+            descriptions.publish(f"delivery-{delivery.delivery_id}", _described(written, delivery))
 
-        deliveries = self.layouts(lines).join(staged.select("delivery_id").distinct(), "delivery_id").collect()
-        described = [row for rows in in_parallel(output.spark, write, deliveries) for row in rows]
-        return output.spark.createDataFrame(described, DESCRIPTION_SCHEMA)
+        spark = output.spark
+        deliveries = self.layouts(lines).join(staged.select("delivery_id").distinct(), "delivery_id")
+        for wave in batched(deliveries.repartition(shuffle_width(spark)).toLocalIterator(), DELIVERIES_PER_WAVE):
+            in_parallel(spark, write, wave)
+        if staged.isEmpty():
+            return spark.createDataFrame([], DESCRIPTION_SCHEMA)
+        return spark.read.schema(DESCRIPTION_SCHEMA).parquet(descriptions.path, recursiveFileLookup=True)
 
     def _checked(self, lines: DataFrame) -> DataFrame:
         laid_out = lookup(self._split(lines, self.data_file), self.layouts(lines), "delivery_id")
@@ -130,17 +138,28 @@ def _stored_names(header: list[str]) -> list[str]:
     return [name if is_plain(name) and uses[name.lower()] == 1 else f"column_{at}" for at, name in enumerate(header, 1)]
 
 
-def _described(table: DataFrame) -> list[tuple]:
-    """Per column, in order: its type, rows, filled cells, distinct values and, for numbers, extremes."""
+def _described(table: DataFrame, delivery: Row) -> DataFrame:
+    """Per column of a delivery's table: its type, rows, filled cells, distinct values and, for numbers, extremes."""
     cells = []
     for name, kind in table.dtypes:
         # Adding 0 makes one value of the two zeros.
         value, number = (f"`{name}`", "NULL") if kind == "string" else (f"`{name}` + 0", f"`{name}`")
         cells.append(f"struct(string({value}) AS value, double({number}) AS number)")
     counted = table.selectExpr(f"posexplode(array({', '.join(cells)}))").groupBy("pos", "col").count()
-    measures = ["sum(count)", "sum(IF(col.value IS NULL, 0, count))", "count(col.value)"]
-    found = counted.groupBy("pos").agg(*map(F.expr, measures), F.min("col.number"), F.max("col.number")).collect()
-    return [(kind.upper(), *row[1:]) for (_, kind), row in zip(table.dtypes, sorted(found))]
+    measured = counted.groupBy("pos").agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(IF(col.value IS NULL, 0, count)) AS filled"),
+        F.expr("count(col.value) AS distinct_values"),
+        F.expr("min(col.number) AS min_value"),
+        F.expr("max(col.number) AS max_value"),
+    )
+    return measured.select(
+        F.lit(delivery.delivery_id).cast("bigint").alias("delivery_id"),
+        F.expr("pos + 1 AS position"),
+        F.get(F.lit([name for _, name, _ in delivery.layout]), "pos").alias("column_name"),
+        F.get(F.lit([kind.upper() for _, kind in table.dtypes]), "pos").alias("column_type"),
+        *measured.drop("pos").columns,
+    )
 
 
 def _reason(expected_fields: Column) -> Column:

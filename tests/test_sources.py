@@ -13,7 +13,7 @@ from tasteloom.plans.deliveries import (
     restore_typed_export,
 )
 from tasteloom.session import shared_folder
-from tasteloom.sources import formats
+from tasteloom.sources import exports, formats
 from tasteloom.sources.lines import LINE_BITS, delivered_lines, read_folder
 from tasteloom.sources.tables import SchemaError, check_tables
 from tests import tables
@@ -82,6 +82,16 @@ def test_each_export_is_restored_as_a_table_with_its_listed_types(spark, tmp_pat
     assert {row.text for row in misfits.collect()} == {"256", "1e999", "2147483648", "-1", "1.5x", "+1"}
 
 
+@pytest.mark.parametrize("count", [0, 5])
+def test_exports_are_restored_in_waves_and_described_in_files(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(exports, "DELIVERIES_PER_WAVE", 2)
+    types = {"export_dtypes.csv": [b"h", b"n,int64"]}
+    deliveries = [{"export.csv": [b"n", *[b"%d" % n] * n], **types} for n in (*range(1, count + 1), 0)]
+    described = restore_export_tables(spark, tables.write_tables(tmp_path, file_lines=tables.file_lines(deliveries)))
+    assert tuples(described) == [(n, 1, "n", "BIGINT", n, n, 1, n, n) for n in range(1, count + 1)]
+    assert len(described.inputFiles()) >= count
+
+
 def test_ignored_export_lines_are_quarantined(spark, odd_dir, output):
     restore_typed_export(spark, odd_dir, output.path)
     ignored = (output / "quarantine").table("export.csv").read().select("file_name", "reason")
