@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import gc
 import pickle
+import sys
 from collections.abc import Callable
 
 import numpy as np
@@ -110,9 +111,11 @@ def logistic_loss_shape(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def settle_worker() -> None:
     """Exempt a Python worker's modules from the garbage collection that Spark runs after each task.
 
-    Scanning them takes longer than a short task does, and training runs hundreds of those.
+    Scanning them takes longer than a short task does, and training runs hundreds of those. Libraries import
+    some modules only on first use, so this is repeated whenever the newest module is not exempt yet.
     """
-    if not gc.get_freeze_count():
+    newest = next(reversed(sys.modules.values()))
+    if any(scanned is newest for scanned in gc.get_objects()):
         gc.freeze()
 
 
