@@ -25,7 +25,7 @@ Length = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class Rule:
-    """A span is ``group`` of a match, which must end the match, if it has at least ``shortest`` characters."""
+    """The secret is ``group`` of a match, which must end the match, if it has at least ``shortest`` characters."""
 
     kind: str
     pattern: str
@@ -108,15 +108,17 @@ def _chances(counts: dict[int, int]) -> list[float]:
     ]
 
 
-def secret_spans(model: SecretModel, text: str = "text", length: Length = F.length) -> Column:
+def secret_spans(
+    model: SecretModel, text: str = "text", length: Length = F.length, whole_matches: bool = False
+) -> Column:
     """The ``kind``, ``start`` and ``end`` of all secrets in the whole text, by start and then as in ``KINDS``.
 
     Places count from 0 in the unit of ``length``, by default code points, and ``end`` is exclusive. Each rule
     takes its leftmost matches that do not overlap. A ``random`` span is left out if a rule's span covers it.
-    A null or empty text has none.
+    A null or empty text has none. The span of an assignment is its value, or with ``whole_matches`` starts at its name.
     """
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    found = [_matches(content, rule, length) for rule in BASE_RULES]
+    found = [_matches(content, rule, length, whole_matches) for rule in BASE_RULES]
     key_like = _matches(content, KEY_LIKE, length)
     found.append(F.filter(key_like, lambda span: model.log_likelihood_ratio(span["value"]) > model.threshold))
 
@@ -149,18 +151,22 @@ def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]")
     return docs.withColumn("text", F.when(text.isNotNull(), _let(text.cast("binary"), redacted)))
 
 
-def _matches(text: Column, rule: Rule, length: Length) -> Column:
+def _matches(text: Column, rule: Rule, length: Length, whole: bool = False) -> Column:
     """Spark gives no places of matches, so they are added up from the lengths of matches and gaps."""
 
-    def span(value: Column, end: Column) -> Column:
-        first, last = _bounds(end - length(value), end)
-        return F.struct(first, F.lit(KINDS.index(rule.kind)).alias("rank"), last, value.alias("value"))
+    def sized(value: Column, match: Column) -> Column:
+        return F.struct(value.alias("value"), length(match if whole else value).alias("size"))
+
+    def span(found: Column, end: Column) -> Column:
+        first, last = _bounds(end - found["size"], end)
+        return F.struct(first, F.lit(KINDS.index(rule.kind)).alias("rank"), last, found["value"].alias("value"))
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = _running(F.zip_with(gaps, matches, lambda gap, match: length(gap) + length(match)), operator.add)
         values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group) if rule.group else matches
-        return F.when(F.size(matches) > 0, F.zip_with(values, ends, span)).otherwise(F.array())
+        placed = F.zip_with(F.zip_with(values, matches, sized), ends, span)
+        return F.when(F.size(matches) > 0, placed).otherwise(F.array())
 
     spans = _let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)
     return F.filter(spans, lambda found: F.length(found["value"]) >= rule.shortest)
