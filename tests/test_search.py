@@ -3,8 +3,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tasteloom.operators import approximate_search, norm_search, pruned_search, search
+from tasteloom.operators import approximate_search, cells, norm_search, pruned_search, regions, search
 from tasteloom.operators.partial_products import PartialProducts
 from tasteloom.plans import embeddings
 from tests.frames import frame, matrix_of, sql_frame, tuples, unit_rows
@@ -154,3 +155,28 @@ def test_shards_of_short_vectors_are_skipped_without_changing_a_list(spark, monk
     assert tuples(norm_search.top_products(*arguments)) == tuples(search.top_matches(*arguments))
     # Only the zero query, which ties with everything, and the one that can never fill its list go to the end.
     assert len(visits) == 5 and visits[0] == 40 and visits[-2:] == [2, 2]
+
+
+def test_a_query_travels_once_to_a_region_however_many_of_its_cells_it_probes(spark, monkeypatch):
+    sent, layout_of = [], search.Layout.of
+
+    def counting(queries, *rest):
+        sent.append(queries.count())
+        return layout_of(queries, *rest)
+
+    monkeypatch.setattr(search.Layout, "of", counting)
+    vectors = vector_table(spark, np.random.default_rng(10).normal(size=(400, 24)))
+    assert approximate_search.approximate_neighbours(vectors, 10).count() == 4000
+    assert max(sent) == 400
+
+
+@pytest.mark.parametrize(("region_size", "bound"), [(20, None), (100, 3.0)])
+def test_regions_give_the_lists_of_a_search_cell_by_cell(case, monkeypatch, region_size, bound):
+    for name, value in {"TILE_SCALE": 1, "ITEMS_PER_REGION": region_size, "SCORES_PER_STEP": 20}.items():
+        monkeypatch.setattr(regions, name, value)
+    queries, items, excluded, _, _ = case
+    centres = np.vstack([np.eye(3), -np.eye(3)])
+    indexed = items.withColumn("cell", cells.nearest_cells(centres, 1)[0])
+    visits = queries.withColumn("cell", cells.nearest_cells(centres, 3)).withColumn("cell", F.explode("cell"))
+    found = regions.top_matches_in_cells(queries, indexed, centres, 3, excluded, search.Ranking(4, 12, bound))
+    assert tuples(found) == tuples(search.top_matches(visits, indexed, 4, excluded, 12, bound))
