@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +38,11 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan with which Spark actually computed ``rows``."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def moved_columns(rows: DataFrame) -> set[str]:
+    """The columns that go through any sort or shuffle in the plan of ``rows``."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) (?:Sort|Exchange)\b.*\nInput(.*)", plan.getvalue(), re.MULTILINE)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))

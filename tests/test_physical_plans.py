@@ -8,10 +8,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tasteloom.models.factor_model import FactorModel
 from tasteloom.plans import deliveries, embeddings, factor_checks, features, inputs, profiles, training_data
 from tasteloom.session import scratch, side_session
 from tasteloom.streaming.ratings import stream_liked_matrix
-from tests.sessions import AS_IF_HUGE, final_plan, settings
+from tests.sessions import AS_IF_HUGE, final_plan, moved_columns, settings
 
 
 @pytest.fixture
@@ -90,3 +91,13 @@ def test_scratch_tables_are_removed_with_their_block(spark):
         (file,) = store(spark.range(1, numPartitions=1)).inputFiles()
         assert Path(urlparse(file).path).exists()
     assert not Path(urlparse(file).path).parents[1].exists()
+
+
+def test_reasons_are_chosen_without_sorting_or_shuffling_a_vector(spark):
+    movies = spark.range(6).selectExpr("id", "array(1D, double(id)) AS vec", "0D AS bias")
+    pairs = spark.range(12).selectExpr("id DIV 6 AS user_id", "id % 6 AS movie_id")
+    recommended, liked = pairs.where("movie_id < 2"), pairs.where("movie_id > 2")
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false"}):
+        explained = FactorModel(movies, movies).with_reasons(recommended, liked, 9)
+        assert [row.because_id for row in explained.collect()] == [3] * 4
+        assert "because_id" in moved_columns(explained) and not any("vec" in name for name in moved_columns(explained))
