@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,7 +11,7 @@ import pytest
 
 from tasteloom.models.factor_model import FactorModel
 from tasteloom.plans import deliveries, embeddings, factor_checks, features, inputs, profiles, training_data
-from tasteloom.session import scratch, side_session
+from tasteloom.session import checkpoint, in_parallel, materialize, scratch, side_session
 from tasteloom.streaming.ratings import stream_liked_matrix
 from tests.sessions import AS_IF_HUGE, final_plan, moved_columns, settings
 
@@ -101,3 +102,18 @@ def test_reasons_are_chosen_without_sorting_or_shuffling_a_vector(spark):
         explained = FactorModel(movies, movies).with_reasons(recommended, liked, 9)
         assert [row.because_id for row in explained.collect()] == [3] * 4
         assert "because_id" in moved_columns(explained) and not any("vec" in name for name in moved_columns(explained))
+
+
+def test_shuffle_files_go_when_their_table_is_stored_also_by_jobs_side_by_side(spark, output):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    chosen, earlier = spark.conf.getAll, shuffle_files()
+    rows = spark.range(1000).repartition(3)
+    stored = in_parallel(spark, lambda store: store(rows), [materialize, checkpoint, output.table("rows").write])
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier and spark.conf.getAll == chosen
+    assert [len(table.collect()) for table in (*stored, rows)] == [1000] * 4
