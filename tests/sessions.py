@@ -6,9 +6,13 @@ import io
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tasteloom.session import shared_folder
+
 # Makes kilobytes behave like terabytes: nothing is broadcast unasked, and a hot partition is split.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -46,3 +50,7 @@ def moved_columns(rows: DataFrame) -> set[str]:
         rows.explain("formatted")
     inputs = re.findall(r"^\(\d+\) (?:Sort|Exchange)\b.*\nInput(.*)", plan.getvalue(), re.MULTILINE)
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def checkpoints(spark: SparkSession) -> set[Path]:
+    return set(Path(urlparse(shared_folder(spark)).path).glob("rdd-*"))

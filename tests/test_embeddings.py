@@ -9,6 +9,7 @@ from tasteloom.models.word2vec import Word2Vec
 from tasteloom.plans import embeddings, training_data_sql
 from tasteloom.session import materialize
 from tests.frames import frame, matrix_of, sql_frame, unit_rows
+from tests.sessions import checkpoints
 
 
 @pytest.mark.parametrize(
@@ -142,3 +143,20 @@ def test_a_stopped_fit_goes_on_to_the_same_vectors(spark, output, monkeypatch):
         learner.fit(plays, "song_id", output)
     np.testing.assert_array_equal(matrix_of(frame(learner.fit(plays, "song_id", output)), "token"), expected)
     assert begun == [0, 1, 1, 2]
+
+
+def test_blocks_run_in_waves_give_the_same_vectors_and_leave_only_the_last_checkpoint(spark, monkeypatch):
+    monkeypatch.setattr(word2vec, "PLACES_PER_BLOCK", 250)
+    plays = spark.range(2000).selectExpr("id AS row_id", "string(id DIV 50) AS msno", "pmod(hash(id), 60) AS song_id")
+    learner, run, sent = Word2Vec(size=4, epochs=2), word2vec.run_on_copies, []
+    expected = matrix_of(frame(learner.fit(plays, "song_id")), "token")
+
+    def counting(places, copies, *rest):
+        sent.append(copies.select("block").distinct().count())
+        return run(places, copies, *rest)
+
+    monkeypatch.setattr(word2vec, "ELEMENTS_PER_WAVE", 1)
+    monkeypatch.setattr(word2vec, "run_on_copies", counting)
+    earlier = checkpoints(spark)
+    np.testing.assert_allclose(matrix_of(frame(learner.fit(plays, "song_id")), "token"), expected, atol=1e-6)
+    assert sent == [4] * 4 and len(checkpoints(spark) - earlier) <= 1
