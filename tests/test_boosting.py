@@ -13,6 +13,7 @@ from tasteloom.models.stand_ins import stand_ins
 from tasteloom.plans import ranking
 from tasteloom.plans.training_data_sql import RANKING_TRAINING_SET
 from tests.frames import frame, roc_auc, sql_frame
+from tests.sessions import checkpoints
 
 ROLES = "group", "label", "key"
 
@@ -167,3 +168,11 @@ def test_exported_trees_score_the_raw_features_to_their_recorded_loss(spark, odd
     ids, losses = frame(table.orderBy("tree_id"))[["tree_id", "loss"]].to_numpy().T
     assert ids.tolist() == [1, 2, 3, 4, 5, 6] and (np.diff(losses) < 0).all()
     assert losses[-1] == pytest.approx(from_all_pairs(booster.loss, *scored.to_numpy().T)[2], abs=1e-12)
+
+
+def test_a_fit_leaves_no_copy_of_its_binned_rows_behind(spark, monkeypatch):
+    monkeypatch.setattr(histograms, "TREES_PER_CHECKPOINT", 1)
+    rows = spark.range(200).selectExpr("id DIV 20 AS group", "id % 2 AS label", "id AS key", "id % 6 AS x")
+    earlier = checkpoints(spark)
+    assert len(Booster(trees=3, depth=1).fit(rows, ["x"], *ROLES).trees) == 3
+    assert not checkpoints(spark) - earlier
