@@ -10,9 +10,11 @@ from urllib.parse import urlparse
 import pytest
 
 from tasteloom.models.factor_model import FactorModel
+from tasteloom.operators.splits import cap_members
 from tasteloom.plans import deliveries, embeddings, factor_checks, features, inputs, profiles, training_data
 from tasteloom.session import checkpoint, in_parallel, materialize, scratch, side_session
 from tasteloom.streaming.ratings import stream_liked_matrix
+from tests.frames import tuples
 from tests.sessions import AS_IF_HUGE, final_plan, moved_columns, settings
 
 
@@ -117,3 +119,10 @@ def test_shuffle_files_go_when_their_table_is_stored_also_by_jobs_side_by_side(s
         time.sleep(0.1)
     assert not shuffle_files() - earlier and spark.conf.getAll == chosen
     assert [len(table.collect()) for table in (*stored, rows)] == [1000] * 4
+
+
+def test_members_are_capped_before_their_plays_get_wide(spark, odd_dir, plan_of):
+    assert "Window" not in plan_of(inputs.capped_features)
+    sources = inputs.music_sources(spark, odd_dir)
+    for limit in (2, 20):
+        assert tuples(sources.capped_table(limit)) == tuples(cap_members(sources.feature_table(), limit))
