@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tasteloom.models.factor_model import FactorModel
-from tasteloom.operators.splits import cap_members
+from tasteloom.operators import splits
 from tasteloom.plans import deliveries, embeddings, factor_checks, features, inputs, profiles, training_data
 from tasteloom.session import checkpoint, in_parallel, materialize, scratch, side_session
 from tasteloom.streaming.ratings import stream_liked_matrix
@@ -125,4 +125,16 @@ def test_members_are_capped_before_their_plays_get_wide(spark, odd_dir, plan_of)
     assert "Window" not in plan_of(inputs.capped_features)
     sources = inputs.music_sources(spark, odd_dir)
     for limit in (2, 20):
-        assert tuples(sources.capped_table(limit)) == tuples(cap_members(sources.feature_table(), limit))
+        assert tuples(sources.capped_table(limit)) == tuples(splits.cap_members(sources.feature_table(), limit))
+
+
+def test_the_training_set_is_capped_without_its_song_columns(spark, odd_dir, monkeypatch):
+    capped, first_per_key = [], splits.first_per_key
+
+    def noting(rows, *rest):
+        capped.extend(rows.columns)
+        return first_per_key(rows, *rest)
+
+    monkeypatch.setattr(splits, "first_per_key", noting)
+    assert training_data.ranking_training_set(spark, odd_dir).count() > 0
+    assert "row_id" in capped and "composer" not in capped
