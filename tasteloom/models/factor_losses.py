@@ -11,6 +11,7 @@ from tasteloom.models.factor_model import FactorModel
 from tasteloom.models.gradient_factors import WARP
 from tasteloom.operators.interactions import LIKE_THRESHOLD, PAIR
 from tasteloom.operators.negatives import draw_negatives
+from tasteloom.operators.ordering import SMALL_GROUP
 
 
 def squared_errors(model: FactorModel, ratings: DataFrame) -> DataFrame:
@@ -75,7 +76,9 @@ def _rivals(model: FactorModel, liked: DataFrame, draws: int, seed: int) -> Data
         .selectExpr("user_id", "movie_id AS liked_id", "draw", "IF(draw = 0, movie_id, negative_id) AS movie_id")
     )
     scored = "IF(affinity IS NULL, NULL, struct(draw, movie_id, affinity))"
-    pairs = model.predict(candidates).groupBy("user_id", "liked_id")
+    # With a catalogue this small, each user's draws were made in one task and can be scored there.
+    by_user = model.movies.count() * (draws + 1) <= SMALL_GROUP
+    pairs = model.predict(candidates, by_user).groupBy("user_id", "liked_id")
     rival = "struct(one.draw AS draw, one.movie_id AS negative_id, scores[0].affinity - one.affinity AS margin)"
     rivals = f"transform(slice(scores, 2, {draws}), one -> {rival}) AS rivals"
     listed = pairs.agg(F.expr(f"sort_array(collect_list({scored})) AS scores"))

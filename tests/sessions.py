@@ -44,11 +44,11 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def moved_columns(rows: DataFrame) -> set[str]:
-    """The columns that go through any sort or shuffle in the plan of ``rows``."""
+def moved_columns(rows: DataFrame, steps: str = "Sort|Exchange") -> set[str]:
+    """The columns that go through any of the ``steps`` in the plan of ``rows``."""
     with redirect_stdout(io.StringIO()) as plan:
         rows.explain("formatted")
-    inputs = re.findall(r"^\(\d+\) (?:Sort|Exchange)\b.*\nInput(.*)", plan.getvalue(), re.MULTILINE)
+    inputs = re.findall(rf"^\(\d+\) (?:{steps})\b.*\nInput(.*)", plan.getvalue(), re.MULTILINE)
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tasteloom.models.factor_losses import hinge_pair_losses
 from tasteloom.models.factor_model import FactorModel
 from tasteloom.operators import splits
 from tasteloom.plans import deliveries, embeddings, factor_checks, features, inputs, profiles, training_data
@@ -138,3 +139,11 @@ def test_the_training_set_is_capped_without_its_song_columns(spark, odd_dir, mon
     monkeypatch.setattr(splits, "first_per_key", noting)
     assert training_data.ranking_training_set(spark, odd_dir).count() > 0
     assert "row_id" in capped and "composer" not in capped
+
+
+def test_draws_from_a_small_catalogue_are_scored_where_they_were_made(spark):
+    movies = spark.range(9).selectExpr("id", "array(1D, double(id)) AS vec", "0D AS bias")
+    liked = spark.range(18).selectExpr("id DIV 2 AS user_id", "id % 9 AS movie_id")
+    losses = hinge_pair_losses(FactorModel(movies.hint("merge"), movies), liked)
+    shuffled = moved_columns(losses, "Exchange")
+    assert "user_id" in shuffled and not shuffled & {"draw", "buf"} and losses.count() == 18
