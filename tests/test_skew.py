@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tasteloom.operators import ordering
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.metrics import auc_per_group
+from tasteloom.plans import training_data
 from tests.frames import frame, roc_auc, tuples
 from tests.sessions import AS_IF_HUGE, final_plan, settings
 
@@ -88,3 +89,18 @@ def test_lookup_spreads_a_hot_key_when_the_dimension_turns_out_small_only_at_run
     with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}):
         assert tasks_of_hot_key(facts.join(dimension, "key", "left")) == 1
         assert tasks_of_hot_key(lookup(facts, dimension, "key")) >= 4
+
+
+def test_a_hot_member_gets_its_code_stretch_by_stretch(spark, tmp_path, monkeypatch):
+    largest = []
+
+    def measuring(facts, dimension, keys):
+        largest.append(facts.groupBy(keys).count().agg(F.max("count")).first()[0])
+        return lookup(facts, dimension, keys)
+
+    monkeypatch.setattr(training_data, "lookup", measuring)
+    plays = spark.range(30_000).selectExpr("id AS row_id", "decode(id % 9, 0, 'a', 1, 'z', 'hot')")
+    plays.toDF("row_id", "msno").write.parquet(str(tmp_path / "plays.parquet"))
+    found = frame(training_data.plays_in_member_order(spark, str(tmp_path))).sort_values(["msno", "row_id"])
+    assert found["position"].tolist() == list(range(30_000)) and max(largest) <= 10_000
+    assert (found["member_code"] == found["msno"].map({"a": 0, "hot": 1, "z": 2})).all()
