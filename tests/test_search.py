@@ -180,3 +180,20 @@ def test_regions_give_the_lists_of_a_search_cell_by_cell(case, monkeypatch, regi
     visits = queries.withColumn("cell", cells.nearest_cells(centres, 3)).withColumn("cell", F.explode("cell"))
     found = regions.top_matches_in_cells(queries, indexed, centres, 3, excluded, search.Ranking(4, 12, bound))
     assert tuples(found) == tuples(search.top_matches(visits, indexed, 4, excluded, 12, bound))
+
+
+def test_many_queries_are_sent_in_waves_and_get_the_same_lists(case, monkeypatch):
+    queries, items, excluded, _, _ = case
+    centres, sent = np.vstack([np.eye(3), -np.eye(3)]), []
+    indexed = items.withColumn("cell", cells.nearest_cells(centres, 1)[0])
+    arguments = queries, indexed, centres, 3, excluded, search.Ranking(4, 12)
+    expected = tuples(regions.top_matches_in_cells(*arguments))
+
+    def counting(visits, *rest):
+        sent.append(visits.count())
+        return search.over_tiles(visits, *rest)
+
+    for name, value in {"VISITS_PER_CORE_AND_WAVE": 1, "FEWEST_QUERIES_PER_WAVE": 15, "over_tiles": counting}.items():
+        monkeypatch.setattr(regions, name, value)
+    assert tuples(regions.top_matches_in_cells(*arguments)) == expected
+    assert len(sent) == 2 and max(sent) < sum(sent) == 30
