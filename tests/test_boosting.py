@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tasteloom.models import boosting, histograms, pair_gradients
@@ -176,3 +179,14 @@ def test_a_fit_leaves_no_copy_of_its_binned_rows_behind(spark, monkeypatch):
     earlier = checkpoints(spark)
     assert len(Booster(trees=3, depth=1).fit(rows, ["x"], *ROLES).trees) == 3
     assert not checkpoints(spark) - earlier
+
+
+def test_features_of_few_bins_are_summed_two_at_a_time(monkeypatch):
+    random = np.random.default_rng(4)
+    bins, labels = random.integers(16, size=(5, 300), dtype=np.uint8), random.random(300) < 0.5
+    arrays = {"bins": bins, "labels": labels, "sizes": np.int32([300]), "scores": np.zeros(300)}
+    block = histograms.BinnedBlock(pa.scalar({name: array.tobytes() for name, array in arrays.items()}), [])
+    monkeypatch.setattr(np, "add", Mock(wraps=np.add))
+    (sums,) = block.histograms(LOSSES["pointwise"], [histograms.Branch(())], 16)
+    assert np.add.at.call_count == 3
+    assert sums[:, ::2].tolist() == [np.bincount(own, labels - 0.5, 16).tolist() for own in bins]
