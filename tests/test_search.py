@@ -197,3 +197,19 @@ def test_many_queries_are_sent_in_waves_and_get_the_same_lists(case, monkeypatch
         monkeypatch.setattr(regions, name, value)
     assert tuples(regions.top_matches_in_cells(*arguments)) == expected
     assert len(sent) == 2 and max(sent) < sum(sent) == 30
+
+
+def test_a_query_leaves_a_tile_as_one_row_without_the_text_of_any_item(spark, monkeypatch):
+    texts = F.concat(F.lit("id "), F.col("id").cast("string"))
+    vectors = vector_table(spark, np.random.default_rng(4).integers(-2, 3, (40, 3))).withColumn("id", texts)
+    centres, left = np.eye(3), []
+    indexed = vectors.withColumn("cell", cells.nearest_cells(centres, 1)[0])
+
+    def noting(*arguments):
+        found = search.over_tiles(*arguments)
+        left.append((found.count(), "string" in found.drop("query").schema.simpleString()))
+        return found
+
+    monkeypatch.setattr(regions, "over_tiles", noting)
+    found = regions.top_matches_in_cells(vectors, indexed, centres, 3, None, search.Ranking(12, 12))
+    assert tuples(found) == tuples(search.top_matches(vectors, vectors, 12, decimals=12)) and left == [(40, False)]
