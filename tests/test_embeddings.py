@@ -160,3 +160,16 @@ def test_blocks_run_in_waves_give_the_same_vectors_and_leave_only_the_last_check
     earlier = checkpoints(spark)
     np.testing.assert_allclose(matrix_of(frame(learner.fit(plays, "song_id")), "token"), expected, atol=1e-6)
     assert sent == [4] * 4 and len(checkpoints(spark) - earlier) <= 1
+
+
+def test_a_block_gets_its_vectors_in_one_row_per_shard(spark, monkeypatch):
+    plays = spark.range(2000).selectExpr("id AS row_id", "string(id DIV 50) AS msno", "pmod(hash(id), 60) AS song_id")
+    run, sent = word2vec.run_on_copies, []
+
+    def counting(places, copies, *rest):
+        sent.append(copies.count())
+        return run(places, copies, *rest)
+
+    monkeypatch.setattr(word2vec, "PLACES_PER_BLOCK", 1000)
+    monkeypatch.setattr(word2vec, "run_on_copies", counting)
+    assert Word2Vec(size=4, epochs=1).fit(plays, "song_id").count() == 60 and sent == [2 * 2]
