@@ -12,7 +12,7 @@ import pytest
 from tasteloom.models.factor_losses import hinge_pair_losses
 from tasteloom.models.factor_model import FactorModel
 from tasteloom.operators import splits
-from tasteloom.plans import deliveries, embeddings, factor_checks, features, inputs, profiles, training_data
+from tasteloom.plans import deliveries, embeddings, factor_checks, features, inputs, profiles, ranking, training_data
 from tasteloom.session import checkpoint, in_parallel, materialize, scratch, side_session
 from tasteloom.streaming.ratings import stream_liked_matrix
 from tests.frames import tuples
@@ -147,3 +147,8 @@ def test_draws_from_a_small_catalogue_are_scored_where_they_were_made(spark):
     losses = hinge_pair_losses(FactorModel(movies.hint("merge"), movies), liked)
     shuffled = moved_columns(losses, "Exchange")
     assert "user_id" in shuffled and not shuffled & {"draw", "buf"} and losses.count() == 18
+
+
+def test_member_auc_reads_a_members_text_only_to_name_the_result(plan_of):
+    schemas = re.findall(r"ReadSchema: (\S+)", plan_of(ranking.member_auc))
+    assert [schema for schema in schemas if "string" in schema] == ["struct<msno:string>"]
