@@ -39,7 +39,8 @@ def select_epoch(ratings: DataFrame, learner: BPR, output: Folder, k: int = LIST
             ndcg = mean_ndcg(model.recommend(seen, k, users), held_out)
             figures.write_json(name, {**{key: loss * per_step for key, loss in losses.items()}, "ndcg": ndcg})
 
-    epochs = range(1, len(learner.fit(train, output / "model", after_epoch=judge).training["losses"]) + 1)
+    last = learner.fit(train, output / "model", after_epoch=judge, keep_epochs=True)
+    epochs = range(1, len(last.training["losses"]) + 1)
     rows = [{"epoch": epoch, **figures.read_json(f"epoch-{epoch}.json")} for epoch in epochs]
     if rows:
         best = max(reversed(rows), key=lambda row: round(row["ndcg"] or 0.0, SCORE_DECIMALS))
