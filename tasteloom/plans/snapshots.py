@@ -17,7 +17,7 @@ def feature_snapshot(spark: SparkSession, data_dir: str, output: str | None = No
     """The bucketed feature table in ``output``, which is built first unless an earlier job did so."""
     snapshot = MemberSnapshot(output_folder(spark, output).table("features_by_member"))
     if not snapshot.table.exists():
-        snapshot.write(music_sources(spark, data_dir).feature_table())
+        snapshot.write_features(music_sources(spark, data_dir))
     return snapshot
 
 

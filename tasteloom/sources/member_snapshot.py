@@ -14,14 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tasteloom.operators.features import PLAY_COLUMNS, MusicSources
 from tasteloom.operators.joins import lookup
 from tasteloom.operators.metrics import auc_per_group
+from tasteloom.operators.narrow_features import ROWS_PER_TASK, NarrowLog
 from tasteloom.operators.ordering import SMALL_GROUP, with_position
-from tasteloom.session import cores, scratch
-from tasteloom.sources.store import Table
+from tasteloom.session import Store, cores, scratch
+from tasteloom.sources.store import DENSE_CODEC, Table
 
 BUCKET_KEY = ["part", "msno"]
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = ROWS_PER_TASK
 # Spark's own default limit.
 MOST_BUCKETS = 100_000
 
@@ -36,17 +38,30 @@ class MemberSnapshot:
         """Write rows with ``msno`` and a unique ``row_id`` as the next version, one file per bucket."""
         with scratch(plays.sparkSession) as store:
             plays = store(plays)
-            large = store(plays.groupBy("msno").count().where(F.col("count") > rows_per_part).select("msno"))
-            placed = with_position(store(lookup(plays, large, "msno", "left_semi")), ["msno"], ["row_id"], stored=True)
-            cut = placed.withColumn("part", F.expr(f"int((position - 1) DIV {rows_per_part} + 1)")).drop("position")
-            whole = lookup(plays, large, "msno", "left_anti").withColumn("part", F.lit(0))
-            buckets = min(max(cores(plays.sparkSession), math.ceil(plays.count() / ROWS_PER_BUCKET)), MOST_BUCKETS)
+            parted, buckets = _with_parts(plays, rows_per_part, store), _bucket_count(plays)
+            self._save(parted.repartition(buckets, *BUCKET_KEY), buckets, rows_per_part)
 
-            def save(rows: DataFrame, path: str) -> None:
-                writer = rows.repartition(buckets, *BUCKET_KEY).write.bucketBy(buckets, *BUCKET_KEY)
-                writer.sortBy(*BUCKET_KEY, "row_id").saveAsTable(_name_of(path), "parquet", path=path)
-
-            self.table.write(whole.unionByName(cut), {"buckets": buckets, "rows_per_part": rows_per_part}, save=save)
+    def write_features(self, sources: MusicSources, rows_per_part: int = SMALL_GROUP) -> None:
+        """As ``write`` of the feature table, but a play is given its bucket first and its wide features on the way."""
+        plays = sources.plays.select(PLAY_COLUMNS)
+        with scratch(plays.sparkSession) as store:
+            log, buckets = NarrowLog.of(sources, store), _bucket_count(plays)
+            # The bucket that Spark's writer will choose, so that each task writes one file.
+            bucket = F.pmod(F.hash(*BUCKET_KEY), F.lit(buckets))
+            large = _large_members(plays, rows_per_part, store)
+            parted = lookup(plays, large, "msno", "left_anti").withColumn("part", F.lit(0))
+            if not large.isEmpty():
+                # A member has all features or gives no row, so only the song decides whether a play uses up a place.
+                usable = store(log.songs.known(lookup(plays, large, "msno", "left_semi")))
+                parted = parted.unionByName(_with_parts(usable, rows_per_part, store))
+            self._save(log.dealt(parted.withColumn("task", bucket), buckets), buckets, rows_per_part)
+
+    def _save(self, by_bucket: DataFrame, buckets: int, rows_per_part: int) -> None:
+        def save(rows: DataFrame, path: str) -> None:
+            writer = rows.write.bucketBy(buckets, *BUCKET_KEY).sortBy(*BUCKET_KEY, "row_id")
+            writer.saveAsTable(_name_of(path), "parquet", path=path, compression=DENSE_CODEC)
+
+        self.table.write(by_bucket, {"buckets": buckets, "rows_per_part": rows_per_part}, save=save)
 
     def read(self) -> DataFrame:
         """The rows with their ``part``. A session that has not seen the snapshot is told its layout first."""
@@ -77,5 +92,20 @@ class MemberSnapshot:
         return whole.drop("part").unionByName(auc_per_group(scored.where("part > 0"), ["scorer", "msno"]))
 
 
+def _bucket_count(plays: DataFrame) -> int:
+    return min(max(cores(plays.sparkSession), math.ceil(plays.count() / ROWS_PER_BUCKET)), MOST_BUCKETS)
+
+
+def _large_members(plays: DataFrame, rows_per_part: int, store: Store) -> DataFrame:
+    return store(plays.groupBy("msno").count().where(F.col("count") > rows_per_part).select("msno"))
+
+
+def _with_parts(plays: DataFrame, rows_per_part: int, store: Store) -> DataFrame:
+    large = _large_members(plays, rows_per_part, store)
+    placed = with_position(store(lookup(plays, large, "msno", "left_semi")), ["msno"], ["row_id"], stored=True)
+    cut = placed.withColumn("part", F.expr(f"int((position - 1) DIV {rows_per_part} + 1)")).drop("position")
+    return lookup(plays, large, "msno", "left_anti").withColumn("part", F.lit(0)).unionByName(cut)
+
+
 def _name_of(path: str) -> str:
     return f"member_snapshot_{hashlib.sha256(path.encode()).hexdigest()[:32]}"
