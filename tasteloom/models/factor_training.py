@@ -31,7 +31,7 @@ from tasteloom.models.blocks import (
 from tasteloom.models.factor_model import FACTORS_TABLE, FactorModel
 from tasteloom.models.residents import VECTOR_SCHEMA, Residents
 from tasteloom.session import block_count, cached, cores, releasing_shuffles, scratch
-from tasteloom.sources.store import Folder, ProgressTable, Table, output_folder
+from tasteloom.sources.store import Folder, ProgressTable, Table, output_folder, save_densely
 
 log = logging.getLogger(__name__)
 
@@ -71,21 +71,20 @@ class Grid:
         return self.bands * self.shards
 
     def place(self, examples: DataFrame) -> DataFrame:
-        block = f"{self.band_start('user_id')} + {self._shard('movie_id')} AS block"
-        return into_blocks(examples.selectExpr("*", block), self.blocks)
+        return into_blocks(self._with_block(examples), self.blocks)
 
     @contextmanager
     def holding(self, examples: DataFrame, users: int) -> Iterator[tuple[DataFrame, Grid]]:
-        """The placed examples and the grid for one fit, which must give each epoch the vectors of the one before."""
-        placed = self.place(examples)
+        """The examples by block and the grid for one fit, which must give each epoch the vectors of the one before."""
         if self.shards > 1 or users < FEWEST_HELD_USERS:
-            with cached(placed):
+            with cached(self.place(examples)) as placed:
                 yield placed, self
             return
         fewest = math.ceil(max(users / USERS_PER_BLOCK, self.blocks / MOST_BLOCKS_PER_TASK))
         tasks = min(self.blocks, max(fewest, cores(examples.sparkSession)))
-        with closing(Residents(placed, self.blocks, tasks, self.band_start("id"))) as residents:
-            yield placed, replace(self, residents=residents)
+        examples = self._with_block(examples)
+        with closing(Residents(examples, self.blocks, tasks, self.band_start("id"))) as residents:
+            yield examples, replace(self, residents=residents)
 
     def run(self, placed: DataFrame, vectors: DataFrame, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to each block, with the vectors of its whole band and its whole shard."""
@@ -110,6 +109,9 @@ class Grid:
     def band_start(self, user: str) -> str:
         return f"int(pmod(xxhash64({user}), {self.bands})) * {self.shards}"
 
+    def _with_block(self, examples: DataFrame) -> DataFrame:
+        return examples.selectExpr("*", f"{self.band_start('user_id')} + {self._shard('movie_id')} AS block")
+
     def _shard(self, movie: str) -> str:
         return f"int(pmod(xxhash64({movie}), {self.shards}))"
 
@@ -240,7 +242,7 @@ class FactorLearner(ABC):
         self, examples: DataFrame, output: Folder, start: FactorModel | None, after_epoch: Callable, keep_epochs: bool
     ) -> None:
         saved = ProgressTable(output / FACTORS_TABLE)
-        save = saved.write if keep_epochs else saved.advance
+        save = partial(saved.write if keep_epochs else saved.advance, save=save_densely)
         factors = saved.read() if saved.exists() else self._save_start(examples, saved, start)
         notes = saved.notes()
         training = notes["training"]
@@ -266,7 +268,7 @@ class FactorLearner(ABC):
             training = {**counts, "training_rows": rows or 0, "losses": []}
             return {"mean": start.mean if start else mean or 0.0, "training": training}
 
-        return saved.write(factors, notes)
+        return saved.write(factors, notes, save=save_densely)
 
     def _save_epoch(self, factors: DataFrame, placed: DataFrame, grid: Grid, save: Callable, notes: dict) -> DataFrame:
         """Run the next epoch, write its factors, and add its loss to ``notes``."""

@@ -19,8 +19,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tasteloom.models.blocks import VECTOR_KEY, settle_worker
 from tasteloom.session import locate, set_checkpoint_folder
+from tasteloom.sources.store import DENSE_CODEC
 
 ROWS_PER_PARCEL = 20_000
+BYTES_PER_PACKING = 32 << 20
 STEPS_PER_CHECKPOINT = 48
 EVERY_BLOCK = -1
 VECTOR_SCHEMA = "side STRING, id BIGINT, vec ARRAY<DOUBLE>, loss DOUBLE"
@@ -33,14 +35,16 @@ TaskWork = Callable[[Iterator[tuple[pa.Table, pa.Table]]], Iterator[tuple[str, i
 class Residents:
     """A parcel is ``(task, (kind, block, bytes))``, and a block belongs to the task ``block % tasks``.
 
-    ``home`` is SQL for the block of the user ``id``. The users are taken from the first vectors that are given, and
-    from then on they are what the last step left as the kind ``user``. What it left as ``sent`` can be ``passed_on``.
+    ``examples`` have a ``block`` and may lie anywhere. ``home`` is SQL for the block of the user ``id``. The users
+    are taken from the first vectors that are given, and from then on they are what the last step left as the kind
+    ``user``. What it left as ``sent`` can be ``passed_on``.
     """
 
-    def __init__(self, placed: DataFrame, blocks: int, tasks: int, home: str):
-        self.spark, self.blocks, self.tasks, self.home = placed.sparkSession, blocks, tasks, home
-        self.no_examples = to_arrow_schema(placed.schema).empty_table()
-        self.examples = self._dealt(_packed(placed, "examples", "zstd")).persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self, examples: DataFrame, blocks: int, tasks: int, home: str):
+        self.spark, self.blocks, self.tasks, self.home = examples.sparkSession, blocks, tasks, home
+        self.no_examples = to_arrow_schema(examples.schema).empty_table()
+        self.examples = self._dealt(_packed(examples, "examples", DENSE_CODEC), DENSE_CODEC)
+        self.examples.persist(StorageLevel.MEMORY_AND_DISK)
         self.state, self.steps, self.checkpoint = None, 0, None
 
     def movies(self, vectors: DataFrame, block: Column | None = None) -> RDD:
@@ -88,10 +92,7 @@ class Residents:
 
         def run(parcels: Iterable[tuple]) -> Iterator[tuple]:
             settle_worker()
-            by_task = defaultdict(lambda: defaultdict(list))
-            for task, (kind, block, packed) in parcels:
-                by_task[task][kind, block].append(packed)
-            for task, held in by_task.items():
+            for task, held in _by_task(parcels).items():
                 for kind, block, table in work(opened(task, held)):
                     yield from ((task, (kind, block, packed)) for packed in _parcels(table))
 
@@ -114,14 +115,20 @@ class Residents:
                 held.unpersist()
         self._remove_checkpoint()
 
-    def _dealt(self, parcels: RDD) -> RDD:
+    def _dealt(self, parcels: RDD, codec: str | None = None) -> RDD:
         tasks = self.tasks
 
         def addressed(parcel: tuple) -> list[tuple]:
             return [(task, parcel) for task in (range(tasks) if parcel[1] == EVERY_BLOCK else [parcel[1] % tasks])]
 
-        # Mapping once gives the parcels the encoding of a step's result, which spares every union from doing so.
-        return parcels.flatMap(addressed).partitionBy(tasks, int).mapValues(tuple)
+        def joined(arrived: Iterable[tuple]) -> Iterator[tuple]:
+            """Many senders' small parcels become a few full ones, which open more quickly."""
+            for task, held in _by_task(arrived).items():
+                for (kind, block), pieces in held.items():
+                    table = pa.concat_tables(map(_table, pieces)).combine_chunks()
+                    yield from ((task, (kind, block, packed)) for packed in _parcels(table, codec))
+
+        return parcels.flatMap(addressed).partitionBy(tasks, int).mapPartitions(joined, preservesPartitioning=True)
 
     def _remove_checkpoint(self) -> None:
         if self.checkpoint:
@@ -133,8 +140,7 @@ def _packed(rows: DataFrame, kind: str, codec: str | None = None) -> RDD:
     """``(kind, block, bytes)`` for ``rows`` with a ``block``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.table(batch).sort_by("block")
+        for table in (gathered.sort_by("block").combine_chunks() for gathered in _gathered(batches)):
             for block, start, count in zip(*np.unique(table["block"], return_index=True, return_counts=True)):
                 for packed in _parcels(table.slice(start, count), codec):
                     yield pa.record_batch({"block": np.int32([block]), "packed": [packed]})
@@ -142,6 +148,24 @@ def _packed(rows: DataFrame, kind: str, codec: str | None = None) -> RDD:
     return rows.mapInArrow(pack, "block INT, packed BINARY").rdd.map(lambda row: (kind, row.block, bytes(row.packed)))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    taken, size = [], 0
+    for batch in batches:
+        taken.append(batch)
+        if (size := size + batch.nbytes) >= BYTES_PER_PACKING:
+            yield pa.Table.from_batches(taken)
+            taken, size = [], 0
+    if taken:
+        yield pa.Table.from_batches(taken)
+
+
+def _by_task(parcels: Iterable[tuple]) -> dict[int, dict[tuple[str, int], list[bytes]]]:
+    by_task = defaultdict(lambda: defaultdict(list))
+    for task, (kind, block, packed) in parcels:
+        by_task[task][kind, block].append(packed)
+    return by_task
+
+
 def _parcels(table: pa.Table, codec: str | None = None) -> Iterator[bytes]:
     options = pa.ipc.IpcWriteOptions(compression=codec, use_threads=False)
     for batch in table.to_batches(ROWS_PER_PARCEL):
